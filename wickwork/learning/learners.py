@@ -97,7 +97,7 @@ class TitleSentiment(Learner):
 
     def pipeline(self, training_rows: int) -> Pipeline:
         ridge = LinearRegression(
-            regParam=1 / training_rows, standardization=False, solver="l-bfgs", maxIter=25, tol=1e-4
+            regParam=5 / training_rows, standardization=False, solver="l-bfgs", maxIter=25, tol=1e-4
         )
         return Pipeline(stages=[_word_counts(), ridge])
 
@@ -112,7 +112,7 @@ class TitleSentiment(Learner):
 
 
 class TitleTopic(Learner):
-    """Naive Bayes on the words of a ``title``."""
+    """Complement naive Bayes (Rennie et al., 2003) on the words of a ``title``."""
 
     name = "title_topic"
     measure = "accuracy"
@@ -125,7 +125,7 @@ class TitleTopic(Learner):
             stages=[
                 StringIndexer(inputCol="label", outputCol="topic"),
                 _word_counts(),
-                NaiveBayes(labelCol="topic"),
+                NaiveBayes(labelCol="topic", modelType="complement", smoothing=0.5),
             ]
         )
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 from decimal import Decimal
 from fractions import Fraction
@@ -34,5 +35,17 @@ class Strategy:
     stop_loss_atr: float = 1
     horizon: int = 12
 
+    @classmethod
+    def from_json(cls, text: str) -> Strategy:
+        """From an object with any of the attributes, such as ``{"confidence_band": [0.4, 0.9]}``."""
+        readers = {
+            "confidence_band": lambda band: tuple(map(Fraction, band)),
+            "take_profit_atr": float,
+            "stop_loss_atr": float,
+            "horizon": int,
+        }
+        given = json.loads(text, parse_float=Decimal)
+        return cls(**{name: readers.get(name, Decimal)(value) for name, value in given.items()})
+
 
 DEFAULT_STRATEGY = Strategy()
