@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Iterable
+from decimal import Decimal
 from fractions import Fraction
 from functools import reduce
 
@@ -13,23 +14,26 @@ from pyspark.sql import functions as F
 # Computed values that differ by no more than this share of their size count as equal.
 TOLERANCE = 1e-9
 
+# A column name or a number. Comparisons are built as SQL text, since a rule table needs hundreds
+# and each step of building a Column is a round trip to the JVM.
+Operand = str | float
 
-def above(left: Column, right: Column | float, tolerance: float = TOLERANCE) -> Column:
+
+def above(left: Operand, right: Operand, tolerance: float = TOLERANCE) -> Column:
     """``left > right`` by more than rounding could explain; null if either is null."""
-    right = F.lit(right)
-    return left - right > tolerance * F.greatest(F.abs(left), F.abs(right))
+    return _compare_gap(left, right, ">", tolerance)
 
 
-def below(left: Column, right: Column | float, tolerance: float = TOLERANCE) -> Column:
-    return above(F.lit(right), left, tolerance)
+def below(left: Operand, right: Operand, tolerance: float = TOLERANCE) -> Column:
+    return _compare_gap(right, left, ">", tolerance)
 
 
-def at_least(left: Column, right: Column | float, tolerance: float = TOLERANCE) -> Column:
-    return ~below(left, right, tolerance)
+def at_least(left: Operand, right: Operand, tolerance: float = TOLERANCE) -> Column:
+    return _compare_gap(right, left, "<=", tolerance)
 
 
-def at_most(left: Column, right: Column | float, tolerance: float = TOLERANCE) -> Column:
-    return ~above(left, right, tolerance)
+def at_most(left: Operand, right: Operand, tolerance: float = TOLERANCE) -> Column:
+    return _compare_gap(left, right, "<=", tolerance)
 
 
 def clamp(value: Column, lowest: float, highest: float) -> Column:
@@ -73,14 +77,21 @@ def share_at_least(part: Column, whole: Column, share: Fraction) -> Column:
 def amount_at_least(amount: Column, factor: Fraction, base: Column) -> Column:
     """``amount >= factor * base`` for two decimals, without rounding.
 
-    Spark drops the last places when it multiplies a 38-digit decimal, so whole parts and fractions
-    are multiplied separately.
+    Spark drops the last places when it multiplies a 38-digit decimal. A close call is therefore
+    decided by multiplying whole parts and fractions separately, which is exact but slow.
     """
     up, down = factor.numerator, factor.denominator
-    wholes = F.floor(amount) * down - F.floor(base) * up
-    return wholes >= F.ceil(F.pmod(base, 1) * up - F.pmod(amount, 1) * down)
+    rough_gap = amount * down - base * up
+    whole_gap = F.floor(amount) * down - F.floor(base) * up
+    exactly = whole_gap >= F.ceil(F.pmod(base, 1) * up - F.pmod(amount, 1) * down)
+    return F.when(F.abs(rough_gap) > Decimal("0.0001"), rough_gap > 0).otherwise(exactly)
 
 
 def computed_once(value: Column) -> Column:
     """The value, shielded from the optimizer's habit of copying it into every later filter."""
     return F.explode(F.array(value))
+
+
+def _compare_gap(left: Operand, right: Operand, relation: str, tolerance: float) -> Column:
+    left, right = (side if isinstance(side, str) else f"{float(side)}D" for side in (left, right))
+    return F.expr(f"{left} - {right} {relation} {tolerance}D * greatest(abs({left}), abs({right}))")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.functions.columns import with_null
-from wickwork.operators.rows import small_table
+from wickwork.sources.literal import small_table
 from wickwork.sources.folders import materialize
 
 PENALTY = 0.005

@@ -19,8 +19,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wickwork.functions.columns import all_of, computed_once
+from wickwork.functions.columns import computed_once
 from wickwork.sources.folders import materialize
+from wickwork.sources.literal import small_table
 
 BLOCK_ROWS_SETTING = "spark.wickwork.blockRows"
 DEFAULT_BLOCK_ROWS = 65_536
@@ -61,20 +62,12 @@ def running_min(value: Column | str) -> Running:
 
 @dataclass(frozen=True)
 class Blocks:
-    """Rows laid out in blocks. All steps share one window, and so one shuffle and one sort.
-
-    ``cut_keys`` is a filter, cheap enough to reach the scan, that every series with several blocks
-    passes. It is None if there is no such series.
-    """
+    """Rows laid out in blocks. All steps share one window, and so one shuffle and one sort."""
 
     rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    cut_keys: Column | None
-
-    @property
-    def is_cut(self) -> bool:
-        return self.cut_keys is not None
+    is_cut: bool
 
     @property
     def window(self) -> WindowSpec:
@@ -103,7 +96,7 @@ class Blocks:
         earlier = Window.partitionBy(*self.keys).orderBy(BLOCK)
         earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
         carried = (
-            rows.where(self.cut_keys & (F.col(BLOCK) > 0))
+            rows.where(F.col(BLOCK) > 0)
             .groupBy(*block)
             .agg(*(run.aggregate(run.value).alias(name) for name, run in columns.items()))
             .withColumns({name: run.aggregate(name).over(earlier) for name, run in columns.items()})
@@ -130,62 +123,59 @@ def split_series(
 ) -> Blocks:
     """Lay ``rows`` out in blocks in which every own row sees the ``lookback`` rows before it.
 
-    ``order`` must be unique within a series. The key and order columns are scanned up to three
-    times to place the cuts, so materialize rows that are expensive to compute.
+    ``order`` must be unique within a series. ``rows`` is read up to three times and its long series
+    are copied once, so pass only the columns needed, and materialize rows that are costly to make.
     """
-    size = block_rows(rows.sparkSession)
-    long_rows, longest, *key_ranges = (
-        rows.groupBy(*keys)
-        .count()
-        .where(F.col("count") > size)
-        .agg(F.sum("count"), F.max("count"), *(F.array(F.min(key), F.max(key)) for key in keys))
-        .first()
-    )
-    uncut = {BLOCK: F.lit(0), OFFSET: F.lit(0).cast("long"), OWN: F.lit(True)}
-
-    if long_rows is None:
-        cut_keys = None
-        placed = rows.withColumns({**uncut, NEXT_OFFSET: F.lit(None).cast("long")})
+    spark, keys = rows.sparkSession, list(keys)
+    sizes = rows.groupBy(*keys).count().where(F.col("count") > block_rows(spark))
+    longest = sizes.orderBy(F.desc("count")).take(MAX_BLOCKS)
+    # A series that did not make this list is no longer than the mean on it, so it fits one block.
+    size = max(block_rows(spark), lookback, sum(row["count"] for row in longest) // MAX_BLOCKS)
+    too_long = [row for row in longest if row["count"] > size]
+
+    whole = {
+        BLOCK: F.lit(0),
+        OFFSET: F.lit(0).cast("long"),
+        NEXT_OFFSET: F.lit(None).cast("long"),
+        OWN: F.lit(True),
+    }
+    if too_long:
+        listed = F.broadcast(small_table(spark, too_long, sizes.schema))
+        long_rows = materialize(rows.join(listed, keys, "left_semi"))
+        cut = _cut(long_rows, keys, order, size, lookback, longest=too_long[0]["count"])
+        placed = rows.join(listed, keys, "left_anti").withColumns(whole).unionByName(cut)
     else:
-        cut_keys = all_of(F.col(key).between(*ends) for key, ends in zip(keys, key_ranges))
-        size = max(size, lookback, long_rows // MAX_BLOCKS)
-        cell_rows = max(size // CELLS_PER_BLOCK, 1)
-        cuts = materialize(_draw_cuts(rows.where(cut_keys), keys, order, size, cell_rows))
-        in_cells = _with_cell(rows, cuts, keys, order, most_cuts=2 * longest // cell_rows)
-        layout = materialize(_pack_cells(in_cells.where(cut_keys), keys, size, lookback))
-        placed = (
-            in_cells.join(F.broadcast(layout), [*keys, _CELL], "left")
-            .withColumns({name: F.coalesce(name, default) for name, default in uncut.items()})
-            .drop(_CELL)
-        )
+        placed = rows.withColumns(whole)
 
-    blocks = Blocks(placed, tuple(keys), tuple(order), cut_keys)
+    blocks = Blocks(placed, tuple(keys), tuple(order), is_cut=bool(too_long))
     return blocks.with_columns(**{POSITION: F.col(OFFSET) + F.row_number().over(blocks.window)})
 
 
-def _draw_cuts(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int, cell_rows: int
+def _cut(
+    rows: DataFrame, keys: list[str], order: Sequence[str], size: int, lookback: int, longest: int
 ) -> DataFrame:
-    """Per series of over ``size`` rows, the sorted places where a cell of ``cell_rows`` or so starts.
+    """Cut each series into small cells, count those exactly, and pack them into blocks.
 
-    Drawing them by hash follows the rows through bursts and gaps, and repeats on a retry.
+    The cuts are drawn by hash, which follows the rows through bursts and gaps and repeats on a retry.
     """
-    long_series = rows.groupBy(*keys).count().where(F.col("count") > size)
-    return (
+    cell_rows = max(size // CELLS_PER_BLOCK, 1)
+    place = F.struct(*order) if len(order) > 1 else F.col(order[0])
+    cuts = materialize(
         rows.where(F.pmod(F.xxhash64(*keys, *order), cell_rows) == 0)
-        .join(long_series, list(keys), "left_semi")
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias(_CUTS))
+        .agg(F.sort_array(F.collect_list(place)).alias(_CUTS))
     )
+    in_cells = _with_cell(rows, cuts, keys, place, most_cuts=2 * longest // cell_rows)
+    layout = materialize(_pack_cells(in_cells, keys, size, lookback))
+    return in_cells.join(F.broadcast(layout), [*keys, _CELL]).drop(_CELL)
 
 
 def _with_cell(
-    rows: DataFrame, cuts: DataFrame, keys: Sequence[str], order: Sequence[str], most_cuts: int
+    rows: DataFrame, cuts: DataFrame, keys: list[str], place: Column, most_cuts: int
 ) -> DataFrame:
-    """Find each row's cell by binary search in its series' cuts; null in a series without cuts."""
-    cell, place = F.col(_CELL), F.struct(*order)
-    rows = rows.join(F.broadcast(cuts), list(keys), "left")
-    rows = rows.withColumn(_CELL, F.when(F.col(_CUTS).isNotNull(), 0))
+    """Find each row's cell by binary search in the cuts of its series."""
+    cell = F.col(_CELL)
+    rows = rows.join(F.broadcast(cuts), keys, "left").withColumn(_CELL, F.lit(0))
     for bit in reversed(range(most_cuts.bit_length())):
         further = cell + 2**bit
         rows = rows.withColumn(
@@ -204,8 +194,7 @@ def _pack_cells(in_cells: DataFrame, keys: Sequence[str], size: int, lookback: i
     furthest = F.floor((end + lookback - 1) / size) if lookback else home
     placements = (
         in_cells.groupBy(*keys, _CELL)
-        .agg(F.count(_CELL).alias("count"))
-        .where(F.col("count") > 0)
+        .count()
         .withColumn("start", F.sum("count").over(in_order) - F.col("count"))
         .withColumn("stretch", F.explode(F.sequence(home, furthest)))
         .withColumn(OWN, F.col("stretch") == home)

@@ -18,8 +18,8 @@ PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 _VALUES = ["close_time", *AMOUNTS]
 
 
-def in_time_order(candles: DataFrame, lookback: int) -> Blocks:
-    return split_series(candles, SERIES, ["open_time"], lookback)
+def in_time_order(candles: DataFrame, *columns: str, lookback: int) -> Blocks:
+    return split_series(candles.select(*CANDLE, *columns), SERIES, ["open_time"], lookback)
 
 
 def has_impossible_prices() -> Column:
@@ -110,6 +110,7 @@ def reconcile(
     twins = stored.select(*CANDLE, *(F.col(name).alias(f"stored_{name}") for name in AMOUNTS))
     price_differs = any_of(F.col(name) != F.col(f"stored_{name}") for name in PRICES)
 
+    # Of a negative volume the lower factor gives the upper limit, so either limit may be either.
     volume, stored_volume = F.col("volume"), F.col("stored_volume")
     limits = (1 - volume_slack, 1 + volume_slack)
     reaches_a_limit = any_of(amount_at_least(stored_volume, limit, volume) for limit in limits)
@@ -134,7 +135,7 @@ def reconcile(
 
 def find_gaps(candles: DataFrame, intervals: DataFrame) -> DataFrame:
     """The holes between consecutive candles. A candle may be listed more than once."""
-    blocks = in_time_order(candles.select(CANDLE), lookback=1)
+    blocks = in_time_order(candles, lookback=1)
     length = F.col("interval_seconds")
     gap_start = plus_seconds("previous", length)
     return (
@@ -153,7 +154,7 @@ def find_gaps(candles: DataFrame, intervals: DataFrame) -> DataFrame:
 
 def structure(candles: DataFrame) -> DataFrame:
     """Each candle's body, range and wicks, exactly, and its return on the previous close."""
-    blocks = in_time_order(candles, lookback=1)
+    blocks = in_time_order(candles, *PRICES, lookback=1)
     opened, high, low, close = (F.col(name) for name in PRICES)
     previous = F.col("previous_close")
     change = F.try_divide((close - previous).cast("double"), previous.cast("double"))
@@ -175,7 +176,8 @@ def breakouts(
     candles: DataFrame, period: int = 20, volume_factor: Fraction = Fraction(3, 2)
 ) -> DataFrame:
     """Closes outside the range of the previous candles, ``confirmed`` if on unusual volume."""
-    blocks = in_time_order(candles, lookback=period)
+    needed = ["high_price", "low_price", "close_price", "volume"]
+    blocks = in_time_order(candles, *needed, lookback=period)
     previous = blocks.window.rowsBetween(-period, -1)
     framed = blocks.with_columns(
         ceiling=F.max("high_price").over(previous),

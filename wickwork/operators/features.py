@@ -16,9 +16,8 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.functions import indicators, vectors
@@ -55,12 +54,12 @@ class Past:
     candles: int
     statistic: str = "lag"
 
-    def __str__(self) -> str:
+    @property
+    def name(self) -> str:
         return f"{self.indicator}_{self.statistic}{self.candles}"
 
-    @property
-    def column(self) -> Column:
-        return F.col(str(self))
+    def __str__(self) -> str:
+        return self.name
 
 
 Feature = str | Past
@@ -150,11 +149,10 @@ class _Pass:
             candles.select(*columns, _SKIPPED), SERIES, ["open_time"], lookback(self.features)
         )
         offsets = [(F.col(name) + F.col(_SKIPPED)).alias(name) for name in (OFFSET, NEXT_OFFSET)]
-        rows = entered = blocks.rows.select(*columns, BLOCK, OWN, *offsets)
+        rows, entries = blocks.rows.select(*columns, BLOCK, OWN, *offsets), None
         if blocks.is_cut:
             for level in range(1, max((formula.level for formula in formulas), default=0) + 1):
-                entries = self._entry_states(entered.where(blocks.cut_keys), level)
-                entered = _with_entry_states(rows, entries)
+                entries = self._entry_states(rows, entries, level)
 
         fields = [
             *rows.select(*self.keep, BLOCK).dtypes,
@@ -162,25 +160,25 @@ class _Pass:
             *((str(feature), _formula(feature).data_type) for feature in self.features),
             *([(STATE, "array<double>")] if self.saves_state else []),
         ]
-        computed = _in_order(entered.drop(NEXT_OFFSET)).mapInArrow(self._emit_rows, _ddl(fields))
+        ordered = _in_order(rows.drop(NEXT_OFFSET), entries)
+        computed = ordered.mapInArrow(self._emit_rows, _ddl(fields))
         return replace(blocks, rows=computed.withColumn(OWN, F.lit(True)))
 
-    def _entry_states(self, rows: DataFrame, level: int) -> DataFrame:
-        """Per block but the first of a series, its first candle and the state there."""
+    def _entry_states(self, rows: DataFrame, known: DataFrame | None, level: int) -> DataFrame:
+        """Per block but a series' first: its first candle and the state there, up to ``level``."""
 
-        def chain(exits: pd.DataFrame) -> pd.DataFrame:
-            exits = exits.sort_values(BLOCK)
+        def chain(exits: pa.Table) -> pa.Table:
+            exits = exits.sort_by(BLOCK)
             start, end = exits[OFFSET].to_numpy() + 1, exits[NEXT_OFFSET].to_numpy() + 1
-            found = np.stack(exits[STATE].to_list(), axis=1)
+            found = np.stack(exits[STATE].to_numpy(), axis=1)
             states = indicators.chain_states(found, start, end, start > start[0], level)
-            return exits.assign(**{BLOCK: exits[BLOCK] + 1, STATE: list(states.T)})
+            columns = dict(zip(exits.column_names, exits.columns))
+            return pa.table(columns | {BLOCK: exits[BLOCK].to_numpy() + 1, STATE: list(states.T)})
 
-        followed = rows.where(F.col(NEXT_OFFSET).isNotNull())
-        followed = followed.withColumn("open_time", F.unix_micros("open_time"))
+        followed = rows.where(F.isnotnull(NEXT_OFFSET))
         schema = _ddl(followed.select(*CANDLE, BLOCK, OFFSET, NEXT_OFFSET, STATE).dtypes)
-        exits = _in_order(followed).mapInArrow(self._emit_exits, schema)
-        entries = exits.groupBy(*SERIES).applyInPandas(chain, schema)
-        return materialize(entries.withColumn("open_time", F.timestamp_micros("open_time")))
+        exits = _in_order(followed, known).mapInArrow(self._emit_exits, schema)
+        return materialize(exits.groupBy(*SERIES).applyInArrow(chain, schema))
 
     def _emit_exits(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for candles, _, unseen in self._evaluate(batches):
@@ -233,17 +231,16 @@ def _evaluate(candles: Candles, feature: Feature) -> np.ndarray:
     return frame / feature.candles if feature.statistic == "mean" else frame
 
 
-def _in_order(rows: DataFrame) -> DataFrame:
-    rows = rows.repartition(*SERIES, BLOCK).sortWithinPartitions(*SERIES, BLOCK, "open_time")
+def _in_order(rows: DataFrame, entries: DataFrame | None) -> DataFrame:
+    """The rows block by block, the first of each with its entry state and the others with none."""
+    states = [F.col(STATE)]
+    if entries is not None:
+        per_block = entries.select(*CANDLE, BLOCK, F.col(STATE).alias("_entry"))
+        rows = rows.join(F.broadcast(per_block), [*CANDLE, BLOCK], "left")
+        states.append(F.col("_entry"))
     # Spark takes quadratic time to write a run of null arrays to Arrow; empty ones are free.
-    return rows.withColumn(STATE, F.coalesce(STATE, F.array()))
-
-
-def _with_entry_states(rows: DataFrame, entries: DataFrame) -> DataFrame:
-    """Put each block's entry state on its first row. There are at most ``MAX_BLOCKS`` of them."""
-    entries = entries.select(*CANDLE, BLOCK, F.col(STATE).alias("_entry"))
-    joined = rows.join(F.broadcast(entries), [*CANDLE, BLOCK], "left")
-    return joined.withColumn(STATE, F.coalesce(STATE, "_entry")).drop("_entry")
+    rows = rows.withColumn(STATE, F.coalesce(*states, F.array())).drop("_entry")
+    return rows.repartition(*SERIES, BLOCK).sortWithinPartitions(*SERIES, BLOCK, "open_time")
 
 
 def _as_candles(batch: pa.RecordBatch) -> Candles:

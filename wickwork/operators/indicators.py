@@ -69,7 +69,7 @@ def at_signals(
 
 def is_squeezed() -> Column:
     """The bands are narrower than at any of the previous candles. Needs ``NARROWEST_WIDTH``."""
-    return holds(below(F.col("bb_width"), NARROWEST_WIDTH.column))
+    return holds(below("bb_width", NARROWEST_WIDTH.name))
 
 
 def squeezes(candles: DataFrame) -> DataFrame:
@@ -78,7 +78,7 @@ def squeezes(candles: DataFrame) -> DataFrame:
     blocks = feature_blocks(candles, ["bb_width", NARROWEST_WIDTH, usual_width]).narrowed(
         POSITION,
         is_squeezed().alias("squeeze"),
-        holds(above(F.col("bb_width"), usual_width.column)).alias("expanding"),
+        holds(above("bb_width", usual_width.name)).alias("expanding"),
     )
     blocks = blocks.with_running(latest=running_max(F.when(F.col("squeeze"), F.col(POSITION))))
     age = F.col(POSITION) - F.col("latest")

@@ -25,11 +25,11 @@ LEVEL_INDICATORS = ("RSI14", "ADX14", "BB_WIDTH")
 def regime(strength: str, plus: str, minus: str, width: str) -> Column:
     """``trend`` and ``volatility`` from the columns that hold ``REGIME_FEATURES``, or null."""
     trend = (
-        F.when(below(F.col(strength), TRENDING_ADX), "RANGE")
-        .when(above(F.col(plus), F.col(minus)), "UP")
+        F.when(below(strength, TRENDING_ADX), "RANGE")
+        .when(above(plus, minus), "UP")
         .otherwise("DOWN")
     )
-    volatility = F.when(at_least(F.col(width), WIDE_BANDS), "HIGH").otherwise("LOW")
+    volatility = F.when(at_least(width, WIDE_BANDS), "HIGH").otherwise("LOW")
     both = F.struct(trend.alias("trend"), volatility.alias("volatility"))
     return F.when(all_present([strength, width]), both)
 
@@ -56,12 +56,12 @@ def radar(signals: DataFrame, candles: DataFrame) -> DataFrame:
     """The market at each signal on three scales from 0 to 1."""
     narrowest, widest = (Past("bb_width", RADAR_PERIOD - 1, end) for end in ("min", "max"))
     width = F.col("bb_width")
-    lowest, highest = F.least(width, narrowest.column), F.greatest(width, widest.column)
-    has_range = narrowest.column.isNotNull() & (highest - lowest >= FLAT_WIDTH_RANGE)
+    lowest, highest = F.least(width, narrowest.name), F.greatest(width, widest.name)
+    has_range = F.isnotnull(narrowest.name) & (highest - lowest >= FLAT_WIDTH_RANGE)
     bullish_signs = [
-        above(F.col("rsi14"), 50),
-        above(F.col("macd"), F.col("macd_signal")),
-        above(F.col("ema20"), F.col("ema50")),
+        above("rsi14", 50),
+        above("macd", "macd_signal"),
+        above("ema20", "ema50"),
     ]
     alignment = sum(sign.cast("int") for sign in bullish_signs) / len(bullish_signs)
 

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.functions.columns import above, all_of, at_least, at_most, below
+from wickwork.functions.columns import Operand, above, all_of, at_least, at_most, below
 from wickwork.keys import CANDLE, SERIES
 from wickwork.operators import indicators
 from wickwork.operators.features import Derivation, Feature, Past
@@ -20,7 +20,7 @@ from wickwork.strategy import BUY, SELL
 # Rules are built into query plans, so their number has to stay that of a configuration file.
 MAX_RULES = 10_000
 
-Comparison = Callable[[Column, Column], Column]
+Comparison = Callable[[Operand, Operand], Column]
 
 
 @dataclass(frozen=True)
@@ -125,20 +125,21 @@ def rule_flags(rules: Sequence[Rule]) -> Derivation:
 def rule_value_rows(rules: Sequence[Rule]) -> Derivation:
     """One row per candle and rule in scope, dated by the candle's close."""
     flags = rule_flags(rules)
-    values = [
-        F.struct(
-            F.lit(rule.metric_id).cast("long").alias("metric_id"),
-            F.col(flag_name(index)).alias("metric_value"),
-        )
-        for index, rule in enumerate(rules)
-    ]
-    listed = F.array(*values).cast("array<struct<metric_id: bigint, metric_value: int>>")
+    ids = F.expr(f"array({', '.join(f'{rule.metric_id}L' for rule in rules)})")
+    listed = F.expr(f"array({', '.join(map(flag_name, range(len(rules))))})")
+    value = F.when(F.col("flag") == 1, Decimal("1.0000")).otherwise(Decimal("0.0000"))
 
     def build(features: DataFrame) -> DataFrame:
         return (
             flags.build(features)
-            .select(*CANDLE, F.col("close_time").alias("calculating_at"), F.inline(listed))
-            .where(F.isnotnull("metric_value"))
+            .select(*CANDLE, "close_time", F.posexplode(listed).alias("place", "flag"))
+            .where(F.isnotnull("flag"))
+            .select(
+                *CANDLE,
+                F.col("close_time").alias("calculating_at"),
+                ids[F.col("place")].alias("metric_id"),
+                value.alias("metric_value"),
+            )
         )
 
     return Derivation(flags.features, flags.keep, build)
@@ -152,10 +153,10 @@ def in_scope(rule: Rule, value: Column) -> Column:
 
 
 def _level(beyond: Comparison, reaches: Comparison, rule: Rule) -> Condition | None:
-    value, test = F.col(rule.indicator), reaches if rule.inclusive else beyond
+    value, test = rule.indicator, reaches if rule.inclusive else beyond
     if rule.compare_name is not None:
         other = _compared_indicator(rule)
-        return other and Condition(test(value, F.col(other)), [other])
+        return other and Condition(test(value, other), [other])
     if rule.threshold_start is None:
         return None
     start = float(rule.threshold_start)
@@ -165,28 +166,28 @@ def _level(beyond: Comparison, reaches: Comparison, rule: Rule) -> Condition | N
 
 
 def _cross(beyond: Comparison, rule: Rule) -> Condition | None:
-    value, before = F.col(rule.indicator), Past(rule.indicator, 1)
+    value, before = rule.indicator, Past(rule.indicator, 1)
     if other := _compared_indicator(rule):
         other_before = Past(other, 1)
-        crossed = beyond(value, F.col(other)) & ~beyond(before.column, other_before.column)
+        crossed = beyond(value, other) & ~beyond(before.name, other_before.name)
         return Condition(crossed, [before, other, other_before])
     if rule.compare_name is not None or rule.threshold_start is None:
         return None
     level = float(rule.threshold_start)
-    return Condition(beyond(value, level) & ~beyond(before.column, level), [before])
+    return Condition(beyond(value, level) & ~beyond(before.name, level), [before])
 
 
 def _against_past(beyond: Comparison, statistic: str, rule: Rule) -> Condition:
     past = Past(rule.indicator, rule.window_size, statistic)
-    return Condition(beyond(F.col(rule.indicator), past.column), [past])
+    return Condition(beyond(rule.indicator, past.name), [past])
 
 
 def _rejection(rule: Rule) -> Condition:
     """The candle reached the line but closed back on the side that it came from."""
-    line, close = F.col(rule.indicator), F.col("price")
+    line = rule.indicator
     if rule.side == SELL:
-        return Condition(at_least(F.col("high"), line) & above(line, close), ["high", "price"])
-    return Condition(at_most(F.col("low"), line) & below(line, close), ["low", "price"])
+        return Condition(at_least("high", line) & above(line, "price"), ["high", "price"])
+    return Condition(at_most("low", line) & below(line, "price"), ["low", "price"])
 
 
 def _compared_indicator(rule: Rule) -> str | None:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from wickwork.functions.times import HOUR, bucket_start, seconds_between
 from wickwork.keys import AMOUNTS, CANDLE
 from wickwork.operators.indicators import FAMILY_OF
-from wickwork.operators.rows import first_per_key, small_table, union_all
+from wickwork.operators.rows import first_per_key, union_all
+from wickwork.sources.literal import small_table
 from wickwork.functions.text import clean_tag
 from wickwork.plans.common import pair_scope
 from wickwork.sources import feed, tables

@@ -17,7 +17,7 @@ from wickwork.functions.text import clean_tag
 from wickwork.functions.times import moment
 from wickwork.learning.learners import Learner, TitleSentiment, TitleTopic, WinProbability
 from wickwork.operators import trades
-from wickwork.operators.rows import small_table
+from wickwork.sources.literal import small_table
 from wickwork.plans.common import HOLDOUT_START, stored_articles, stored_baskets, stored_trades
 from wickwork.sources import pages, tables
 from wickwork.sources.folders import materialize

@@ -12,6 +12,9 @@ from pyspark.sql import SparkSession
 
 from wickwork.sources.folders import scratch_folder
 
+_METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
+_HOTSPOT_METHOD_LIMIT = 8_000
+
 _PACKAGE = Path(__file__).parent
 _shipped_to: WeakSet[SparkContext] = WeakSet()
 
@@ -24,6 +27,15 @@ def start_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def keep_code_compilable(spark: SparkSession) -> None:
+    """Unless configured otherwise, have Spark split generated methods that the JVM won't compile.
+
+    A stage that evaluates a whole rule table would otherwise be interpreted, five times slower.
+    """
+    if spark.conf.get(_METHOD_LIMIT_SETTING, None) is None:
+        spark.conf.set(_METHOD_LIMIT_SETTING, _HOTSPOT_METHOD_LIMIT)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python tasks, so that executors need no installed copy."""
     if spark.sparkContext in _shipped_to:

@@ -8,11 +8,12 @@ in epoch milliseconds, the boolean ``closed``, and ``open``, ``high``, ``low``,
 from __future__ import annotations
 
 from datetime import UTC, datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickwork.functions.columns import all_of, all_present, computed_once, holds
+from wickwork.functions.columns import computed_once, holds
 from wickwork.functions.times import bucket_start, plus_seconds
 from wickwork.keys import AMOUNTS, CANDLE
 from wickwork.operators.candles import has_impossible_prices
@@ -20,12 +21,42 @@ from wickwork.operators.rows import first_per_key
 
 OK, UNCLOSED, UNKNOWN_SYMBOL = "ok", "unclosed", "unknown_symbol"
 
-FIELDS = ("symbol", "interval", "open_time", "open", "high", "low", "close", "volume", "closed")
 FIRST_YEAR, LAST_YEAR = 2000, 2099
 MAX_TOPIC_PARTITIONS = 2**16
 
+
+class Field(NamedTuple):
+    """A field of a message: its JSON type, and the column and type that it is read into."""
+
+    name: str
+    kind: str
+    column: str
+    data_type: str
+
+
+FIELDS = (
+    Field("symbol", "STRING", "symbol", "string"),
+    Field("interval", "STRING", "interval_name", "string"),
+    Field("open_time", "BIGINT", "millis", "bigint"),
+    Field("open", "STRING", "open_price", "decimal(20,10)"),
+    Field("high", "STRING", "high_price", "decimal(20,10)"),
+    Field("low", "STRING", "low_price", "decimal(20,10)"),
+    Field("close", "STRING", "close_price", "decimal(20,10)"),
+    Field("volume", "STRING", "volume", "decimal(38,18)"),
+    Field("closed", "BOOLEAN", "closed", "boolean"),
+)
+
+# The four prices and the volume, joined by spaces, if all fit their types without rounding.
+_PLAIN_AMOUNTS = r"\A(?>0*\d{1,10}(\.\d{1,10}0*)? ){4}0*\d{1,20}(\.\d{1,18}0*)?\z"
+
+# The layout that producers normally send: just these fields, in this order, without spaces.
+_USUAL_VALUES = {"STRING": r'"[\w.]*"', "BIGINT": r"[1-9]\d*", "BOOLEAN": "(?:true|false)"}
+_USUAL_FIELDS = ",".join(f'"{field.name}":{_USUAL_VALUES[field.kind]}' for field in FIELDS)
+_USUAL_LAYOUT = rf"\A\{{{_USUAL_FIELDS}\}}\z"
+_USUAL_VALUE = r':"?([\w.]*)'
+
 # Fields are read as variants because Spark would otherwise turn a number into a string unasked.
-_MESSAGE_SCHEMA = "struct<" + ", ".join(f"`{field}`: variant" for field in FIELDS) + ">"
+_MESSAGE_SCHEMA = "struct<" + ", ".join(f"`{field.name}`: variant" for field in FIELDS) + ">"
 _ENVELOPE_SCHEMA = f"message {_MESSAGE_SCHEMA}, length int, unreadable string"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -76,13 +107,13 @@ def decode(feed: DataFrame, symbols: DataFrame, intervals: DataFrame) -> DataFra
         .when(~F.col("closed"), UNCLOSED)
         .otherwise(OK)
     )
-    return rows.withColumn("verdict", verdict).select(
+    return rows.withColumn("verdict", computed_once(verdict)).select(
         "msg_id",
         "msg_key",
         "received_at",
         "verdict",
         F.when(is_rejected(), F.col("payload")).alias("payload"),
-        F.when(F.isnull("flaw"), F.col("symbol")).alias("symbol"),
+        "symbol",
         *CANDLE,
         plus_seconds("open_time", length).alias("close_time"),
         *AMOUNTS,
@@ -106,56 +137,48 @@ def closed_candles(messages: DataFrame) -> DataFrame:
 
 
 def _typed_fields(feed: DataFrame) -> DataFrame:
-    """The nine fields, each null unless well-formed, and the ``flaw`` of the message's form."""
-    # The parser stops at the end of the first value. Wrapping the payload, with its length as a
-    # seal behind it, exposes anything that trails the message.
-    length = F.octet_length("payload")
-    wrapped = F.concat(F.lit('{"message":'), "payload", F.lit(',"length":'), length, F.lit("}"))
-    envelope = F.from_json(wrapped, _ENVELOPE_SCHEMA, _STRICT_JSON)
-    rows = feed.withColumn("envelope", computed_once(envelope))
-
-    kinds = F.struct(*(F.schema_of_variant(_raw(field)).alias(field) for field in FIELDS))
-    rows = rows.withColumn("kinds", computed_once(kinds))
-
-    millis = _field("open_time", "BIGINT")
-    in_range = (millis >= _year_start(FIRST_YEAR)) & (millis < _year_start(LAST_YEAR + 1))
-    fields = {
-        "symbol": F.upper(F.trim(_field("symbol", "STRING"))),
-        "interval_name": _field("interval", "STRING"),
-        "open_time": F.when(in_range, F.timestamp_millis(millis)),
-        **{f"{name}_price": _decimal(name, 20, 10) for name in ("open", "high", "low", "close")},
-        "volume": _decimal("volume", 38, 18),
-        "closed": _field("closed", "BOOLEAN"),
-    }
-    typed = F.struct(*(value.alias(name) for name, value in fields.items()))
-    rows = rows.withColumn("typed", computed_once(typed)).select("*", "typed.*")
-
-    is_object = (
-        F.isnotnull("envelope.message")
-        & F.isnull("envelope.unreadable")
-        & (F.col("envelope.length") == length)
+    """The columns of ``FIELDS``, and the ``flaw`` in the message's form if it has one."""
+    # Messages in the usual layout are spared the JSON parser, which takes five times as long.
+    usual_texts = F.regexp_extract_all("payload", F.lit(_USUAL_VALUE))
+    usual = F.struct(F.lit(None).cast("string").alias("flaw"), usual_texts.alias("texts"))
+    form = F.when(F.col("payload").rlike(_USUAL_LAYOUT), usual).otherwise(_parsed_form())
+
+    texts = {field.column: f"form.texts[{place}]" for place, field in enumerate(FIELDS)}
+    rows = feed.withColumn("form", computed_once(form)).selectExpr(
+        "*",
+        *(f"try_cast({texts[column]} AS {kind}) AS {column}" for _, _, column, kind in FIELDS),
     )
-    is_complete = all_of(F.col("kinds")[field] != "VOID" for field in FIELDS)
-    flaw = (
-        F.when(~holds(is_object), "malformed")
-        .when(~holds(is_complete), "missing_field")
-        .when(~all_present(fields), "bad_value")
+    amounts = F.concat_ws(" ", *(F.expr(texts[column]) for column in AMOUNTS))
+    is_timely = F.col("millis").between(_year_start(FIRST_YEAR), _year_start(LAST_YEAR + 1) - 1)
+    flaw = F.coalesce("form.flaw", F.when(~holds(amounts.rlike(_PLAIN_AMOUNTS) & is_timely), "bad_value"))
+    is_sound = F.isnull("flaw")
+    return rows.withColumn("flaw", computed_once(flaw)).withColumns(
+        {
+            "symbol": F.when(is_sound, F.upper(F.trim("symbol"))),
+            "open_time": F.when(is_sound, F.timestamp_millis("millis")),
+        }
     )
-    return rows.select(*feed.columns, *fields, flaw.alias("flaw"))
-
-
-def _raw(field: str) -> Column:
-    return F.col("envelope.message")[field]
 
 
-def _field(field: str, kind: str) -> Column:
-    return F.when(F.col("kinds")[field] == kind, _raw(field).try_cast(kind))
-
+def _parsed_form() -> Column:
+    """For any payload, what is wrong with its JSON as ``flaw``, and its fields as ``texts``."""
+    # The parser stops at the end of the first value. Wrapping the payload, with its length as a
+    # seal behind it, exposes anything that trails the message.
+    length = F.octet_length("payload")
+    wrapped = F.concat(F.lit('{"message":'), "payload", F.lit(',"length":'), length, F.lit("}"))
 
-def _decimal(field: str, precision: int, scale: int) -> Column:
-    text = _field(field, "STRING")
-    fits_unrounded = rf"\A0*[0-9]{{1,{precision - scale}}}(\.[0-9]{{1,{scale}}}0*)?\z"
-    return F.when(text.rlike(fits_unrounded), text.try_cast(f"decimal({precision},{scale})"))
+    def examine(envelope: Column) -> Column:
+        is_sealed = envelope["unreadable"].isNull() & (envelope["length"] == length)
+        values = F.array(*(envelope["message"][field.name] for field in FIELDS))
+        kinds = F.transform(values, lambda value: F.schema_of_variant(value))
+        flaw = (
+            F.when(~holds(is_sealed & envelope["message"].isNotNull()), "malformed")
+            .when(~holds(F.forall(kinds, lambda kind: kind != "VOID")), "missing_field")
+            .when(kinds != F.lit([field.kind for field in FIELDS]), "bad_value")
+        )
+        return F.struct(flaw.alias("flaw"), values.try_cast("array<string>").alias("texts"))
+
+    return F.transform(F.array(F.from_json(wrapped, _ENVELOPE_SCHEMA, _STRICT_JSON)), examine)[0]
 
 
 def _year_start(year: int) -> int:

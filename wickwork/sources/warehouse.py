@@ -10,14 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickwork.functions.columns import all_of
-from wickwork.operators.rows import with_new_ids
-from wickwork.sources.folders import Folder, cached, scratch_folder
+from wickwork.operators.rows import union_all, with_new_ids
+from wickwork.session import keep_code_compilable
+from wickwork.sources.folders import Folder, materialize, scratch_folder, scratch_scope
 from wickwork.sources.tables import TableSpec
 
 # Picks rows by their key, and so gives the same answer for all versions of a row.
@@ -38,6 +38,7 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, source: str, folder: str | None = None) -> None:
+        keep_code_compilable(spark)
         self.spark = spark
         self.source = Folder(spark, str(source))
         self._folder = Folder(spark, str(folder)) if folder else None
@@ -91,7 +92,8 @@ class Table:
             return
 
         key, stored = list(self.spec.key), self.read()
-        with cached(rows.select([name for name in self.spec.types if name in rows.columns])) as new:
+        with scratch_scope():
+            new = materialize(rows.select([name for name in self.spec.types if name in rows.columns]))
             count, nearby = self._extent(new)
             if count == 0:
                 return
@@ -120,7 +122,8 @@ class Table:
             self.append(rows)
             return
         stored = self.read(scope).select(rows.columns)
-        with cached(rows):
+        with scratch_scope():
+            rows = materialize(rows)
             self.delete(stored.join(rows, list(self.spec.key), "left_anti"))
             self.upsert(rows.subtract(stored))
 
@@ -147,20 +150,26 @@ class Table:
 
     def _current(self, scope: Scope, with_source: bool) -> DataFrame:
         loads = self._live_loads()
-        parts = []
-        if with_source and not (loads and _mode(loads[0]) == _OVERWRITE):
-            parts.append(self._source_rows().withColumn(_LOAD, F.lit("")))
+        with_source &= not loads or _mode(loads[0]) != _OVERWRITE
+        revising = [load for load in loads if _mode(load) in (_UPSERT, _DELETE)]
+        if not revising:
+            return scope(self._rows_of(loads, with_source)).select(*self.spec.types)
+
+        # Only rows from before the last revising load can have been replaced.
+        last, key = loads.index(revising[-1]), self._revision_key
+        older = scope(self._rows_of(loads[:last], with_source)).alias("old")
+        revised = scope(self._scan(revising)).select(*key, _LOAD)
+        revised = (revised.distinct() if self.spec.revised_by else revised).alias("new")
+        same_key = all_of(F.col(f"new.{name}") == F.col(f"old.{name}") for name in key)
+        is_later = F.col(f"new.{_LOAD}") > F.col(f"old.{_LOAD}")
+        kept = older.join(revised, same_key & is_later, "left_anti")
+        return kept.unionByName(scope(self._rows_of(loads[last:]))).select(*self.spec.types)
+
+    def _rows_of(self, loads: list[Folder], with_source: bool = False) -> DataFrame:
+        parts = [self._source_rows().withColumn(_LOAD, F.lit(""))] if with_source else []
         if holding_rows := [load for load in loads if _mode(load) != _DELETE]:
             parts.append(self._scan(holding_rows))
-        rows = scope(reduce(DataFrame.unionByName, parts) if parts else self._no_rows())
-
-        if revising := [load for load in loads if _mode(load) in (_UPSERT, _DELETE)]:
-            key = self._revision_key
-            later = scope(self._scan(revising)).select(*key, _LOAD)
-            same_key = all_of(F.col(f"later.{name}") == F.col(f"row.{name}") for name in key)
-            is_later = F.col(f"later.{_LOAD}") > F.col(f"row.{_LOAD}")
-            rows = rows.alias("row").join(later.alias("later"), same_key & is_later, "left_anti")
-        return rows.select(*self.spec.types)
+        return union_all(parts) if parts else self._no_rows()
 
     def _live_loads(self) -> list[Folder]:
         """The complete loads from the last overwrite on."""
