@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import random
-from datetime import timedelta
 from decimal import Decimal
 
 from tests.support import HOUR, INTERVAL_IDS, START, article, candle, message, result, rule, signal
@@ -38,7 +37,8 @@ def walk(chance: random.Random, slots, start: str, tick: str, **series) -> list[
         opened, close = close, close + step * chance.randint(-9, 9)
         high = max(opened, close) + step * chance.randint(0, 4)
         low = min(opened, close) - step * chance.randint(0, 4)
-        volume = f"{chance.randrange(10 ** chance.choice([2, 2, 12]))}.{chance.randrange(10**18):018}"
+        units = chance.randrange(10 ** chance.choice([2, 2, 12]))
+        volume = f"{units}.{chance.randrange(10**18):018}"
         candles.append(candle(slot, close, high, low, volume, open_price=opened, **series))
     return candles
 
@@ -125,7 +125,9 @@ def _feed(chance: random.Random) -> list[dict]:
         return f"{100 + chance.randint(-300, 300) / 100:.2f}"
 
     good = message(600)["payload"]
-    unreadable = [None, "", "[]", "null", "7", good[:-9], f"{good} and more", good.replace('"', "'")]
+    unreadable = [
+        None, "", "[]", "null", "7", good[:-9], f"{good} and more", good.replace('"', "'")
+    ]
     rows = [
         *(message(slot, price()) for slot in [*range(478, 500), 147, 310, 490, 491]),
         *(message(slot, price(), " bbb ", "15m") for slot in [*range(21), 3, 4]),
@@ -159,7 +161,9 @@ def _signals(chance: random.Random, candles: list[dict]) -> list[dict]:
                 reach = sign * entry * chance.choice([0.003, 0.01, 0.2])
                 series = {name: row[name] for name in ("symbol_id", "interval_id")}
                 hour = (row["close_time"] - START) / HOUR
-                signals.append(signal(hour, side, entry, entry + 2 * reach, entry - reach, **series))
+                signals.append(
+                    signal(hour, side, entry, entry + 2 * reach, entry - reach, **series)
+                )
     return [
         *signals,
         signal(1.25, "buy"),
@@ -210,8 +214,10 @@ def _pages() -> list[dict]:
         "<title> \n </title>",
         "<titles>no</titles><TITLE lang='en'>\tAlpha &amp;lt; soars\n&#39;up&#39; </TITLE>",
         '<title>a</title><svg><title>icon</title></svg><span class="views">1,234</span>',
-        '<title>b</title><time datetime="2024-03-09T17:05:00+07:00"><span class="views">1.2K</span>',
-        '<title>c</title><time datetime="2024-02-30T00:00:00Z"><span class="views">2147483648</span>',
+        '<title>b</title><time datetime="2024-03-09T17:05:00+07:00">'
+        '<span class="views">1.2K</span>',
+        '<title>c</title><time datetime="2024-02-30T00:00:00Z">'
+        '<span class="views">2147483648</span>',
         '<title>d</title><time>now</time><time datetime="2024-03-09T17:05:00Z">',
         '<title>hack ban</title><time class="x" datetime="2024-03-09 17:05:00Z">',
         f"<title>{'😀' * 500}</title>",

@@ -1,15 +1,13 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests import awkward
-from tests.support import write_source
-from wickwork.operators.blocks import BLOCK_ROWS_SETTING
+from tests.support import SMALL_BLOCKS, session_with, write_source
 from wickwork.session import start_session
 
 
@@ -20,6 +18,8 @@ def spark() -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Asia/Kolkata",
         "spark.driver.memory": "4g",
+        # On tables this small the optimizing compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
@@ -42,11 +42,5 @@ def warehouse(tmp_path: Path) -> str:
 
 
 @pytest.fixture
-def small_blocks(spark: SparkSession) -> Iterator[None]:
-    """Makes test-sized series count as long, and splits their blocks across Arrow batches."""
-    settings = {BLOCK_ROWS_SETTING: "45", "spark.sql.execution.arrow.maxRecordsPerBatch": "37"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+def small_blocks(spark: SparkSession) -> SparkSession:
+    return session_with(spark, SMALL_BLOCKS)

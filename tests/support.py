@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+import itertools
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
+from wickwork.operators.blocks import BLOCK_ROWS_SETTING
 from wickwork.plans.sql import Statements
 from wickwork.sources import tables
+from wickwork.sources.folders import Folder
 
 START = datetime(2024, 8, 1, tzinfo=UTC)
 HOUR = timedelta(hours=1)
@@ -23,6 +30,9 @@ INTERVAL_SECONDS = {"15m": 900, "30m": 1800, "1h": 3600, "2h": 7200, "1d": 86400
 INTERVAL_IDS = {name: number for number, name in enumerate(INTERVAL_SECONDS, start=1)}
 HOURLY = INTERVAL_IDS["1h"]
 
+# Makes test-sized series count as long, and splits their blocks across Arrow batches.
+SMALL_BLOCKS = {BLOCK_ROWS_SETTING: "45", "spark.sql.execution.arrow.maxRecordsPerBatch": "37"}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -41,6 +51,28 @@ _ARROW_TYPES = {
 }
 
 
+def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
+
+@contextmanager
+def failing_write(table: str, occurrence: int = 1) -> Iterator[None]:
+    """Expect the block to die halfway through that load of ``table``."""
+    write, attempts = Folder.write, itertools.count(1)
+
+    def unreliable(folder: Folder, *arguments, **options) -> None:
+        write(folder, *arguments, **options)
+        if f"/{table}/load=" in folder.path and next(attempts) == occurrence:
+            Path(folder.path, "_SUCCESS").unlink()
+            raise OSError("the power failed")
+
+    with patch.object(Folder, "write", unreliable), pytest.raises(Exception, match="power failed"):
+        yield
+
+
 def write_source(folder: Path, **rows: list[dict]) -> str:
     """A source folder with the given rows by table name.
 
@@ -139,9 +171,12 @@ def rule(code: str, indicator="RSI14", direction="ABOVE", weight="1", side="BUY"
 
 
 def article(title: str, hour: float = 0, score: float = 0.0, **others) -> dict:
-    published = START + hour * HOUR
-    url = f"https://news.example/{title}/{hour}"
-    return {"title": title, "url": url, "sentiment_score": score, "created_date": published} | others
+    return {
+        "title": title,
+        "url": f"https://news.example/{title}/{hour}",
+        "sentiment_score": score,
+        "created_date": START + hour * HOUR,
+    } | others
 
 
 def records(rows: DataFrame | pa.Table, *order: str) -> list[dict]:

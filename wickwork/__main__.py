@@ -57,19 +57,23 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_parameters(command: argparse.ArgumentParser, job: Job) -> None:
-    """One option per optional parameter of the job that can be written as text."""
+    """One option per parameter of the job that can be written as text."""
     types = typing.get_type_hints(job)
     for name, parameter in inspect.signature(job).parameters.items():
-        kind = typing.get_args(types[name])[0] if isinstance(types[name], UnionType) else types[name]
+        kind = types[name]
+        if isinstance(kind, UnionType):
+            kind = typing.get_args(kind)[0]
         is_list = typing.get_origin(kind) is Sequence
         kind = typing.get_args(kind)[0] if is_list else typing.get_origin(kind) or kind
-        if parameter.default is not parameter.empty and kind in _PARSERS:
+        is_required = parameter.default is parameter.empty
+        if name != "source" and kind in _PARSERS:
             command.add_argument(
                 f"--{name.replace('_', '-')}",
                 type=_PARSERS[kind],
                 nargs="*" if is_list else None,
                 default=parameter.default,
-                help="default: %(default)s",
+                required=is_required,
+                help=None if is_required else "default: %(default)s",
             )
 
 

@@ -45,7 +45,7 @@ def market_points(candles: DataFrame) -> DataFrame:
 
 
 def fit_centres(points: DataFrame, clusters: int) -> np.ndarray:
-    """The centres, one per row and in sorted order; fewer only if there are fewer distinct points."""
+    """The centres as sorted rows; fewer only if there are fewer distinct points."""
     places, weights = _occupied_cells(points)
     if len(places) <= clusters:
         return places

@@ -57,8 +57,8 @@ class WinProbability(Learner):
     measure = "area_under_roc"
 
     def inputs(self) -> dict[str, Column]:
-        entry = F.col("entry_price")
-        reward, risk = (F.abs(F.col(name) - entry) for name in ("take_profit_price", "stop_loss_price"))
+        reward = F.abs(F.col("take_profit_price") - F.col("entry_price"))
+        risk = F.abs(F.col("stop_loss_price") - F.col("entry_price"))
         # A random walk reaches the target first with odds of risk to reward.
         fair_log_odds = F.coalesce(F.log(risk) - F.log(reward), F.lit(0.0))
         return {
@@ -71,7 +71,9 @@ class WinProbability(Learner):
         return Pipeline(
             stages=[
                 HashingTF(inputCol="terms", outputCol="fired", numFeatures=2**14),
-                VectorAssembler(inputCols=["fired", "fair_log_odds", "backing"], outputCol="features"),
+                VectorAssembler(
+                    inputCols=["fired", "fair_log_odds", "backing"], outputCol="features"
+                ),
                 LogisticRegression(regParam=20 / training_rows, standardization=False, maxIter=30),
             ]
         )

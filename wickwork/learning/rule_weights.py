@@ -11,15 +11,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.functions.columns import with_null
-from wickwork.sources.literal import small_table
 from wickwork.sources.folders import materialize
+from wickwork.sources.literal import small_table
 
 PENALTY = 0.005
 CONVERGED_STEP = 1e-6
 MAX_PASSES = 100
 
 _ROUNDING = 1e-12
-_SCHEMA = "signal_type string, metric_code string, trades_with long, odds_ratio double, base_odds double"
+_SCHEMA = (
+    "signal_type string, metric_code string, trades_with long, odds_ratio double, base_odds double"
+)
 
 
 def fit_odds(tallies: DataFrame) -> DataFrame:
@@ -67,7 +69,8 @@ def _minimise(design: DataFrame, penalties: np.ndarray) -> np.ndarray:
             step /= 2
             continue
         weights, lowest = trial, loss
-        step = -np.linalg.solve(curvature + np.diag(2 * penalties), gradient + 2 * penalties * trial)
+        curvature = curvature + np.diag(2 * penalties)
+        step = -np.linalg.solve(curvature, gradient + 2 * penalties * weights)
         if np.abs(step).max() < CONVERGED_STEP:
             return weights + step
     raise ArithmeticError(f"the rule weights did not converge in {MAX_PASSES} passes")

@@ -1,4 +1,8 @@
-"""Baskets: the set of rules that fired on a bar, as their codes in order."""
+"""Baskets: the set of rules that fired on a bar, as their codes in order.
+
+A basket goes through shuffles as ``bits``, one per rule in words of 64, and is spelled out last.
+All functions take the rules in the order of their codes, as ``load_rules`` gives them.
+"""
 
 from __future__ import annotations
 
@@ -8,24 +12,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.keys import SERIES, SIGNAL_MOMENT
-from wickwork.operators.rules import Rule
+from wickwork.operators.rules import Rule, flag_name
 
+_WORD = 64
 
-class Baskets:
-    """The baskets of a table of logged rule values.
 
-    A basket goes through shuffles as one bit per rule and is spelled out last.
-    """
+class LoggedBaskets:
+    """The baskets in a table of logged rule values."""
 
     def __init__(self, rule_values: DataFrame, rules: Sequence[Rule]) -> None:
-        rules = sorted(rules, key=lambda rule: rule.metric_code)
-        self._codes = F.lit([rule.metric_code for rule in rules]).cast("array<string>")
         ids = ", ".join(f"{rule.metric_id}L" for rule in rules)
         place = F.expr(f"CAST(array_position(array({ids}), metric_id) AS INT) - 1")
         words = (
-            F.expr(f"bit_or(IF(shiftright(place, 6) = {word}, shiftleft(1L, place % 64), 0L))")
-            for word in range(len(rules) // 64 + 1)
+            F.expr(f"bit_or(IF(place BETWEEN {first} AND {first + _WORD - 1}, 1L << place, 0L))")
+            for first in _word_starts(rules)
         )
+        self._rules = rules
         self._bars = (
             rule_values.withColumn("place", F.when(F.col("metric_value") > 0, place))
             .groupBy(*SERIES, F.col("calculating_at").alias("signal_time"))
@@ -34,26 +36,43 @@ class Baskets:
 
     def of(self, signals: DataFrame) -> DataFrame:
         """Each signal with the ``basket`` of its bar, empty if nothing was logged."""
-        return self._spelled_out(signals.join(self._bars, SIGNAL_MOMENT, "left"))
+        return _spelled_out(signals.join(self._bars, SIGNAL_MOMENT, "left"), self._rules)
 
     def tally(self, trades: DataFrame, by: Sequence[Column | str] = ()) -> DataFrame:
-        """Per distinct ``basket`` and value of ``by``: its ``trades``, ``wins`` and ``profit``."""
-        return self._spelled_out(
-            trades.join(self._bars, SIGNAL_MOMENT, "left")
-            .groupBy(*by, "bits")
-            .agg(
-                F.count("*").alias("trades"),
-                F.count_if("won").alias("wins"),
-                F.sum("pnl_pct").alias("profit"),
-            )
-        )
+        return tally(trades.join(self._bars, SIGNAL_MOMENT, "left"), self._rules, by)
 
     def tally_bars(self) -> DataFrame:
         """Per distinct ``basket``, the number of ``bars`` that have it."""
-        return self._spelled_out(self._bars.groupBy("bits").agg(F.count("*").alias("bars")))
+        return _spelled_out(self._bars.groupBy("bits").agg(F.count("*").alias("bars")), self._rules)
+
+
+def bits_of_flags(rules: Sequence[Rule]) -> Column:
+    """The ``bits`` of a row that has the columns of ``rule_flags``."""
+
+    def word(first: int) -> str:
+        places = range(first, min(first + _WORD, len(rules)))
+        return " | ".join(["0L", *(f"IF({flag_name(at)} = 1, 1L << {at}, 0L)" for at in places)])
+
+    return F.expr(f"array({', '.join(map(word, _word_starts(rules)))})").alias("bits")
+
+
+def tally(trades: DataFrame, rules: Sequence[Rule], by: Sequence[Column | str] = ()) -> DataFrame:
+    """Per distinct ``basket`` and value of ``by``: its ``trades``, ``wins`` and ``profit``."""
+    counted = trades.groupBy(*by, "bits").agg(
+        F.count("*").alias("trades"),
+        F.count_if("won").alias("wins"),
+        F.sum("pnl_pct").alias("profit"),
+    )
+    return _spelled_out(counted, rules)
+
+
+def _word_starts(rules: Sequence[Rule]) -> range:
+    return range(0, len(rules) + 1, _WORD)
+
 
-    def _spelled_out(self, rows: DataFrame) -> DataFrame:
-        def is_set(code: Column, place: Column) -> Column:
-            return F.getbit(F.col("bits")[F.shiftright(place, 6)], place % 64) == 1
+def _spelled_out(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    def is_set(code: Column, place: Column) -> Column:
+        return F.getbit(F.col("bits")[(place / _WORD).cast("int")], place % _WORD) == 1
 
-        return rows.withColumn("basket", F.filter(self._codes, is_set)).drop("bits")
+    codes = F.lit([rule.metric_code for rule in rules]).cast("array<string>")
+    return rows.withColumn("basket", F.filter(codes, is_set)).drop("bits")

@@ -132,6 +132,8 @@ def split_series(
     # A series that did not make this list is no longer than the mean on it, so it fits one block.
     size = max(block_rows(spark), lookback, sum(row["count"] for row in longest) // MAX_BLOCKS)
     too_long = [row for row in longest if row["count"] > size]
+    if too_long and not _is_worth_cutting(rows, too_long[0]["count"], size):
+        too_long = []
 
     whole = {
         BLOCK: F.lit(0),
@@ -151,12 +153,17 @@ def split_series(
     return blocks.with_columns(**{POSITION: F.col(OFFSET) + F.row_number().over(blocks.window)})
 
 
+def _is_worth_cutting(rows: DataFrame, longest: int, size: int) -> bool:
+    """Cutting takes several small jobs. A series of few blocks must dominate to repay them."""
+    return longest > 4 * size or 8 * longest > rows.count()
+
+
 def _cut(
     rows: DataFrame, keys: list[str], order: Sequence[str], size: int, lookback: int, longest: int
 ) -> DataFrame:
     """Cut each series into small cells, count those exactly, and pack them into blocks.
 
-    The cuts are drawn by hash, which follows the rows through bursts and gaps and repeats on a retry.
+    Cuts are drawn by hash, which follows the rows through bursts and gaps and repeats on a retry.
     """
     cell_rows = max(size // CELLS_PER_BLOCK, 1)
     place = F.struct(*order) if len(order) > 1 else F.col(order[0])

@@ -27,18 +27,19 @@ def expectancy_intervals(
 ) -> DataFrame:
     """Per group, the mean ``pnl_pct`` with its standard error and percentile-bootstrap bounds."""
     ship_package(trades.sparkSession)
-    # Gains and losses get bins of their own, so that they cannot cancel before the resampling.
-    slot = F.pmod(F.xxhash64("prediction_id"), BINS // 2) * 2 + (F.col("pnl_pct") > 0).cast("int")
+    slot = F.pmod(F.xxhash64("prediction_id"), BINS)
     bins = trades.groupBy(*group, slot.alias("slot")).agg(
-        F.count("*").alias("size"), F.avg("pnl_pct").alias("mean"), F.var_pop("pnl_pct").alias("var")
+        F.count("*").alias("size"),
+        F.avg("pnl_pct").alias("mean"),
+        F.var_pop("pnl_pct").alias("var"),
     )
 
     def describe(key: tuple, group_bins: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame([(*key, *_interval(group_bins.sort_values("slot"), confidence))])
 
-    key_schema = ", ".join(f"{name} {kind}" for name, kind in trades.select(*group).dtypes)
     figures = "expectancy double, standard_error double, lower_bound double, upper_bound double"
-    described = bins.groupBy(*group).applyInPandas(describe, f"{key_schema}, trades long, {figures}")
+    schema = f"{trades.select(*group).schema.toDDL()}, trades long, {figures}"
+    described = bins.groupBy(*group).applyInPandas(describe, schema)
     return described.where(F.col("trades") >= least_trades)
 
 
@@ -48,6 +49,9 @@ def _interval(bins: pd.DataFrame, confidence: float) -> tuple[int, float, float,
     mean = means[0] + (sizes * (means - means[0])).sum() / count
     excess = sizes * (means - mean)
     squares = (sizes * variances + excess * (means - mean)).sum()
+    if excess.any():
+        # Rows that share a bin cancel or add up by chance; this restores their exact variance.
+        excess *= np.sqrt(squares / (excess**2).sum())
 
     generator = np.random.default_rng(SEED)
     shifts = []

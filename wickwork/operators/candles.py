@@ -58,7 +58,7 @@ def compare_tiers(current: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def resampling_steps(intervals: DataFrame, tick: str = "1s", base: str = "15m") -> DataFrame:
-    """What is built from what: ``base`` from ``tick``, and all its larger multiples from ``base``."""
+    """What is built from what: ``base`` from ``tick``, and its larger multiples from ``base``."""
     is_base = F.col("interval_name") == base
     targets = intervals.select(
         F.when(is_base, tick).otherwise(base).alias("interval_name"),

@@ -175,10 +175,13 @@ class _Pass:
             columns = dict(zip(exits.column_names, exits.columns))
             return pa.table(columns | {BLOCK: exits[BLOCK].to_numpy() + 1, STATE: list(states.T)})
 
+        # Times travel as numbers: a grouped Arrow function may return them in no zone but UTC.
         followed = rows.where(F.isnotnull(NEXT_OFFSET))
-        schema = _ddl(followed.select(*CANDLE, BLOCK, OFFSET, NEXT_OFFSET, STATE).dtypes)
-        exits = _in_order(followed, known).mapInArrow(self._emit_exits, schema)
-        return materialize(exits.groupBy(*SERIES).applyInArrow(chain, schema))
+        ordered = _in_order(followed, known).withColumn("open_time", F.unix_micros("open_time"))
+        schema = _ddl(ordered.select(*CANDLE, BLOCK, OFFSET, NEXT_OFFSET, STATE).dtypes)
+        exits = ordered.mapInArrow(self._emit_exits, schema)
+        entries = exits.groupBy(*SERIES).applyInArrow(chain, schema)
+        return materialize(entries.withColumn("open_time", F.timestamp_micros("open_time")))
 
     def _emit_exits(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for candles, _, unseen in self._evaluate(batches):

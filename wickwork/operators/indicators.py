@@ -33,7 +33,8 @@ def to_long(wide: DataFrame, names: Sequence[str] = NAMES) -> DataFrame:
     """One row per candle and indicator that has a value."""
     ids = [*CANDLE, "close_time"]
     values = [F.col(name.lower()).alias(name) for name in names]
-    return wide.unpivot(ids, values, "indicator", "indicator_value").dropna(subset="indicator_value")
+    long = wide.unpivot(ids, values, "indicator", "indicator_value")
+    return long.where(F.isnotnull("indicator_value"))
 
 
 def to_wide(long: DataFrame, names: Sequence[str] = NAMES) -> DataFrame:
@@ -57,7 +58,7 @@ def at_signals(
     keep: Sequence[str] = (),
     how: str = "left",
 ) -> DataFrame:
-    """Add the features of the candle that closed at each signal's time (the last opened of them)."""
+    """Add the features of the candle that closed at each signal's time (the last one opened)."""
     signalled = (
         compute_features(candles, features, ["close_time", *keep])
         .withColumnRenamed("close_time", "signal_time")

@@ -147,7 +147,7 @@ def survivability(trades: DataFrame, ruin: float = 50.0) -> DataFrame:
 
 
 def with_folds(trades: DataFrame, test_days: int = 5, training_periods: int = 2) -> DataFrame:
-    """Each trade once per walk-forward fold that it is part of, with ``test_start`` and ``is_test``.
+    """Each trade once per walk-forward fold that uses it, with ``test_start`` and ``is_test``.
 
     A trade tests the period of its signal. It trains each of the next ``training_periods`` folds
     that starts after its result was known.

@@ -15,6 +15,10 @@ def takes_a_side() -> Column:
     return F.col("signal_type").isin(BUY, SELL)
 
 
+def has_won() -> Column:
+    return F.col("result_status") == WIN
+
+
 def direction() -> Column:
     """1 if the signal gains from a rising price, -1 if from a falling one."""
     return F.when(F.col("signal_type") == BUY, 1).otherwise(-1)
@@ -54,7 +58,7 @@ def closed_trades(predictions: DataFrame, results: DataFrame) -> DataFrame:
     """BUY and SELL signals whose result has a profit and a time, and whether they ``won``."""
     settled = results.where(all_present(["pnl_pct", "confirmed_at"]))
     trades = with_results(predictions.where(takes_a_side()), settled, "inner")
-    return trades.withColumn("won", F.col("result_status") == WIN)
+    return trades.withColumn("won", has_won())
 
 
 def with_risk_figures(trades: DataFrame) -> DataFrame:
@@ -71,7 +75,7 @@ def with_risk_figures(trades: DataFrame) -> DataFrame:
 
 
 def holdout_period(cut: str) -> Column:
-    """``train`` for a trade finished before ``cut``, ``test`` for one signalled since, else null."""
+    """``train`` if a trade finished before ``cut``, ``test`` if signalled since, else null."""
     is_later = F.col("signal_time") >= moment(cut)
     return F.when(is_later, "test").when(F.col("confirmed_at") < moment(cut), "train")
 

@@ -34,7 +34,8 @@ def _candles(store: Warehouse) -> DataFrame:
 
 
 def _tier_overlap(store: Warehouse) -> DataFrame:
-    doubled = store.read(tables.CANDLE_HISTORY).join(store.read(tables.CANDLES), CANDLE, "left_semi")
+    history, current = store.read(tables.CANDLE_HISTORY), store.read(tables.CANDLES)
+    doubled = history.join(current, CANDLE, "left_semi")
     return _violations(tables.CANDLE_HISTORY, doubled, in_both_tiers=F.lit(True))
 
 
@@ -76,7 +77,7 @@ def _pages(store: Warehouse) -> DataFrame:
 
 
 def _references() -> dict[str, Column]:
-    return {"unknown_symbol": F.isnull("symbol_name"), "unknown_interval": F.isnull("interval_name")}
+    return {f"unknown_{name}": F.isnull(f"{name}_name") for name in ("symbol", "interval")}
 
 
 def _violations(spec: tables.TableSpec, rows: DataFrame, **is_broken: Column) -> DataFrame:

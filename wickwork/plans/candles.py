@@ -20,7 +20,7 @@ WATCH_LIST_SIZE = 3
 
 
 def full_kline_history(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
-    """Current and archived candles as one table, saying which tier holds each and if they differ."""
+    """Current and archived candles as one table: which tier holds each, and if the two differ."""
     store = Warehouse(spark, source, warehouse)
     return candles.compare_tiers(store.read(tables.CANDLES), store.read(tables.CANDLE_HISTORY))
 
@@ -52,7 +52,9 @@ def resample_klines(spark: SparkSession, source: str, warehouse: str | None = No
     return _resampled(Warehouse(spark, source, warehouse))
 
 
-def reconcile_timeframes(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+def reconcile_timeframes(
+    spark: SparkSession, source: str, warehouse: str | None = None
+) -> DataFrame:
     """Per series, count the stored candles that are missing or disagree with the finer ones."""
     store = Warehouse(spark, source, warehouse)
     return candles.reconcile(_resampled(store).where("complete"), store.read(tables.CANDLES))

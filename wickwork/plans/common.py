@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.operators import news, sentiment, trades
-from wickwork.operators.baskets import Baskets
+from wickwork.operators.baskets import LoggedBaskets
 from wickwork.operators.rules import load_rules
 from wickwork.sources import tables
 from wickwork.sources.warehouse import Scope, Warehouse, everything
@@ -40,15 +40,18 @@ def stored_signals(store: Warehouse) -> DataFrame:
 
 
 def stored_open_signals(store: Warehouse) -> DataFrame:
-    return trades.open_signals(store.read(tables.PREDICTIONS), store.read(tables.RESULTS))
+    """Judged by the status that they were issued with: only a stored result closes a signal."""
+    issued = store.table(tables.PREDICTIONS).original()
+    return trades.open_signals(issued, store.read(tables.RESULTS))
 
 
 def stored_trades(store: Warehouse) -> DataFrame:
     return trades.closed_trades(store.read(tables.PREDICTIONS), store.read(tables.RESULTS))
 
 
-def stored_baskets(store: Warehouse) -> Baskets:
-    return Baskets(store.read(tables.LOGGED_RULE_VALUES), load_rules(store.read(tables.RULES)))
+def stored_baskets(store: Warehouse) -> LoggedBaskets:
+    rules = load_rules(store.read(tables.RULES))
+    return LoggedBaskets(store.read(tables.LOGGED_RULE_VALUES), rules)
 
 
 def stored_articles(store: Warehouse) -> DataFrame:
@@ -67,7 +70,7 @@ def current_sentiment_windows(store: Warehouse) -> DataFrame:
 
 
 def _scope(dimension: DataFrame, prefix: str, names: Sequence[str]) -> Scope:
-    """The ids are looked up first, because a filter on literals reaches the scan and a join doesn't."""
+    """The ids are looked up first: a filter on literals reaches the scan, and a join does not."""
     members = dimension.where(F.col(f"{prefix}_name").isin(list(names)))
     ids = [member_id for (member_id,) in members.select(f"{prefix}_id").collect()]
     return lambda rows: rows.where(F.col(f"{prefix}_id").isin(ids))

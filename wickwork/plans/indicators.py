@@ -6,11 +6,13 @@ while its indicator is still warming up.
 
 from __future__ import annotations
 
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickwork.functions.columns import any_of
-from wickwork.keys import CANDLE, SERIES
+from wickwork.functions.columns import holds
+from wickwork.keys import AMOUNTS, CANDLE, SERIES
 from wickwork.operators import indicators
 from wickwork.operators.features import compute_features
 from wickwork.operators.rows import top_per_key, union_all
@@ -18,7 +20,7 @@ from wickwork.plans import derived, ingest
 from wickwork.plans.common import with_names
 from wickwork.sources import tables
 from wickwork.sources.folders import materialize, scratch_scope
-from wickwork.sources.warehouse import Warehouse
+from wickwork.sources.warehouse import Table, Warehouse
 
 EXPORT_PRECISION, EXPORT_SCALE = 18, 8
 
@@ -54,8 +56,10 @@ def obv_divergence(spark: SparkSession, source: str, warehouse: str | None = Non
     return indicators.volume_divergence(Warehouse(spark, source, warehouse).read(tables.CANDLES))
 
 
-def volatility_squeezes(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
-    """Whether each candle's bands are squeezed or expanding, and how long ago the last squeeze was."""
+def volatility_squeezes(
+    spark: SparkSession, source: str, warehouse: str | None = None
+) -> DataFrame:
+    """Whether each candle's bands are squeezed or expanding, and the age of the last squeeze."""
     return indicators.squeezes(Warehouse(spark, source, warehouse).read(tables.CANDLES))
 
 
@@ -84,6 +88,15 @@ def compute_indicators(spark: SparkSession, source: str, warehouse: str | None =
     return table.read()
 
 
+def candles_with_indicators(
+    spark: SparkSession, source: str, warehouse: str | None = None, family: str = "volatility"
+) -> DataFrame:
+    """Every candle's prices and volume beside one family of its indicators, ready to chart."""
+    candles = Warehouse(spark, source, warehouse).read(tables.CANDLES)
+    names, kept = [name.lower() for name in indicators.FAMILIES[family]], ["close_time", *AMOUNTS]
+    return compute_features(candles, names, kept).select(*CANDLE, *kept, *names)
+
+
 def refresh_indicators(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Load the feed and update the indicator table; returns the values that its candles affect.
 
@@ -94,22 +107,11 @@ def refresh_indicators(spark: SparkSession, source: str, warehouse: str | None =
     derived.catch_up(table, indicators.INDICATOR_ROWS)
     fed_earlier = candles.added()
     ingest.load_feed(store, store.read(tables.FEED))
-    fed = candles.added().select(*CANDLE, F.lit(True).alias("is_new"))
+    fed = candles.added()
     with scratch_scope():
         new = fed.join(fed_earlier, CANDLE, "left_anti")
         derived.revise(table, indicators.INDICATOR_ROWS, candles.read(), new)
-
-    changes = materialize(derived.first_changes(fed))
-
-    def affected(rows: DataFrame) -> DataFrame:
-        return rows.join(changes, SERIES).where(F.col("open_time") >= F.col("changed_at"))
-
-    return (
-        table.read(affected)
-        .join(fed, CANDLE, "left")
-        .fillna({"is_new": False})
-        .select(*CANDLE, "indicator", "indicator_value", "is_new")
-    )
+    return _affected_values(table, fed, stored=candles.original())
 
 
 def export_indicator_families(
@@ -133,18 +135,18 @@ def export_indicator_families(
     value = F.col("indicator_value")
     with scratch_scope():
         wide = materialize(compute_features(store.read(tables.CANDLES), columns, ["close_time"]))
-        suspects = wide.where(any_of(_overflows(F.col(name)) for name in columns))
-        overflow.overwrite(by_family(materialize(suspects)).where(_overflows(value)))
+        overflow.overwrite(by_family(wide).where(_overflows(value)))
         fitting = by_family(wide).where(~_overflows(value))
         export.overwrite(fitting.withColumn("indicator_value", _fixed_point(value)))
 
-    key = ["symbol_id", "indicator", "family"]
-    is_zero = F.col("is_zero")
+    key, is_zero = ["symbol_id", "indicator"], F.col("is_zero")
+    family_of = F.create_map(*map(F.lit, chain.from_iterable(indicators.FAMILY_OF.items())))
     written = export.read().select(*key, (value == 0).alias("is_zero"))
     return (
         written.unionByName(overflow.read().select(key), allowMissingColumns=True)
         .groupBy(*key)
         .agg(
+            family_of[F.col("indicator")].alias("family"),
             F.count(is_zero).alias("exported"),
             F.count_if(is_zero).alias("zeros"),
             F.count_if(is_zero.isNull()).alias("overflowed"),
@@ -156,6 +158,24 @@ def _report(store: Warehouse, *names: str) -> DataFrame:
     return compute_features(store.read(tables.CANDLES), names).select(*CANDLE, *names)
 
 
+def _affected_values(table: Table, fed: DataFrame, stored: DataFrame) -> DataFrame:
+    # Most fed candles simply follow their series' stored ones. Only the few that fill a gap have to
+    # be looked up by key, which spares the indicator rows a shuffle.
+    stored_ends = stored.groupBy(*SERIES).agg(F.max("open_time").alias("stored_until"))
+    changes = materialize(derived.first_changes(fed).join(stored_ends, SERIES, "left"))
+    is_inside = holds(F.col("open_time") <= F.col("stored_until"))
+    fills = fed.join(changes, SERIES).where(is_inside)
+    fills = materialize(fills.select(*CANDLE, F.lit(True).alias("fills_gap")))
+    return (
+        table.read()
+        .join(changes, SERIES)
+        .where(derived.is_affected())
+        .join(fills, CANDLE, "left")
+        .withColumn("is_new", F.coalesce("fills_gap", ~is_inside))
+        .select(*CANDLE, "indicator", "indicator_value", "is_new")
+    )
+
+
 def _overflows(value: Column) -> Column:
     return F.abs(value) >= 10.0 ** (EXPORT_PRECISION - EXPORT_SCALE)
 

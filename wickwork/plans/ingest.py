@@ -7,15 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wickwork.functions.text import clean_tag
 from wickwork.functions.times import HOUR, bucket_start, seconds_between
 from wickwork.keys import AMOUNTS, CANDLE
 from wickwork.operators.indicators import FAMILY_OF
 from wickwork.operators.rows import first_per_key, union_all
-from wickwork.sources.literal import small_table
-from wickwork.functions.text import clean_tag
 from wickwork.plans.common import pair_scope
 from wickwork.sources import feed, tables
 from wickwork.sources.folders import materialize, scratch_scope
+from wickwork.sources.literal import small_table
 from wickwork.sources.warehouse import Scope, Warehouse, everything
 
 DIMENSIONS = {
@@ -27,7 +27,9 @@ DIMENSIONS = {
 }
 
 
-def validate_kline_feed(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+def validate_kline_feed(
+    spark: SparkSession, source: str, warehouse: str | None = None
+) -> DataFrame:
     """Give every feed message a verdict, and quarantine those that cannot be loaded."""
     store = Warehouse(spark, source, warehouse)
     messages = decode(store, store.read(tables.FEED)).select(*tables.FEED_QUARANTINE.types)
@@ -81,7 +83,7 @@ def seed_dimensions(spark: SparkSession, source: str, warehouse: str | None = No
 
     ``stored_id`` is a member's id in the source folder, null if the warehouse added it.
     """
-    store, original = Warehouse(spark, source, warehouse), Warehouse(spark, source)
+    store = Warehouse(spark, source, warehouse)
     for spec in DIMENSIONS.values():
         if spec.is_input and not store.loads(spec):
             store.table(spec).overwrite(store.read(spec))
@@ -102,10 +104,11 @@ def seed_dimensions(spark: SparkSession, source: str, warehouse: str | None = No
 
     def members(dimension: str, spec: tables.TableSpec) -> DataFrame:
         name, member_id = F.col(spec.key[0]).alias("name"), F.col(spec.surrogate)
+        stored = store.table(spec).original().select(name, member_id.alias("stored_id"))
         return (
             store.read(spec)
             .select(name, member_id.alias("member_id"))
-            .join(original.read(spec).select(name, member_id.alias("stored_id")), "name", "left")
+            .join(stored, "name", "left")
             .select(F.lit(dimension).alias("dimension"), "name", "stored_id", "member_id")
         )
 

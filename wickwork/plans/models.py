@@ -17,10 +17,10 @@ from wickwork.functions.text import clean_tag
 from wickwork.functions.times import moment
 from wickwork.learning.learners import Learner, TitleSentiment, TitleTopic, WinProbability
 from wickwork.operators import trades
-from wickwork.sources.literal import small_table
 from wickwork.plans.common import HOLDOUT_START, stored_articles, stored_baskets, stored_trades
 from wickwork.sources import pages, tables
 from wickwork.sources.folders import materialize
+from wickwork.sources.literal import small_table
 from wickwork.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -96,7 +96,7 @@ def _learn(
 ) -> DataFrame:
     """Fit on the rows where ``teaches`` holds; returns key, label and prediction of the others."""
     columns = {"label": label, "teaches": teaches, **learner.inputs()}
-    examples = materialize(rows.select(key, *(value.alias(name) for name, value in columns.items())))
+    examples = materialize(rows.withColumns(columns).select(key, *columns))
     training, others = examples.where("teaches"), examples.where(~F.col("teaches"))
 
     model = path = None

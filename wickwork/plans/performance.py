@@ -84,13 +84,15 @@ def portfolio_equity(spark: SparkSession, source: str, warehouse: str | None = N
     return performance.portfolio_curve(stored_trades(Warehouse(spark, source, warehouse)))
 
 
-def rolling_performance(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+def rolling_performance(
+    spark: SparkSession, source: str, warehouse: str | None = None
+) -> DataFrame:
     """Expectancy and win rate over each series' last 20 trades."""
     return performance.rolling_figures(stored_trades(Warehouse(spark, source, warehouse)))
 
 
 def winrate_stability(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
-    """How much each series' rolling win rate swings; a wide swing means it depends on the regime."""
+    """How much each series' rolling win rate swings, and so depends on the regime."""
     return performance.win_rate_stability(rolling_performance(spark, source, warehouse))
 
 
@@ -109,7 +111,9 @@ def rolling_validation(spark: SparkSession, source: str, warehouse: str | None =
     return performance.walk_forward(stored_trades(Warehouse(spark, source, warehouse)))
 
 
-def expectancy_bootstrap(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+def expectancy_bootstrap(
+    spark: SparkSession, source: str, warehouse: str | None = None
+) -> DataFrame:
     """A 95% interval around expectancy per timeframe and side, to tell an edge from luck."""
     closed = stored_trades(Warehouse(spark, source, warehouse))
     return bootstrap.expectancy_intervals(closed, ["interval_id", "signal_type"])

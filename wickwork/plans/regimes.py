@@ -32,7 +32,9 @@ def performance_by_regime(
     return regimes.performance_by_regime(stored_trades(store), store.read(tables.CANDLES))
 
 
-def indicator_win_rates(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+def indicator_win_rates(
+    spark: SparkSession, source: str, warehouse: str | None = None
+) -> DataFrame:
     """Win rate and expectancy by decile of RSI, ADX and band width at signal time."""
     store = Warehouse(spark, source, warehouse)
     return regimes.performance_by_decile(stored_trades(store), store.read(tables.CANDLES))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import zipfile
 from pathlib import Path
 from weakref import WeakSet
@@ -12,18 +13,26 @@ from pyspark.sql import SparkSession
 
 from wickwork.sources.folders import scratch_folder
 
+_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Recording the call site of every Column operation triples the time to build a large plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 _METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
 _HOTSPOT_METHOD_LIMIT = 8_000
 
 _PACKAGE = Path(__file__).parent
 _shipped_to: WeakSet[SparkContext] = WeakSet()
+_shipping = threading.Lock()
 
 
-def start_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """A session that shows times in UTC. The jobs also run on any session of the caller's own."""
-    builder = SparkSession.builder.appName("wickwork").config(
-        map={"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **(settings or {})}
-    )
+def start_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
+    """A session for the command line. The jobs also run on any session of the caller's own."""
+    builder = SparkSession.builder.appName("wickwork").config(map=_SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -38,12 +47,16 @@ def keep_code_compilable(spark: SparkSession) -> None:
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python tasks, so that executors need no installed copy."""
-    if spark.sparkContext in _shipped_to:
-        return
+    with _shipping:
+        if spark.sparkContext not in _shipped_to:
+            folder = scratch_folder(spark, "code", lasting=True)
+            spark.sparkContext.addPyFile(folder.add_file(f"{_PACKAGE.name}-tasks.zip", _zipped()))
+            _shipped_to.add(spark.sparkContext)
+
+
+def _zipped() -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for module in sorted(_PACKAGE.rglob("*.py")):
             archive.write(module, module.relative_to(_PACKAGE.parent))
-    folder = scratch_folder(spark, "code", lasting=True)
-    spark.sparkContext.addPyFile(folder.add_file(f"{_PACKAGE.name}-tasks.zip", content.getvalue()))
-    _shipped_to.add(spark.sparkContext)
+    return content.getvalue()

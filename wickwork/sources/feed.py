@@ -56,8 +56,8 @@ _USUAL_LAYOUT = rf"\A\{{{_USUAL_FIELDS}\}}\z"
 _USUAL_VALUE = r':"?([\w.]*)'
 
 # Fields are read as variants because Spark would otherwise turn a number into a string unasked.
-_MESSAGE_SCHEMA = "struct<" + ", ".join(f"`{field.name}`: variant" for field in FIELDS) + ">"
-_ENVELOPE_SCHEMA = f"message {_MESSAGE_SCHEMA}, length int, unreadable string"
+_MESSAGE_FIELDS = ", ".join(f"`{field.name}`: variant" for field in FIELDS)
+_ENVELOPE_SCHEMA = f"parts array<struct<{_MESSAGE_FIELDS}, seal: string>>, unreadable string"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -150,7 +150,8 @@ def _typed_fields(feed: DataFrame) -> DataFrame:
     )
     amounts = F.concat_ws(" ", *(F.expr(texts[column]) for column in AMOUNTS))
     is_timely = F.col("millis").between(_year_start(FIRST_YEAR), _year_start(LAST_YEAR + 1) - 1)
-    flaw = F.coalesce("form.flaw", F.when(~holds(amounts.rlike(_PLAIN_AMOUNTS) & is_timely), "bad_value"))
+    has_good_values = holds(amounts.rlike(_PLAIN_AMOUNTS) & is_timely)
+    flaw = F.coalesce("form.flaw", F.when(~has_good_values, "bad_value"))
     is_sound = F.isnull("flaw")
     return rows.withColumn("flaw", computed_once(flaw)).withColumns(
         {
@@ -164,15 +165,16 @@ def _parsed_form() -> Column:
     """For any payload, what is wrong with its JSON as ``flaw``, and its fields as ``texts``."""
     # The parser stops at the end of the first value. Wrapping the payload, with its length as a
     # seal behind it, exposes anything that trails the message.
-    length = F.octet_length("payload")
-    wrapped = F.concat(F.lit('{"message":'), "payload", F.lit(',"length":'), length, F.lit("}"))
+    seal = F.octet_length("payload").cast("string")
+    wrapped = F.concat(F.lit('{"parts":['), "payload", F.lit(',{"seal":'), seal, F.lit("}]}"))
 
     def examine(envelope: Column) -> Column:
-        is_sealed = envelope["unreadable"].isNull() & (envelope["length"] == length)
-        values = F.array(*(envelope["message"][field.name] for field in FIELDS))
+        message, after = F.get(envelope["parts"], 0), F.get(envelope["parts"], 1)
+        is_object = envelope["unreadable"].isNull() & message.isNotNull() & (after["seal"] == seal)
+        values = F.array(*(message[field.name] for field in FIELDS))
         kinds = F.transform(values, lambda value: F.schema_of_variant(value))
         flaw = (
-            F.when(~holds(is_sealed & envelope["message"].isNotNull()), "malformed")
+            F.when(~holds(is_object), "malformed")
             .when(~holds(F.forall(kinds, lambda kind: kind != "VOID")), "missing_field")
             .when(kinds != F.lit([field.kind for field in FIELDS]), "bad_value")
         )

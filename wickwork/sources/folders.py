@@ -72,11 +72,11 @@ class Folder:
             stream.close()
         return file_system.makeQualified(path).toString()
 
-    def write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def write(self, rows: DataFrame, partition_by: Sequence[str] = (), **options: object) -> None:
         """Write ``rows`` here as Parquet. The folder must be new: nothing is ever overwritten."""
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         with _settings(rows.sparkSession, _WRITE_SETTINGS):
-            writer.parquet(self.path, partitionBy=list(partition_by))
+            writer.options(**options).parquet(self.path, partitionBy=list(partition_by))
 
     def _resolve(self):
         context = self.spark.sparkContext

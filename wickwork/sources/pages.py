@@ -9,7 +9,7 @@ from wickwork.functions.text import host
 from wickwork.operators.rows import first_per_key
 from wickwork.sources.tables import ARTICLE_TEXT_LENGTH
 
-# The character references decoded in titles. The ampersand comes last so that none is decoded twice.
+# The character references decoded in titles. The ampersand is last, so none is decoded twice.
 ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&amp;": "&"}
 
 # The rest of a start tag after its name; a quoted value may hold a closing bracket.

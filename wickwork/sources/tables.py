@@ -21,7 +21,6 @@ class TableSpec:
         surrogate: An id column, numbered on append if the new rows lack it.
         grows_by: A time or id column in which a load covers a narrow range, so that checking the
             load for known keys can skip most of the table.
-        revised_by: Set if rows are replaced in groups that share these key columns.
     """
 
     name: str
@@ -30,7 +29,6 @@ class TableSpec:
     is_input: bool = False
     surrogate: str | None = None
     grows_by: str | None = None
-    revised_by: Sequence[str] | None = None
     partition_by: Sequence[str] = ()
 
     @cached_property
@@ -96,6 +94,11 @@ FEED_QUARANTINE = TableSpec(
     key=["msg_id"],
     grows_by="msg_id",
 )
+FEED_VERDICTS = TableSpec(
+    "kline_feed_verdicts",
+    "hour_start timestamp, verdict string, messages bigint",
+    key=["hour_start", "verdict"],
+)
 CANDLES = TableSpec(
     "fact_kline",
     f"kline_id bigint, {_SERIES}, {_AMOUNTS}, {_SPAN}",
@@ -127,7 +130,6 @@ INDICATORS = TableSpec(
     "fact_indicator",
     f"{_SERIES}, {_SPAN}, indicator string, indicator_value double",
     key=[*CANDLE, "indicator"],
-    revised_by=CANDLE,
 )
 LIVE_INDICATORS = TableSpec(
     "live_indicator",
@@ -185,7 +187,6 @@ RULE_VALUES = TableSpec(
     f"""{_SERIES}, open_time timestamp, calculating_at timestamp, metric_id bigint,
     metric_value decimal(8,4)""",
     key=[*CANDLE, "metric_id"],
-    revised_by=CANDLE,
 )
 SIGNALS = TableSpec(
     "active_prediction",

@@ -8,13 +8,15 @@ size free. Each table may have one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from enum import StrEnum, auto
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickwork.functions.columns import all_of
+from wickwork.keys import CANDLE, SERIES
 from wickwork.operators.rows import union_all, with_new_ids
 from wickwork.session import keep_code_compilable
 from wickwork.sources.folders import Folder, materialize, scratch_folder, scratch_scope
@@ -24,7 +26,16 @@ from wickwork.sources.tables import TableSpec
 Scope = Callable[[DataFrame], DataFrame]
 
 _LOAD = "load"
-_APPEND, _UPSERT, _DELETE, _OVERWRITE = "append", "upsert", "delete", "overwrite"
+
+
+class _Mode(StrEnum):
+    """What a load does to the rows of earlier loads."""
+
+    APPEND = auto()  # nothing
+    UPSERT = auto()  # replaces those with its keys
+    OVERWRITE = auto()  # replaces them all
+    DELETE = auto()  # holds only keys, and drops those
+    REWIND = auto()  # holds only candle keys, and drops each series from there on
 
 
 def everything(rows: DataFrame) -> DataFrame:
@@ -69,12 +80,19 @@ class Table:
         """The current rows. ``scope`` narrows the table before replaced rows are weeded out."""
         return self._current(scope, with_source=self.spec.is_input)
 
+    def original(self) -> DataFrame:
+        """The rows in the source folder, before any job changed them."""
+        if not self.spec.is_input:
+            return self._no_rows().drop(_LOAD)
+        path = (self.warehouse.source / f"{self.spec.name}.parquet").path
+        return self.warehouse.spark.read.schema(self.spec.schema).parquet(path)
+
     def added(self) -> DataFrame:
         """The current rows whose key the source file does not hold."""
         rows = self._current(everything, with_source=False)
-        if not self.spec.is_input or all(_mode(load) == _APPEND for load in self._live_loads()):
+        if all(_mode(load) == _Mode.APPEND for load in self._live_loads()):
             return rows
-        return rows.join(self._source_rows(), list(self.spec.key), "left_anti").select(rows.columns)
+        return rows.join(self.original(), list(self.spec.key), "left_anti").select(rows.columns)
 
     def is_blank(self) -> bool:
         """Whether the table has never been loaded."""
@@ -82,7 +100,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows whose keys are known to be new."""
-        self._write(_APPEND, self.conform(rows))
+        self._write(_Mode.APPEND, self.conform(rows))
 
     def append_new(self, rows: DataFrame) -> None:
         """Add those of ``rows``, one per key, whose key is not stored yet."""
@@ -92,8 +110,9 @@ class Table:
             return
 
         key, stored = list(self.spec.key), self.read()
+        given = [name for name in self.spec.types if name in rows.columns]
         with scratch_scope():
-            new = materialize(rows.select([name for name in self.spec.types if name in rows.columns]))
+            new = materialize(rows.select(given))
             count, nearby = self._extent(new)
             if count == 0:
                 return
@@ -107,14 +126,19 @@ class Table:
 
     def upsert(self, rows: DataFrame) -> None:
         """Add rows, replacing the stored ones of the same key."""
-        self._write(_APPEND if self.is_blank() else _UPSERT, self.conform(rows))
+        self._write(_Mode.APPEND if self.is_blank() else _Mode.UPSERT, self.conform(rows))
 
     def delete(self, keys: DataFrame) -> None:
-        self._write(_DELETE, keys.select(self._revision_key))
+        self._write(_Mode.DELETE, keys.select(*self.spec.key))
+
+    def rewind(self, candles: DataFrame) -> None:
+        """Drop the rows of each of these candles and of all later ones in its series."""
+        if not self.is_blank():
+            self._write(_Mode.REWIND, candles.select(CANDLE))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows. DataFrames read before keep showing the old ones."""
-        self._write(_OVERWRITE, self.conform(rows))
+        self._write(_Mode.OVERWRITE, self.conform(rows))
 
     def reconcile(self, rows: DataFrame, scope: Scope = everything) -> None:
         """Make the part of the table in ``scope`` equal ``rows``, writing only the difference."""
@@ -144,30 +168,26 @@ class Table:
             )
         )
 
-    @property
-    def _revision_key(self) -> list[str]:
-        return list(self.spec.revised_by or self.spec.key)
-
     def _current(self, scope: Scope, with_source: bool) -> DataFrame:
         loads = self._live_loads()
-        with_source &= not loads or _mode(loads[0]) != _OVERWRITE
-        revising = [load for load in loads if _mode(load) in (_UPSERT, _DELETE)]
-        if not revising:
+        with_source &= not _having(loads, _Mode.OVERWRITE)
+        revisions = _having(loads, _Mode.UPSERT, _Mode.DELETE, _Mode.REWIND)
+        if not revisions:
             return scope(self._rows_of(loads, with_source)).select(*self.spec.types)
 
-        # Only rows from before the last revising load can have been replaced.
-        last, key = loads.index(revising[-1]), self._revision_key
-        older = scope(self._rows_of(loads[:last], with_source)).alias("old")
-        revised = scope(self._scan(revising)).select(*key, _LOAD)
-        revised = (revised.distinct() if self.spec.revised_by else revised).alias("new")
-        same_key = all_of(F.col(f"new.{name}") == F.col(f"old.{name}") for name in key)
-        is_later = F.col(f"new.{_LOAD}") > F.col(f"old.{_LOAD}")
-        kept = older.join(revised, same_key & is_later, "left_anti")
-        return kept.unionByName(scope(self._rows_of(loads[last:]))).select(*self.spec.types)
+        # Only rows from before the last revision can be out of date.
+        last = loads.index(revisions[-1])
+        older = scope(self._rows_of(loads[:last], with_source))
+        if rewinds := _having(loads, _Mode.REWIND):
+            is_rewound = _same(SERIES) & (F.col("old.open_time") >= F.col("new.open_time"))
+            older = _without(older, self._scan(rewinds), is_rewound)
+        if by_key := _having(loads, _Mode.UPSERT, _Mode.DELETE):
+            older = _without(older, scope(self._scan(by_key)), _same(self.spec.key))
+        return older.unionByName(scope(self._rows_of(loads[last:]))).select(*self.spec.types)
 
     def _rows_of(self, loads: list[Folder], with_source: bool = False) -> DataFrame:
-        parts = [self._source_rows().withColumn(_LOAD, F.lit(""))] if with_source else []
-        if holding_rows := [load for load in loads if _mode(load) != _DELETE]:
+        parts = [self.original().withColumn(_LOAD, F.lit(""))] if with_source else []
+        if holding_rows := _having(loads, _Mode.APPEND, _Mode.UPSERT, _Mode.OVERWRITE):
             parts.append(self._scan(holding_rows))
         return union_all(parts) if parts else self._no_rows()
 
@@ -177,14 +197,10 @@ class Table:
         for load in reversed(self.warehouse.loads(self.spec)):
             if load.is_complete():
                 live.append(load)
-                if _mode(load) == _OVERWRITE:
+                if _mode(load) == _Mode.OVERWRITE:
                     break
         return live[::-1]
 
-    def _source_rows(self) -> DataFrame:
-        path = (self.warehouse.source / f"{self.spec.name}.parquet").path
-        return self.warehouse.spark.read.schema(self.spec.schema).parquet(path)
-
     def _scan(self, loads: list[Folder]) -> DataFrame:
         reader = self.warehouse.spark.read.schema(f"{self.spec.schema}, {_LOAD} string")
         reader = reader.option("basePath", (self.warehouse.folder / self.spec.name).path)
@@ -219,3 +235,17 @@ def _number(load: Folder) -> int:
 
 def _mode(load: Folder) -> str:
     return load.name.partition("-")[2]
+
+
+def _having(loads: list[Folder], *modes: _Mode) -> list[Folder]:
+    return [load for load in loads if _mode(load) in modes]
+
+
+def _same(columns: Sequence[str]) -> Column:
+    return all_of(F.col(f"old.{name}") == F.col(f"new.{name}") for name in columns)
+
+
+def _without(old: DataFrame, new: DataFrame, matches: Column) -> DataFrame:
+    """The ``old`` rows that no row of a later load in ``new`` matches."""
+    is_later = F.col(f"new.{_LOAD}") > F.col(f"old.{_LOAD}")
+    return old.alias("old").join(new.alias("new"), matches & is_later, "left_anti")

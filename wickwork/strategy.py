@@ -37,7 +37,7 @@ class Strategy:
 
     @classmethod
     def from_json(cls, text: str) -> Strategy:
-        """From an object with any of the attributes, such as ``{"confidence_band": [0.4, 0.9]}``."""
+        """From an object with some attributes, such as ``{"confidence_band": [0.4, 0.9]}``."""
         readers = {
             "confidence_band": lambda band: tuple(map(Fraction, band)),
             "take_profit_atr": float,

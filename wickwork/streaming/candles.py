@@ -1,4 +1,4 @@
-"""Streams over the raw candle feed: loading it, showing its newest candles and resampling it."""
+"""Streams over the raw candle feed: loading, monitoring, showing and resampling it."""
 
 from __future__ import annotations
 
@@ -22,6 +22,24 @@ def load_candles(messages: DataFrame, store: Warehouse) -> DataStreamWriter:
     return for_each_batch(messages, store, "load_candles", lambda raw: ingest.load_feed(store, raw))
 
 
+def count_verdicts(messages: DataFrame, store: Warehouse, delay: str = "1 day") -> DataStreamWriter:
+    """Keep the number of distinct messages per hour and verdict, for alerts on a bad feed.
+
+    This goes by the broker's clock, not the candles', so a watermark can bound the state: ``delay``
+    is how long after its first delivery a message may still come.
+    """
+    bounded = messages.withWatermark("received_at", delay)
+    distinct = bounded.dropDuplicates(["msg_id", "received_at"])
+    counts = (
+        ingest.decode(store, distinct)
+        .groupBy(F.window("received_at", "1 hour"), "verdict")
+        .agg(F.count("*").alias("messages"))
+        .withColumn("hour_start", F.col("window.start"))
+    )
+    upsert = store.table(tables.FEED_VERDICTS).upsert
+    return for_each_batch(counts, store, "count_verdicts", upsert).outputMode("update")
+
+
 def track_newest_candles(messages: DataFrame, store: Warehouse) -> DataStreamWriter:
     """Keep one row per series: its latest candle, a closed version beating one still forming."""
     ranking = ["open_time", "closed", "msg_id"]
@@ -68,6 +86,15 @@ def stream_load_klines(
     return store.table(tables.CANDLES).added().select(*CANDLE, "close_time", *AMOUNTS)
 
 
+def stream_feed_verdicts(
+    spark: SparkSession, source: str, warehouse: str | None = None, batches: int = DEFAULT_BATCHES
+) -> DataFrame:
+    """Replay the stored feed as it was received into hourly counts of verdicts; returns those."""
+    store = Warehouse(spark, source, warehouse)
+    Replay(store, count_verdicts, tables.FEED, "received_at", batches).run()
+    return store.read(tables.FEED_VERDICTS)
+
+
 def stream_live_candles(
     spark: SparkSession, source: str, warehouse: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:

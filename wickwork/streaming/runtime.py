@@ -2,8 +2,8 @@
 
 A job is a function from a streaming DataFrame and a warehouse to a writer that is ready to start.
 Its micro-batches only make idempotent changes to tables, so a batch that is delivered again after
-a failure changes nothing. Rows may be months late, which rules out watermarks; what a job has to
-remember for that long it keeps in tables rather than in executor memory.
+a failure changes nothing. Candles and articles may be months late, which rules out a watermark on
+their own times; what a job has to remember for that long it keeps in tables, not in memory.
 """
 
 from __future__ import annotations
@@ -20,13 +20,16 @@ from wickwork.sources.warehouse import Warehouse
 
 DEFAULT_BATCHES = 3
 
+# A batch often comes from a few input files, and should still spread over all tasks.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 4 * 2**20}
+
 StreamJob = Callable[[DataFrame, Warehouse], DataStreamWriter]
 
 
 def for_each_batch(
     stream: DataFrame, store: Warehouse, name: str, handle: Callable[[DataFrame], None]
 ) -> DataStreamWriter:
-    """A writer that hands each micro-batch to ``handle`` and keeps its progress in the warehouse."""
+    """A writer that hands each micro-batch to ``handle`` and checkpoints in the warehouse."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
@@ -74,5 +77,6 @@ class Replay:
         cuts = rows.select(place.alias("place")).approxQuantile("place", shares, 0.01)
         number = sum(((place > cut).cast("int") for cut in cuts), F.lit(0))
         folder = self._folder / f"waiting-{len(attempts)}"
-        folder.write(rows.withColumn("batch", F.lpad(number.cast("string"), 6, "0")), ["batch"])
+        numbered = rows.withColumn("batch", F.lpad(number.cast("string"), 6, "0"))
+        folder.write(numbered, ["batch"], **_SMALL_ROW_GROUPS)
         return folder

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -25,7 +23,8 @@ from wickwork.streaming.runtime import DEFAULT_BATCHES, Replay, for_each_batch
 def update_indicators(candles: DataFrame, store: Warehouse) -> DataStreamWriter:
     """Write each candle's indicators, and revise those that a late candle has made stale."""
     seen, live = store.table(tables.STREAMED_CANDLES), store.table(tables.LIVE_INDICATORS)
-    wide_rows = Derivation([name for name in live.spec.types if name not in CANDLE], [], live.conform)
+    names = [name for name in live.spec.types if name not in CANDLE]
+    wide_rows = Derivation(names, keep=[], build=live.conform)
 
     def handle(batch: DataFrame) -> None:
         seen.append_new(first_per_key(batch, CANDLE, "kline_id"))
@@ -41,14 +40,11 @@ def issue_signals(
     candles, live = store.table(tables.CANDLES), store.table(tables.LIVE_SIGNALS)
     signals = scoring.signal_rows(active_rules(store.read(tables.RULES)), strategy)
 
-    def for_fed_candles(features: DataFrame) -> DataFrame:
-        return signals.build(features.join(candles.added(), CANDLE, "left_semi"))
-
     def handle(raw: DataFrame) -> None:
         arrived = ingest.screen(store, raw)
         candles.append_new(arrived)
-        fed = candles.added().join(arrived, CANDLE, "left_semi")
-        derived.revise(live, replace(signals, build=for_fed_candles), candles.read(), fed)
+        fed = candles.added()
+        derived.revise(live, signals, candles.read(), fed.join(arrived, CANDLE, "left_semi"), fed)
 
     return for_each_batch(messages, store, "issue_signals", handle)
 
@@ -61,6 +57,7 @@ def settle_signals(
     All that an undecided signal needs from earlier batches is the last close in its horizon.
     """
     marks, results = store.table(tables.SIGNAL_MARKS), store.table(tables.RESULTS)
+    intervals = store.read(tables.INTERVALS)
 
     def handle(batch: DataFrame) -> None:
         waiting = (
@@ -69,7 +66,7 @@ def settle_signals(
             .withColumn("marked_price", F.coalesce("last_price", "entry_price"))
             .withColumn("last_price", F.col("marked_price"))
         )
-        settled = materialize(settlement.settle(waiting, batch, store.read(tables.INTERVALS), horizon))
+        settled = materialize(settlement.settle(waiting, batch, intervals, horizon))
         has_moved = F.isnull("result_status") & (F.col("last_price") != F.col("marked_price"))
         marks.upsert(settled.where(has_moved))
         results.append_new(settlement.results_of(settled))
