@@ -226,7 +226,7 @@ def _pages() -> list[dict]:
     urls = ["HTTP://News.Example:80/a?", "no-scheme/", "https://x.example#"]
     pages = [
         *({"url": f"{urls[n % 3]}{n}", "html": html} for n, html in enumerate(bodies)),
-        {"url": "https://again.example", "html": "<title>later</title>", "fetched_at": START + HOUR},
+        {"url": "https://again.example", "html": "<title>next</title>", "fetched_at": START + HOUR},
         {"url": "https://again.example", "html": "<title>first sinks</title>"},
         {"url": "https://again.example", "html": "<title>same second</title>"},
         {"url": "https://stored.example", "html": "<title>known</title>"},

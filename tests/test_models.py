@@ -77,7 +77,8 @@ def test_one_training_row_is_enough(spark, tmp_path):
 
 
 def test_held_out_labels_and_letter_case_do_not_reach_predictions(spark, tmp_path):
-    older = [article(title, n, score) for n in range(20) for title, score in [("up", 0.8), ("down", -0.8)]]
+    scores = {"up": 0.8, "down": -0.8}
+    older = [article(title, hour, scores[title]) for hour in range(20) for title in scores]
     newer = [article("Up!", AFTER_THE_CUT, -1.0), article("UP!", AFTER_THE_CUT, 1.0)]
     predicted = models.learn_title_sentiment(spark, write_source(tmp_path, news_fact=older + newer))
     first, second = column(predicted, "predicted_score")

@@ -11,7 +11,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tests.support import records, run_sql, stated_result, write_source
+from tests.support import column, records, run_sql, stated_result, write_source
 from wickwork.learning import clustering, rule_weights
 from wickwork.operators import bootstrap, mining
 from wickwork.plans import regimes, rule_research
@@ -155,8 +155,9 @@ def test_bootstrap_bounds_match_plain_resampling(spark):
         bounds = pytest.approx(np.quantile(means, [0.025, 0.975]), abs=0.3 * error + 1e-12)
         assert [row["lower_bound"], row["upper_bound"]] == bounds
 
-    again = records(bootstrap.expectancy_intervals(trades.repartition(3), ["name"]), "name")
-    assert again == [pytest.approx(row, rel=1e-12) for row in found]
+    again = bootstrap.expectancy_intervals(trades.repartition(3), ["name"])
+    for name in ("lower_bound", "upper_bound"):
+        assert column(again, name, "name") == pytest.approx([row[name] for row in found], rel=1e-12)
 
 
 def test_regime_clusters_are_tight_stable_and_stored(spark, data_dir, warehouse):

@@ -1,12 +1,23 @@
 from __future__ import annotations
 
+import random
 from decimal import Decimal
 from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import START, assert_same_rows, candle, column, records, rule, write_source
+from tests import awkward
+from tests.support import (
+    START,
+    assert_same_rows,
+    candle,
+    column,
+    records,
+    rule,
+    stated_result,
+    write_source,
+)
 from wickwork.operators import scoring
 from wickwork.operators.rules import Rule
 from wickwork.plans import signals
@@ -103,6 +114,19 @@ def test_rescoring_leaves_no_trace_of_a_switched_off_rule(spark, awkward_source,
     assert None not in column(store.read(tables.SIGNALS), "created_at")
 
 
+def test_a_rerun_follows_an_edited_rule_table(spark, tmp_path, warehouse):
+    candles = awkward.walk(random.Random(6), range(80), "50", "0.1")
+    rising = rule("rising", "PRICE", "TREND_UP")
+    editions = [
+        ([rising, rule("high", threshold_start="50"), rule("off", "OBV", "EXPAND")], candles[:70]),
+        ([rising | {"metric_weight": Decimal(2)}, rule("high", threshold_start="40")], candles),
+    ]
+    for number, (rules, known) in enumerate(editions):
+        source = write_source(tmp_path / str(number), dim_metric=rules, fact_kline=known)
+        for job in (signals.evaluate_metrics, signals.predict_signals):
+            assert_same_rows(job(spark, source, warehouse), stated_result(source, job.__name__))
+
+
 def test_a_strategy_is_read_from_json_without_rounding():
     read = Strategy.from_json('{"least_edge": 1.1, "confidence_band": [0.1, 0.7], "horizon": 6}')
     band = (Fraction(1, 10), Fraction(7, 10))

@@ -121,41 +121,52 @@ def block_rows(spark: SparkSession) -> int:
 def split_series(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], lookback: int = 0
 ) -> Blocks:
-    """Lay ``rows`` out in blocks in which every own row sees the ``lookback`` rows before it.
+    """The blocks of ``lay_out``, with each row's ``position`` in its series."""
+    whole, cut = lay_out(rows, keys, order, lookback)
+    placed = whole if cut is None else whole.unionByName(cut)
+    blocks = Blocks(placed, tuple(keys), tuple(order), is_cut=cut is not None)
+    return blocks.with_columns(**{POSITION: F.col(OFFSET) + F.row_number().over(blocks.window)})
 
-    ``order`` must be unique within a series. ``rows`` is read up to three times and its long series
-    are copied once, so pass only the columns needed, and materialize rows that are costly to make.
-    """
-    spark, keys = rows.sparkSession, list(keys)
-    sizes = rows.groupBy(*keys).count().where(F.col("count") > block_rows(spark))
-    longest = sizes.orderBy(F.desc("count")).take(MAX_BLOCKS)
-    # A series that did not make this list is no longer than the mean on it, so it fits one block.
-    size = max(block_rows(spark), lookback, sum(row["count"] for row in longest) // MAX_BLOCKS)
-    too_long = [row for row in longest if row["count"] > size]
-    if too_long and not _is_worth_cutting(rows, too_long[0]["count"], size):
-        too_long = []
 
-    whole = {
+def lay_out(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], lookback: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """Put ``rows`` into blocks in which every own row sees the ``lookback`` rows before it.
+
+    Returns the series that stay whole and, if there are any, those that were cut. ``order`` must
+    be unique within a series. ``rows`` is read up to three times and its long series are copied
+    once, so pass only the columns needed, and materialize rows that are costly to make.
+    """
+    as_one_block = {
         BLOCK: F.lit(0),
         OFFSET: F.lit(0).cast("long"),
         NEXT_OFFSET: F.lit(None).cast("long"),
         OWN: F.lit(True),
     }
-    if too_long:
-        listed = F.broadcast(small_table(spark, too_long, sizes.schema))
-        long_rows = materialize(rows.join(listed, keys, "left_semi"))
-        cut = _cut(long_rows, keys, order, size, lookback, longest=too_long[0]["count"])
-        placed = rows.join(listed, keys, "left_anti").withColumns(whole).unionByName(cut)
-    else:
-        placed = rows.withColumns(whole)
-
-    blocks = Blocks(placed, tuple(keys), tuple(order), is_cut=bool(too_long))
-    return blocks.with_columns(**{POSITION: F.col(OFFSET) + F.row_number().over(blocks.window)})
-
+    keys = list(keys)
+    size, too_long = _long_series(rows, keys, lookback)
+    if not too_long:
+        return rows.withColumns(as_one_block), None
+
+    listed = F.broadcast(small_table(rows.sparkSession, list(too_long), rows.select(keys).schema))
+    long_rows = materialize(rows.join(listed, keys, "left_semi"))
+    cut = _cut(long_rows, keys, order, size, lookback, longest=max(too_long.values()))
+    return rows.join(listed, keys, "left_anti").withColumns(as_one_block), cut
+
+
+def _long_series(rows: DataFrame, keys: list[str], lookback: int) -> tuple[int, dict[tuple, int]]:
+    """The block size to use, and the length of each series to cut: at most ``MAX_BLOCKS``."""
+    size = max(block_rows(rows.sparkSession), lookback)
+    counts = rows.groupBy(*keys).count().where(F.col("count") > size)
+    lengths = {row[:-1]: row[-1] for row in counts.orderBy(F.desc("count")).take(MAX_BLOCKS)}
+    # A series that did not make this list is no longer than the mean on it, so it fits one block.
+    size = max(size, sum(lengths.values()) // MAX_BLOCKS)
 
-def _is_worth_cutting(rows: DataFrame, longest: int, size: int) -> bool:
-    """Cutting takes several small jobs. A series of few blocks must dominate to repay them."""
-    return longest > 4 * size or 8 * longest > rows.count()
+    # Cutting takes several small jobs, which a series of few blocks repays only if it dominates.
+    longest = max(lengths.values(), default=0)
+    if size < longest <= 4 * size and 8 * longest <= rows.count():
+        return size, {}
+    return size, {series: length for series, length in lengths.items() if length > size}
 
 
 def _cut(

@@ -30,7 +30,7 @@ from wickwork.operators.blocks import (
     OWN,
     POSITION,
     Blocks,
-    split_series,
+    lay_out,
 )
 from wickwork.session import ship_package
 from wickwork.sources.folders import materialize
@@ -38,6 +38,7 @@ from wickwork.sources.folders import materialize
 STATE = "state"
 SAVEPOINT_EVERY = 64
 
+_ORDER = ("open_time",)
 _SKIPPED = "_skipped"
 _FRAME_COMBINERS = {"mean": np.add, "min": np.minimum, "max": np.maximum}
 
@@ -144,15 +145,15 @@ class _Pass:
         ship_package(candles.sparkSession)
         formulas = [_formula(feature) for feature in self.evaluated]
         reads = [column for formula in formulas for column in formula.reads]
-        columns = list(dict.fromkeys([*self.keep, *reads, STATE]))
-        blocks = split_series(
-            candles.select(*columns, _SKIPPED), SERIES, ["open_time"], lookback(self.features)
-        )
-        offsets = [(F.col(name) + F.col(_SKIPPED)).alias(name) for name in (OFFSET, NEXT_OFFSET)]
-        rows, entries = blocks.rows.select(*columns, BLOCK, OWN, *offsets), None
-        if blocks.is_cut:
+        candles = candles.select(*dict.fromkeys([*self.keep, *reads]), STATE, _SKIPPED)
+
+        whole, cut = lay_out(candles, SERIES, _ORDER, lookback(self.features))
+        rows = _with_true_offsets(whole)
+        if cut is not None:
+            cut = entered = _with_true_offsets(cut)
             for level in range(1, max((formula.level for formula in formulas), default=0) + 1):
-                entries = self._entry_states(rows, entries, level)
+                entered = _with_entry_states(cut, self._entry_states(entered, level))
+            rows = rows.unionByName(entered)
 
         fields = [
             *rows.select(*self.keep, BLOCK).dtypes,
@@ -160,11 +161,10 @@ class _Pass:
             *((str(feature), _formula(feature).data_type) for feature in self.features),
             *([(STATE, "array<double>")] if self.saves_state else []),
         ]
-        ordered = _in_order(rows.drop(NEXT_OFFSET), entries)
-        computed = ordered.mapInArrow(self._emit_rows, _ddl(fields))
-        return replace(blocks, rows=computed.withColumn(OWN, F.lit(True)))
+        computed = _in_order(rows.drop(NEXT_OFFSET)).mapInArrow(self._emit_rows, _ddl(fields))
+        return Blocks(computed.withColumn(OWN, F.lit(True)), tuple(SERIES), _ORDER, cut is not None)
 
-    def _entry_states(self, rows: DataFrame, known: DataFrame | None, level: int) -> DataFrame:
+    def _entry_states(self, rows: DataFrame, level: int) -> DataFrame:
         """Per block but a series' first: its first candle and the state there, up to ``level``."""
 
         def chain(exits: pa.Table) -> pa.Table:
@@ -177,7 +177,7 @@ class _Pass:
 
         # Times travel as numbers: a grouped Arrow function may return them in no zone but UTC.
         followed = rows.where(F.isnotnull(NEXT_OFFSET))
-        ordered = _in_order(followed, known).withColumn("open_time", F.unix_micros("open_time"))
+        ordered = _in_order(followed).withColumn("open_time", F.unix_micros("open_time"))
         schema = _ddl(ordered.select(*CANDLE, BLOCK, OFFSET, NEXT_OFFSET, STATE).dtypes)
         exits = ordered.mapInArrow(self._emit_exits, schema)
         entries = exits.groupBy(*SERIES).applyInArrow(chain, schema)
@@ -234,16 +234,23 @@ def _evaluate(candles: Candles, feature: Feature) -> np.ndarray:
     return frame / feature.candles if feature.statistic == "mean" else frame
 
 
-def _in_order(rows: DataFrame, entries: DataFrame | None) -> DataFrame:
-    """The rows block by block, the first of each with its entry state and the others with none."""
-    states = [F.col(STATE)]
-    if entries is not None:
-        per_block = entries.select(*CANDLE, BLOCK, F.col(STATE).alias("_entry"))
-        rows = rows.join(F.broadcast(per_block), [*CANDLE, BLOCK], "left")
-        states.append(F.col("_entry"))
+def _with_true_offsets(rows: DataFrame) -> DataFrame:
+    """Count in the candles before a series' savepoint."""
+    offsets = {name: F.col(name) + F.col(_SKIPPED) for name in (OFFSET, NEXT_OFFSET)}
+    return rows.withColumns(offsets).drop(_SKIPPED)
+
+
+def _with_entry_states(rows: DataFrame, entries: DataFrame) -> DataFrame:
+    """Put each block's entry state on its first row."""
+    per_block = entries.select(*CANDLE, BLOCK, F.col(STATE).alias("_entry"))
+    joined = rows.join(F.broadcast(per_block), [*CANDLE, BLOCK], "left")
+    return joined.withColumn(STATE, F.coalesce(STATE, "_entry")).drop("_entry")
+
+
+def _in_order(rows: DataFrame) -> DataFrame:
     # Spark takes quadratic time to write a run of null arrays to Arrow; empty ones are free.
-    rows = rows.withColumn(STATE, F.coalesce(*states, F.array())).drop("_entry")
-    return rows.repartition(*SERIES, BLOCK).sortWithinPartitions(*SERIES, BLOCK, "open_time")
+    rows = rows.withColumn(STATE, F.coalesce(STATE, F.array()))
+    return rows.repartition(*SERIES, BLOCK).sortWithinPartitions(*SERIES, BLOCK, *_ORDER)
 
 
 def _as_candles(batch: pa.RecordBatch) -> Candles:

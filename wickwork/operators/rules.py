@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
 from decimal import Decimal
 from functools import partial
 from typing import NamedTuple
@@ -50,6 +50,11 @@ class Rule:
     def indicator(self) -> str:
         return self.indicator_name.lower()
 
+    @property
+    def test(self) -> str:
+        """All that decides where and when the rule fires, as text."""
+        return repr(replace(self, metric_code="", category=None, metric_weight=Decimal(0)))
+
 
 class Condition(NamedTuple):
     """When a rule fires, and the features that it takes to tell."""

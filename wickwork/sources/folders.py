@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
 
@@ -65,13 +65,16 @@ class Folder:
     def add_file(self, name: str, content: bytes) -> str:
         """Write a new file and return its full address."""
         file_system, path = (self / name)._resolve()
-        stream = file_system.create(path, False)
-        try:
+        with closing(file_system.create(path, False)) as stream:
             stream.write(content)
-        finally:
-            stream.close()
         return file_system.makeQualified(path).toString()
 
+    def read_text(self) -> str:
+        """The content of a small file."""
+        file_system, path = self._resolve()
+        with closing(file_system.open(path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
     def write(self, rows: DataFrame, partition_by: Sequence[str] = (), **options: object) -> None:
         """Write ``rows`` here as Parquet. The folder must be new: nothing is ever overwritten."""
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

@@ -8,6 +8,7 @@ size free. Each table may have one writer at a time.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from enum import StrEnum, auto
@@ -34,7 +35,7 @@ class _Mode(StrEnum):
     APPEND = auto()  # nothing
     UPSERT = auto()  # replaces those with its keys
     OVERWRITE = auto()  # replaces them all
-    DELETE = auto()  # holds only keys, and drops those
+    DELETE = auto()  # holds only the key columns that its name lists, and drops those keys
     REWIND = auto()  # holds only candle keys, and drops each series from there on
 
 
@@ -129,7 +130,9 @@ class Table:
         self._write(_Mode.APPEND if self.is_blank() else _Mode.UPSERT, self.conform(rows))
 
     def delete(self, keys: DataFrame) -> None:
-        self._write(_Mode.DELETE, keys.select(*self.spec.key))
+        """Drop the rows that agree with one of ``keys`` in all the key columns that it has."""
+        columns = [name for name in self.spec.key if name in keys.columns]
+        self._write("-".join([_Mode.DELETE, *columns]), keys.select(columns))
 
     def rewind(self, candles: DataFrame) -> None:
         """Drop the rows of each of these candles and of all later ones in its series."""
@@ -181,8 +184,11 @@ class Table:
         if rewinds := _having(loads, _Mode.REWIND):
             is_rewound = _same(SERIES) & (F.col("old.open_time") >= F.col("new.open_time"))
             older = _without(older, self._scan(rewinds), is_rewound)
-        if by_key := _having(loads, _Mode.UPSERT, _Mode.DELETE):
-            older = _without(older, scope(self._scan(by_key)), _same(self.spec.key))
+        by_columns = defaultdict(list)
+        for load in _having(loads, _Mode.UPSERT, _Mode.DELETE):
+            by_columns[tuple(load.name.split("-")[2:] or self.spec.key)].append(load)
+        for columns, alike in by_columns.items():
+            older = _without(older, self._scan(alike), _same(columns))
         return older.unionByName(scope(self._rows_of(loads[last:]))).select(*self.spec.types)
 
     def _rows_of(self, loads: list[Folder], with_source: bool = False) -> DataFrame:
@@ -234,7 +240,7 @@ def _number(load: Folder) -> int:
 
 
 def _mode(load: Folder) -> str:
-    return load.name.partition("-")[2]
+    return load.name.split("-")[1]
 
 
 def _having(loads: list[Folder], *modes: _Mode) -> list[Folder]:
