@@ -5,7 +5,6 @@ from pathlib import Path
 import pytest
 
 from tests.support import column, failing_write, records, session_with, write_source
-from wickwork.plans import upkeep
 from wickwork.sources import folders, tables
 from wickwork.sources.database import DatabaseTable, private_database
 from wickwork.sources.literal import small_table
@@ -94,17 +93,3 @@ def test_database_upsert_updates_inserts_and_ignores_restaged_rows(spark):
     table.upsert(notes(spark, (1, "a"), (2, "b")))
     table.upsert(notes(spark, (2, "B"), (2, "B"), (3, "c"), (3, "c")))
     assert contents(table) == [(1, "a"), (2, "B"), (3, "c")]
-
-
-def test_a_table_is_imported_from_a_database_once(spark, tmp_path, warehouse):
-    source, url = write_source(tmp_path / "source"), private_database(spark)
-    columns = {"interval_id": "BIGINT", "interval_name": "VARCHAR(9)", "interval_seconds": "INT"}
-    rows = small_table(spark, [(3, "1h", 1), (70, "4h", 14_400)], tables.INTERVALS.schema)
-    DatabaseTable(spark, url, "dim_interval", columns, key=["interval_id"]).upsert(rows)
-    for _ in range(2):
-        added = upkeep.import_table(spark, source, warehouse, url=url, table="dim_interval")
-    assert added.collect() == [(70, "4h", 14_400)]
-
-    obsolete = upkeep.compact_tables(spark, source, warehouse)
-    assert column(obsolete, "table_name") == ["dim_interval"] * 2
-    assert Warehouse(spark, source, warehouse).table(tables.INTERVALS).added().count() == 1

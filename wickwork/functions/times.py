@@ -18,6 +18,12 @@ def moment(text: str) -> Column:
     return F.lit(parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC))
 
 
+def in_range(time: str, start: str | None, end: str | None) -> Column:
+    """From ``start``, included, to ``end``, excluded. Either may be left open."""
+    has_started = F.lit(True) if start is None else F.col(time) >= moment(start)
+    return has_started if end is None else has_started & (F.col(time) < moment(end))
+
+
 def plus_seconds(time: Column | str, seconds: Column | int) -> Column:
     return F.timestamp_micros(F.unix_micros(time) + _in_micros(seconds))
 

@@ -42,6 +42,9 @@ class Learner(ABC):
     def quality(self, predicted: DataFrame) -> float:
         """The ``measure`` over rows that have both label and prediction."""
 
+    def fit(self, training: DataFrame, training_rows: int) -> PipelineModel:
+        return self.pipeline(training_rows).fit(training)
+
     def predict(self, model: PipelineModel | None, rows: DataFrame) -> DataFrame:
         """Replace the ``inputs`` columns of ``rows`` with ``predicted``."""
         others = [name for name in rows.columns if name not in self.inputs()]
@@ -119,6 +122,9 @@ class TitleTopic(Learner):
     name = "title_topic"
     measure = "accuracy"
 
+    # Sites tag freely and the model has a weight per topic and word, so it learns the commonest.
+    most_topics = 256
+
     def inputs(self) -> dict[str, Column]:
         return {"words": tokens("title")}
 
@@ -131,6 +137,11 @@ class TitleTopic(Learner):
             ]
         )
 
+    def fit(self, training: DataFrame, training_rows: int) -> PipelineModel:
+        by_use = training.groupBy("label").count().orderBy(F.desc("count"), "label")
+        topics = [row.label for row in by_use.take(self.most_topics)]
+        return super().fit(training.where(F.col("label").isin(topics)), training_rows)
+
     def predict(self, model: PipelineModel | None, rows: DataFrame) -> DataFrame:
         if model is not None:
             numbering, *stages = model.stages

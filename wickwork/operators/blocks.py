@@ -12,6 +12,7 @@ A short series is a single block and pays for none of this.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -21,7 +22,6 @@ from pyspark.sql import functions as F
 
 from wickwork.functions.columns import computed_once
 from wickwork.sources.folders import materialize
-from wickwork.sources.literal import small_table
 
 BLOCK_ROWS_SETTING = "spark.wickwork.blockRows"
 DEFAULT_BLOCK_ROWS = 65_536
@@ -30,6 +30,9 @@ DEFAULT_BLOCK_ROWS = 65_536
 MAX_BLOCKS = 32_768
 CELLS_PER_BLOCK = 32
 
+FEW_BLOCKS = 4
+DOMINANT_SHARE = 1 / 8
+
 POSITION = "position"  # of the row in its series, from 1
 BLOCK = "_block"  # from 1 in a series that was cut, otherwise 0
 OFFSET = "_offset"  # rows of the series before the block's lead-in
@@ -48,6 +51,14 @@ class Running(NamedTuple):
     value: Column | str
 
 
+class Layout(NamedTuple):
+    """The series that stay whole, those that were cut if there are any, and the rows in all."""
+
+    whole: DataFrame
+    cut: DataFrame | None
+    total_rows: int
+
+
 def running_sum(value: Column | str) -> Running:
     return Running(F.sum, lambda before, here: F.coalesce(before + here, before, here), value)
 
@@ -118,55 +129,52 @@ def block_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
 
 
+def task_count(spark: SparkSession, rows: int) -> int:
+    """Tasks for costly work on ``rows`` rows: a few blocks each, in full waves over the cores.
+
+    Spark would go by the size of the shuffle, which says little about the work that follows it.
+    """
+    cores, size = spark.sparkContext.defaultParallelism, DEFAULT_BLOCK_ROWS
+    waves = rows // (FEW_BLOCKS * size * cores) + 1
+    return min(waves * cores, 8 * rows // size + 1, max(MAX_BLOCKS, cores))
+
+
 def split_series(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], lookback: int = 0
 ) -> Blocks:
     """The blocks of ``lay_out``, with each row's ``position`` in its series."""
-    whole, cut = lay_out(rows, keys, order, lookback)
+    whole, cut, _ = lay_out(rows, keys, order, lookback)
     placed = whole if cut is None else whole.unionByName(cut)
     blocks = Blocks(placed, tuple(keys), tuple(order), is_cut=cut is not None)
     return blocks.with_columns(**{POSITION: F.col(OFFSET) + F.row_number().over(blocks.window)})
 
 
-def lay_out(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], lookback: int
-) -> tuple[DataFrame, DataFrame | None]:
+def lay_out(rows: DataFrame, keys: Sequence[str], order: Sequence[str], lookback: int) -> Layout:
     """Put ``rows`` into blocks in which every own row sees the ``lookback`` rows before it.
 
-    Returns the series that stay whole and, if there are any, those that were cut. ``order`` must
-    be unique within a series. ``rows`` is read up to three times and its long series are copied
-    once, so pass only the columns needed, and materialize rows that are costly to make.
+    ``order`` must be unique within a series. ``rows`` is read several times and its long series
+    are copied, so pass only the columns needed, and materialize rows that are costly to make.
     """
+    spark, keys = rows.sparkSession, list(keys)
+    lengths = rows.groupBy(*keys).count()
+    total, longest = (count or 0 for count in lengths.agg(F.sum("count"), F.max("count")).first())
+    size = max(block_rows(spark), lookback, math.ceil(total / MAX_BLOCKS))
     as_one_block = {
         BLOCK: F.lit(0),
         OFFSET: F.lit(0).cast("long"),
         NEXT_OFFSET: F.lit(None).cast("long"),
         OWN: F.lit(True),
     }
-    keys = list(keys)
-    size, too_long = _long_series(rows, keys, lookback)
-    if not too_long:
-        return rows.withColumns(as_one_block), None
-
-    listed = F.broadcast(small_table(rows.sparkSession, list(too_long), rows.select(keys).schema))
-    long_rows = materialize(rows.join(listed, keys, "left_semi"))
-    cut = _cut(long_rows, keys, order, size, lookback, longest=max(too_long.values()))
-    return rows.join(listed, keys, "left_anti").withColumns(as_one_block), cut
-
-
-def _long_series(rows: DataFrame, keys: list[str], lookback: int) -> tuple[int, dict[tuple, int]]:
-    """The block size to use, and the length of each series to cut: at most ``MAX_BLOCKS``."""
-    size = max(block_rows(rows.sparkSession), lookback)
-    counts = rows.groupBy(*keys).count().where(F.col("count") > size)
-    lengths = {row[:-1]: row[-1] for row in counts.orderBy(F.desc("count")).take(MAX_BLOCKS)}
-    # A series that did not make this list is no longer than the mean on it, so it fits one block.
-    size = max(size, sum(lengths.values()) // MAX_BLOCKS)
 
     # Cutting takes several small jobs, which a series of few blocks repays only if it dominates.
-    longest = max(lengths.values(), default=0)
-    if size < longest <= 4 * size and 8 * longest <= rows.count():
-        return size, {}
-    return size, {series: length for series, length in lengths.items() if length > size}
+    dominates = longest > DOMINANT_SHARE * total
+    if longest <= (size if dominates else FEW_BLOCKS * size):
+        return Layout(rows.withColumns(as_one_block), None, total)
+
+    too_long = F.broadcast(materialize(lengths.where(F.col("count") > size).select(keys)))
+    long_rows = materialize(rows.join(too_long, keys, "left_semi"))
+    cut = _cut(long_rows, keys, order, size, lookback, longest)
+    return Layout(rows.join(too_long, keys, "left_anti").withColumns(as_one_block), cut, total)
 
 
 def _cut(

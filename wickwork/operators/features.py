@@ -31,6 +31,7 @@ from wickwork.operators.blocks import (
     POSITION,
     Blocks,
     lay_out,
+    task_count,
 )
 from wickwork.session import ship_package
 from wickwork.sources.folders import materialize
@@ -68,7 +69,7 @@ Feature = str | Past
 
 @dataclass(frozen=True)
 class Derivation:
-    """A recipe for rows that follow from each candle's features and the columns in ``keep``."""
+    """How to make rows from each candle's features and the columns in ``keep``."""
 
     features: Sequence[Feature]
     keep: Sequence[str]
@@ -147,10 +148,10 @@ class _Pass:
         reads = [column for formula in formulas for column in formula.reads]
         candles = candles.select(*dict.fromkeys([*self.keep, *reads]), STATE, _SKIPPED)
 
-        whole, cut = lay_out(candles, SERIES, _ORDER, lookback(self.features))
-        rows = _with_true_offsets(whole)
+        whole, cut, total_rows = lay_out(candles, SERIES, _ORDER, lookback(self.features))
+        rows = _prepared(whole)
         if cut is not None:
-            cut = entered = _with_true_offsets(cut)
+            cut = entered = _prepared(cut)
             for level in range(1, max((formula.level for formula in formulas), default=0) + 1):
                 entered = _with_entry_states(cut, self._entry_states(entered, level))
             rows = rows.unionByName(entered)
@@ -161,7 +162,9 @@ class _Pass:
             *((str(feature), _formula(feature).data_type) for feature in self.features),
             *([(STATE, "array<double>")] if self.saves_state else []),
         ]
-        computed = _in_order(rows.drop(NEXT_OFFSET)).mapInArrow(self._emit_rows, _ddl(fields))
+        tasks = task_count(candles.sparkSession, total_rows)
+        ordered = _in_order(rows.drop(NEXT_OFFSET).repartition(tasks, *SERIES, BLOCK))
+        computed = ordered.mapInArrow(self._emit_rows, _ddl(fields))
         return Blocks(computed.withColumn(OWN, F.lit(True)), tuple(SERIES), _ORDER, cut is not None)
 
     def _entry_states(self, rows: DataFrame, level: int) -> DataFrame:
@@ -176,7 +179,7 @@ class _Pass:
             return pa.table(columns | {BLOCK: exits[BLOCK].to_numpy() + 1, STATE: list(states.T)})
 
         # Times travel as numbers: a grouped Arrow function may return them in no zone but UTC.
-        followed = rows.where(F.isnotnull(NEXT_OFFSET))
+        followed = rows.where(F.isnotnull(NEXT_OFFSET)).repartition(*SERIES, BLOCK)
         ordered = _in_order(followed).withColumn("open_time", F.unix_micros("open_time"))
         schema = _ddl(ordered.select(*CANDLE, BLOCK, OFFSET, NEXT_OFFSET, STATE).dtypes)
         exits = ordered.mapInArrow(self._emit_exits, schema)
@@ -234,23 +237,23 @@ def _evaluate(candles: Candles, feature: Feature) -> np.ndarray:
     return frame / feature.candles if feature.statistic == "mean" else frame
 
 
-def _with_true_offsets(rows: DataFrame) -> DataFrame:
-    """Count in the candles before a series' savepoint."""
+def _prepared(rows: DataFrame) -> DataFrame:
+    """Count the candles before a savepoint into the offsets, and mark a missing state as empty."""
     offsets = {name: F.col(name) + F.col(_SKIPPED) for name in (OFFSET, NEXT_OFFSET)}
-    return rows.withColumns(offsets).drop(_SKIPPED)
+    # Spark takes quadratic time to write a run of null arrays to Arrow; empty ones are free.
+    return rows.withColumns({**offsets, STATE: F.coalesce(STATE, F.array())}).drop(_SKIPPED)
 
 
 def _with_entry_states(rows: DataFrame, entries: DataFrame) -> DataFrame:
-    """Put each block's entry state on its first row."""
+    """Put each block's entry state on its first row, unless that has a savepoint's."""
     per_block = entries.select(*CANDLE, BLOCK, F.col(STATE).alias("_entry"))
     joined = rows.join(F.broadcast(per_block), [*CANDLE, BLOCK], "left")
-    return joined.withColumn(STATE, F.coalesce(STATE, "_entry")).drop("_entry")
+    entry = F.when(F.size(STATE) == 0, F.col("_entry"))
+    return joined.withColumn(STATE, F.coalesce(entry, STATE)).drop("_entry")
 
 
 def _in_order(rows: DataFrame) -> DataFrame:
-    # Spark takes quadratic time to write a run of null arrays to Arrow; empty ones are free.
-    rows = rows.withColumn(STATE, F.coalesce(STATE, F.array()))
-    return rows.repartition(*SERIES, BLOCK).sortWithinPartitions(*SERIES, BLOCK, *_ORDER)
+    return rows.sortWithinPartitions(*SERIES, BLOCK, *_ORDER)
 
 
 def _as_candles(batch: pa.RecordBatch) -> Candles:

@@ -44,6 +44,12 @@ def with_results(predictions: DataFrame, results: DataFrame, how: str = "left")
     return as_signals(predictions).join(results.drop("id", "created_at"), "prediction_id", how)
 
 
+def with_current_status(predictions: DataFrame, results: DataFrame) -> DataFrame:
+    """A signal's ``current_status`` is its result's if it has one, else its own."""
+    status = F.coalesce("result_status", "status")
+    return with_results(predictions, results).withColumn("current_status", status)
+
+
 def awaiting_result(predictions: DataFrame, results: DataFrame) -> DataFrame:
     return with_results(predictions.where(F.col("status") == PENDING), results, "left_anti")
 

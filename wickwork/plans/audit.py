@@ -12,7 +12,7 @@ from wickwork.operators.rows import union_all
 from wickwork.operators.trades import takes_a_side
 from wickwork.plans.common import stored_signals, with_names
 from wickwork.sources import tables
-from wickwork.sources.warehouse import Warehouse
+from wickwork.sources.warehouse import Table, Warehouse
 from wickwork.strategy import BEARISH, BULLISH, BUY, EXPIRED, LOSS, PENDING, SELL, SIDEWAY, WIN
 
 
@@ -25,6 +25,16 @@ def check_constraints(spark: SparkSession, source: str, warehouse: str | None =
     return report.read()
 
 
+def check_keys(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+    """Per table, its rows and how many of them lack their business key or repeat another's.
+
+    Only the two raw logs, the feed and the crawled pages, are expected to have repeats.
+    """
+    store = Warehouse(spark, source, warehouse)
+    every_table = map(store.table, tables.ALL.values())
+    return union_all(_key_counts(table) for table in every_table if not table.is_blank())
+
+
 def _candles(store: Warehouse) -> DataFrame:
     rules = {**_references(), "bad_prices": has_impossible_prices() | (F.col("volume") < 0)}
     return union_all(
@@ -66,14 +76,28 @@ def _results(store: Warehouse) -> DataFrame:
 
 
 def _pages(store: Warehouse) -> DataFrame:
-    pages = store.read(tables.PAGES).select("page_id", "url")
-    first_fetches = pages.groupBy("url").agg(F.min("page_id").alias("first_page_id"))
-    return _violations(
-        tables.PAGES,
-        pages.join(first_fetches, "url"),
-        long_url=F.length("url") > tables.ARTICLE_TEXT_LENGTH,
-        repeated_url=F.col("page_id") > F.col("first_page_id"),
-    ).distinct()
+    pages = store.read(tables.PAGES)
+    # Joined by page rather than by address, since one address may have been fetched very often.
+    first_fetches = pages.groupBy("url").agg(F.min("page_id").alias("page_id"))
+    refetches = pages.select("page_id").distinct().join(first_fetches, "page_id", "left")
+    is_long = F.length("url") > tables.ARTICLE_TEXT_LENGTH
+    overlong = _violations(tables.PAGES, pages, long_url=is_long).distinct()
+    return overlong.unionByName(_violations(tables.PAGES, refetches, repeated_url=F.isnull("url")))
+
+
+def _key_counts(table: Table) -> DataFrame:
+    copies = table.read().groupBy(*table.spec.key).count()
+
+    def rows_where(condition: Column, rows: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, rows)), F.lit(0))
+
+    count, has_key = F.col("count"), all_present(table.spec.key)
+    return copies.agg(
+        F.lit(table.spec.name).alias("table_name"),
+        rows_where(F.lit(True), count).alias("row_count"),
+        rows_where(~has_key, count).alias("null_keys"),
+        rows_where(has_key, count - 1).alias("repeated_keys"),
+    )
 
 
 def _references() -> dict[str, Column]:

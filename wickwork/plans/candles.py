@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickwork.functions.times import moment
+from wickwork.functions.times import in_range, moment
 from wickwork.keys import AMOUNTS, CANDLE
 from wickwork.operators import candles
 from wickwork.operators.rows import union_all
@@ -38,10 +38,9 @@ def slice_series(
     store = Warehouse(spark, source, warehouse)
     of_pairs = pair_scope(store, _busiest_pairs(store) if pairs is None else pairs)
     of_intervals = interval_scope(store, intervals)
-    in_range = (F.col("open_time") >= moment(start)) & (F.col("open_time") < moment(end))
 
     def wanted(rows: DataFrame) -> DataFrame:
-        return of_pairs(of_intervals(rows.where(in_range)))
+        return of_pairs(of_intervals(rows.where(in_range("open_time", start, end))))
 
     united = candles.unite_tiers(*(store.read(spec, wanted) for spec in TIERS.values()))
     return with_names(store, united).select("symbol_name", "interval_name", "open_time", *AMOUNTS)

@@ -41,7 +41,7 @@ def stored_signals(store: Warehouse) -> DataFrame:
 
 def stored_open_signals(store: Warehouse) -> DataFrame:
     """Judged by the status that they were issued with: only a stored result closes a signal."""
-    issued = store.table(tables.PREDICTIONS).original()
+    issued = store.table(tables.PREDICTIONS).as_loaded()
     return trades.open_signals(issued, store.read(tables.RESULTS))
 
 

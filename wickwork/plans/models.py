@@ -101,7 +101,7 @@ def _learn(
 
     model = path = None
     if training_rows := training.count():
-        model = learner.pipeline(training_rows).fit(training)
+        model = learner.fit(training, training_rows)
         path = (store.folder / "models" / learner.name / uuid.uuid4().hex).path
         model.save(path)
 

@@ -6,23 +6,51 @@ the order in which they were confirmed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wickwork.functions.times import in_range
 from wickwork.operators import bootstrap, performance, trades
 from wickwork.operators.indicators import at_signals
-from wickwork.plans.common import stored_baskets, stored_signals, stored_trades, with_names
+from wickwork.plans.common import (
+    pair_scope,
+    stored_baskets,
+    stored_signals,
+    stored_trades,
+    with_names,
+)
 from wickwork.sources import tables
 from wickwork.sources.warehouse import Warehouse
 
 
+def find_signals(
+    spark: SparkSession,
+    source: str,
+    warehouse: str | None = None,
+    pairs: Sequence[str] | None = None,
+    types: Sequence[str] | None = None,
+    statuses: Sequence[str] | None = None,
+    start: str | None = None,
+    end: str | None = None,
+) -> DataFrame:
+    """The signals with their current status and result, narrowed by whichever filters are given."""
+    store = Warehouse(spark, source, warehouse)
+    predictions = store.read(tables.PREDICTIONS, pair_scope(store, pairs))
+    found = trades.with_current_status(predictions, store.read(tables.RESULTS))
+    for name, labels in {"signal_type": types, "current_status": statuses}.items():
+        if labels is not None:
+            found = found.where(F.col(name).isin(list(labels)))
+    return found.where(in_range("signal_time", start, end)).drop("status", "result_status")
+
+
 def signal_stats(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Signals counted by pair, type and current status."""
     store = Warehouse(spark, source, warehouse)
-    status = F.coalesce("result_status", "status").alias("current_status")
     counts = (
-        trades.with_results(store.read(tables.PREDICTIONS), store.read(tables.RESULTS))
-        .groupBy("symbol_id", "signal_type", status)
+        trades.with_current_status(store.read(tables.PREDICTIONS), store.read(tables.RESULTS))
+        .groupBy("symbol_id", "signal_type", "current_status")
         .agg(
             F.count("*").alias("signals"),
             F.avg("market_score").alias("mean_market_score"),
@@ -49,7 +77,8 @@ def signal_context(spark: SparkSession, source: str, warehouse: str | None = Non
     store = Warehouse(spark, source, warehouse)
     amounts, shown = ["close_price", "volume"], ["rsi14", "adx14", "atr14"]
     signals = at_signals(stored_signals(store), store.read(tables.CANDLES), shown, keep=amounts)
-    return stored_baskets(store).of(signals).select(
+    with_rules = stored_baskets(store).of(signals)
+    return with_rules.select(
         "prediction_id",
         *amounts,
         *shown,

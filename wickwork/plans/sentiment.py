@@ -81,7 +81,9 @@ def trace_sentiment(spark: SparkSession, source: str, warehouse: str | None = No
     store = Warehouse(spark, source, warehouse)
     weighted = current_weighted_sentiment(store)
     weighted = materialize(weighted.select("news_id", "symbol_id", "event_time", "final_score"))
-    return sentiment.trace(sentiment.aggregate(weighted), weighted, stored_articles(store))
+    # Stored, the windows can be broadcast, or else Spark can split a burst's window in the join.
+    windows = materialize(sentiment.aggregate(weighted))
+    return sentiment.trace(windows, weighted, stored_articles(store))
 
 
 def candles_with_sentiment(
@@ -131,9 +133,10 @@ def performance_by_sentiment(
 def revise_windows(store: Warehouse, changed: DataFrame) -> None:
     """Aggregate anew, from the weighted table, the windows that hold a ``changed`` weighted row."""
     touched = sentiment.with_window(changed).select(sentiment.WINDOW_KEY).distinct()
-    stored = sentiment.with_window(store.read(tables.WEIGHTED_SENTIMENT))
-    windows = sentiment.aggregate(stored.join(touched, sentiment.WINDOW_KEY, "left_semi"))
-    store.table(tables.SENTIMENT_WINDOWS).upsert(windows)
+    windows = sentiment.aggregate(store.read(tables.WEIGHTED_SENTIMENT))
+    # Spark moves this join below the aggregation whenever the touched windows can be broadcast.
+    revised = windows.join(touched, sentiment.WINDOW_KEY, "left_semi")
+    store.table(tables.SENTIMENT_WINDOWS).upsert(revised)
 
 
 def _update_coins(store: Warehouse) -> DataFrame:

@@ -1,14 +1,66 @@
-"""Looking after the warehouse itself: moving tables in, and merging their loads."""
+"""Looking after the warehouse itself: starting one, moving tables in, and merging their loads."""
 
 from __future__ import annotations
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wickwork.operators.rows import with_new_ids
+from wickwork.operators.rules import STANDARD_RULES
 from wickwork.plans.derived import savepoints_of
 from wickwork.sources import database, tables
 from wickwork.sources.literal import small_table
 from wickwork.sources.warehouse import Warehouse
 
+# The pairs, and the timeframes with their lengths in seconds, that a new installation starts with.
+STARTING_PAIRS = "BTCUSDT ETHUSDT BNBUSDT PEPEUSDT XRPUSDT SOLUSDT DOGEUSDT LINKUSDT".split()
+STARTING_INTERVALS = {"15m": 900, "30m": 1800, "1h": 3600, "2h": 7200, "4h": 14400, "1d": 86400}
+
+
+def create_source(spark: SparkSession, source: str) -> DataFrame:
+    """Write the input tables that ``source`` lacks; returns its rule table.
+
+    Pairs, timeframes and rules get a standard set to start from. All other tables start empty.
+    """
+    store = Warehouse(spark, source)
+    seeds = {
+        tables.SYMBOLS.name: [{"symbol_name": name} for name in STARTING_PAIRS],
+        tables.INTERVALS.name: [
+            {"interval_name": name, "interval_seconds": seconds}
+            for name, seconds in STARTING_INTERVALS.items()
+        ],
+        tables.RULES.name: [
+            asdict(rule) | {"metric_name": rule.metric_code, "window_unit": "HOUR"}
+            for rule in STANDARD_RULES
+        ],
+    }
+    for spec in tables.INPUTS:
+        folder = store.table(spec).source_file
+        if not folder.exists():
+            members = enumerate(seeds.get(spec.name, []), start=1)
+            numbered = (member | {spec.surrogate: number} for number, member in members)
+            rows = [tuple(map(member.get, spec.types)) for member in numbered]
+            folder.write(small_table(spark, rows, spec.schema))
+    return store.read(tables.RULES)
+
+
+def adopt_active_record(spark: SparkSession, source: str, warehouse: str) -> DataFrame:
+    """Make what the active rules produced the record that the reports read; returns its signals.
+
+    The earlier record stays in the source folder.
+    """
+    store = Warehouse(spark, source, warehouse)
+    if store.table(tables.SIGNAL_RESULTS).is_blank():
+        raise ValueError("there is nothing to adopt before run_all_coins has finished once")
+    log, fired = tables.LOGGED_RULE_VALUES, store.read(tables.RULE_VALUES)
+    fired = fired.where(F.col("metric_value") > 0)
+    store.table(log).overwrite(with_new_ids(fired, "id", log.key, after=0, most_rows=fired.count()))
+    store.table(tables.RESULTS).overwrite(store.read(tables.SIGNAL_RESULTS))
+    store.table(tables.PREDICTIONS).overwrite(store.read(tables.SIGNALS))
+    return store.read(tables.PREDICTIONS)
+
 
 def import_table(
     spark: SparkSession,

@@ -16,7 +16,7 @@ from wickwork.sources.folders import scratch_folder
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    # Recording the call site of every Column operation triples the time to build a large plan.
+    # Recording the call site of every Column operation makes large plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -39,7 +39,7 @@ def start_session(
 def keep_code_compilable(spark: SparkSession) -> None:
     """Unless configured otherwise, have Spark split generated methods that the JVM won't compile.
 
-    A stage that evaluates a whole rule table would otherwise be interpreted, five times slower.
+    A stage that evaluates a whole rule table would otherwise be interpreted, several times slower.
     """
     if spark.conf.get(_METHOD_LIMIT_SETTING, None) is None:
         spark.conf.set(_METHOD_LIMIT_SETTING, _HOTSPOT_METHOD_LIMIT)

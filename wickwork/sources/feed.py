@@ -138,7 +138,7 @@ def closed_candles(messages: DataFrame) -> DataFrame:
 
 def _typed_fields(feed: DataFrame) -> DataFrame:
     """The columns of ``FIELDS``, and the ``flaw`` in the message's form if it has one."""
-    # Messages in the usual layout are spared the JSON parser, which takes five times as long.
+    # Messages in the usual layout are spared the JSON parser, which is several times slower.
     usual_texts = F.regexp_extract_all("payload", F.lit(_USUAL_VALUE))
     usual = F.struct(F.lit(None).cast("string").alias("flaw"), usual_texts.alias("texts"))
     form = F.when(F.col("payload").rlike(_USUAL_LAYOUT), usual).otherwise(_parsed_form())

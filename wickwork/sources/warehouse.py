@@ -77,21 +77,30 @@ class Table:
     warehouse: Warehouse
     spec: TableSpec
 
+    @property
+    def source_file(self) -> Folder:
+        return self.warehouse.source / f"{self.spec.name}.parquet"
+
     def read(self, scope: Scope = everything) -> DataFrame:
         """The current rows. ``scope`` narrows the table before replaced rows are weeded out."""
-        return self._current(scope, with_source=self.spec.is_input)
+        return self._current(self._live_loads(), scope, with_source=self.spec.is_input)
 
     def original(self) -> DataFrame:
         """The rows in the source folder, before any job changed them."""
         if not self.spec.is_input:
             return self._no_rows().drop(_LOAD)
-        path = (self.warehouse.source / f"{self.spec.name}.parquet").path
-        return self.warehouse.spark.read.schema(self.spec.schema).parquet(path)
+        return self.warehouse.spark.read.schema(self.spec.schema).parquet(self.source_file.path)
+
+    def as_loaded(self) -> DataFrame:
+        """The rows as they entered the table, whatever has replaced or deleted them since."""
+        loads = _having(self._live_loads(), _Mode.APPEND, _Mode.OVERWRITE)
+        return self._current(loads, everything, with_source=self.spec.is_input)
 
     def added(self) -> DataFrame:
         """The current rows whose key the source file does not hold."""
-        rows = self._current(everything, with_source=False)
-        if all(_mode(load) == _Mode.APPEND for load in self._live_loads()):
+        loads = self._live_loads()
+        rows = self._current(loads, everything, with_source=False)
+        if loads == _having(loads, _Mode.APPEND):
             return rows
         return rows.join(self.original(), list(self.spec.key), "left_anti").select(rows.columns)
 
@@ -171,8 +180,7 @@ class Table:
             )
         )
 
-    def _current(self, scope: Scope, with_source: bool) -> DataFrame:
-        loads = self._live_loads()
+    def _current(self, loads: list[Folder], scope: Scope, with_source: bool) -> DataFrame:
         with_source &= not _having(loads, _Mode.OVERWRITE)
         revisions = _having(loads, _Mode.UPSERT, _Mode.DELETE, _Mode.REWIND)
         if not revisions:
