@@ -97,7 +97,9 @@ class Candles:
         return self._values[name]
 
     def digits(self, column: str) -> np.ndarray:
-        return vectors.to_digits(self.batch[column])
+        if column not in self._values:
+            self._values[column] = vectors.to_digits(self.batch[column])
+        return self._values[column]
 
     def change(self, digits: np.ndarray, rows: int = 1) -> np.ndarray:
         """The exact difference from ``rows`` candles earlier."""
@@ -154,7 +156,9 @@ class Candles:
     @cached_property
     def obv_digits(self) -> np.ndarray:
         flow = np.sign(self.step) * self.digits("volume")
-        return self._recur(OBV_SLOTS, np.ones(len(self.step)), flow)
+        flow[:, self._starts] = self._entry_states[OBV_SLOTS]
+        self.states[OBV_SLOTS] = vectors.running_total(flow, self.depth)
+        return self.states[OBV_SLOTS]
 
     @cached_property
     def trend_line(self) -> dict[str, np.ndarray]:
@@ -180,16 +184,12 @@ class Candles:
         }
 
     def _smoothed(self, name: str, keep: np.ndarray, add: np.ndarray) -> np.ndarray:
-        smoother = SMOOTHERS[name]
+        smoother, slot = SMOOTHERS[name], STATE_SLOTS[name]
         add = np.where(self.position > smoother.delay, add, 0)
-        values = self._recur(STATE_SLOTS[name], keep, add)
-        return np.where(self.position >= smoother.delay + smoother.period, values, np.nan)
-
-    def _recur(self, slots: int | slice, keep: np.ndarray, add: np.ndarray) -> np.ndarray:
-        keep[self._starts] = 0
-        add[..., self._starts] = self._entry_states[slots]
-        self.states[slots] = vectors.linear_recurrence(keep, add)
-        return self.states[slots]
+        keep[self._starts], add[self._starts] = 0, self._entry_states[slot]
+        self.states[slot] = vectors.linear_recurrence(keep, add)
+        is_warm = self.position >= smoother.delay + smoother.period
+        return np.where(is_warm, self.states[slot], np.nan)
 
 
 def chain_states(

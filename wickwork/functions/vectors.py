@@ -29,9 +29,17 @@ def linear_recurrence(keep: np.ndarray, add: np.ndarray) -> np.ndarray:
     return values
 
 
+def running_total(values: np.ndarray, depth: np.ndarray) -> np.ndarray:
+    """The sum from the start of each series. Exact, and only meant, for whole numbers."""
+    totals = np.cumsum(values, axis=-1)
+    return totals - np.take(totals - values, np.arange(len(depth)) - depth, axis=-1)
+
+
 def lag(values: np.ndarray, rows: int, depth: np.ndarray) -> np.ndarray:
     """The value ``rows`` rows earlier in the same series."""
-    return np.where(depth >= rows, np.roll(values, rows, axis=-1), np.nan)
+    shifted = np.roll(values, rows, axis=-1)
+    shifted[..., np.flatnonzero(depth < rows)] = np.nan
+    return shifted
 
 
 def moving(combine: np.ufunc, values: np.ndarray, rows: int, depth: np.ndarray) -> np.ndarray:

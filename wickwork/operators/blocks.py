@@ -20,7 +20,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wickwork.functions.columns import computed_once
+from wickwork.functions.columns import all_of, computed_once
 from wickwork.sources.folders import materialize
 
 BLOCK_ROWS_SETTING = "spark.wickwork.blockRows"
@@ -52,11 +52,12 @@ class Running(NamedTuple):
 
 
 class Layout(NamedTuple):
-    """The series that stay whole, those that were cut if there are any, and the rows in all."""
+    """The series that stay whole and those that were cut, if any, with their rough sizes."""
 
     whole: DataFrame
-    cut: DataFrame | None
-    total_rows: int
+    whole_rows: int
+    cut: DataFrame | None = None
+    cut_rows: int = 0
 
 
 def running_sum(value: Column | str) -> Running:
@@ -134,16 +135,16 @@ def task_count(spark: SparkSession, rows: int) -> int:
 
     Spark would go by the size of the shuffle, which says little about the work that follows it.
     """
-    cores, size = spark.sparkContext.defaultParallelism, DEFAULT_BLOCK_ROWS
-    waves = rows // (FEW_BLOCKS * size * cores) + 1
-    return min(waves * cores, 8 * rows // size + 1, max(MAX_BLOCKS, cores))
+    cores = spark.sparkContext.defaultParallelism
+    waves = min(rows // (FEW_BLOCKS * DEFAULT_BLOCK_ROWS), MAX_BLOCKS) // cores + 1
+    return waves * cores
 
 
 def split_series(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], lookback: int = 0
 ) -> Blocks:
     """The blocks of ``lay_out``, with each row's ``position`` in its series."""
-    whole, cut, _ = lay_out(rows, keys, order, lookback)
+    whole, _, cut, _ = lay_out(rows, keys, order, lookback)
     placed = whole if cut is None else whole.unionByName(cut)
     blocks = Blocks(placed, tuple(keys), tuple(order), is_cut=cut is not None)
     return blocks.with_columns(**{POSITION: F.col(OFFSET) + F.row_number().over(blocks.window)})
@@ -152,13 +153,12 @@ def split_series(
 def lay_out(rows: DataFrame, keys: Sequence[str], order: Sequence[str], lookback: int) -> Layout:
     """Put ``rows`` into blocks in which every own row sees the ``lookback`` rows before it.
 
-    ``order`` must be unique within a series. ``rows`` is read several times and its long series
-    are copied, so pass only the columns needed, and materialize rows that are costly to make.
+    ``order`` must be unique within a series. Its columns and the keys are scanned up to three times
+    to place the cuts, so materialize rows that are costly to make.
     """
-    spark, keys = rows.sparkSession, list(keys)
-    lengths = rows.groupBy(*keys).count()
-    total, longest = (count or 0 for count in lengths.agg(F.sum("count"), F.max("count")).first())
-    size = max(block_rows(spark), lookback, math.ceil(total / MAX_BLOCKS))
+    keys, size = list(keys), max(block_rows(rows.sparkSession), lookback)
+    total, long_rows, longest, may_be_long = _measure(rows, keys, size)
+    size = max(size, math.ceil(total / MAX_BLOCKS))
     as_one_block = {
         BLOCK: F.lit(0),
         OFFSET: F.lit(0).cast("long"),
@@ -169,39 +169,60 @@ def lay_out(rows: DataFrame, keys: Sequence[str], order: Sequence[str], lookback
     # Cutting takes several small jobs, which a series of few blocks repays only if it dominates.
     dominates = longest > DOMINANT_SHARE * total
     if longest <= (size if dominates else FEW_BLOCKS * size):
-        return Layout(rows.withColumns(as_one_block), None, total)
+        return Layout(rows.withColumns(as_one_block), total)
+
+    # Series are first cut into small cells, which are counted exactly and packed into blocks.
+    cell_rows = max(size // CELLS_PER_BLOCK, 1)
+    cuts = F.broadcast(materialize(_draw_cuts(rows.where(may_be_long), keys, order, cell_rows)))
+    with_cuts = rows.where(may_be_long).join(cuts, keys)
+    in_cells = _with_cell(with_cuts, order, most_cuts=2 * longest // cell_rows)
+    packing = F.broadcast(materialize(_pack_cells(in_cells, keys, size, lookback)))
+    return Layout(
+        rows.join(cuts, keys, "left_anti").withColumns(as_one_block),
+        total - long_rows,
+        in_cells.join(packing, [*keys, _CELL]).drop(_CELL),
+        long_rows,
+    )
+
+
+def _measure(rows: DataFrame, keys: list[str], size: int) -> tuple[int, int, int, Column]:
+    """The rows in all, in series over ``size`` and in the longest; and a scan filter for those."""
+
+    def if_long(name: str) -> Column:
+        return F.when(F.col("count") > size, F.col(name))
+
+    key_ranges = (F.array(F.min(if_long(key)), F.max(if_long(key))) for key in keys)
+    total, long_rows, longest, *ranges = (
+        rows.groupBy(*keys)
+        .count()
+        .agg(F.sum("count"), F.sum(if_long("count")), F.max("count"), *key_ranges)
+        .first()
+    )
+    in_ranges = all_of(F.col(key).between(*ends) for key, ends in zip(keys, ranges))
+    return total or 0, long_rows or 0, longest or 0, in_ranges
 
-    too_long = F.broadcast(materialize(lengths.where(F.col("count") > size).select(keys)))
-    long_rows = materialize(rows.join(too_long, keys, "left_semi"))
-    cut = _cut(long_rows, keys, order, size, lookback, longest)
-    return Layout(rows.join(too_long, keys, "left_anti").withColumns(as_one_block), cut, total)
 
+def _place(order: Sequence[str]) -> Column:
+    return F.struct(*order) if len(order) > 1 else F.col(order[0])
 
-def _cut(
-    rows: DataFrame, keys: list[str], order: Sequence[str], size: int, lookback: int, longest: int
-) -> DataFrame:
-    """Cut each series into small cells, count those exactly, and pack them into blocks.
 
-    Cuts are drawn by hash, which follows the rows through bursts and gaps and repeats on a retry.
+def _draw_cuts(rows: DataFrame, keys: list[str], order: Sequence[str], cell_rows: int) -> DataFrame:
+    """Per series that may well exceed a block, the sorted places where a new cell starts.
+
+    They are drawn by hash, which follows the rows through bursts and gaps and repeats on a retry.
     """
-    cell_rows = max(size // CELLS_PER_BLOCK, 1)
-    place = F.struct(*order) if len(order) > 1 else F.col(order[0])
-    cuts = materialize(
+    return (
         rows.where(F.pmod(F.xxhash64(*keys, *order), cell_rows) == 0)
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(place)).alias(_CUTS))
+        .agg(F.sort_array(F.collect_list(_place(order))).alias(_CUTS))
+        .where(F.size(_CUTS) > CELLS_PER_BLOCK // 2)
     )
-    in_cells = _with_cell(rows, cuts, keys, place, most_cuts=2 * longest // cell_rows)
-    layout = materialize(_pack_cells(in_cells, keys, size, lookback))
-    return in_cells.join(F.broadcast(layout), [*keys, _CELL]).drop(_CELL)
 
 
-def _with_cell(
-    rows: DataFrame, cuts: DataFrame, keys: list[str], place: Column, most_cuts: int
-) -> DataFrame:
-    """Find each row's cell by binary search in the cuts of its series."""
-    cell = F.col(_CELL)
-    rows = rows.join(F.broadcast(cuts), keys, "left").withColumn(_CELL, F.lit(0))
+def _with_cell(rows: DataFrame, order: Sequence[str], most_cuts: int) -> DataFrame:
+    """Replace the cuts of a row's series with the number of its cell, by binary search."""
+    cell, place = F.col(_CELL), _place(order)
+    rows = rows.withColumn(_CELL, F.lit(0))
     for bit in reversed(range(most_cuts.bit_length())):
         further = cell + 2**bit
         rows = rows.withColumn(

@@ -34,7 +34,6 @@ from wickwork.operators.blocks import (
     task_count,
 )
 from wickwork.session import ship_package
-from wickwork.sources.folders import materialize
 
 STATE = "state"
 SAVEPOINT_EVERY = 64
@@ -148,13 +147,14 @@ class _Pass:
         reads = [column for formula in formulas for column in formula.reads]
         candles = candles.select(*dict.fromkeys([*self.keep, *reads]), STATE, _SKIPPED)
 
-        whole, cut, total_rows = lay_out(candles, SERIES, _ORDER, lookback(self.features))
-        rows = _prepared(whole)
+        whole, whole_rows, cut, cut_rows = lay_out(candles, SERIES, _ORDER, lookback(self.features))
+        rows = _shuffled(whole, whole_rows)
         if cut is not None:
-            cut = entered = _prepared(cut)
+            # Every pass takes all columns and rows of this one shuffle, so that Spark reuses it.
+            cut = entered = _shuffled(cut, cut_rows)
             for level in range(1, max((formula.level for formula in formulas), default=0) + 1):
                 entered = _with_entry_states(cut, self._entry_states(entered, level))
-            rows = rows.unionByName(entered)
+            rows = entered.unionByName(rows)
 
         fields = [
             *rows.select(*self.keep, BLOCK).dtypes,
@@ -162,9 +162,7 @@ class _Pass:
             *((str(feature), _formula(feature).data_type) for feature in self.features),
             *([(STATE, "array<double>")] if self.saves_state else []),
         ]
-        tasks = task_count(candles.sparkSession, total_rows)
-        ordered = _in_order(rows.drop(NEXT_OFFSET).repartition(tasks, *SERIES, BLOCK))
-        computed = ordered.mapInArrow(self._emit_rows, _ddl(fields))
+        computed = _in_order(rows).mapInArrow(self._emit_rows, _ddl(fields))
         return Blocks(computed.withColumn(OWN, F.lit(True)), tuple(SERIES), _ORDER, cut is not None)
 
     def _entry_states(self, rows: DataFrame, level: int) -> DataFrame:
@@ -179,16 +177,15 @@ class _Pass:
             return pa.table(columns | {BLOCK: exits[BLOCK].to_numpy() + 1, STATE: list(states.T)})
 
         # Times travel as numbers: a grouped Arrow function may return them in no zone but UTC.
-        followed = rows.where(F.isnotnull(NEXT_OFFSET)).repartition(*SERIES, BLOCK)
-        ordered = _in_order(followed).withColumn("open_time", F.unix_micros("open_time"))
+        ordered = _in_order(rows).withColumn("open_time", F.unix_micros("open_time"))
         schema = _ddl(ordered.select(*CANDLE, BLOCK, OFFSET, NEXT_OFFSET, STATE).dtypes)
         exits = ordered.mapInArrow(self._emit_exits, schema)
         entries = exits.groupBy(*SERIES).applyInArrow(chain, schema)
-        return materialize(entries.withColumn("open_time", F.timestamp_micros("open_time")))
+        return entries.withColumn("open_time", F.timestamp_micros("open_time"))
 
     def _emit_exits(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for candles, _, unseen in self._evaluate(batches):
-            handover = candles.position == candles.batch[NEXT_OFFSET].to_numpy() + 1
+            handover = candles.position == candles.batch[NEXT_OFFSET].fill_null(-1).to_numpy() + 1
             exits = candles.batch.select([*CANDLE, BLOCK, OFFSET, NEXT_OFFSET])
             exits = exits.append_column(STATE, _state_column(candles.states, handover))
             yield exits.filter(handover & unseen)
@@ -237,11 +234,13 @@ def _evaluate(candles: Candles, feature: Feature) -> np.ndarray:
     return frame / feature.candles if feature.statistic == "mean" else frame
 
 
-def _prepared(rows: DataFrame) -> DataFrame:
-    """Count the candles before a savepoint into the offsets, and mark a missing state as empty."""
+def _shuffled(rows: DataFrame, count: int) -> DataFrame:
+    """The blocks dealt out to tasks, with the candles before a savepoint counted into offsets."""
+    tasks = task_count(rows.sparkSession, count)
+    dealt = rows.repartitionById(tasks, (F.pmod(F.hash(*SERIES), tasks) + F.col(BLOCK)) % tasks)
     offsets = {name: F.col(name) + F.col(_SKIPPED) for name in (OFFSET, NEXT_OFFSET)}
     # Spark takes quadratic time to write a run of null arrays to Arrow; empty ones are free.
-    return rows.withColumns({**offsets, STATE: F.coalesce(STATE, F.array())}).drop(_SKIPPED)
+    return dealt.withColumns({**offsets, STATE: F.coalesce(STATE, F.array())}).drop(_SKIPPED)
 
 
 def _with_entry_states(rows: DataFrame, entries: DataFrame) -> DataFrame:

@@ -20,8 +20,15 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
-_HOTSPOT_METHOD_LIMIT = 8_000
+# These change no result, only speed.
+_TUNING = {
+    # The JVM compiles no longer method. A stage that evaluates a whole rule table would be
+    # interpreted, several times slower, unless Spark splits it.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # At any other value Spark measures the Arrow batch after every row, which costs more than
+    # filling it. The limit on rows per batch still applies.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
+}
 
 _PACKAGE = Path(__file__).parent
 _shipped_to: WeakSet[SparkContext] = WeakSet()
@@ -36,13 +43,11 @@ def start_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def keep_code_compilable(spark: SparkSession) -> None:
-    """Unless configured otherwise, have Spark split generated methods that the JVM won't compile.
-
-    A stage that evaluates a whole rule table would otherwise be interpreted, several times slower.
-    """
-    if spark.conf.get(_METHOD_LIMIT_SETTING, None) is None:
-        spark.conf.set(_METHOD_LIMIT_SETTING, _HOTSPOT_METHOD_LIMIT)
+def tune(spark: SparkSession) -> None:
+    """Apply the speed settings that the session does not set itself."""
+    for name, value in _TUNING.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def ship_package(spark: SparkSession) -> None:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from wickwork.functions.columns import all_of
 from wickwork.keys import CANDLE, SERIES
 from wickwork.operators.rows import union_all, with_new_ids
-from wickwork.session import keep_code_compilable
+from wickwork.session import tune
 from wickwork.sources.folders import Folder, materialize, scratch_folder, scratch_scope
 from wickwork.sources.tables import TableSpec
 
@@ -50,7 +50,7 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, source: str, folder: str | None = None) -> None:
-        keep_code_compilable(spark)
+        tune(spark)
         self.spark = spark
         self.source = Folder(spark, str(source))
         self._folder = Folder(spark, str(folder)) if folder else None
