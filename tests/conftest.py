@@ -20,6 +20,10 @@ def spark() -> SparkSession:
         "spark.driver.memory": "4g",
         # On tables this small the optimizing compiler costs more time than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # Lets the sessions of all tests share Python workers and generated code.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.default.parallelism": "3",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
