@@ -45,6 +45,7 @@ VERDICTS = [
             ({"open_time": 4102444800000}, "bad_value"),
             *(({"price": text}, "bad_value") for text in ("", "1.", ".5", "+1", "1 ", "1\n", "١")),
             ({"price": "0.00000000001"}, "bad_value"),
+            ({"price": "1e-99999999"}, "bad_value"),
             ({"volume": "1" + "0" * 20}, "bad_value"),
             ({"price": "0"}, "bad_prices"),
             ({"high": "9", "interval": "1H"}, "bad_prices"),

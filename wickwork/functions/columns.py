@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 TOLERANCE = 1e-9
 
 # A column name or a number. Comparisons are built as SQL text, since a rule table needs hundreds
-# and each step of building a Column is a round trip to the JVM.
+# and each step of building a Column is a call into the JVM.
 Operand = str | float
 
 

@@ -143,21 +143,24 @@ def _typed_fields(feed: DataFrame) -> DataFrame:
     usual = F.struct(F.lit(None).cast("string").alias("flaw"), usual_texts.alias("texts"))
     form = F.when(F.col("payload").rlike(_USUAL_LAYOUT), usual).otherwise(_parsed_form())
 
-    texts = {field.column: f"form.texts[{place}]" for place, field in enumerate(FIELDS)}
-    rows = feed.withColumn("form", computed_once(form)).selectExpr(
-        "*",
-        *(f"try_cast({texts[column]} AS {kind}) AS {column}" for _, _, column, kind in FIELDS),
-    )
-    amounts = F.concat_ws(" ", *(F.expr(texts[column]) for column in AMOUNTS))
-    is_timely = F.col("millis").between(_year_start(FIRST_YEAR), _year_start(LAST_YEAR + 1) - 1)
+    texts = {field.column: F.col("form.texts")[place] for place, field in enumerate(FIELDS)}
+    amounts = F.concat_ws(" ", *(texts[column] for column in AMOUNTS))
+    first, end = _year_start(FIRST_YEAR), _year_start(LAST_YEAR + 1)
+    is_timely = texts["millis"].try_cast("bigint").between(first, end - 1)
     has_good_values = holds(amounts.rlike(_PLAIN_AMOUNTS) & is_timely)
     flaw = F.coalesce("form.flaw", F.when(~has_good_values, "bad_value"))
-    is_sound = F.isnull("flaw")
-    return rows.withColumn("flaw", computed_once(flaw)).withColumns(
-        {
-            "symbol": F.when(is_sound, F.upper(F.trim("symbol"))),
-            "open_time": F.when(is_sound, F.timestamp_millis("millis")),
-        }
+
+    # Only checked text is cast: an amount such as 1e-999999999 could stall a task.
+    typed = {
+        field.column: F.when(F.isnull("flaw"), texts[field.column].try_cast(field.data_type))
+        for field in FIELDS
+    }
+    return (
+        feed.withColumn("form", computed_once(form))
+        .withColumn("flaw", computed_once(flaw))
+        .withColumns(typed)
+        .withColumn("symbol", F.upper(F.trim("symbol")))
+        .withColumn("open_time", F.timestamp_millis("millis"))
     )
 
 

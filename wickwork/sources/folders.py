@@ -78,7 +78,7 @@ class Folder:
     def write(self, rows: DataFrame, partition_by: Sequence[str] = (), **options: object) -> None:
         """Write ``rows`` here as Parquet. The folder must be new: nothing is ever overwritten."""
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        with _settings(rows.sparkSession, _WRITE_SETTINGS):
+        with session_settings(rows.sparkSession, _WRITE_SETTINGS):
             writer.options(**options).parquet(self.path, partitionBy=list(partition_by))
 
     def _resolve(self):
@@ -130,19 +130,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
-def _shared_folder(spark: SparkSession) -> Folder:
-    context = spark.sparkContext
-    path = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not path:
-        if not context.master.startswith("local"):
-            raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="wickwork-"))
-        path = context.getCheckpointDir()
-    return Folder(spark, path)
-
-
 @contextmanager
-def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change the session's settings for the length of the block."""
     previous = {name: spark.conf.get(name) for name in settings}
     try:
         for name, value in settings.items():
@@ -151,3 +141,14 @@ def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     finally:
         for name, value in previous.items():
             spark.conf.set(name, value)
+
+
+def _shared_folder(spark: SparkSession) -> Folder:
+    context = spark.sparkContext
+    path = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not path:
+        if not context.master.startswith("local"):
+            raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="wickwork-"))
+        path = context.getCheckpointDir()
+    return Folder(spark, path)

@@ -12,7 +12,7 @@ from wickwork.keys import CANDLE, SERIES
 
 @dataclass(frozen=True)
 class TableSpec:
-    """The contract of one table.
+    """The definition of one table.
 
     Attributes:
         schema: Names and types. A comma and white space separate columns, and only columns.

@@ -9,17 +9,21 @@ their own times; what a job has to remember for that long it keeps in tables, no
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wickwork.sources.folders import Folder, scratch_scope
+from wickwork.operators.blocks import task_count
+from wickwork.sources.folders import Folder, scratch_scope, session_settings
 from wickwork.sources.tables import TableSpec
 from wickwork.sources.warehouse import Warehouse
 
 DEFAULT_BATCHES = 3
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 # A batch often comes from a few input files, and should still spread over all tasks.
 _SMALL_ROW_GROUPS = {"parquet.block.size": 4 * 2**20}
 
@@ -53,19 +57,30 @@ class Replay:
         self._inbox = self._folder / "inbox"
         self._waiting = self._cut(order, batches)
 
-    def run(self, most_batches: int | None = None) -> None:
-        """Deliver the waiting batches, or only the next few, and process each before the next."""
+    def run(self) -> None:
+        """Deliver the waiting batches, and process each before the next."""
         self._inbox.create()
         reader = self._store.spark.readStream.schema(self._spec.schema)
         stream = reader.option("recursiveFileLookup", "true").parquet(self._inbox.path)
         writer = self._job(stream, self._store).trigger(availableNow=True)
 
-        waiting = self._waiting.children("batch=")[:most_batches]
+        waiting = self._waiting.children("batch=")
         if not waiting:
-            writer.start().awaitTermination()
+            self._process(writer)
         for batch in waiting:
             batch.move_to(self._inbox / batch.name)
-            writer.start().awaitTermination()
+            self._process(writer)
+
+    def _process(self, writer: DataStreamWriter) -> None:
+        with session_settings(self._store.spark, {_PARTITIONS_SETTING: str(self._partitions)}):
+            query = writer.start()
+        query.awaitTermination()
+
+    @cached_property
+    def _partitions(self) -> int:
+        """No more than the table needs: a stateful stream commits files for each, even if empty."""
+        spark, rows = self._store.spark, self._store.read(self._spec).count()
+        return min(int(spark.conf.get(_PARTITIONS_SETTING)), task_count(spark, rows))
 
     def _cut(self, order: str, batches: int) -> Folder:
         attempts = self._folder.children("waiting-")
