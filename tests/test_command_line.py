@@ -8,7 +8,7 @@ from wickwork.jobs import all_jobs
 
 
 def test_options_reach_the_job(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(command_line, "start_session", lambda master: spark)
+    monkeypatch.setattr(command_line, "start_session", lambda master, settings: spark)
     rows = [candle(slot, slot + 1, symbol_id=pair) for slot in range(3) for pair in (1, 2)]
     source, output = write_source(tmp_path / "source", fact_kline=rows), str(tmp_path / "slice")
     options = ["--pairs", "BBB", "--end", "2024-08-01T02:00", "--output", output]

@@ -13,12 +13,10 @@ from tests.support import (
     failing_write,
     message,
     records,
-    run_sql,
     stated_result,
     write_source,
 )
 from wickwork.plans import candles, ingest
-from wickwork.plans.sql import Statements
 from wickwork.sources import feed, tables
 from wickwork.sources.literal import small_table
 from wickwork.sources.warehouse import Warehouse
@@ -133,17 +131,7 @@ def assert_is_quantile(estimate, values, share, slack):
 
 def test_feed_health_counts_exactly_and_sketches_closely(spark, data_dir):
     source = str(data_dir / "sf0.1")
-    exact = run_sql(
-        source,
-        f"""
-        SELECT date_trunc('hour', received_at) AS hour_start, count(*) AS deliveries,
-            count(*) FILTER (verdict = 'ok') AS accepted,
-            count(*) FILTER (verdict NOT IN ('ok', 'unclosed')) AS rejected,
-            count(DISTINCT (symbol_id, interval_id, open_time)) FILTER (verdict = 'ok') AS candles,
-            list(epoch(received_at - close_time)) FILTER (verdict = 'ok') AS lags
-        FROM kline_feed JOIN ({Statements().query("decoded_messages")}) USING (msg_id) GROUP BY ALL
-        """,
-    )
+    exact = stated_result(source, "exact_feed_hours")
     hours = records(ingest.feed_health(spark, source), "hour_start")
     for hour, truth in zip(hours, records(exact, "hour_start"), strict=True):
         lags, distinct = truth.pop("lags"), truth.pop("candles")
@@ -157,14 +145,7 @@ def test_feed_health_counts_exactly_and_sketches_closely(spark, data_dir):
 
 def test_return_quantiles_are_close_in_rank(spark, data_dir):
     source = str(data_dir / "sf0.1")
-    exact = run_sql(
-        source,
-        """
-        SELECT interval_id, list(100 * (close_price - open_price) / open_price) AS body,
-            list(100 * (high_price - low_price) / open_price) AS range
-        FROM fact_kline WHERE open_price > 0 GROUP BY ALL
-        """,
-    )
+    exact = stated_result(source, "candle_moves")
     by_interval = {row["interval_id"]: row for row in records(exact)}
     estimates = records(candles.return_quantiles(spark, source))
     assert len(estimates) == len(by_interval) * 2 * 7

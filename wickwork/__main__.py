@@ -30,10 +30,11 @@ _PARSERS = {
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     job, master, output = (options.pop(name) for name in ("job", "master", "output"))
+    settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
     logging.basicConfig()
     logging.getLogger("wickwork").setLevel(logging.INFO)
 
-    spark = start_session(master)
+    spark = start_session(master, settings)
     result = job(spark, **options)
     if output:
         Folder(spark, output).write(result)
@@ -50,7 +51,8 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=text)
         command.set_defaults(job=job)
         command.add_argument("source", help="folder of the input tables; it is never changed")
-        command.add_argument("--master", help="Spark master, if not set by spark-submit")
+        command.add_argument("--master", help="Spark master; default: as Spark is configured")
+        command.add_argument("--conf", action="append", default=[], help="Spark setting: KEY=VALUE")
         command.add_argument("--output", help="new folder for the result; default: show its start")
         _add_parameters(command, job)
     return parser

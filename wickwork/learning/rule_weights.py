@@ -6,6 +6,8 @@ for both sides at once, and a handful of such passes reaches the minimum to full
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,38 +26,48 @@ _SCHEMA = (
 )
 
 
+class Term(NamedTuple):
+    """One weight of the model: a rule on one side, or without a code that side's intercept."""
+
+    side: str
+    code: str | None
+
+
 def fit_odds(tallies: DataFrame) -> DataFrame:
     """Per side that both won and lost, each rule's odds ratio and the odds without any rule."""
-    spark = tallies.sparkSession
-    tallies = materialize(tallies)
-    # A term of the model is a side and a rule; the null rule is the side's intercept.
-    members = tallies.withColumn("code", F.explode(with_null("basket")))
+    members = materialize(tallies).withColumn("code", F.explode(with_null("basket")))
     counts = members.groupBy("signal_type", "code").sum("trades", "wins").collect()
-    sizes = {side: n for side, code, n, wins in counts if code is None and 0 < wins < n}
-    terms = sorted(((side, code, n) for side, code, n, _ in counts if side in sizes), key=str)
-    if not terms:
-        return small_table(spark, [], _SCHEMA)
+    mixed_sides = {side for side, code, total, wins in counts if code is None and 0 < wins < total}
+    trades = {Term(side, code): total for side, code, total, _ in counts if side in mixed_sides}
 
-    numbered = [(side, code, term, 1 / sizes[side]) for term, (side, code, _) in enumerate(terms)]
-    numbering = small_table(spark, numbered, "side string, rule string, term int, share double")
+    terms, odds = sorted(trades, key=str), {}
+    if terms:
+        penalties = np.array([0 if term.code is None else PENALTY for term in terms])
+        weights = _minimise(materialize(_design(members, terms, trades)), penalties)
+        odds = dict(zip(terms, np.exp(weights).tolist()))
+    rows = [
+        (*term, trades[term], odds[term], odds[Term(term.side, None)])
+        for term in terms
+        if term.code is not None
+    ]
+    return small_table(tallies.sparkSession, rows, _SCHEMA)
+
+
+def _design(members: DataFrame, terms: list[Term], trades: dict[Term, int]) -> DataFrame:
+    """Per basket: its ``terms`` by number, and ``trades`` and ``wins`` as shares of its side."""
+    numbering = small_table(
+        members.sparkSession,
+        [(*term, number, trades[Term(term.side, None)]) for number, term in enumerate(terms)],
+        "side string, rule string, number int, side_trades long",
+    )
     is_term = (F.col("signal_type") == F.col("side")) & F.col("code").eqNullSafe(F.col("rule"))
-    is_intercept = F.isnull("code")
-    design = materialize(
+    shares = ((F.col(name) / F.col("side_trades")).alias(name) for name in ("trades", "wins"))
+    return (
         members.join(numbering, is_term)
-        .groupBy("signal_type", "basket")
-        .agg(
-            F.collect_set("term").alias("terms"),
-            *(
-                F.sum(F.when(is_intercept, F.col(name) * F.col("share"))).alias(name)
-                for name in ("trades", "wins")
-            ),
-        )
+        .groupBy("signal_type", "basket", *shares)
+        .agg(F.collect_list("number").alias("terms"))
         .select("terms", "trades", "wins")
     )
-    penalties = np.array([0 if code is None else PENALTY for _, code, _ in terms])
-    odds = dict(zip(terms, np.exp(_minimise(design, penalties)).tolist()))
-    rows = [(*term, odds[term], odds[term[0], None, sizes[term[0]]]) for term in terms]
-    return small_table(spark, [row for row in rows if row[1] is not None], _SCHEMA)
 
 
 def _minimise(design: DataFrame, penalties: np.ndarray) -> np.ndarray:

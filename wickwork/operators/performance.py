@@ -14,6 +14,7 @@ from wickwork.keys import SERIES
 from wickwork.operators.blocks import (
     POSITION,
     Blocks,
+    Running,
     running_max,
     running_min,
     running_sum,
@@ -186,7 +187,7 @@ def _in_trade_order(trades: DataFrame, lookback: int = 0) -> Blocks:
     return split_series(narrow, SERIES, TRADE_ORDER, lookback)
 
 
-def _with_equity(blocks: Blocks, **other_running) -> Blocks:
+def _with_equity(blocks: Blocks, **other_running: Running) -> Blocks:
     """Add equity, peak and drawdown; other running aggregates ride along with the first."""
     return (
         blocks.with_running(profit=running_sum("pnl_pct"), **other_running)

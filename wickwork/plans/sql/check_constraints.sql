@@ -5,7 +5,8 @@ WITH candles AS (
     SELECT table_name, kline_id AS row_id, symbol_id, interval_id FROM candles
     UNION ALL SELECT 'fact_prediction', id, symbol_id, interval_id FROM fact_prediction
 )
-SELECT table_name, row_id, 'unknown_symbol' AS rule FROM referring ANTI JOIN dim_symbol USING (symbol_id)
+SELECT table_name, row_id, 'unknown_symbol' AS rule FROM referring
+ANTI JOIN dim_symbol USING (symbol_id)
 UNION SELECT table_name, row_id, 'unknown_interval'
 FROM referring ANTI JOIN dim_interval USING (interval_id)
 UNION SELECT table_name, kline_id, 'bad_prices' FROM candles

@@ -3,7 +3,8 @@ WITH keys(table_name, key) AS (
     UNION ALL SELECT 'dim_interval', interval_name FROM dim_interval
     UNION ALL SELECT 'dim_metric', metric_code FROM dim_metric
     UNION ALL SELECT 'kline_feed', msg_id FROM kline_feed
-    UNION ALL SELECT 'fact_kline', symbol_id || ' ' || interval_id || ' ' || open_time FROM fact_kline
+    UNION ALL SELECT 'fact_kline', symbol_id || ' ' || interval_id || ' ' || open_time
+    FROM fact_kline
     UNION ALL SELECT 'fact_kline_history', symbol_id || ' ' || interval_id || ' ' || open_time
     FROM fact_kline_history
     UNION ALL SELECT 'fact_prediction', id FROM fact_prediction

@@ -11,7 +11,8 @@ SELECT arg_min(prediction_id, trade_no) AS first_prediction_id,
     arg_min(previous, trade_no) AS expectancy_before,
     arg_max(rolling_expectancy, trade_no) AS expectancy_after
 FROM (
-    SELECT *, trade_no - row_number() OVER (PARTITION BY symbol_id, interval_id ORDER BY trade_no) AS run
+    SELECT *, trade_no - row_number()
+        OVER (PARTITION BY symbol_id, interval_id ORDER BY trade_no) AS run
     FROM falling
 )
 GROUP BY symbol_id, interval_id, run HAVING falls >= 5

@@ -7,7 +7,8 @@ WITH operands AS (
         high_price::DOUBLE AS high, low_price::DOUBLE AS low, close_price::DOUBLE AS close
     FROM fact_kline k
     JOIN dim_metric m ON is_active IS NOT false
-        AND coalesce(m.symbol_id = k.symbol_id, true) AND coalesce(m.interval_id = k.interval_id, true)
+        AND coalesce(m.symbol_id = k.symbol_id, true)
+            AND coalesce(m.interval_id = k.interval_id, true)
     LEFT JOIN compute_indicators x ON x.indicator = indicator_name
         AND (x.symbol_id, x.interval_id, x.open_time) = (k.symbol_id, k.interval_id, k.open_time)
     LEFT JOIN compute_indicators y ON y.indicator = compare_name

@@ -8,11 +8,14 @@ WITH found AS (
     FROM news_pages
 )
 SELECT page_id, url,
-    CASE WHEN contains(url, '://') THEN lower(regexp_extract(url, '://([^/:?#]*)', 1)) END AS source,
-    raw_title.replace('&lt;', '<').replace('&gt;', '>').replace('&quot;', '"').replace('&#39;', '''')
+    CASE WHEN contains(url, '://')
+        THEN lower(regexp_extract(url, '://([^/:?#]*)', 1)) END AS source,
+    raw_title.replace('&lt;', '<').replace('&gt;', '>').replace('&quot;', '"').replace('&#39;',
+        '''')
         .replace('&amp;', '&').regexp_replace('[[:space:]]+', ' ', 'g').trim(' ') AS title,
     coalesce(
-        CASE WHEN regexp_full_match(published, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(Z|[+-]\d\d:\d\d)')
+        CASE WHEN regexp_full_match(published,
+            '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(Z|[+-]\d\d:\d\d)')
             THEN TRY_CAST(published AS TIMESTAMPTZ) END,
         fetched_at
     ) AS created_date,

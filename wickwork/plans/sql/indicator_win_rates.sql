@@ -7,7 +7,8 @@ WITH levels AS (
 SELECT indicator, signal_type, decile, count(*) AS trades, count(*) FILTER (won) AS wins,
     avg(won::INT) AS win_rate, avg(pnl_pct) AS expectancy
 FROM (
-    SELECT *, (1 + 10 * (rank() OVER (peers ORDER BY value) - 1) // count(*) OVER peers)::INT AS decile
+    SELECT *, (1 + 10 * (rank() OVER (peers ORDER BY value) - 1) // count(*) OVER peers)::INT
+        AS decile
     FROM levels WHERE value IS NOT NULL
     WINDOW peers AS (PARTITION BY indicator, signal_type)
 )

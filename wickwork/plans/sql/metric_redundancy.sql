@@ -1,7 +1,8 @@
 -- uses: fired_rules
 WITH counts AS (
     SELECT metric_code, count(*) AS fired,
-        (SELECT count(DISTINCT (symbol_id, interval_id, calculating_at)) FROM fact_metric_value) AS n
+        (SELECT count(DISTINCT (symbol_id, interval_id, calculating_at)) FROM fact_metric_value)
+            AS n
     FROM fired_rules GROUP BY metric_code
 ), meetings AS (
     SELECT a.metric_code AS one, b.metric_code AS other, count(*) AS together

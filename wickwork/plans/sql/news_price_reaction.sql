@@ -1,6 +1,7 @@
 -- uses: weight_news_sentiment
 WITH prices AS (
-    SELECT news_id, symbol_id, sentiment_label, hours_after, arg_max(close_price, open_time) AS price
+    SELECT news_id, symbol_id, sentiment_label, hours_after,
+        arg_max(close_price, open_time) AS price
     FROM (
         SELECT *, event_time + to_hours(hours_after) AS asked_at
         FROM (SELECT *, unnest([0, 2, 6, 24]) AS hours_after FROM weight_news_sentiment)

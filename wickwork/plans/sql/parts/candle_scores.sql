@@ -19,9 +19,11 @@ WITH weighted AS (
 )
 SELECT *, abs(buy_score - sell_score)::DECIMAL(18, 2) AS edge,
     greatest(buy_score, sell_score) AS best_score,
-    (trend_score + momentum_score + volume_score + volatility_score)::DECIMAL(18, 2) AS market_score,
+    (trend_score + momentum_score + volume_score + volatility_score)::DECIMAL(18, 2)
+        AS market_score,
     CASE WHEN market_score >= 1 THEN 'BULLISH' WHEN market_score <= -1 THEN 'BEARISH'
         ELSE 'SIDEWAY' END AS market_bias
 FROM (
-    SELECT symbol_id, interval_id, open_time, coalesce(COLUMNS('_score$'), 0)::DECIMAL(18, 2) FROM sums
+    SELECT symbol_id, interval_id, open_time, coalesce(COLUMNS('_score$'), 0)::DECIMAL(18, 2)
+    FROM sums
 )

@@ -1,9 +1,11 @@
 -- One row per message with its verdict and typed fields.
 WITH objects AS (
-    SELECT DISTINCT msg_id, CASE WHEN json_valid(payload) THEN payload::JSON END AS j FROM kline_feed
+    SELECT DISTINCT msg_id, CASE WHEN json_valid(payload) THEN payload::JSON END AS j
+    FROM kline_feed
 ), fields AS (
     SELECT msg_id, json_type(j) AS kind,
-        json_type(j, ['symbol', 'interval', 'open', 'high', 'low', 'close', 'volume']) AS text_kinds,
+        json_type(j, ['symbol', 'interval', 'open', 'high', 'low', 'close', 'volume'])
+            AS text_kinds,
         json_type(j, 'open_time') AS time_kind, json_type(j, 'closed') AS closed_kind,
         json_extract_string(j, ['open', 'high', 'low', 'close']) AS prices,
         j ->> 'volume' AS volume_text, upper(trim(j ->> 'symbol', ' ')) AS name,

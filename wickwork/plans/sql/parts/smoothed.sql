@@ -25,7 +25,8 @@ WITH RECURSIVE walk AS (
             w.true_range + (greatest(high_price, previous_close) - least(low_price, previous_close)
                 - w.true_range) / span AS true_range,
             w.plus_move + (if(up > greatest(down, 0), up, 0) - w.plus_move) / span AS plus_move,
-            w.minus_move + (if(down > greatest(up, 0), down, 0) - w.minus_move) / span AS minus_move,
+            w.minus_move + (if(down > greatest(up, 0), down, 0) - w.minus_move) / span
+                AS minus_move,
             w.signal, w.adx
         FROM walk w
         JOIN (SELECT *, least(n - 1, 14) AS span FROM bars) b

@@ -1,7 +1,8 @@
 -- Every non-empty subset of every winning trade's basket.
 -- uses: baskets
 WITH RECURSIVE subsets AS (
-    SELECT symbol_id, signal_time, confirmed_at, basket, []::VARCHAR[] AS codes FROM baskets WHERE won
+    SELECT symbol_id, signal_time, confirmed_at, basket, []::VARCHAR[] AS codes FROM baskets
+    WHERE won
     UNION ALL
     SELECT symbol_id, signal_time, confirmed_at, basket, codes || [code]
     FROM (SELECT *, unnest(basket) AS code FROM subsets)

@@ -6,7 +6,8 @@ SELECT symbol_id, interval_id, open_time, close_time AS signal_time,
     if(guard IS NULL, 'PENDING', 'EXPIRED') AS status
 FROM (
     SELECT *,
-        CASE WHEN atr14 IS NULL OR adx14 IS NULL OR atr14 = 0 OR price <= 0 OR squeeze THEN 'no_trade'
+        CASE WHEN atr14 IS NULL OR adx14 IS NULL OR atr14 = 0 OR price <= 0 OR squeeze
+            THEN 'no_trade'
             WHEN buy_score >= 2 AND sell_score >= 2 THEN 'conflict'
             WHEN edge < 1 THEN 'weak_edge'
             WHEN max_score = 0 OR best_score NOT BETWEEN 0.30 * max_score AND 0.95 * max_score

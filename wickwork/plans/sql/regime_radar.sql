@@ -1,6 +1,7 @@
 -- uses: signal_candles
 SELECT id AS prediction_id, adx14 / 100 AS trend_strength,
-    if(widths = 50 AND widest - narrowest >= 1e-12, (bb_width - narrowest) / (widest - narrowest), NULL)
+    if(widths = 50 AND widest - narrowest >= 1e-12, (bb_width - narrowest) / (widest - narrowest),
+        NULL)
         AS volatility,
     ((rsi14 * (1 - 1e-9) > 50)::INT
         + (macd - macd_signal > 1e-9 * greatest(abs(macd), abs(macd_signal)))::INT

@@ -1,6 +1,7 @@
 -- uses: win_rules
 SELECT measure,
-    row_number() OVER (PARTITION BY measure ORDER BY value DESC, antecedent, consequent)::INT AS place,
+    row_number()
+        OVER (PARTITION BY measure ORDER BY value DESC, antecedent, consequent)::INT AS place,
     antecedent, consequent, confidence, lift, support
 FROM (
     SELECT *, unnest(['confidence', 'lift', 'support']) AS measure,

@@ -9,7 +9,8 @@ SELECT symbol_id, interval_id, count(*) AS trades, count(*) FILTER (won) AS wins
     min(drawdown) AS worst_drawdown, max(losses) AS longest_losing_run,
     bool_and(equity > 50) AS survived
 FROM (
-    SELECT *, count(*) FILTER (pnl_pct < 0) OVER (PARTITION BY symbol_id, interval_id, run) AS losses
+    SELECT *, count(*) FILTER (pnl_pct < 0)
+        OVER (PARTITION BY symbol_id, interval_id, run) AS losses
     FROM runs
 )
 GROUP BY ALL

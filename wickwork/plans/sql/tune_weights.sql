@@ -2,9 +2,11 @@
 WITH kept AS (
     SELECT prediction_id, candidate::INT AS candidate
     FROM trades JOIN fired_rules USING (symbol_id, interval_id, signal_time),
-        (SELECT unnest(range(coalesce(max(len(trial_weights)), 0) + 1)) AS candidate FROM dim_metric)
+        (SELECT unnest(range(coalesce(max(len(trial_weights)), 0) + 1)) AS candidate
+            FROM dim_metric)
     GROUP BY prediction_id, candidate
-    HAVING sum(if(side = signal_type, 1, -1) * coalesce(trial_weights[candidate], metric_weight)) >= 2
+    HAVING sum(if(side = signal_type, 1, -1) * coalesce(trial_weights[candidate],
+        metric_weight)) >= 2
 ), contenders AS (
     SELECT test_start, candidate, count(*) FILTER (NOT is_test) AS train_trades,
         avg(pnl_pct) FILTER (NOT is_test) AS train_expectancy,

@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-import io
 import threading
+import uuid
 import zipfile
 from pathlib import Path
 from weakref import WeakSet
 
-from pyspark import SparkContext
+from pyspark import SparkContext, SparkFiles
 from pyspark.sql import SparkSession
 
-from wickwork.sources.folders import scratch_folder
-
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -54,14 +52,15 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python tasks, so that executors need no installed copy."""
     with _shipping:
         if spark.sparkContext not in _shipped_to:
-            folder = scratch_folder(spark, "code", lasting=True)
-            spark.sparkContext.addPyFile(folder.add_file(f"{_PACKAGE.name}-tasks.zip", _zipped()))
+            spark.sparkContext.addPyFile(_zip_package())
             _shipped_to.add(spark.sparkContext)
 
 
-def _zipped() -> bytes:
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+def _zip_package() -> str:
+    """The archive lies among the application's own files, from where Spark serves new executors."""
+    path = Path(SparkFiles.getRootDirectory(), uuid.uuid4().hex, f"{_PACKAGE.name}-tasks.zip")
+    path.parent.mkdir(parents=True)
+    with zipfile.ZipFile(path, "w", strict_timestamps=False) as archive:
         for module in sorted(_PACKAGE.rglob("*.py")):
             archive.write(module, module.relative_to(_PACKAGE.parent))
-    return content.getvalue()
+    return str(path)

@@ -62,12 +62,11 @@ class Folder:
         if not file_system.rename(path, target._resolve()[1]):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
-    def add_file(self, name: str, content: bytes) -> str:
-        """Write a new file and return its full address."""
+    def add_file(self, name: str, text: str) -> None:
+        """Write a small new file."""
         file_system, path = (self / name)._resolve()
         with closing(file_system.create(path, False)) as stream:
-            stream.write(content)
-        return file_system.makeQualified(path).toString()
+            stream.write(text.encode())
 
     def read_text(self) -> str:
         """The content of a small file."""
@@ -83,7 +82,7 @@ class Folder:
 
     def _resolve(self):
         context = self.spark.sparkContext
-        path = context._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(context._jsc.hadoopConfiguration()), path
 
 
