@@ -137,7 +137,7 @@ def test_bootstrap_bounds_match_plain_resampling(spark):
         "skewed": generator.lognormal(0, 1.5, 30),
         "one_outlier": np.r_[np.full(39, -1.0), 60.0],
         "large": generator.exponential(2, 8_000) - 1.5,
-        "equal": np.full(50, 0.1),
+        "equal": np.full(5_000, 0.1),
         "too_small": np.ones(29),
     }
     values = [(name, float(value)) for name, group in groups.items() for value in group]
@@ -146,7 +146,8 @@ def test_bootstrap_bounds_match_plain_resampling(spark):
     found = records(bootstrap.expectancy_intervals(trades, ["name"]), "name")
 
     assert [row["name"] for row in found] == ["equal", "large", "one_outlier", "skewed"]
-    assert found[0]["lower_bound"] == found[0]["upper_bound"] == found[0]["expectancy"]
+    assert found[0]["lower_bound"] == found[0]["upper_bound"] == found[0]["expectancy"] == 0.1
+    assert found[0]["standard_error"] == 0
     for row in found:
         group = groups[row["name"]]
         error = group.std() / math.sqrt(len(group))

@@ -28,10 +28,12 @@ def expectancy_intervals(
     """Per group, the mean ``pnl_pct`` with its standard error and percentile-bootstrap bounds."""
     ship_package(trades.sparkSession)
     slot = F.pmod(F.xxhash64("prediction_id"), BINS)
+    # Summing equal values and dividing again would leave them a spread made of rounding alone.
+    is_constant = F.min("pnl_pct") == F.max("pnl_pct")
     bins = trades.groupBy(*group, slot.alias("slot")).agg(
         F.count("*").alias("size"),
-        F.avg("pnl_pct").alias("mean"),
-        F.var_pop("pnl_pct").alias("var"),
+        F.when(is_constant, F.min("pnl_pct")).otherwise(F.avg("pnl_pct")).alias("mean"),
+        F.when(is_constant, 0.0).otherwise(F.var_pop("pnl_pct")).alias("var"),
     )
 
     def describe(key: tuple, group_bins: pd.DataFrame) -> pd.DataFrame:

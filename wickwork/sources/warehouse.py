@@ -112,8 +112,11 @@ class Table:
         """Add rows whose keys are known to be new."""
         self._write(_Mode.APPEND, self.conform(rows))
 
-    def append_new(self, rows: DataFrame) -> None:
-        """Add those of ``rows``, one per key, whose key is not stored yet."""
+    def append_new(self, rows: DataFrame, materialized: bool = False) -> None:
+        """Add those of ``rows``, one per key, whose key is not stored yet.
+
+        They are read several times, and so are stored first unless already ``materialized``.
+        """
         id_column = None if self.spec.surrogate in rows.columns else self.spec.surrogate
         if self.is_blank() and not id_column:
             self.append(rows)
@@ -122,7 +125,7 @@ class Table:
         key, stored = list(self.spec.key), self.read()
         given = [name for name in self.spec.types if name in rows.columns]
         with scratch_scope():
-            new = materialize(rows.select(given))
+            new = rows.select(given) if materialized else materialize(rows.select(given))
             count, nearby = self._extent(new)
             if count == 0:
                 return

@@ -70,7 +70,7 @@ def resample_candles(
 
     def handle(raw: DataFrame) -> None:
         arrived = materialize(feed.closed_candles(of_interval(ingest.decode(store, raw))))
-        parts.append_new(arrived)
+        parts.append_new(arrived, materialized=True)
         touched = in_buckets(parts.read()).join(in_buckets(arrived), bucket, "left_semi")
         finished.append_new(candles.resample(touched, step).where("complete"))
 

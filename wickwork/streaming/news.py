@@ -26,7 +26,7 @@ def update_sentiment(articles: DataFrame, store: Warehouse) -> DataStreamWriter:
         arrived = batch.withColumnRenamed("id", "news_id")
         weighted = sentiment.weigh(arrived, news.map_coins(arrived, symbols), terms)
         weighted = materialize(first_per_key(weighted, table.spec.key))
-        table.append_new(weighted)
+        table.append_new(weighted, materialized=True)
         revise_windows(store, weighted)
 
     return for_each_batch(articles, store, "update_sentiment", handle)

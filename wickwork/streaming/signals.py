@@ -41,8 +41,8 @@ def issue_signals(
     signals = scoring.signal_rows(active_rules(store.read(tables.RULES)), strategy)
 
     def handle(raw: DataFrame) -> None:
-        arrived = ingest.screen(store, raw)
-        candles.append_new(arrived)
+        arrived = materialize(ingest.screen(store, raw))
+        candles.append_new(arrived, materialized=True)
         fed = candles.added()
         derived.revise(live, signals, candles.read(), fed.join(arrived, CANDLE, "left_semi"), fed)
 
@@ -69,7 +69,7 @@ def settle_signals(
         settled = materialize(settlement.settle(waiting, batch, intervals, horizon))
         has_moved = F.isnull("result_status") & (F.col("last_price") != F.col("marked_price"))
         marks.upsert(settled.where(has_moved))
-        results.append_new(settlement.results_of(settled))
+        results.append_new(settlement.results_of(settled), materialized=True)
 
     return for_each_batch(candles, store, "settle_signals", handle)
 
