@@ -114,7 +114,7 @@ def with_computed(
             yield [*batch.columns[1:], *function(batch.column(0))]
 
     quoted = (f"`{field.name.replace('`', '``')}`" for field in kept)
-    given = rows.select(argument.alias(added.names[0]), *quoted)
+    given = rows.select(argument, *quoted).toDF(*(f"_{n}" for n in range(len(kept) + 1)))
     return map_batches(given, compute, StructType([*kept, *added]))
 
 
