@@ -119,12 +119,13 @@ def scratch_scope() -> Iterator[None]:
             file_system.delete(path, True)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, lasting: bool = False) -> DataFrame:
     """Compute ``rows`` once into scratch space and read them from there.
 
     This cuts the lineage, survives the loss of executors, and tells the optimizer the true size.
+    ``lasting`` rows outlive the enclosing ``scratch_scope``.
     """
-    folder = scratch_folder(rows.sparkSession, "rows") / "data"
+    folder = scratch_folder(rows.sparkSession, "rows", lasting) / "data"
     folder.write(rows)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
