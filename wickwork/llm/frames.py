@@ -51,10 +51,10 @@ def unpacked(rows: DataFrame, *added: str) -> DataFrame:
     return rows.select(*(F.col("row")[name].alias(name) for name in names), *added)
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, lasting: bool = False) -> DataFrame:
     """Write ``rows`` to shared scratch space, and free the shuffle files that led to them."""
     with session_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
-        return materialize(rows)
+        return materialize(rows, lasting)
 
 
 def salt(*spread_by: Column | str) -> Column:
