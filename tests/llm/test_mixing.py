@@ -65,7 +65,7 @@ def test_each_source_comes_within_half_a_document_of_its_target(spark):
 
 def test_the_mix_holds_the_planned_copies_in_shuffled_shards(spark):
     rows = with_decoys(small_table(spark, ROWS, SCHEMA))
-    mixed = mixing.mix(rows, RECIPE).collect()
+    mixed = mixing.mix(rows, RECIPE, numbered=True).collect()
     plan = mixing.plan_mix(rows, RECIPE).where("shard IS NOT NULL").collect()
     assert Counter((row.doc_id, row.shard) for row in mixed) == Counter(
         (row.key.doc_id, row.shard) for row in plan

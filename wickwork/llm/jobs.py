@@ -5,8 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickwork.llm import mixing, neighbours, pieces
-from wickwork.sources.folders import Folder
+from wickwork.llm import (
+    language_model,
+    mixing,
+    neighbours,
+    pieces,
+    quality,
+    repeats,
+    simhash,
+    toxicity,
+    warc,
+)
+from wickwork.llm.fitting import is_held_out
+from wickwork.llm.frames import whole_text
+from wickwork.sources.folders import Folder, scratch_folder
 
 # Sources in name order weigh 5, 2, 1, 5, ... in a mix half as large again as the corpus.
 RECIPE = mixing.Recipe(weights=lambda rank: (5, 2, 1)[rank % 3], volume=1.5, most_repeats=2)
@@ -27,6 +39,54 @@ def source_mix(spark: SparkSession, source: str) -> DataFrame:
     return mixing.words_taken(mixing.plan_mix(read_table(spark, source, "documents"), RECIPE))
 
 
+def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's measures, and whether the rules and a model of the labels keep it."""
+    documents = read_table(spark, source, "documents")
+    model = quality.train(documents, read_table(spark, source, "labels"))
+    return quality.judge(documents, model, keep=["doc_id"])
+
+
+def language_scores(spark: SparkSession, source: str, model: str | None = None) -> DataFrame:
+    """Each document's log probability under models that nine tenths of the documents teach."""
+    documents = read_table(spark, source, "documents")
+    return language_model.score_documents(documents, is_held_out(10), pieces.read_model(model))
+
+
+def simhash_groups(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's fingerprint, and the smallest id in its group of near duplicates."""
+    return simhash.near_duplicates(read_table(spark, source, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's toxicity. A fifth of the labels is held out, to measure the model by."""
+    documents, held_out = read_table(spark, source, "documents"), is_held_out(5)
+    model = toxicity.train(documents, read_table(spark, source, "labels").where(~held_out))
+    scored = toxicity.classify(documents, model, keep=["doc_id"])
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def warc_round_trip(spark: SparkSession, source: str, packages: str | None = None) -> DataFrame:
+    """Archive all pages in the folder ``packages``, or in scratch space, and list what reads back."""
+    folder = packages or scratch_folder(spark, "packages").path
+    written = warc.write_packages(read_table(spark, source, "pages"), folder)
+    return warc.read_records(warc.read_index(written)).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"
+    )
+
+
+def repeated_spans(spark: SparkSession, source: str) -> DataFrame:
+    """How much of each document lies in repeated passages, and a digest of what remains."""
+    found = repeats.find_repeats(read_table(spark, source, "documents").select("doc_id", "text"))
+    removed = F.aggregate("spans", F.lit(0), lambda total, span: total + (span.stop - span.start))
+    return found.select(
+        "doc_id",
+        F.octet_length(whole_text()).cast("long").alias("n_bytes"),
+        removed.cast("long").alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2(repeats.kept_bytes(), 256).alias("kept_sha256"),
+    )
+
+
 def piece_round_trip(spark: SparkSession, source: str, model: str | None = None) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text decoded from them."""
     documents = read_table(spark, source, "documents")

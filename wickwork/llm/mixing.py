@@ -153,17 +153,18 @@ def plan_mix(documents: DataFrame, recipe: Recipe) -> DataFrame:
     )
 
 
-def mix(documents: DataFrame, recipe: Recipe) -> DataFrame:
-    """The drawn documents with ``shard`` and ``copy``, each shard together and shuffled.
+def mix(documents: DataFrame, recipe: Recipe, numbered: bool = False) -> DataFrame:
+    """The documents that ``plan_mix`` draws, each shard together and shuffled.
 
-    See ``plan_mix``. Of rows that agree in id, text and source, one stands for all the copies.
+    ``numbered`` adds or replaces the columns ``shard`` and ``copy``. Of rows that agree in id, text
+    and source, one stands for all the copies.
     """
     drawn = plan_mix(documents, recipe).where(F.col("shard").isNotNull())
     order = F.xxhash64(F.lit(recipe.seed), "source_id", "stretch", "place", "copy")
     drawn = drawn.select("key", "shard", "copy", order.alias("order"))
     rows = keyed(documents, _mixing_key()).dropDuplicates(["key"]).join(drawn, "key")
     shuffled = rows.repartition("shard").sortWithinPartitions("shard", "order")
-    return unpacked(shuffled, "shard", "copy")
+    return unpacked(shuffled, "shard", "copy") if numbered else unpacked(shuffled)
 
 
 def words_taken(plan: DataFrame) -> DataFrame:
