@@ -69,4 +69,6 @@ def test_sample_conversations_match_the_sql_without_any_python(spark, data_dir):
 
 
 def test_no_turns_give_no_rows(spark):
-    assert chat.digest_conversations(chat.format_conversations(small_table(spark, [], SCHEMA))).isEmpty()
+    assert chat.digest_conversations(
+        chat.format_conversations(small_table(spark, [], SCHEMA))
+    ).isEmpty()

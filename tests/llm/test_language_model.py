@@ -27,7 +27,9 @@ def random_weights():
 def test_every_token_and_end_is_a_target_exactly_once():
     texts = [[], [5], [5, 6, 7], list(range(3, 20))]
     windows = TINY.windows(np.array(sum(texts, [])), bounds_of(list(map(len, texts))))
-    assert windows.ids[:, 3:][windows.is_scored].tolist() == [t for text in texts for t in [*text, END]]
+    assert windows.ids[:, 3:][windows.is_scored].tolist() == [
+        t for text in texts for t in [*text, END]
+    ]
     assert windows.ids[windows.bounds[:-1], :3].tolist() == [[BEGIN] * 3] * 4
 
 
@@ -90,7 +92,9 @@ def test_training_helps_on_held_out_documents(spark, data_dir):
     table = jobs.read_table(spark, data_dir / "sf0.01", "documents")
     untrained = score_documents(table, is_held_out(10), TOKENIZER, phases=[])
     trained = jobs.language_scores(spark, data_dir / "sf0.01")
-    before, after = (rows.where("held_out").agg(F.sum("score")).first()[0] for rows in (untrained, trained))
+    before, after = (
+        rows.where("held_out").agg(F.sum("score")).first()[0] for rows in (untrained, trained)
+    )
     assert 0.8 * before < after < 0
 
 

@@ -35,7 +35,9 @@ def patchwork(window):
     def cut():
         start = chance.randrange(2 * window)
         length = chance.choice([window - 1, window, window + 1, chance.randrange(2 * window)])
-        return chance.choice(stock)[start : start + length] + prose(chance.random(), chance.randrange(3))
+        return chance.choice(stock)[start : start + length] + prose(
+            chance.random(), chance.randrange(3)
+        )
 
     return ["".join(cut() for _ in range(chance.choice([1, 1, 2, 12]))) for _ in range(40)]
 
@@ -70,7 +72,9 @@ def test_spans_match_brute_force_however_the_work_is_cut(spark, window, shard_by
     table = with_decoys(documents(spark, rows), "spans", "piece", "bytes")
     found = repeats.find_repeats(table, window, shard_bytes, part_bundles).collect()
     expected = zip(rows, plain_spans([text for _, text in rows], window))
-    assert unordered([(row.doc_id, row.text, list(map(tuple, row.spans))) for row in found]) == unordered(
+    assert unordered(
+        [(row.doc_id, row.text, list(map(tuple, row.spans))) for row in found]
+    ) == unordered(
         [(*row, spans) for row, spans in expected]
     )
 
@@ -91,7 +95,9 @@ def test_digests_of_the_sample_documents(spark, data_dir):
         whole, kept = len(row.text.encode()), bytearray(row.text.encode())
         for start, stop in reversed(spans):
             del kept[start:stop]
-        expected.append((row.doc_id, whole, whole - len(kept), len(spans), sha256(kept).hexdigest()))
+        expected.append(
+            (row.doc_id, whole, whole - len(kept), len(spans), sha256(kept).hexdigest())
+        )
     assert unordered(jobs.repeated_spans(spark, data_dir / "sf0.001")) == unordered(expected)
 
 

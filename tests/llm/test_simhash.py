@@ -55,7 +55,9 @@ def test_gray_rank_inverts_the_gray_code():
 def test_the_index_finds_every_chain_while_skipping_most_pairs(distance):
     points = clustered_points(2500)
     index = GrayIndex(np.zeros(len(points)), points)
-    assert np.array_equal(index.components(distance), plain_components(index.fingerprints, distance))
+    assert np.array_equal(
+        index.components(distance), plain_components(index.fingerprints, distance)
+    )
     assert index.visited < 0.4 * len(points) ** 2 / 2
 
 

@@ -39,7 +39,9 @@ def test_odd_rows_are_scored_and_an_insult_counts_at_the_end_of_a_long_text(spar
     rows = [*enumerate([*ODD_TEXTS, long]), (None, f"{long} IDIOTS!"), *[(50, "idiots")] * 2]
     model = toxicity.fit(biased_sample())
     scored = toxicity.classify(with_decoys(documents(spark, rows)), model)
-    assert unordered(scored.where("score BETWEEN 0 AND 1").select("doc_id", "predicted")) == unordered(
+    assert unordered(
+        scored.where("score BETWEEN 0 AND 1").select("doc_id", "predicted")
+    ) == unordered(
         [(doc_id, int(doc_id in (None, 50))) for doc_id, _ in rows]
     )
     assert toxicity.classify(documents(spark, []), model).isEmpty()

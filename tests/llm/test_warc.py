@@ -24,7 +24,11 @@ PAGES = [
     (None, "http://b.example/", "<p>copy</p>"),
     (None, "http://b.example/é", "only without an id"),
     *[(200, "http://c.example/", "the same row twice")] * 2,
-    (201, "http://d.example/a b\r\nWARC-Type: forged", "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"),
+    (
+        201,
+        "http://d.example/a b\r\nWARC-Type: forged",
+        "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n",
+    ),
     (202, "http://e.example/", prose(0, 600_000)),
 ]
 
@@ -41,7 +45,9 @@ def zipped(members: dict[str, tuple[bytes, int]], comment: bytes = b"") -> bytes
 @pytest.mark.parametrize("zip64_from", [zipfile.ZIP64_LIMIT, 100])
 def test_members_are_found_through_plain_and_zip64_directories(monkeypatch, zip64_from):
     monkeypatch.setattr(zipfile, "ZIP64_LIMIT", zip64_from)
-    members = {"a": (b"a" * 500, zips.STORED), "é": (b"e", zips.STORED), "c": (b"c" * 900, zips.DEFLATED)}
+    members = {
+        "a": (b"a" * 500, zips.STORED), "é": (b"e", zips.STORED), "c": (b"c" * 900, zips.DEFLATED)
+    }
     data = zipped(members, comment=b"PK\5\6" + bytes(30))
     assert (b"PK\6\6" in data) == (zip64_from == 100)
     reader = zips.ZipReader(pa.BufferReader(data))
@@ -77,7 +83,9 @@ def test_odd_pages_come_back_with_copies_as_revisits(spark, tmp_path):
 
     with zipfile.ZipFile(written.first().package) as archive:
         for resource in json.loads(archive.read("datapackage.json"))["resources"]:
-            assert resource["hash"].endswith(hashlib.sha256(archive.read(resource["path"])).hexdigest())
+            assert resource["hash"].endswith(
+                hashlib.sha256(archive.read(resource["path"])).hexdigest()
+            )
         assert gzip.decompress(archive.read("archive/data.warc.gz")).startswith(b"WARC/1.1\r\n")
 
 
@@ -88,14 +96,20 @@ def test_small_payloads_can_stay_responses(spark):
 
 def test_only_the_chosen_ranges_of_a_foreign_package_are_read(spark, tmp_path):
     # A made-up uncompressed WARC file, whose second record is corrupted on purpose.
-    record = b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID: <a>\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n"
+    head = b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID: <a>\r\nContent-Length: 2"
+    record = head + b"\r\n\r\nhi\r\n\r\n"
     entries = [("good", 0, len(record)), ("bad", len(record), 7)]
     lines = (
-        "key 2024 " + json.dumps({"url": url, "offset": str(at), "length": size, "filename": "x.warc"})
+        "key 2024 " + json.dumps(
+            {"url": url, "offset": str(at), "length": size, "filename": "x.warc"}
+        )
         for url, at, size in entries
     )
     index = b"".join(gzip.compress(f"{line}\n".encode()) for line in lines)
-    members = {"indexes/i.cdx.gz": (index, zips.DEFLATED), "archive/x.warc": (record + b"garbage", zips.STORED)}
+    members = {
+        "indexes/i.cdx.gz": (index, zips.DEFLATED),
+        "archive/x.warc": (record + b"garbage", zips.STORED),
+    }
     Path(tmp_path, "other.wacz").write_bytes(zipped(members))
 
     listed = warc.read_index(warc.list_packages(spark, str(tmp_path)))
@@ -106,7 +120,9 @@ def test_only_the_chosen_ranges_of_a_foreign_package_are_read(spark, tmp_path):
 
 
 def test_sample_pages_and_no_pages(spark, data_dir, tmp_path):
-    sizes = jobs.read_table(spark, data_dir / "sf0.01", "pages").selectExpr("page_id", "octet_length(html)")
+    sizes = jobs.read_table(spark, data_dir / "sf0.01", "pages").selectExpr(
+        "page_id", "octet_length(html)"
+    )
     found = jobs.warc_round_trip(spark, data_dir / "sf0.01").select("page_id", "payload_bytes")
     assert unordered(found) == unordered(sizes)
     written = warc.write_packages(small_table(spark, [], SCHEMA), str(tmp_path))

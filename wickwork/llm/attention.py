@@ -184,7 +184,7 @@ class AttentionModel:
 
 
 class Trainer:
-    """Improves a copy of the weights: by Adam, and embeddings by RMSprop on just the rows in use."""
+    """Improves a copy of the weights: by Adam, and the embeddings in use by RMSprop."""
 
     def __init__(self, model: AttentionModel, weights: np.ndarray, learning_rate: float) -> None:
         self.model, self.weights, self.learning_rate = model, weights.copy(), learning_rate
@@ -238,7 +238,8 @@ def _softmax(logits: np.ndarray, prior: np.ndarray) -> np.ndarray:
 def _balanced_bins(masses: np.ndarray, count: int) -> np.ndarray:
     """Bins of about equal mass, filled from the heaviest item down, so heavy items are alone."""
     order = np.argsort(-masses, kind="stable")
-    reached, bins, start = np.append(0, np.cumsum(masses[order])), np.full(len(masses), count - 1), 0
+    reached = np.append(0, np.cumsum(masses[order]))
+    bins, start = np.full(len(masses), count - 1), 0
     for number in range(count - 1):
         goal = reached[start] + (reached[-1] - reached[start]) / (count - number)
         stop = min(max(start + 1, np.searchsorted(reached, goal, "right") - 1), len(masses))

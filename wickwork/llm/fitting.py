@@ -48,7 +48,8 @@ def draw_sample(
 ) -> Sample:
     """Whole texts labelled 0 or 1, picked by a hash of the id. Each label gets half of both bounds.
 
-    Null ids and other labels are ignored, as are ids that are given both labels. Repeats count once.
+    Null ids and other labels are ignored, as are ids that are given both labels. Repeats count
+    once.
     """
     marks = labels.select(F.col("doc_id").cast("long"), F.col(label).cast("int").alias("label"))
     marks = marks.where(F.isnotnull("doc_id") & F.col("label").isin(0, 1))
@@ -77,7 +78,9 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
 
-def log_loss(logits: np.ndarray, targets: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
+def log_loss(
+    logits: np.ndarray, targets: np.ndarray, weights: np.ndarray
+) -> tuple[float, np.ndarray]:
     """The weighted cross-entropy, and its slope in each logit."""
     loss = weights @ (np.logaddexp(0, logits) - targets * logits)
     return loss, weights * (sigmoid(logits) - targets)

@@ -49,14 +49,16 @@ class GrayIndex:
         self._levels, self._tree_of = [level], np.cumsum(changes(cells)) - 1
         while not (is_first := changes(cells)).all():
             nodes = np.arange(len(cells))
-            starts = np.flatnonzero((nodes - np.maximum.accumulate(nodes * is_first)) % _FANOUT == 0)
+            places_in_cell = nodes - np.maximum.accumulate(nodes * is_first)
+            starts = np.flatnonzero(places_in_cell % _FANOUT == 0)
             children = np.append(starts, len(cells))
             patterns = level.patterns[starts]
             agreeing = ~(level.patterns ^ np.repeat(patterns, np.diff(children)))
             shared = np.bitwise_and.reduceat(level.masks & agreeing, starts)
             level.masks &= ~np.repeat(shared, np.diff(children))
-            level, cells = _Level(level.members[children], children, patterns, shared), cells[starts]
+            level = _Level(level.members[children], children, patterns, shared)
             self._levels.append(level)
+            cells = cells[starts]
 
     def components(self, max_distance: int) -> np.ndarray:
         """For each of ``fingerprints``, the place of the first that a chain of links leads to."""
@@ -88,6 +90,7 @@ class GrayIndex:
                 yield queries, nodes
                 continue
             counts = level.children[nodes + 1] - level.children[nodes]
-            below = queries.repeat(counts), ranges(level.children[nodes], counts), distances.repeat(counts)
-            for at in range(0, len(below[0]), _FRONTIER):
+            children = ranges(level.children[nodes], counts)
+            below = queries.repeat(counts), children, distances.repeat(counts)
+            for at in range(0, len(children), _FRONTIER):
                 pending.append((height - 1, *(part[at : at + _FRONTIER] for part in below)))

@@ -31,7 +31,8 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, source: str) -> DataFrame:
     """For every twentieth embedding, the 20 others with the largest inner product."""
     vectors = read_table(spark, source, "embeddings")
-    return neighbours.search(neighbours.build_index(vectors), vectors.where("vec_id % 20 = 0"), k=20)
+    queries = vectors.where(F.col("vec_id") % 20 == 0)
+    return neighbours.search(neighbours.build_index(vectors), queries, k=20)
 
 
 def source_mix(spark: SparkSession, source: str) -> DataFrame:
@@ -66,7 +67,7 @@ def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
 
 
 def warc_round_trip(spark: SparkSession, source: str, packages: str | None = None) -> DataFrame:
-    """Archive all pages in the folder ``packages``, or in scratch space, and list what reads back."""
+    """Archive all pages in the folder ``packages``, or in scratch space, and read them back."""
     folder = packages or scratch_folder(spark, "packages").path
     written = warc.write_packages(read_table(spark, source, "pages"), folder)
     return warc.read_records(warc.read_index(written)).select(
@@ -88,7 +89,7 @@ def repeated_spans(spark: SparkSession, source: str) -> DataFrame:
 
 
 def piece_round_trip(spark: SparkSession, source: str, model: str | None = None) -> DataFrame:
-    """Each document's number of tokens, and digests of its ids and of the text decoded from them."""
+    """Each document's number of tokens, and digests of its ids and of their decoded text."""
     documents = read_table(spark, source, "documents")
     return pieces.round_trip(documents, pieces.read_model(model), keep=["doc_id"]).select(
         "doc_id",

@@ -1,8 +1,8 @@
 """Scoring documents by their probability under models learned from the corpus itself.
 
-``score`` comes from a causal self-attention model over subword ids, and ``base_score`` from smoothed
-word counts, as a yardstick. Both read a text as its words with A-Z lowered, then one end token, and
-both learn from every token of every training document.
+``score`` comes from a causal self-attention model over subword ids, and ``base_score`` from
+smoothed word counts, as a yardstick. Both read a text as its words with A-Z lowered, then one end
+token, and both learn from every token of every training document.
 
 Texts are read twice, to count words and to look them up. The attention model then works on stored
 ids. It is trained in a few phases: each task improves its own copy of the weights on its share of
@@ -112,7 +112,7 @@ def score_documents(
 
 @dataclass(frozen=True)
 class _Lexicon:
-    """The common words, with the logarithm of their smoothed counts and their packed subword ids."""
+    """The common words, with the logarithms of their smoothed counts and their subword ids."""
 
     words: pa.Array
     logs: np.ndarray
@@ -138,7 +138,7 @@ class _Lexicon:
         return cls(words, logs, ids.cast(pa.large_binary()), tokenizer)
 
     def look_up(self, texts: pa.Array) -> Columns:
-        """The columns of ``_PREPARED``: what is known of each text here, and what is left to join."""
+        """The columns of ``_PREPARED``: what is known here, and what is left to join."""
         words, bounds = split_words(pc.ascii_lower(texts))
         codes = pc.index_in(words, self.words).fill_null(-1).to_numpy().astype(np.int64)
         is_rare = codes < 0
@@ -146,14 +146,15 @@ class _Lexicon:
         codes[is_rare] = len(self.words) + rare_codes
 
         keys, times = np.unique(owners(bounds)[is_rare] << 32 | rare_codes, return_counts=True)
-        rare = pa.StructArray.from_arrays([rare_words.take(keys & 0xFFFFFFFF), times], ["word", "times"])
+        rare = pa.record_batch({"word": rare_words.take(keys & 0xFFFFFFFF), "times": times})
+        rare_bounds = np.searchsorted(keys, np.arange(len(bounds)) << 32)
         spellings = pa.concat_arrays([self.ids, _subword_ids(rare_words, self.tokenizer)])
         ids, id_bounds = flat_bytes(spellings.take(codes))
         return [
             np.diff(bounds),
             row_sums(~is_rare, bounds, np.int64),
             row_sums(np.pad(self.logs, (0, len(rare_words))).take(codes), bounds),
-            pa.LargeListArray.from_arrays(np.searchsorted(keys, np.arange(len(bounds)) << 32), rare),
+            pa.LargeListArray.from_arrays(rare_bounds, rare.to_struct_array()),
             binary_column(ids, id_bounds[bounds]),
         ]
 
@@ -244,7 +245,8 @@ def _with_base_scores(scored: DataFrame, prepared: DataFrame, counts: DataFrame)
     )
     tokens = F.col("n_words") + 1
     known = F.col("n_common") + F.zeroifnull("n_rare") + int(ends > 0)
-    logs = F.col("common_sum") + F.zeroifnull("rare_sum") + (tokens - known) * math.log10(_SMOOTHING)
+    logs = F.col("common_sum") + F.zeroifnull("rare_sum")
+    logs += (tokens - known) * math.log10(_SMOOTHING)
     logs += math.log10(ends + _SMOOTHING) if ends else 0
     return scored.join(rare, "row", "left").select(
         "doc_id",

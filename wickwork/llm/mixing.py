@@ -143,9 +143,10 @@ def plan_mix(documents: DataFrame, recipe: Recipe) -> DataFrame:
 
     middle = F.col("words_before") + F.col("size") / 2
     copies = F.ceil(F.try_divide(F.col("target") - middle, F.col("source_size")))
+    last_copy = F.greatest(copies - 1, F.lit(0))
     block = F.floor((middle + F.col("copy") * F.col("source_size")) / block_words)
     return (
-        streams.withColumn("copy", F.explode(F.sequence(F.lit(0), F.greatest(copies - 1, F.lit(0)))))
+        streams.withColumn("copy", F.explode(F.sequence(F.lit(0), last_copy)))
         # Undrawn documents get numbers that no shard has. Nulls would all meet in one task.
         .withColumn("block", F.when(copies > 0, block).otherwise(-1 - F.col("stretch")))
         .join(_dealt_blocks(spark, tree), ["source_id", "block"], "left")

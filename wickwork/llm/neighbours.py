@@ -74,7 +74,9 @@ def search(
         found = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
         if shard.num_rows and block.num_rows:
             shard = shard.sort_by("slot")
-            tree = VantageTree(shard["vec_id"].to_numpy(), _matrix(shard), shard["radius"].to_numpy())
+            tree = VantageTree(
+                shard["vec_id"].to_numpy(), _matrix(shard), shard["radius"].to_numpy()
+            )
             found = tree.search(block["vec_id"].to_numpy(), _matrix(block), k, relaxation)
         asked = block.select(["vec_id", "row_hash"]).take(found[0])
         return pa.table([*asked.columns, *found[1:]], ["query_id", "row_hash", "vec_id", "score"])
@@ -106,7 +108,7 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
 
 
 def arrange(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order of ``points`` that makes them a tree, and the radius at each vantage point's slot."""
+    """The order of ``points`` that makes them a tree, and the radius in each slot."""
     order, radii = np.random.default_rng(0).permutation(len(points)), np.zeros(len(points))
     nodes = [(0, len(points))]
     while nodes:

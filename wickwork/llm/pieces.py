@@ -186,7 +186,9 @@ class Tokenizer:
         shown = np.flatnonzero(~is_control)
         skips = np.append(self._has_prefix[ids[shown]], False)[np.searchsorted(shown, bounds[:-1])]
         by_text = itertools.pairwise(np.searchsorted(cuts, bounds))
-        return ["".join(runs[low:high])[skip:] for (low, high), skip in zip(by_text, skips.tolist())]
+        return [
+            "".join(runs[low:high])[skip:] for (low, high), skip in zip(by_text, skips.tolist())
+        ]
 
     def are_compatible(self, left: str, right: str) -> bool:
         """Whether BPE makes exactly these two pieces of their joined text; ``left`` may be empty.
@@ -251,12 +253,15 @@ def _share(rows: DataFrame, model: bytes) -> Broadcast[bytes]:
     return rows.sparkSession.sparkContext.broadcast(model)
 
 
-def _check_supported(trainer: dict, normalizer: dict, denormalizer: dict, kinds: np.ndarray) -> None:
+def _check_supported(
+    trainer: dict, normalizer: dict, denormalizer: dict, kinds: np.ndarray
+) -> None:
     faults = {
         "it is not a BPE model": trainer.get(_MODEL_TYPE) != _BPE,
         "it has no byte fallback": not trainer.get(_BYTE_FALLBACK),
         "it puts spaces after words": trainer.get(_SPACE_AS_SUFFIX),
-        "it rewrites characters": normalizer.get(_CHARACTER_MAP) or denormalizer.get(_CHARACTER_MAP),
+        "it rewrites its input": normalizer.get(_CHARACTER_MAP),
+        "it rewrites its output": denormalizer.get(_CHARACTER_MAP),
         "it squeezes spaces": normalizer.get(_SQUEEZE_SPACES, 1),
         "it does not escape spaces": not normalizer.get(_ESCAPE_SPACES, 1),
         "it has user-defined or unused pieces": not np.isin(kinds, list(_Kind)).all(),

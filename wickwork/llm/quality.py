@@ -95,8 +95,8 @@ def judge(
     """Add measures of each whole text, its probability of being good (``quality``) and a verdict.
 
     ``n_dup_lines`` counts lines with a word that equal an earlier line, and ``n_repeat_words`` the
-    words in 8-word windows that occur twice or more. ``base_failed`` marks too few words or too many
-    repeated ones; ``kept`` needs that to be false and the probability to be high enough.
+    words in 8-word windows that occur twice or more. ``base_failed`` marks too few words or too
+    many repeated ones; ``kept`` needs that to be false and the probability to be high enough.
 
     A null or empty text has all measures 0 and fails. Every row is judged on its own. Only ``keep``
     of its columns are returned, if given, and those named like an added one are replaced.
@@ -241,7 +241,7 @@ def _fit_weights(sample: Sample, ridge: float) -> np.ndarray:
 
 
 def _calibrate(sample: Sample, weights: np.ndarray) -> np.ndarray:
-    """Platt scaling: a slope and an intercept. Softened targets keep them finite on separable rows."""
+    """Platt scaling. Softened targets keep slope and intercept finite on separable rows."""
     margins = np.concatenate([block.times(weights) for block in _feature_blocks(sample)])
     bad, good = np.bincount(sample.labels)
     targets = np.where(sample.labels, (good + 1) / (good + 2), 1 / (bad + 2))

@@ -7,8 +7,8 @@ A *window* is a string of the minimum length, and it is repeated if it also star
 2. To find the rest, the shards' sorted suffixes are merged, but not all of them need to travel.
    Each window has an *anchor*, a position in it that its content alone decides, so equal windows
    have equal anchors. Some seventy consecutive windows share theirs and travel as one *bundle*: the
-   suffix at the anchor and the bytes before it. A first pass counts the anchors, and those that only
-   one piece has stay at home, since no other can hold their windows.
+   suffix at the anchor and the bytes before it. A first pass counts the anchors, and those that
+   only one piece has stay at home, since no other can hold their windows.
 3. The bundles of an anchor arrive as one sorted run per shard, and binary search merges the runs.
    Two windows are equal if their bundles agree far enough to the right and to the left.
 
@@ -111,7 +111,8 @@ def find_repeats(
                 merged.where(F.isnotnull("digest")).withColumn("parts", parts).where("parts > 1"),
             )
         )
-        spans = stored(_spans(in_shard.union(in_part).union(between_parts), min_bytes), lasting=True)
+        found = in_shard.union(in_part).union(between_parts)
+        spans = stored(_spans(found, min_bytes), lasting=True)
 
     rows = keyed(documents, document_key()).join(spans, "key", "left")
     return unpacked(rows.withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS))), "spans")
@@ -124,8 +125,8 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 200) -> DataFrame:
     """
     others = F.struct("*").withField("text", F.lit(""))
     rows = find_repeats(documents.select("doc_id", "text", others.alias("row")), min_bytes)
-    is_whole = F.size("spans") == 0
-    text = F.when(is_whole, F.col("text")).otherwise(kept_bytes(whole_characters=True).cast("string"))
+    is_whole, rest = F.size("spans") == 0, kept_bytes(whole_characters=True).cast("string")
+    text = F.when(is_whole, F.col("text")).otherwise(rest)
     rows = rows.withColumn("row", F.col("row").withField("text", text))
     return unpacked(rows.where(is_whole | (F.col("row.text") != "")))
 
@@ -138,10 +139,11 @@ def kept_bytes(whole_characters: bool = False) -> Column:
             def is_boundary(place: Column) -> Column:
                 return ~F.substring(data, place + 1, 1).between(F.lit(b"\x80"), F.lit(b"\xbf"))
 
-            return F.filter(F.sequence(at, at + 3 * step), is_boundary)[0] if whole_characters else at
+            return F.filter(F.sequence(at, at + 3 * step), is_boundary)[0]
 
         def part(start: Column, stop: Column) -> Column:
-            start, stop = edge(start, 1), edge(stop, -1)
+            if whole_characters:
+                start, stop = edge(start, 1), edge(stop, -1)
             return F.substring(data, start + 1, stop - start).cast("string")
 
         starts = F.array_prepend("spans.stop", 0)
@@ -198,7 +200,9 @@ def _shared_anchors(pieces: DataFrame, window: int, part_bundles: int) -> DataFr
 def _spans(found: DataFrame, window: int) -> DataFrame:
     """Unite each document's windows. With starts and stops sorted apart, gaps show between them."""
     stop = F.col("start") + F.col("windows") - 1 + window
-    covered = found.groupBy("key").agg(F.collect_set(F.struct("start", stop.alias("stop"))).alias("all"))
+    covered = found.groupBy("key").agg(
+        F.collect_set(F.struct("start", stop.alias("stop"))).alias("all")
+    )
     ends = covered.select(
         "key", F.sort_array("all.start").alias("starts"), F.sort_array("all.stop").alias("stops")
     )

@@ -60,7 +60,9 @@ def fingerprints(texts: pa.Array, shingle_words: int = 4) -> np.ndarray:
     hashes = np.array([xxh64_intdigest(spaced[a:b], _SEED) for a, b in spans], np.uint64)
 
     bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64)
-    votes = [bits[a:b].sum(axis=0, dtype=np.int32) for a, b in itertools.pairwise(bounds_of(counts))]
+    votes = [
+        bits[a:b].sum(axis=0, dtype=np.int32) for a, b in itertools.pairwise(bounds_of(counts))
+    ]
     return np.packbits(np.reshape(votes, (-1, 64)) > counts[:, None] // 2).view(np.int64)
 
 

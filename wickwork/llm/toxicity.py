@@ -87,7 +87,8 @@ def train(
     ``pairing`` weighs the counterfactual penalty, and ``identity_terms`` are single lower-case
     words. Unless both labels occur there is nothing to learn, and every text scores 0.
     """
-    return fit(draw_sample(documents, labels, "toxic", max_rows, max_bytes), identity_terms, pairing)
+    sample = draw_sample(documents, labels, "toxic", max_rows, max_bytes)
+    return fit(sample, identity_terms, pairing)
 
 
 def classify(
@@ -95,8 +96,9 @@ def classify(
 ) -> DataFrame:
     """Add each whole text's ``score`` from 0 to 1, and ``predicted``: 1 from a score of one half.
 
-    A null, empty or wordless text scores as a harmless one. Rows are scored on their text alone. Only
-    ``keep`` of its columns are returned, if given, and those named like an added one are replaced.
+    A null, empty or wordless text scores as a harmless one. Rows are scored on their text alone.
+    Only ``keep`` of its columns are returned, if given, and those named like an added one are
+    replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
@@ -143,7 +145,9 @@ def counterfactuals(
     if not others:
         return [], []
     sentences = _normalized(pc.split_pattern_regex(texts, r"[.!?\n]").flatten())
-    names_group = pc.match_substring_regex(sentences, f"(^| )({'|'.join(map(re.escape, others))})( |$)")
+    names_group = pc.match_substring_regex(
+        sentences, f"(^| )({'|'.join(map(re.escape, others))})( |$)"
+    )
     originals, chance = sentences.filter(names_group).to_pylist(), random.Random(0)
     swapped = [
         " ".join(chance.choice(others.get(word) or [word]) for word in sentence.split(" "))
@@ -186,7 +190,8 @@ class _Bags:
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         """Each text's sum of weights."""
-        return row_sums(row_sums(weights[self.features], self.feature_bounds)[self.words], self.bounds)
+        by_word = row_sums(weights[self.features], self.feature_bounds)
+        return row_sums(by_word[self.words], self.bounds)
 
     def spread(self, by_text: np.ndarray) -> np.ndarray:
         """The transpose of ``times``: each feature's sum over the texts that have it."""
@@ -196,12 +201,13 @@ class _Bags:
 
 
 def _telling_features(texts: _Bags, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Features whose toxic share, by its lower Wilson bound, is above the usual; and the log ratio."""
+    """Features whose toxic share is above the usual by its lower Wilson bound, and by how much."""
     toxic, total = texts.spread(labels), texts.spread(np.ones(len(labels)))
     usual, z = (toxic.sum() + 1) / (total.sum() + 2), _SIGNIFICANCE
     features = np.flatnonzero(toxic)
     toxic, total = toxic[features], total[features]
-    least = (toxic + z**2 / 2 - z * np.sqrt(toxic * (1 - toxic / total) + z**2 / 4)) / (total + z**2)
+    margin = z * np.sqrt(toxic * (1 - toxic / total) + z**2 / 4)
+    least = (toxic + z**2 / 2 - margin) / (total + z**2)
     ratios = np.log(least / (1 - least)) - np.log(usual / (1 - usual))
     return features[ratios > 0], ratios[ratios > 0]
 

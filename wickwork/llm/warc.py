@@ -76,7 +76,9 @@ def mark_revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     is_revisit = ~F.col("page_id").eqNullSafe(F.col("original.page_id"))
     is_revisit &= F.octet_length("html") >= least_bytes
     rows = rows.join(per_salt(originals), ["content", "salt"]).drop("salt")
-    return rows.withColumn("original", F.when(is_revisit, F.col("original").dropFields("has_no_id")))
+    return rows.withColumn(
+        "original", F.when(is_revisit, F.col("original").dropFields("has_no_id"))
+    )
 
 
 def write_packages(
@@ -113,7 +115,7 @@ def list_packages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_index(packages: DataFrame) -> DataFrame:
-    """One row per indexed record: its package, byte range in that file, URL, time and media type."""
+    """One row per indexed record: its package, byte range there, URL, time and media type."""
 
     def read(batches: Batches) -> Iterator[Columns]:
         paths = (path for batch in batches for path in batch["package"].to_pylist())
@@ -191,7 +193,9 @@ def _record(page: dict, date: datetime) -> tuple[bytes, dict]:
 
     payload, original = page["html"].encode(), page["original"]
     block = _head(
-        "HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)}
+        "HTTP/1.1 200 OK", {
+            "Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)
+        }
     )
     fields = {
         "WARC-Type": "revisit" if original else "response",
@@ -279,7 +283,8 @@ def _index_entries(package: str) -> Iterator[tuple]:
                 _, timestamp, details = line.decode().split(" ", 2)
                 if "offset" in (entry := json.loads(details)):
                     offset = starts[entry["filename"]] + int(entry["offset"])
-                    yield package, offset, int(entry["length"]), entry["url"], timestamp, entry.get("mime")
+                    described = entry["url"], timestamp, entry.get("mime")
+                    yield package, offset, int(entry["length"]), *described
 
 
 def _lines(chunks: Iterable[bytes]) -> Iterator[bytes]:
@@ -306,7 +311,9 @@ def _parse(record: bytes) -> tuple:
     def number(text: str | None) -> int | None:
         return None if text is None else int(text)
 
-    fields, rest = _split_head(record if record[:5] == b"WARC/" else zlib.decompress(record, zips.GZIP))
+    fields, rest = _split_head(
+        record if record[:5] == b"WARC/" else zlib.decompress(record, zips.GZIP)
+    )
     length = int(fields["content-length"])
     if len(rest) < length:
         raise ValueError(f"record {fields['warc-record-id']} is cut short")

@@ -110,7 +110,8 @@ def _entries(directory: bytes) -> Iterator[Member]:
         if flags & _ENCRYPTED:
             raise ValueError(f"{name} is encrypted")
         at += name_length
-        _, packed_size, offset = _widened((size, packed_size, offset), directory[at : at + extra_length])
+        extra = directory[at : at + extra_length]
+        _, packed_size, offset = _widened((size, packed_size, offset), extra)
         yield Member(name, method, packed_size, offset)
         at += extra_length + comment_length
 
