@@ -30,8 +30,13 @@ INTERVAL_SECONDS = {"15m": 900, "30m": 1800, "1h": 3600, "2h": 7200, "1d": 86400
 INTERVAL_IDS = {name: number for number, name in enumerate(INTERVAL_SECONDS, start=1)}
 HOURLY = INTERVAL_IDS["1h"]
 
-# Makes test-sized series count as long, and splits their blocks across Arrow batches.
-SMALL_BLOCKS = {BLOCK_ROWS_SETTING: "45", "spark.sql.execution.arrow.maxRecordsPerBatch": "37"}
+# Makes test-sized series count as long, splits their blocks across Arrow batches, and makes every
+# lookup table count as too large to broadcast.
+SMALL_BLOCKS = {
+    BLOCK_ROWS_SETTING: "45",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "37",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -88,7 +93,8 @@ def write_source(folder: Path, **rows: list[dict]) -> str:
     }
     folder.mkdir(parents=True, exist_ok=True)
     for spec in tables.INPUTS:
-        schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in spec.types.items()})
+        types = (tables.CANDLES if spec == tables.CANDLE_HISTORY else spec).types
+        schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in types.items()})
         given = (defaults | rows).get(spec.name, [])
         numbered = [{schema.names[0]: number} | row for number, row in enumerate(given, start=1)]
         pq.write_table(pa.Table.from_pylist(numbered, schema), folder / f"{spec.name}.parquet")

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import json
 from decimal import Decimal
+from unittest.mock import MagicMock, patch
 
 import pytest
 
@@ -10,7 +11,6 @@ from tests.support import (
     assert_same_rows,
     candle,
     column,
-    failing_write,
     message,
     records,
     stated_result,
@@ -19,7 +19,7 @@ from tests.support import (
 from wickwork.plans import candles, ingest
 from wickwork.sources import feed, tables
 from wickwork.sources.literal import small_table
-from wickwork.sources.warehouse import Warehouse
+from wickwork.sources.warehouse import Table, Warehouse
 
 GOOD = message(0)["payload"]
 
@@ -103,6 +103,21 @@ def test_kafka_records_keep_their_order_within_a_partition(spark):
     assert json.loads(converted[0]["payload"])["symbol"] == converted[0]["msg_key"]
 
 
+def test_topic_options_reach_the_connector(spark):
+    # The session is a stand-in and the broker is made up.
+    session, secure = MagicMock(), {"kafka.security.protocol": "SSL"}
+    feed.read_topic(session, "broker:1", "candles", batch_messages=500, options=secure)
+    session.readStream.option.assert_called_once_with("maxOffsetsPerTrigger", 500)
+    assert session.readStream.option().load.call_args.kwargs == secure | {
+        "format": "kafka",
+        "kafka.bootstrap.servers": "broker:1",
+        "subscribe": "candles",
+        "startingOffsets": "earliest",
+    }
+    feed.read_topic(session, "broker:1", "candles", ending_offsets="latest")
+    session.read.option.assert_called_once_with("endingOffsets", "latest")
+
+
 def test_seeding_keeps_ids_and_adds_unseen_names_once(spark, awkward_source, warehouse):
     members = ingest.seed_dimensions(spark, awkward_source, warehouse).toArrow()
     assert_same_rows(ingest.seed_dimensions(spark, awkward_source, warehouse), members)
@@ -157,12 +172,12 @@ def test_return_quantiles_are_close_in_rank(spark, data_dir):
 
 def test_an_archive_run_that_stops_halfway_loses_nothing(spark, awkward_source, warehouse):
     before = stated_result(awkward_source, "full_kline_history").drop(["tier", "differs"])
-    with failing_write("fact_kline"):
-        candles.archive_klines(spark, awkward_source, warehouse)
+    with patch.object(Table, "trim", side_effect=OSError), pytest.raises(OSError):
+        candles.archive_klines(spark, awkward_source, warehouse, "2024-08-15")
     halfway = candles.full_kline_history(spark, awkward_source, warehouse)
     assert_same_rows(halfway.drop("tier", "differs"), before)
     for _ in range(2):
-        tiers = candles.archive_klines(spark, awkward_source, warehouse)
+        tiers = candles.archive_klines(spark, awkward_source, warehouse, "2024-08-15")
         assert_same_rows(tiers, stated_result(awkward_source, "archive_klines"))
 
 

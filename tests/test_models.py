@@ -1,10 +1,21 @@
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import article, column, records, result, signal, stated_result, write_source
+from tests.support import (
+    START,
+    article,
+    column,
+    records,
+    result,
+    signal,
+    stated_result,
+    write_source,
+)
 from wickwork.plans import models
 from wickwork.sources import tables
 from wickwork.sources.warehouse import Warehouse
@@ -24,10 +35,10 @@ def test_win_probability_ranks_held_out_trades(spark, data_dir, warehouse, scale
     ranks, wins = rows.win_probability.rank(), rows.won.sum()
     area = (ranks[rows.won].sum() - wins * (wins + 1) / 2) / (wins * (len(rows) - wins))
     assert area >= least_area and rows.win_probability.between(0, 1).all()
+    assert only_run(spark, source, warehouse)["value"] == pytest.approx(area, abs=0.002)
 
     chances = column(models.score_open_signals(spark, source, warehouse), "win_probability")
     assert 0 < chances[0] < chances[-1] < 1
-    assert only_run(spark, source, warehouse)["value"] == pytest.approx(area, abs=0.002)
 
 
 def test_title_sentiment_is_learned_saved_and_reused(spark, data_dir, warehouse):
@@ -36,11 +47,34 @@ def test_title_sentiment_is_learned_saved_and_reused(spark, data_dir, warehouse)
     error = np.mean((rows.predicted_score - rows.stored_score) ** 2)
     assert error <= 0.4 * rows.stored_score.var(ddof=0)
     assert rows.predicted_score.between(-1, 1).all()
+    assert only_run(spark, source, warehouse)["value"] == pytest.approx(error)
 
     scored = pd.DataFrame(records(models.score_news_with_model(spark, source, warehouse)))
     assert len(scored) == stated_result(source, "extract_articles").num_rows
     assert scored.sentiment_score.min() < -0.3 and scored.sentiment_score.max() > 0.3
-    assert only_run(spark, source, warehouse)["value"] == pytest.approx(error)
+    models.score_news_with_model(spark, source, warehouse)
+    runs = Warehouse(spark, source, warehouse).read(tables.MODEL_RUNS)
+    assert column(runs, "training_rows") == [1500 - len(rows), 1500]
+
+
+def test_scoring_jobs_learn_from_rows_of_any_date(spark, tmp_path):
+    hours = range(AFTER_THE_CUT, AFTER_THE_CUT + 40)
+    source = write_source(
+        tmp_path,
+        news_fact=[article(["down", "up"][hour % 2], hour, hour % 2 - 0.5) for hour in hours],
+        news_pages=[{"url": "https://a.example", "html": "<title>up</title>", "fetched_at": START}],
+        fact_prediction=list(map(signal, hours)),
+        fact_prediction_result=[result(n, n % 10 - 0.5, hours[-1]) for n in range(1, 40)],
+    )
+    assert column(models.score_news_with_model(spark, source), "sentiment_score")[0] > 0.2
+    assert column(models.score_open_signals(spark, source), "win_probability")[0] > 0.8
+
+
+def test_any_number_of_topics_is_learned(spark, tmp_path):
+    tags = ["".join(letters) for letters in itertools.product("abcdefg", repeat=3)]
+    rows = [article(f"on {tag}", hour, tag_name=tag) for tag in tags for hour in (0, AFTER_THE_CUT)]
+    predicted = models.learn_news_tags(spark, write_source(tmp_path, news_fact=rows))
+    assert column(predicted, "predicted_tag", "stored_tag") == tags
 
 
 @pytest.mark.parametrize(("scale", "least_accuracy"), [("sf0.01", 0.45), ("sf0.1", 0.70)])

@@ -17,7 +17,6 @@ from tests.support import (
 )
 from wickwork.plans import news, sentiment
 from wickwork.sources import tables
-from wickwork.sources.literal import small_table
 from wickwork.sources.warehouse import Warehouse
 
 
@@ -75,10 +74,9 @@ def test_a_candle_sees_only_the_last_finished_window(spark, three_articles):
 
 
 def test_reweighting_twice_equals_reweighting_once(spark, three_articles, warehouse):
-    weights = small_table(spark, [("policy", 0.5)], "tag string, tag_weight double")
     for _ in range(2):
         windows = sentiment.reweight_topics(
-            spark, three_articles, warehouse, weights, "2024-08-01 02:00"
+            spark, three_articles, warehouse, weights={"policy": 0.5}, since="2024-08-01 02:00"
         )
     assert column(windows, "reweighted", "window_start") == [0, 1]
     assert column(windows, "sentiment_weighted", "window_start") == pytest.approx([0.4, 0.1])

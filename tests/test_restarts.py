@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import pyarrow.compute as pc
 import pytest
 
 from tests import awkward
 from tests.support import (
-    HOUR,
     START,
     assert_same_rows,
     failing_write,
@@ -23,8 +23,11 @@ from wickwork.operators.indicators import INDICATOR_ROWS
 from wickwork.plans import candles, end_to_end, indicators, ingest
 from wickwork.sources import tables
 from wickwork.sources.literal import small_table
+from wickwork.sources.tiers import CandleSet
 from wickwork.sources.warehouse import Warehouse
 
+MIDWAY = START.replace(day=9)
+
 
 def test_the_chain_survives_a_stop_and_a_run_for_some_pairs(spark, awkward_source, warehouse):
     expected = stated_result(awkward_source, "run_all_coins")
@@ -55,38 +58,57 @@ def test_indicators_follow_new_late_and_archived_candles(spark, tmp_path, wareho
             spark, [(slot, None, message(slot, 51)["payload"], START)], tables.FEED.schema
         )
         ingest.load_feed(store, raw)
-        since = f"unix_seconds(open_time) >= {(START + slot * HOUR).timestamp()}"
         updated = indicators.compute_indicators(spark, source, warehouse)
-        return updated, INDICATOR_ROWS.over(store.read(tables.CANDLES)), since
+        assert_same_rows(updated, INDICATOR_ROWS.over(CandleSet(store).read()))
 
-    monkeypatch.setattr(features, "resume_features", observed_resume)
     indicators.compute_indicators(spark, source, warehouse)
-    for slot in (400, 250):
-        updated, recomputed, _ = deliver(slot)
-        assert_same_rows(updated, recomputed)
-
+    monkeypatch.setattr(features, "resume_features", observed_resume)
+    deliver(400)
+    deliver(250)
     candles.archive_klines(spark, source, warehouse, cutoff="2024-08-02")
-    updated, recomputed, since = deliver(401)
-    assert_same_rows(updated.where(since), recomputed.where(since))
-    assert resumed_at == [[], [128], []]
+    deliver(401)
+    assert resumed_at == [[384], [128], [384]]
 
 
 @pytest.mark.parametrize(
     ("name", "table", "occurrence"),
     [
         ("stream_load_klines", "fact_kline", 2),
+        ("stream_feed_verdicts", "kline_feed_verdicts", 2),
+        ("reconcile_feed_replay", "kline_feed_reconciliation", 2),
         ("stream_live_candles", "live_kline", 2),
         ("stream_resample_klines", "resampled_kline", 1),
-        ("stream_indicators", "live_indicator", 3),
-        ("stream_predict_signals", "live_prediction", 3),
+        ("stream_indicators", "live_indicator", 2),
+        ("stream_predict_signals", "live_prediction", 2),
         ("stream_settle_signals", "fact_prediction_result", 2),
         ("stream_news_sentiment", "news_sentiment_agg_fact", 2),
     ],
 )
-def test_a_stream_that_dies_in_a_batch_resumes(
-    spark, awkward_source, warehouse, name, table, occurrence
+def test_a_stream_resumes_after_dying_in_a_batch_and_takes_in_a_grown_source(
+    spark, awkward_source, tmp_path, warehouse, name, table, occurrence
 ):
-    job = all_jobs()[name]
+    job, rows = all_jobs()[name], awkward.tables()
+    if name in ("stream_indicators", "stream_settle_signals"):
+        rows["fact_kline"] = [row for row in rows["fact_kline"] if row["open_time"] < MIDWAY]
+    rows["news_fact"] = rows["news_fact"][:150]
+    rows["kline_feed"] = [
+        row
+        for row in rows["kline_feed"]
+        if (row["received_at"] < MIDWAY if name == "stream_feed_verdicts" else row["msg_id"] < 40)
+    ]
     with failing_write(table, occurrence):
-        job(spark, awkward_source, warehouse, batches=2)
-    assert_same_rows(job(spark, awkward_source, warehouse), stated_result(awkward_source, name))
+        job(spark, write_source(tmp_path / "earlier", **rows), warehouse, batches=2)
+    grown = job(spark, awkward_source, warehouse, batches=1)
+    assert_same_rows(grown, stated_result(awkward_source, name))
+
+
+def test_adjoining_ranges_of_the_feed_add_up_in_bounded_batches(spark, awkward_source, warehouse):
+    job = all_jobs()["reconcile_feed_replay"]
+    job(spark, awkward_source, warehouse, from_msg_id=30, batch_messages=30, batches=1)
+    report = job(spark, awkward_source, warehouse, to_msg_id=29, batches=1)
+    assert_same_rows(report, stated_result(awkward_source, "reconcile_feed_replay"))
+    batches = Path(warehouse).glob("_replays/*/inbox/cut-*")
+    sizes = [
+        spark.read.parquet(str(batch)).select("msg_id").distinct().count() for batch in batches
+    ]
+    assert len(sizes) == 3 and max(sizes) <= 30

@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from pathlib import Path
+from contextlib import ExitStack
 
 import pytest
 
@@ -43,9 +43,33 @@ def test_later_loads_win_and_compaction_changes_nothing(spark, store):
     table.append_new(notes(spark, (3, "back")))
     assert contents(table) == [(1, "a"), (2, "B"), (3, "back")]
 
-    obsolete = table.compact()
+    table.compact()
     assert contents(table) == [(1, "a"), (2, "B"), (3, "back")]
-    assert len(obsolete) == 4 and all(Path(path).exists() for path in obsolete)
+    assert (len(table.live_loads()), len(store.loads(NOTES))) == (1, 5)
+
+
+def test_merging_keeps_the_loads_few_and_the_rows_and_changes_right(spark, store):
+    table, expected, most_loads = store.table(NOTES), {}, 0
+    for step in range(36):
+        table.upsert(notes(spark, (step % 11, str(step))))
+        expected[step % 11] = str(step)
+        if step == 29:
+            table.delete(notes(spark, (4, None)))
+            del expected[4]
+        version = table.version
+        table.merge_recent_loads()
+        assert table.since(version).isEmpty()
+        most_loads = max(most_loads, len(table.live_loads()))
+    assert contents(table) == sorted(expected.items()) and most_loads <= 9
+
+
+def test_overlapping_changes_of_a_setting_leave_the_session_as_it_was(spark):
+    name = "spark.sql.shuffle.partitions"
+    first, second = (folders.session_settings(spark, {name: value}) for value in "12")
+    with ExitStack() as outer, ExitStack() as inner:
+        inner.enter_context(first)
+        outer.enter_context(second)
+    assert spark.conf.get(name) == "8"
 
 
 def test_reconcile_touches_only_its_scope(spark, store):

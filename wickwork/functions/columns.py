@@ -69,6 +69,18 @@ def count_product(left: Column | str, right: Column | str) -> Column:
     return left.cast("decimal(18,0)") * right.cast("decimal(18,0)")
 
 
+def exact_ratio(part: Column, whole: Column) -> Column:
+    """A value that sorts as ``part / whole`` does, for whole numbers below 10**30.
+
+    It is the quotient by long division to 64 places, more than two unequal such ratios can share.
+    """
+    rest, whole, digits = part.cast("decimal(30,0)"), whole.cast("decimal(30,0)"), []
+    for _ in range(9):
+        digits.append(F.call_function("div", rest, whole))
+        rest = rest % whole * 10**8
+    return F.array(*digits)
+
+
 def share_at_least(part: Column, whole: Column, share: Fraction) -> Column:
     """``part / whole >= share`` for two counts, without rounding."""
     return part * share.denominator >= whole * share.numerator

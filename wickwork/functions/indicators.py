@@ -27,7 +27,7 @@ REGRESSION_PERIOD = 50
 FLAT_RSI_RANGE = 1e-9
 
 TICKS_PER_PRICE = 1e10
-VOLUME_TYPE = pa.decimal128(38, 18)
+TICKS_PER_VOLUME = 1e18
 
 
 class Smoother(NamedTuple):
@@ -101,9 +101,9 @@ class Candles:
             self._values[column] = vectors.to_digits(self.batch[column])
         return self._values[column]
 
-    def change(self, digits: np.ndarray, rows: int = 1) -> np.ndarray:
-        """The exact difference from ``rows`` candles earlier."""
-        return vectors.digits_to_float(digits - vectors.lag(digits, rows, self.depth))
+    def change(self, digits: np.ndarray) -> np.ndarray:
+        """The exact difference from the candle before."""
+        return vectors.digits_to_float(digits - vectors.lag(digits, 1, self.depth))
 
     def smooth(self, name: str, inputs: np.ndarray) -> np.ndarray:
         rates = SMOOTHERS[name].rates(self.position)
@@ -263,7 +263,7 @@ def _band_width(candles: Candles) -> np.ndarray:
 
 
 def _obv(candles: Candles) -> np.ndarray:
-    return vectors.digits_to_float(candles.obv_digits) / 10.0**VOLUME_TYPE.scale
+    return vectors.digits_to_float(candles.obv_digits) / TICKS_PER_VOLUME
 
 
 def _trend_line(part: str, candles: Candles) -> np.ndarray:
@@ -277,11 +277,10 @@ class Formula(NamedTuple):
     number of earlier candles that it reads beside that state.
     """
 
-    evaluate: Callable[[Candles], np.ndarray | pa.Array]
+    evaluate: Callable[[Candles], np.ndarray]
     level: int = 0
     lookback: int = 0
     reads: tuple[str, ...] = ("close_price",)
-    data_type: str = "double"
 
 
 _RANGE = ("high_price", "low_price", "close_price")
@@ -306,21 +305,6 @@ FORMULAS = {
     "bb_down14": Formula(partial(_band_line, -BAND_DEVIATIONS), lookback=PERIOD - 1),
     "bb_width": Formula(_band_width, lookback=PERIOD - 1),
     "obv": Formula(_obv, level=1, reads=_FLOW),
-    "exact_obv": Formula(
-        lambda candles: vectors.digits_to_decimal(candles.obv_digits, VOLUME_TYPE),
-        level=1,
-        reads=_FLOW,
-        data_type="decimal(38,18)",
-    ),
-    "obv_direction": Formula(
-        lambda candles: np.sign(candles.change(candles.obv_digits, PERIOD)),
-        lookback=PERIOD,
-        reads=_FLOW,
-    ),
-    "price_direction": Formula(
-        lambda candles: np.sign(candles.change(candles.digits("close_price"), PERIOD)),
-        lookback=PERIOD,
-    ),
     **{
         part: Formula(partial(_trend_line, part), lookback=REGRESSION_PERIOD - 1)
         for part in ("slope", "excess", "sigma", "r2")

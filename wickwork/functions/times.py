@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,11 +11,19 @@ HOUR = 3_600
 DAY = 24 * HOUR
 MICROS = 1_000_000
 
+START_OF_TIME, END_OF_TIME = "0001-01-01", "9999-12-31 23:59:59.999999"
+
+
+def micros_of(text: str) -> int:
+    """An ISO date or time in microseconds since 1970; without an offset it is UTC."""
+    parsed = datetime.fromisoformat(text)
+    elapsed = parsed.replace(tzinfo=parsed.tzinfo or UTC) - datetime.fromtimestamp(0, UTC)
+    return elapsed // timedelta(microseconds=1)
+
 
 def moment(text: str) -> Column:
     """An ISO date or time as a constant; without an offset it is UTC."""
-    parsed = datetime.fromisoformat(text)
-    return F.lit(parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC))
+    return F.timestamp_micros(F.lit(micros_of(text)))
 
 
 def in_range(time: str, start: str | None, end: str | None) -> Column:
@@ -54,5 +62,9 @@ def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / DAY).cast("int"))
 
 
+def utc_month(time: Column | str) -> Column:
+    return F.trunc(utc_date(time), "month")
+
+
 def _in_micros(seconds: Column | int) -> Column:
     return F.lit(seconds).cast("long") * MICROS

@@ -76,13 +76,3 @@ def digits_to_float(digits: np.ndarray) -> np.ndarray:
     for digit in digits[-2::-1]:
         values = values * _DIGIT_BASE + digit
     return values
-
-
-def digits_to_decimal(digits: np.ndarray, decimal_type: pa.Decimal128Type) -> pa.Array:
-    if (np.abs(digits_to_float(digits)) > 10.0**decimal_type.precision).any():
-        raise OverflowError(f"a sum does not fit {decimal_type}")
-    words = digits.astype(np.int64)
-    for place in range(1, DECIMAL_DIGITS):
-        words[place] += words[place - 1] >> _DIGIT_BITS
-    packed = pa.py_buffer(words.T.astype("<u2", order="C"))
-    return pa.Array.from_buffers(decimal_type, digits.shape[1], [None, packed])

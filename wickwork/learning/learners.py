@@ -1,13 +1,13 @@
-"""Supervised MLlib models: the chance that a signal wins, and a title's sentiment and topic."""
+"""Supervised models: the chance that a signal wins, and a title's sentiment and topic."""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -15,7 +15,11 @@ from pyspark.sql import functions as F
 
 from wickwork.functions.columns import clamp
 from wickwork.functions.text import tokens
+from wickwork.operators.rows import first_per_key, join_lookup
 from wickwork.operators.trades import direction
+from wickwork.sources.folders import Folder, materialize
+
+Model = PipelineModel | DataFrame
 
 
 class Learner(ABC):
@@ -29,11 +33,14 @@ class Learner(ABC):
         """All that the model may see of a row."""
 
     @abstractmethod
-    def pipeline(self, training_rows: int) -> Pipeline: ...
+    def fit(self, training: DataFrame, training_rows: int, folder: Folder) -> Model:
+        """Learn from at least one row, and save the model in the new ``folder``."""
 
     @abstractmethod
-    def prediction(self) -> Column:
-        """The answer, from the columns that the fitted pipeline adds."""
+    def load(self, folder: Folder) -> Model: ...
+
+    @abstractmethod
+    def apply(self, model: Model, rows: DataFrame) -> DataFrame: ...
 
     @abstractmethod
     def untrained_prediction(self) -> Column: ...
@@ -42,18 +49,37 @@ class Learner(ABC):
     def quality(self, predicted: DataFrame) -> float:
         """The ``measure`` over rows that have both label and prediction."""
 
-    def fit(self, training: DataFrame, training_rows: int) -> PipelineModel:
-        return self.pipeline(training_rows).fit(training)
-
-    def predict(self, model: PipelineModel | None, rows: DataFrame) -> DataFrame:
+    def predict(self, model: Model | None, rows: DataFrame) -> DataFrame:
         """Replace the ``inputs`` columns of ``rows`` with ``predicted``."""
         others = [name for name in rows.columns if name not in self.inputs()]
         if model is None:
             return rows.select(*others, self.untrained_prediction().alias("predicted"))
-        return model.transform(rows).select(*others, self.prediction().alias("predicted"))
+        return self.apply(model, rows).select(*others, "predicted")
+
+
+class PipelineLearner(Learner):
+    """A learner whose model is an MLlib pipeline."""
+
+    @abstractmethod
+    def pipeline(self, training_rows: int) -> Pipeline: ...
+
+    @abstractmethod
+    def prediction(self) -> Column:
+        """The answer, from the columns that the fitted pipeline adds."""
+
+    def fit(self, training: DataFrame, training_rows: int, folder: Folder) -> PipelineModel:
+        model = self.pipeline(training_rows).fit(training)
+        model.save(folder.path)
+        return model
+
+    def load(self, folder: Folder) -> PipelineModel:
+        return PipelineModel.load(folder.path)
 
+    def apply(self, model: PipelineModel, rows: DataFrame) -> DataFrame:
+        return model.transform(rows).withColumn("predicted", self.prediction())
 
-class WinProbability(Learner):
+
+class WinProbability(PipelineLearner):
     """Logistic regression on a signal's ``basket``, its score and where its exits lie."""
 
     name = "win_probability"
@@ -91,7 +117,7 @@ class WinProbability(Learner):
         return BinaryClassificationEvaluator(rawPredictionCol="predicted").evaluate(predicted)
 
 
-class TitleSentiment(Learner):
+class TitleSentiment(PipelineLearner):
     """Ridge regression on the words of a ``title``."""
 
     name = "title_sentiment"
@@ -104,7 +130,8 @@ class TitleSentiment(Learner):
         ridge = LinearRegression(
             regParam=5 / training_rows, standardization=False, solver="l-bfgs", maxIter=25, tol=1e-4
         )
-        return Pipeline(stages=[_word_counts(), ridge])
+        words = HashingTF(inputCol="words", outputCol="features", numFeatures=2**16, binary=True)
+        return Pipeline(stages=[words, ridge])
 
     def prediction(self) -> Column:
         return clamp(F.col("prediction"), -1, 1)
@@ -117,47 +144,58 @@ class TitleSentiment(Learner):
 
 
 class TitleTopic(Learner):
-    """Complement naive Bayes (Rennie et al., 2003) on the words of a ``title``."""
+    """Complement naive Bayes (Rennie et al., 2003) on the words of a ``title``.
+
+    Sites tag freely, so the model is a table with a row per word and topic seen together, and
+    titles are scored by a join. One that shares no word with any topic gets the commonest.
+    """
 
     name = "title_topic"
     measure = "accuracy"
-
-    # Sites tag freely and the model has a weight per topic and word, so it learns the commonest.
-    most_topics = 256
+    smoothing = 0.5
 
     def inputs(self) -> dict[str, Column]:
-        return {"words": tokens("title")}
-
-    def pipeline(self, training_rows: int) -> Pipeline:
-        return Pipeline(
-            stages=[
-                StringIndexer(inputCol="label", outputCol="topic"),
-                _word_counts(),
-                NaiveBayes(labelCol="topic", modelType="complement", smoothing=0.5),
-            ]
+        return {"words": F.array_distinct(tokens("title"))}
+
+    def fit(self, training: DataFrame, training_rows: int, folder: Folder) -> DataFrame:
+        pairs = training.select(F.col("label").alias("topic"), F.explode("words").alias("word"))
+        counts = materialize(pairs.groupBy("topic", "word").count())
+        by_word, by_topic = (
+            materialize(counts.groupBy(name).agg(F.sum("count").alias(f"of_{name}")))
+            for name in ("word", "topic")
+        )
+        (total,) = by_word.agg(F.sum(F.col("of_word") + self.smoothing)).first()
+        counts = join_lookup(counts, by_topic, ["topic"], spread_by="word")
+        counts = join_lookup(counts, by_word, ["word"], spread_by="topic")
+
+        # A word speaks for a topic by how much rarer it is in all the others. Whole numbers keep
+        # the sums, and so the answers for equal titles, independent of the order of adding.
+        uses = F.col("of_word") + self.smoothing
+        weight = (1e9 * F.log(uses / (uses - F.col("count")))).cast("long")
+        per_word = (1e9 * F.log1p(-F.col("of_topic") / total)).cast("long")
+        weights = counts.select("word", "topic", weight, per_word)
+        commonest = training.groupBy("label").count().orderBy(F.desc("count"), "label").limit(1)
+        model = weights.union(commonest.selectExpr("NULL", "label", "0", "0"))
+        folder.write(model.toDF("word", "topic", "weight", "per_word"))
+        return self.load(folder)
+
+    def load(self, folder: Folder) -> DataFrame:
+        return folder.spark.read.parquet(folder.path)
+
+    def apply(self, model: DataFrame, rows: DataFrame) -> DataFrame:
+        words = rows.select(
+            "news_id", F.size("words").alias("length"), F.explode("words").alias("word")
+        )
+        scores = join_lookup(words, model, ["word"], "news_id").groupBy("news_id", "topic")
+        scores = scores.agg((F.sum("weight") + F.max("length") * F.max("per_word")).alias("score"))
+        best = first_per_key(scores, ["news_id"], F.desc("score"), "topic")
+        commonest = F.lit(model.where(F.isnull("word")).first().topic)
+        return rows.join(best, "news_id", "left").withColumn(
+            "predicted", F.coalesce("topic", commonest)
         )
-
-    def fit(self, training: DataFrame, training_rows: int) -> PipelineModel:
-        by_use = training.groupBy("label").count().orderBy(F.desc("count"), "label")
-        topics = [row.label for row in by_use.take(self.most_topics)]
-        return super().fit(training.where(F.col("label").isin(topics)), training_rows)
-
-    def predict(self, model: PipelineModel | None, rows: DataFrame) -> DataFrame:
-        if model is not None:
-            numbering, *stages = model.stages
-            naming = IndexToString(inputCol="prediction", outputCol="name", labels=numbering.labels)
-            model = PipelineModel([*stages, naming])
-        return super().predict(model, rows)
-
-    def prediction(self) -> Column:
-        return F.col("name")
 
     def untrained_prediction(self) -> Column:
         return F.lit(None).cast("string")
 
     def quality(self, predicted: DataFrame) -> float:
         return predicted.agg(F.avg((F.col("predicted") == F.col("label")).cast("int"))).first()[0]
-
-
-def _word_counts() -> HashingTF:
-    return HashingTF(inputCol="words", outputCol="features", numFeatures=2**16, binary=True)

@@ -21,29 +21,36 @@ class LoggedBaskets:
     """The baskets in a table of logged rule values."""
 
     def __init__(self, rule_values: DataFrame, rules: Sequence[Rule]) -> None:
-        ids = ", ".join(f"{rule.metric_id}L" for rule in rules)
-        place = F.expr(f"CAST(array_position(array({ids}), metric_id) AS INT) - 1")
-        words = (
-            F.expr(f"bit_or(IF(place BETWEEN {first} AND {first + _WORD - 1}, 1L << place, 0L))")
-            for first in _word_starts(rules)
-        )
-        self._rules = rules
-        self._bars = (
-            rule_values.withColumn("place", F.when(F.col("metric_value") > 0, place))
-            .groupBy(*SERIES, F.col("calculating_at").alias("signal_time"))
-            .agg(F.array(*words).alias("bits"))
-        )
+        self._rule_values, self._rules = rule_values, rules
 
     def of(self, signals: DataFrame) -> DataFrame:
         """Each signal with the ``basket`` of its bar, empty if nothing was logged."""
-        return _spelled_out(signals.join(self._bars, SIGNAL_MOMENT, "left"), self._rules)
+        return _spelled_out(self._with_bits(signals), self._rules)
 
     def tally(self, trades: DataFrame, by: Sequence[Column | str] = ()) -> DataFrame:
-        return tally(trades.join(self._bars, SIGNAL_MOMENT, "left"), self._rules, by)
+        return tally(self._with_bits(trades), self._rules, by)
 
     def tally_bars(self) -> DataFrame:
         """Per distinct ``basket``, the number of ``bars`` that have it."""
-        return _spelled_out(self._bars.groupBy("bits").agg(F.count("*").alias("bars")), self._rules)
+        bars = self._bars(self._rule_values).groupBy("bits").agg(F.count("*").alias("bars"))
+        return _spelled_out(bars, self._rules)
+
+    def _with_bits(self, signals: DataFrame) -> DataFrame:
+        fired = self._rule_values.where(F.col("metric_value") > 0)
+        return signals.join(self._bars(fired), SIGNAL_MOMENT, "left")
+
+    def _bars(self, rule_values: DataFrame) -> DataFrame:
+        ids = ", ".join(f"{rule.metric_id}L" for rule in self._rules)
+        place = F.expr(f"CAST(array_position(array({ids}), metric_id) AS INT) - 1")
+        words = (
+            F.expr(f"bit_or(IF(place BETWEEN {first} AND {first + _WORD - 1}, 1L << place, 0L))")
+            for first in _word_starts(self._rules)
+        )
+        return (
+            rule_values.withColumn("place", F.when(F.col("metric_value") > 0, place))
+            .groupBy(*SERIES, F.col("calculating_at").alias("signal_time"))
+            .agg(F.array(*words).alias("bits"))
+        )
 
 
 def bits_of_flags(rules: Sequence[Rule]) -> Column:

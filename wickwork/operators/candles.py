@@ -37,7 +37,7 @@ def unite_tiers(current: DataFrame, history: DataFrame, reused: bool = False) ->
 
     If the result is to be ``reused``, the tiers are matched up once rather than on every scan.
     """
-    only_archived = history.join(current, CANDLE, "left_anti")
+    only_archived = history.select(current.columns).join(current, CANDLE, "left_anti")
     return current.unionByName(materialize(only_archived) if reused else only_archived)
 
 
@@ -57,6 +57,26 @@ def compare_tiers(current: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
+def check_messages(messages: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per candle in the feed: its messages, and how the stored candle compares with the last."""
+    amounts = F.struct(*AMOUNTS)
+    fed = messages.groupBy(*CANDLE).agg(
+        F.count("*").alias("messages"),
+        F.max("msg_id").alias("last_msg_id"),
+        F.min_by(amounts, "msg_id").alias("first"),
+        F.max_by(amounts, "msg_id").alias("last"),
+    )
+    state = (
+        F.when(F.isnull("close_time"), "missing")
+        .when(any_of(F.col(name) != F.col("last")[name] for name in PRICES), "price_differs")
+        .when(F.col("volume") != F.col("last.volume"), "volume_differs")
+        .otherwise("equal")
+    )
+    corrected = (F.col("first") != F.col("last")).alias("corrected")
+    compared = fed.join(stored, CANDLE, "left")
+    return compared.select(*CANDLE, "messages", "last_msg_id", corrected, state.alias("state"))
+
+
 def resampling_steps(intervals: DataFrame, tick: str = "1s", base: str = "15m") -> DataFrame:
     """What is built from what: ``base`` from ``tick``, and its larger multiples from ``base``."""
     is_base = F.col("interval_name") == base

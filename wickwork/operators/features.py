@@ -33,6 +33,7 @@ from wickwork.operators.blocks import (
     lay_out,
     task_count,
 )
+from wickwork.operators.rows import join_lookup
 from wickwork.session import ship_package
 
 STATE = "state"
@@ -105,7 +106,7 @@ def resume_features(
         *SERIES, F.col("open_time").alias("_start"), (F.col(POSITION) - 1).alias(_SKIPPED), STATE
     )
     remaining = (
-        candles.join(starts, SERIES, "left")
+        join_lookup(candles, starts, SERIES, "open_time", "left")
         .where(F.col("_start").isNull() | (F.col("open_time") >= F.col("_start")))
         .withColumn(STATE, F.when(F.col("open_time") == F.col("_start"), F.col(STATE)))
         .fillna({_SKIPPED: 0})
@@ -138,7 +139,6 @@ class _Pass:
     def evaluated(self) -> tuple[Feature, ...]:
         """A saved state must serve any later features, so saving runs every recurrence."""
         stateful = [name for name, formula in FORMULAS.items() if formula.level]
-        stateful = [name for name in stateful if FORMULAS[name].data_type == "double"]
         return (*self.features, *stateful) if self.saves_state else self.features
 
     def run(self, candles: DataFrame) -> Blocks:
@@ -159,7 +159,7 @@ class _Pass:
         fields = [
             *rows.select(*self.keep, BLOCK).dtypes,
             (POSITION, "bigint"),
-            *((str(feature), _formula(feature).data_type) for feature in self.features),
+            *((str(feature), "double") for feature in self.features),
             *([(STATE, "array<double>")] if self.saves_state else []),
         ]
         computed = _in_order(rows).mapInArrow(self._emit_rows, _ddl(fields))

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from wickwork.functions.columns import above, below, holds
 from wickwork.keys import CANDLE, SERIES, SIGNAL_MOMENT
-from wickwork.operators.blocks import POSITION, running_max
+from wickwork.operators.blocks import POSITION, running_max, running_sum
+from wickwork.operators.candles import in_time_order
 from wickwork.operators.features import Derivation, Feature, Past, compute_features, feature_blocks
 from wickwork.operators.rows import first_per_key
 
@@ -39,13 +40,10 @@ def to_long(wide: DataFrame, names: Sequence[str] = NAMES) -> DataFrame:
 
 def to_wide(long: DataFrame, names: Sequence[str] = NAMES) -> DataFrame:
     """Stored indicator rows back as one column per indicator."""
-    return (
-        long.where(F.col("indicator").isin(*names))
-        .withColumn("indicator", F.lower("indicator"))
-        .groupBy(*CANDLE, "close_time")
-        .pivot("indicator", [name.lower() for name in names])
-        .max("indicator_value")
-    )
+    indicator, value = F.col("indicator"), F.col("indicator_value")
+    # Unlike ``pivot``, this folds a candle's rows into one before the shuffle.
+    columns = (F.max(F.when(indicator == name, value)).alias(name.lower()) for name in names)
+    return long.where(indicator.isin(*names)).groupBy(*CANDLE, "close_time").agg(*columns)
 
 
 INDICATOR_ROWS = Derivation([name.lower() for name in NAMES], ["close_time"], to_long)
@@ -88,16 +86,22 @@ def squeezes(candles: DataFrame) -> DataFrame:
     )
 
 
-def volume_divergence(candles: DataFrame) -> DataFrame:
-    """Exact on-balance volume, and whether it has lately moved against the price."""
-    price, flow = F.col("price_direction"), F.col("obv_direction")
+def volume_divergence(candles: DataFrame, period: int = 14) -> DataFrame:
+    """Exact on-balance volume, and whether it has moved against the price over ``period``."""
+    blocks = in_time_order(candles, "close_price", "volume", lookback=period)
+    close, previous, volume = F.col("close_price"), blocks.lag("close_price"), F.col("volume")
+    blocks = blocks.with_columns(
+        flow=F.when(close > previous, volume).when(close < previous, -volume).otherwise(0),
+        rise=close - blocks.lag(close, period),
+    )
+    rise, inflow = F.col("rise"), F.sum("flow").over(blocks.window.rowsBetween(1 - period, 0))
+    blocks = blocks.with_columns(inflow=inflow).with_running(obv=running_sum("flow"))
     divergence = (
-        F.when((price > 0) & (flow < 0), "BEARISH")
-        .when((price < 0) & (flow > 0), "BULLISH")
-        .when(price.isNotNull(), "NONE")
+        F.when((rise > 0) & (F.col("inflow") < 0), "BEARISH")
+        .when((rise < 0) & (F.col("inflow") > 0), "BULLISH")
+        .when(rise.isNotNull(), "NONE")
     )
-    rows = compute_features(candles, ["exact_obv", "price_direction", "obv_direction"])
-    return rows.select(*CANDLE, F.col("exact_obv").alias("obv"), divergence.alias("divergence"))
+    return blocks.result().select(*CANDLE, "obv", divergence.alias("divergence"))
 
 
 def trend_lines(candles: DataFrame, deviations: float = 2) -> DataFrame:

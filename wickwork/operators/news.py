@@ -52,16 +52,20 @@ def tag_titles(articles: DataFrame, terms: DataFrame, key: str = "news_id") -> D
     )
 
 
-def map_coins(articles: DataFrame, symbols: DataFrame) -> DataFrame:
-    """One row per article and pair that its title names, as sure as the best alias used."""
-    aliases = symbols.select("symbol_id", F.explode("aliases").alias("alias")).select(
+def aliases(symbols: DataFrame) -> DataFrame:
+    """The lower-cased words that mean each pair; a relevance that is not given is 1."""
+    return symbols.select("symbol_id", F.explode("aliases").alias("alias")).select(
         "symbol_id",
         F.lower("alias.token").alias("token"),
         F.coalesce("alias.relevance", F.lit(1.0)).alias("relevance"),
     )
+
+
+def map_coins(articles: DataFrame, symbols: DataFrame) -> DataFrame:
+    """One row per article and pair that its title names, as sure as the best alias used."""
     return (
         articles.select("news_id", F.explode(tokens("title")).alias("token"))
-        .join(aliases, "token")
+        .join(aliases(symbols), "token")
         .groupBy("news_id", "symbol_id")
         .agg(F.max("relevance").alias("confidence"))
     )

@@ -1,4 +1,4 @@
-"""Choosing among and numbering rows, in ways that do not depend on their physical order."""
+"""Choosing among, numbering and joining rows, in ways that ignore their physical order."""
 
 from __future__ import annotations
 
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from wickwork.operators.blocks import block_rows
 
+_SALT, _SALTS = "_salt", 32
+
 
 def top_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], count: int, rank: str
@@ -40,5 +42,31 @@ def with_new_ids(
     return rows.withColumn(column, turn * lanes + lane + (after + 1))
 
 
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join with a much smaller table on keys of which one may be hot. See ``spread_join_keys``."""
+    rows, lookup, keys = spread_join_keys(rows, lookup, keys, spread_by)
+    return rows.join(lookup, keys, how).drop(_SALT)
+
+
+def spread_join_keys(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """The two sides and the keys of a join in which no task gets all the rows of a key.
+
+    ``lookup`` is broadcast if it is known to be within Spark's limit, so store it first. Otherwise
+    it is copied for each value of a salt, and ``rows`` draw theirs from the column ``spread_by``.
+    """
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit:
+        return rows, F.broadcast(lookup), list(keys)
+    return (
+        rows.withColumn(_SALT, F.pmod(F.hash(spread_by), _SALTS)),
+        lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1)))),
+        [*keys, _SALT],
+    )
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)

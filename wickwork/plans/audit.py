@@ -2,20 +2,53 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickwork.functions.columns import all_present, any_of
+from wickwork.functions.columns import all_present, any_of, holds
 from wickwork.keys import CANDLE, LEVELS
 from wickwork.operators.candles import has_impossible_prices
-from wickwork.operators.rows import union_all
+from wickwork.operators.indicators import NAMES
+from wickwork.operators.rows import join_lookup, union_all
 from wickwork.operators.trades import takes_a_side
-from wickwork.plans.common import stored_signals, with_names
+from wickwork.plans import derived, layers
+from wickwork.plans.common import stored_articles, stored_signals, with_names
+from wickwork.plans.indicators import indicator_product
 from wickwork.sources import tables
+from wickwork.sources.folders import materialize
+from wickwork.sources.literal import small_table
+from wickwork.sources.tiers import CandleSet
 from wickwork.sources.warehouse import Table, Warehouse
 from wickwork.strategy import BEARISH, BULLISH, BUY, EXPIRED, LOSS, PENDING, SELL, SIDEWAY, WIN
 
 
+class Child(NamedTuple):
+    """A table, and its columns that refer to rows of other tables."""
+
+    spec: tables.TableSpec
+    columns: tuple[str, ...]
+
+
+CHILDREN = {
+    "indicator": Child(tables.INDICATORS, ("symbol_id", "interval_id", "indicator")),
+    "metric_value": Child(tables.LOGGED_RULE_VALUES, ("symbol_id", "interval_id", "metric_id")),
+    "mapping": Child(tables.ARTICLE_COINS, ("symbol_id", "news_id")),
+    "weighted": Child(tables.WEIGHTED_SENTIMENT, ("symbol_id", "news_id")),
+    "aggregated": Child(tables.SENTIMENT_WINDOWS, ("symbol_id",)),
+}
+
+# A clean-up to assess unless another is given: by referring column, the parent rows that would go.
+EXAMPLE_CLEAN_UP = {
+    "symbol_id": "last_open_time IS NULL OR last_open_time < TIMESTAMP '2024-08-15 00:00:00Z'",
+    "interval_id": "interval_name = '30m'",
+    "metric_id": "metric_weight < 0",
+    "news_id": "created_date < TIMESTAMP '2024-08-01 00:00:00Z'",
+    "indicator": "indicator = 'EMA21'",
+}
+
+
 def check_constraints(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Store a report of broken references, labels, prices, lengths and keys; returns it."""
     store = Warehouse(spark, source, warehouse)
@@ -35,6 +68,88 @@ def check_keys(spark: SparkSession, source: str, warehouse: str | None = None) -
     return union_all(_key_counts(table) for table in every_table if not table.is_blank())
 
 
+def check_foreign_keys(
+    spark: SparkSession,
+    source: str,
+    warehouse: str | None = None,
+    clean_up: dict[str, str] = EXAMPLE_CLEAN_UP,
+) -> DataFrame:
+    """Per reference of the derived tables, count the broken ones and those a clean-up would break.
+
+    ``clean_up`` holds SQL conditions on the parent tables; pairs also have the ``last_open_time``
+    of their current candles. Nothing is deleted. The broken rows are stored in ``orphan_rows``.
+    """
+    store = Warehouse(spark, source, warehouse)
+    if store.table(tables.INDICATORS).is_blank():
+        derived.update(CandleSet(store), [indicator_product(store)])
+    layers.stored_windows(store)
+
+    # Rows are counted per value first, so that a parent of very many rows is joined once.
+    reference, value = ["table_name", "column_name"], ["column_name", "value"]
+    referring = union_all(_referring(store, name, child) for name, child in CHILDREN.items())
+    used = referring.groupBy("table_name", *value).count()
+    used = materialize(used.join(_parents(store, clean_up), value, "left"))
+    broken = materialize(used.where(F.isnull("is_doomed")))
+    if not broken.isEmpty():
+        orphans = join_lookup(referring, broken, ["table_name", *value], "row_key", "left_semi")
+    else:
+        orphans = referring.limit(0)
+    store.table(tables.ORPHANS).overwrite(orphans)
+
+    def rows_where(condition: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(condition, F.col("count"))))
+
+    listed = [(name, column) for name, child in CHILDREN.items() for column in child.columns]
+    listed = small_table(spark, listed, "table_name string, column_name string")
+    return (
+        used.unionByName(listed, allowMissingColumns=True)
+        .groupBy(*reference)
+        .agg(
+            rows_where(F.lit(True)).alias("checked"),
+            rows_where(F.isnull("is_doomed")).alias("orphans"),
+            rows_where(F.col("is_doomed")).alias("at_risk"),
+            F.count_if("is_doomed").alias("parents_in_use"),
+        )
+    )
+
+
+def _referring(store: Warehouse, name: str, child: Child) -> DataFrame:
+    """One row per row of the table and referring column."""
+    row_key = F.to_json(F.struct(*child.spec.key), {"timeZone": "UTC"})
+    return union_all(
+        store.read(child.spec).select(
+            F.lit(name).alias("table_name"),
+            F.lit(column).alias("column_name"),
+            row_key.alias("row_key"),
+            F.col(column).cast("string").alias("value"),
+        )
+        for column in child.columns
+    )
+
+
+def _parents(store: Warehouse, clean_up: dict[str, str]) -> DataFrame:
+    """Every value that may be referred to, and whether the clean-up would delete its row."""
+    newest = F.max("open_time").alias("last_open_time")
+    activity = store.read(tables.CANDLES).groupBy("symbol_id").agg(newest)
+    parents = {
+        "symbol_id": store.read(tables.SYMBOLS).join(activity, "symbol_id", "left"),
+        "interval_id": store.read(tables.INTERVALS),
+        "metric_id": store.read(tables.RULES),
+        "news_id": stored_articles(store),
+        "indicator": small_table(store.spark, [(name,) for name in NAMES], "indicator string"),
+    }
+    if unknown := clean_up.keys() - parents.keys():
+        raise ValueError(f"no table is referred to by {sorted(unknown)}")
+    return union_all(
+        rows.select(
+            F.lit(column).alias("column_name"),
+            F.col(column).cast("string").alias("value"),
+            holds(F.expr(clean_up.get(column, "false"))).alias("is_doomed"),
+        )
+        for column, rows in parents.items()
+    )
+
+
 def _candles(store: Warehouse) -> DataFrame:
     rules = {**_references(), "bad_prices": has_impossible_prices() | (F.col("volume") < 0)}
     return union_all(
@@ -86,12 +201,13 @@ def _pages(store: Warehouse) -> DataFrame:
 
 
 def _key_counts(table: Table) -> DataFrame:
-    copies = table.read().groupBy(*table.spec.key).count()
+    key = table.spec.natural_key or table.spec.key
+    copies = table.read().groupBy(*key).count()
 
     def rows_where(condition: Column, rows: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, rows)), F.lit(0))
 
-    count, has_key = F.col("count"), all_present(table.spec.key)
+    count, has_key = F.col("count"), all_present(key)
     return copies.agg(
         F.lit(table.spec.name).alias("table_name"),
         rows_where(F.lit(True), count).alias("row_count"),

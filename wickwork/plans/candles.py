@@ -7,16 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickwork.functions.times import in_range, moment
 from wickwork.keys import AMOUNTS, CANDLE
 from wickwork.operators import candles
 from wickwork.operators.rows import union_all
 from wickwork.plans.common import interval_scope, pair_scope, with_names
 from wickwork.sources import tables
+from wickwork.sources.spans import Spans, period
 from wickwork.sources.warehouse import Warehouse
 
 TIERS = {"current": tables.CANDLES, "history": tables.CANDLE_HISTORY}
-WATCH_LIST_SIZE = 3
+
+# What ``slice_series`` shows if given neither pairs nor times: this many pairs, over this period.
+WATCH_LIST_SIZE, WATCH_PERIOD = 3, ("2024-07-01", "2024-08-30")
+# Where a trial of archiving cuts. A warehouse that is kept has to be told.
+TRIAL_CUTOFF = "2024-08-15"
 
 
 def full_kline_history(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
@@ -31,16 +35,18 @@ def slice_series(
     warehouse: str | None = None,
     pairs: Sequence[str] | None = None,
     intervals: Sequence[str] = ("1h", "2h"),
-    start: str = "2024-07-01",
-    end: str = "2024-08-30",
+    start: str | None = None,
+    end: str | None = None,
 ) -> DataFrame:
     """Chart candles of both tiers from ``start`` up to ``end``, by default of the busiest pairs."""
     store = Warehouse(spark, source, warehouse)
+    if pairs is None and start is None and end is None:
+        start, end = WATCH_PERIOD
     of_pairs = pair_scope(store, _busiest_pairs(store) if pairs is None else pairs)
     of_intervals = interval_scope(store, intervals)
 
     def wanted(rows: DataFrame) -> DataFrame:
-        return of_pairs(of_intervals(rows.where(in_range("open_time", start, end))))
+        return of_pairs(of_intervals(period("open_time", start, end)(rows)))
 
     united = candles.unite_tiers(*(store.read(spec, wanted) for spec in TIERS.values()))
     return with_names(store, united).select("symbol_name", "interval_name", "open_time", *AMOUNTS)
@@ -62,7 +68,7 @@ def reconcile_timeframes(
 def kline_gaps(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """The holes that neither tier fills, and so a replay or backfill must."""
     store = Warehouse(spark, source, warehouse)
-    listed = union_all(store.read(spec) for spec in TIERS.values())
+    listed = union_all(store.read(spec).select(*tables.CANDLES.types) for spec in TIERS.values())
     return candles.find_gaps(listed, store.read(tables.INTERVALS))
 
 
@@ -82,24 +88,42 @@ def return_quantiles(spark: SparkSession, source: str, warehouse: str | None = N
 
 
 def archive_klines(
-    spark: SparkSession, source: str, warehouse: str | None = None, cutoff: str = "2024-08-15"
+    spark: SparkSession, source: str, warehouse: str | None = None, cutoff: str | None = None
 ) -> DataFrame:
-    """Move the candles that opened before ``cutoff`` to the history table; returns both tiers.
-
-    History is written first. A stop in between leaves the candles in both tiers, which readers
-    allow for, and a rerun finishes the move.
-    """
+    """Move the candles that opened before ``cutoff`` to the history table; returns both tiers."""
     store = Warehouse(spark, source, warehouse)
-    current, is_old = store.read(tables.CANDLES), F.col("open_time") < moment(cutoff)
-    if not current.where(is_old).isEmpty():
-        store.table(tables.CANDLE_HISTORY).upsert(current.where(is_old))
-        store.table(tables.CANDLES).overwrite(current.where(~is_old))
+    archive(store, archive_cutoff(cutoff, warehouse))
     return union_all(
         store.read(spec).select(F.lit(tier).alias("tier"), *CANDLE, "close_time", *AMOUNTS)
         for tier, spec in TIERS.items()
     )
 
 
+def archive_cutoff(cutoff: str | None, warehouse: str | None) -> str:
+    if warehouse and not cutoff:
+        raise ValueError("archiving in a warehouse needs a cutoff")
+    return cutoff or TRIAL_CUTOFF
+
+
+def archive(store: Warehouse, cutoff: str) -> None:
+    """Only the moved candles are read and written; the current table is not rewritten.
+
+    History is written first. A stop in between leaves the candles in both tiers, which readers
+    allow for, and a rerun finishes the move.
+    """
+    current = store.table(tables.CANDLES)
+    old = current.read(period("open_time", None, cutoff))
+    spans = Spans(old, "open_time")
+
+    def same_candles(rows: DataFrame) -> DataFrame:
+        return spans.of("open_time")(rows).join(old, CANDLE, "left_semi")
+
+    if spans.count:
+        moved = old.withColumn("was_current", F.lit(True))
+        store.table(tables.CANDLE_HISTORY).reconcile(moved, same_candles)
+        current.trim(cutoff)
+
+
 def _resampled(store: Warehouse) -> DataFrame:
     steps = candles.resampling_steps(store.read(tables.INTERVALS))
     return candles.resample(store.read(tables.CANDLES), steps)

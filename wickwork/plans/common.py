@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.operators import news, sentiment, trades
+from wickwork.operators import trades
 from wickwork.operators.baskets import LoggedBaskets
 from wickwork.operators.rules import load_rules
 from wickwork.sources import tables
-from wickwork.sources.warehouse import Scope, Warehouse, everything
+from wickwork.sources.spans import Scope
+from wickwork.sources.warehouse import Warehouse, everything
 
 # Unless told otherwise, models and patterns learn from before this time and are judged after it.
 HOLDOUT_START = "2024-08-15"
@@ -58,17 +59,6 @@ def stored_articles(store: Warehouse) -> DataFrame:
     return store.read(tables.ARTICLES).withColumnRenamed("id", "news_id")
 
 
-def current_weighted_sentiment(store: Warehouse) -> DataFrame:
-    """Sentiment per article and coin under today's dictionaries, computed without being stored."""
-    articles = stored_articles(store)
-    coins = news.map_coins(articles, store.read(tables.SYMBOLS))
-    return sentiment.weigh(articles, coins, store.read(tables.TERMS))
-
-
-def current_sentiment_windows(store: Warehouse) -> DataFrame:
-    return sentiment.aggregate(current_weighted_sentiment(store))
-
-
 def _scope(dimension: DataFrame, prefix: str, names: Sequence[str]) -> Scope:
     """The ids are looked up first: a filter on literals reaches the scan, and a join does not."""
     members = dimension.where(F.col(f"{prefix}_name").isin(list(names)))

@@ -1,4 +1,8 @@
-"""The whole chain from the raw feed to settled signals, as one job for a scheduler to call."""
+"""Whole chains from raw input to finished tables, each as one job for a scheduler to call.
+
+Every stage finds for itself what its table lacks, so a job may be stopped anywhere and simply
+started again.
+"""
 
 from __future__ import annotations
 
@@ -7,13 +11,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickwork.keys import LEVELS, SERIES, SIGNAL_MOMENT
-from wickwork.operators import settlement, trades
-from wickwork.operators.indicators import INDICATOR_ROWS
-from wickwork.plans import derived, ingest, signals
+from wickwork.keys import CANDLE, LEVELS, SERIES, SIGNAL_MOMENT
+from wickwork.operators import scoring, sentiment, settlement, trades
+from wickwork.operators.rows import union_all
+from wickwork.operators.rules import active_rules
+from wickwork.plans import derived, indicators, ingest, layers, news, signals
+from wickwork.plans.candles import archive, archive_cutoff
 from wickwork.plans.common import pair_scope
 from wickwork.sources import tables
-from wickwork.sources.warehouse import Scope, Warehouse
+from wickwork.sources.spans import Scope, Spans
+from wickwork.sources.tiers import CandleSet
+from wickwork.sources.warehouse import Table, Warehouse, everything
 from wickwork.strategy import DEFAULT_STRATEGY, Strategy
 
 
@@ -26,34 +34,107 @@ def run_all_coins(
 ) -> DataFrame:
     """Update candles, indicators, rule values, signals and results; returns a tally per series.
 
-    Each stage finds for itself what its table lacks and commits it in one step, so the job may be
-    stopped anywhere and simply started again. ``pairs`` confines a run to some pairs. A signal has
-    the id of its candle, and a result that of its signal.
+    ``pairs`` confines a run to some pairs. A signal has the id of its candle, and a result that of
+    its signal.
     """
     store = Warehouse(spark, source, warehouse)
     scope = pair_scope(store, pairs)
-
     ingest.load_feed(store, store.read(tables.FEED), scope)
-    derived.catch_up(store.table(tables.INDICATORS), INDICATOR_ROWS, scope)
-    signals.update_rule_values(store, scope)
-    signals.update_signals(store, strategy, scope)
-    _update_results(store, strategy, scope)
-
-    issued, results = store.read(tables.SIGNALS, scope), store.read(tables.SIGNAL_RESULTS, scope)
-    settled = trades.with_results(issued, results.select(settlement.RESULT_COLUMNS))
+    _derive_all(CandleSet(store), strategy, pairs)
+    settled = _with_status(store.table(tables.SIGNALS), store.table(tables.SIGNAL_RESULTS), scope)
     return settled.groupBy(*SERIES, "signal_type").agg(*settlement.tally())
 
 
-def _update_results(store: Warehouse, strategy: Strategy, scope: Scope) -> None:
-    """Settle all signals anew, since a late candle can revise a signal or overturn its result."""
-    issued = trades.as_signals(store.read(tables.SIGNALS, scope)).where(trades.takes_a_side())
-    settled = settlement.settle(
-        issued.select("prediction_id", *SIGNAL_MOMENT, "signal_type", *LEVELS),
-        store.read(tables.CANDLES, scope),
-        store.read(tables.INTERVALS),
-        strategy.horizon,
+def run_daily_update(
+    spark: SparkSession,
+    source: str,
+    warehouse: str | None = None,
+    cutoff: str | None = None,
+    strategy: Strategy = DEFAULT_STRATEGY,
+) -> DataFrame:
+    """Archive up to ``cutoff``, load the feed and update all tables; returns the changed signals.
+
+    Those are the new ones and the ones whose type or status is now another. Every series counts
+    from its oldest candle in either tier.
+    """
+    cutoff, store = archive_cutoff(cutoff, warehouse), Warehouse(spark, source, warehouse)
+    candles = CandleSet.adopt_history(store)
+    issued, results = store.table(tables.SIGNALS), store.table(tables.SIGNAL_RESULTS)
+    # An update that was stopped has left the state from which it began.
+    if not (began := issued.note("update").get("versions")):
+        _derive_all(candles, strategy)
+        began = [issued.version, results.version]
+        issued.set_note("update", versions=began)
+
+    archive(store, cutoff)
+    ingest.load_feed(store, store.read(tables.FEED))
+    _derive_all(candles, strategy)
+    issued.set_note("update")
+
+    rewritten = issued.since(began[0]), results.since(began[1])
+    spans = Spans(union_all(rows.select(SIGNAL_MOMENT) for rows in rewritten), "signal_time")
+    old = _with_status(issued.as_of(began[0]), results.as_of(began[1]), spans.of("signal_time"))
+    old = old.selectExpr(*CANDLE, "signal_type AS old_type", "current_status AS old_status")
+    return (
+        _with_status(issued, results, spans.of("signal_time"))
+        .withColumnsRenamed({"signal_type": "new_type", "current_status": "new_status"})
+        .join(old, CANDLE, "left")
+        .where("NOT (old_type <=> new_type AND old_status <=> new_status)")
+        .select(
+            *CANDLE, "prediction_id", "old_type", "old_status", "new_type", "new_status", "pnl_pct"
+        )
+    )
+
+
+def run_all_news(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+    """Load the crawled pages and update all sentiment layers; returns the windows.
+
+    ``new_articles`` counts those in a window that the source's article table does not have.
+    """
+    store = Warehouse(spark, source, warehouse)
+    news.load_pages(store)
+    layers.update_sentiment(store)
+    added = store.table(tables.ARTICLES).added().select(F.col("id").alias("news_id"))
+    counted = store.read(tables.WEIGHTED_SENTIMENT).join(added, "news_id", "left_semi")
+    return sentiment.with_count(store.read(tables.SENTIMENT_WINDOWS), counted, "new_articles")
+
+
+def run_news_signals(
+    spark: SparkSession,
+    source: str,
+    warehouse: str | None = None,
+    strategy: Strategy = DEFAULT_STRATEGY,
+    news_weight: float = 1.0,
+) -> DataFrame:
+    """Issue and settle signals from the rules and the stored sentiment together; returns them.
+
+    ``technical_type`` is what the rules alone would have signalled.
+    """
+    store = Warehouse(spark, source, warehouse)
+    windows, rules = layers.stored_windows(store), active_rules(store.read(tables.RULES))
+    issued = derived.Product(
+        store.table(tables.NEWS_SIGNALS),
+        scoring.news_signal_rows(rules, windows.read(), strategy, news_weight),
+        {"settings": repr((rules, strategy, news_weight)), "news": windows.version},
     )
-    results = settled.where(F.isnotnull("result_status")).select(
-        F.col("prediction_id").alias("id"), "symbol_id", *settlement.RESULT_COLUMNS
+    candles, results = CandleSet(store), store.table(tables.NEWS_SIGNAL_RESULTS)
+    derived.update(candles, [issued])
+    derived.update_results(candles, issued, results, strategy.horizon)
+    verdict = ["sentiment", "market_score", "technical_type", "signal_type", "guard", *LEVELS]
+    return _with_status(issued.table, results).selectExpr(
+        *CANDLE, *verdict, "current_status AS status", "pnl_pct", "confirmed_at"
     )
-    store.table(tables.SIGNAL_RESULTS).reconcile(results, scope)
+
+
+def _derive_all(candles: CandleSet, strategy: Strategy, pairs: Sequence[str] | None = None) -> None:
+    store = candles.store
+    issued = signals.signal_product(store, strategy)
+    products = [indicators.indicator_product(store), signals.rule_value_product(candles), issued]
+    derived.update(candles, products, pairs)
+    results = store.table(tables.SIGNAL_RESULTS)
+    derived.update_results(candles, issued, results, strategy.horizon, pairs)
+
+
+def _with_status(issued: Table, results: Table, scope: Scope = everything) -> DataFrame:
+    outcomes = results.read(scope).select(settlement.RESULT_COLUMNS)
+    return trades.with_current_status(issued.read(scope), outcomes)

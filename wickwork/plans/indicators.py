@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from wickwork.functions.columns import holds
 from wickwork.keys import AMOUNTS, CANDLE, SERIES
-from wickwork.operators import indicators
+from wickwork.operators import indicators, sentiment
 from wickwork.operators.features import compute_features
-from wickwork.operators.rows import top_per_key, union_all
-from wickwork.plans import derived, ingest
+from wickwork.operators.rows import join_lookup, top_per_key, union_all
+from wickwork.plans import derived, ingest, layers, signals
 from wickwork.plans.common import with_names
 from wickwork.sources import tables
 from wickwork.sources.folders import materialize, scratch_scope
+from wickwork.sources.tiers import CandleSet
 from wickwork.sources.warehouse import Table, Warehouse
 
 EXPORT_PRECISION, EXPORT_SCALE = 18, 8
@@ -83,9 +84,36 @@ def market_snapshot(
 
 def compute_indicators(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Store every indicator of every candle, one row per value; returns the table."""
-    table = Warehouse(spark, source, warehouse).table(tables.INDICATORS)
-    derived.catch_up(table, indicators.INDICATOR_ROWS)
-    return table.read()
+    store = Warehouse(spark, source, warehouse)
+    derived.update(CandleSet(store), [indicator_product(store)])
+    return store.read(tables.INDICATORS)
+
+
+def build_feature_table(
+    spark: SparkSession, source: str, warehouse: str | None = None
+) -> DataFrame:
+    """Store model input: each candle with its indicators, fired rules and news as of its close.
+
+    All values come from the stored tables as they are. Only an absent table is computed first.
+    """
+    store = Warehouse(spark, source, warehouse)
+    candles = CandleSet(store)
+    products = [indicator_product(store), signals.rule_value_product(candles)]
+    derived.update(candles, [product for product in products if product.table.is_blank()])
+
+    names = [name.upper() for name in tables.MAIN_INDICATORS]
+    wide = indicators.to_wide(store.read(tables.INDICATORS), names).drop("close_time")
+    fired = (
+        store.read(tables.RULE_VALUES)
+        .where(F.col("metric_value") == 1)
+        .join(store.read(tables.RULES).select("metric_id", "metric_code"), "metric_id")
+        .groupBy(*CANDLE)
+        .agg(F.array_join(F.sort_array(F.collect_list("metric_code")), ",").alias("fired_codes"))
+    )
+    rows = store.read(tables.CANDLES).join(wide, CANDLE, "left").join(fired, CANDLE, "left")
+    rows = sentiment.with_sentiment(rows, layers.stored_windows(store).read(), "close_time")
+    store.table(tables.FEATURES).overwrite(rows.fillna({"fired_codes": ""}))
+    return store.read(tables.FEATURES)
 
 
 def candles_with_indicators(
@@ -102,16 +130,12 @@ def refresh_indicators(spark: SparkSession, source: str, warehouse: str | None =
 
     Those are a series' values from its earliest fed candle on. ``is_new`` marks the fed candles.
     """
-    store = Warehouse(spark, source, warehouse)
-    table, candles = store.table(tables.INDICATORS), store.table(tables.CANDLES)
-    derived.catch_up(table, indicators.INDICATOR_ROWS)
-    fed_earlier = candles.added()
+    store = Warehouse(spark, source, warehouse).kept()
+    candles, product = CandleSet(store), indicator_product(store)
+    derived.update(candles, [product])
     ingest.load_feed(store, store.read(tables.FEED))
-    fed = candles.added()
-    with scratch_scope():
-        new = fed.join(fed_earlier, CANDLE, "left_anti")
-        derived.revise(table, indicators.INDICATOR_ROWS, candles.read(), new)
-    return _affected_values(table, fed, stored=candles.original())
+    derived.update(candles, [product])
+    return _affected_values(product.table, candles.current.added(), candles.current.original())
 
 
 def export_indicator_families(
@@ -154,6 +178,10 @@ def export_indicator_families(
     )
 
 
+def indicator_product(store: Warehouse) -> derived.Product:
+    return derived.Product(store.table(tables.INDICATORS), indicators.INDICATOR_ROWS)
+
+
 def _report(store: Warehouse, *names: str) -> DataFrame:
     return compute_features(store.read(tables.CANDLES), names).select(*CANDLE, *names)
 
@@ -164,11 +192,10 @@ def _affected_values(table: Table, fed: DataFrame, stored: DataFrame) -> DataFra
     stored_ends = stored.groupBy(*SERIES).agg(F.max("open_time").alias("stored_until"))
     changes = materialize(derived.first_changes(fed).join(stored_ends, SERIES, "left"))
     is_inside = holds(F.col("open_time") <= F.col("stored_until"))
-    fills = fed.join(changes, SERIES).where(is_inside)
+    fills = join_lookup(fed, changes, SERIES, "open_time").where(is_inside)
     fills = materialize(fills.select(*CANDLE, F.lit(True).alias("fills_gap")))
     return (
-        table.read()
-        .join(changes, SERIES)
+        join_lookup(table.read(), changes, SERIES, "open_time")
         .where(derived.is_affected())
         .join(fills, CANDLE, "left")
         .withColumn("is_new", F.coalesce("fills_gap", ~is_inside))

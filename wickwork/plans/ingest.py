@@ -16,7 +16,9 @@ from wickwork.plans.common import pair_scope
 from wickwork.sources import feed, tables
 from wickwork.sources.folders import materialize, scratch_scope
 from wickwork.sources.literal import small_table
-from wickwork.sources.warehouse import Scope, Warehouse, everything
+from wickwork.sources.spans import Scope, Spans
+from wickwork.sources.tiers import CandleSet
+from wickwork.sources.warehouse import Warehouse, everything, without_keys_of
 
 DIMENSIONS = {
     "symbol": tables.SYMBOLS,
@@ -121,12 +123,18 @@ def decode(store: Warehouse, raw: DataFrame) -> DataFrame:
 
 
 def load_feed(store: Warehouse, raw: DataFrame, scope: Scope = everything) -> None:
-    with scratch_scope():
-        store.table(tables.CANDLES).append_new(scope(screen(store, raw)))
-
+    """Quarantine the bad messages, and add the candles that are neither stored nor archived.
 
-def screen(store: Warehouse, raw: DataFrame) -> DataFrame:
-    """Quarantine the bad messages among ``raw`` and return the candles of the good ones."""
-    messages = materialize(decode(store, raw).where(F.col("verdict") != feed.UNCLOSED))
-    store.table(tables.FEED_QUARANTINE).append_new(feed.rejected_messages(messages))
-    return feed.closed_candles(messages)
+    The first message for a candle wins over repeats and corrections.
+    """
+    candles = CandleSet(store)
+    with scratch_scope():
+        messages = materialize(decode(store, raw).where(F.col("verdict") != feed.UNCLOSED))
+        rejected, accepted = messages.where(feed.is_rejected()), scope(feed.accepted(messages))
+        store.table(tables.FEED_QUARANTINE).append_new(
+            rejected, materialized=True, first_by="msg_id"
+        )
+        if candles.has_archive:
+            archived = candles.archived(Spans(accepted, "open_time").of("open_time"))
+            accepted = materialize(without_keys_of(accepted, archived, CANDLE))
+        candles.current.append_new(accepted, materialized=True, first_by="msg_id")

@@ -1,7 +1,8 @@
 """Training, judging, saving and applying the supervised models.
 
 Every training run saves its model under ``<warehouse>/models`` and adds a row to ``model_runs``
-with its quality on the held-out rows. Scoring jobs use the newest saved model.
+with its quality on the held-out rows. Scoring jobs hold nothing out: they use a model of all the
+labelled rows, and learn a new one when those have grown.
 """
 
 from __future__ import annotations
@@ -9,7 +10,6 @@ from __future__ import annotations
 import logging
 import uuid
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +19,7 @@ from wickwork.learning.learners import Learner, TitleSentiment, TitleTopic, WinP
 from wickwork.operators import trades
 from wickwork.plans.common import HOLDOUT_START, stored_articles, stored_baskets, stored_trades
 from wickwork.sources import pages, tables
-from wickwork.sources.folders import materialize
+from wickwork.sources.folders import Folder, materialize
 from wickwork.sources.literal import small_table
 from wickwork.sources.warehouse import Warehouse
 
@@ -68,26 +68,26 @@ def score_news_with_model(
 ) -> DataFrame:
     """Score the title of every crawled page with a saved sentiment model.
 
-    Without ``model_path`` it is the warehouse's newest. If there is none yet, one is first learned
-    from the scores in the article table.
+    Without ``model_path`` it is a model of all the scores in the article table.
     """
     store, learner = Warehouse(spark, source, warehouse), TitleSentiment()
-    if model_path is None and _newest_model(store, learner) is None:
-        learn_title_sentiment(spark, source, store.folder.path)
+    if model_path is None:
+        model_path = _full_model(
+            store, learner, stored_articles(store), "news_id", "sentiment_score"
+        )
     articles = pages.parse_pages(store.read(tables.PAGES)).where(F.isnotnull("title"))
-    shown = ["page_id", "url", "title"]
-    scored = _apply(learner, model_path or _newest_model(store, learner), articles, shown)
+    scored = _apply(learner, model_path, articles, ["page_id", "url", "title"])
     return scored.withColumnRenamed("predicted", "sentiment_score")
 
 
 def score_open_signals(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
-    """How likely each pending signal is to win, by the newest saved model or a new one."""
+    """How likely each pending signal is to win, by a model of all finished trades."""
     store, learner = Warehouse(spark, source, warehouse), WinProbability()
-    if _newest_model(store, learner) is None:
-        predict_win_probability(spark, source, store.folder.path)
+    baskets = stored_baskets(store)
+    path = _full_model(store, learner, baskets.of(stored_trades(store)), "prediction_id", "won")
     waiting = trades.awaiting_result(store.read(tables.PREDICTIONS), store.read(tables.RESULTS))
-    signals = stored_baskets(store).of(waiting.where(trades.can_be_settled()))
-    scored = _apply(learner, _newest_model(store, learner), signals, ["prediction_id"])
+    signals = baskets.of(waiting.where(trades.can_be_settled()))
+    scored = _apply(learner, path, signals, ["prediction_id"])
     return scored.withColumnRenamed("predicted", "win_probability")
 
 
@@ -101,9 +101,8 @@ def _learn(
 
     model = path = None
     if training_rows := training.count():
-        model = learner.fit(training, training_rows)
-        path = (store.folder / "models" / learner.name / uuid.uuid4().hex).path
-        model.save(path)
+        folder = store.folder / "models" / learner.name / uuid.uuid4().hex
+        model, path = learner.fit(training, training_rows, folder), folder.path
 
     predicted = materialize(learner.predict(model, others.drop("teaches")))
     held_out = predicted.where(F.isnotnull("label"))
@@ -119,9 +118,16 @@ def _learn(
 
 def _apply(learner: Learner, path: str | None, rows: DataFrame, shown: list[str]) -> DataFrame:
     inputs = (value.alias(name) for name, value in learner.inputs().items())
-    return learner.predict(PipelineModel.load(path) if path else None, rows.select(*shown, *inputs))
-
-
-def _newest_model(store: Warehouse, learner: Learner) -> str | None:
-    runs = store.read(tables.MODEL_RUNS).where(F.col("model") == learner.name)
-    return runs.where(F.isnotnull("path")).agg(F.max_by("path", "created_at")).first()[0]
+    model = learner.load(Folder(rows.sparkSession, path)) if path else None
+    return learner.predict(model, rows.select(*shown, *inputs))
+
+
+def _full_model(
+    store: Warehouse, learner: Learner, rows: DataFrame, key: str, label: str
+) -> str | None:
+    """The path of a model that has learned from as many rows as there are; None without rows."""
+    is_current = (F.col("model") == learner.name) & (F.col("training_rows") == rows.count())
+    if store.read(tables.MODEL_RUNS).where(is_current).isEmpty():
+        _learn(store, learner, rows, key, F.col(label).cast("double"), teaches=F.lit(True))
+    runs = store.read(tables.MODEL_RUNS).where(is_current)
+    return runs.agg(F.max_by("path", "created_at")).first()[0]

@@ -25,19 +25,9 @@ def load_news(spark: SparkSession, source: str, warehouse: str | None = None) ->
     They are scored and tagged from the dictionaries. Pages that do not fit are quarantined.
     """
     store = Warehouse(spark, source, warehouse)
-    articles, terms = store.table(tables.ARTICLES), store.read(tables.TERMS)
-    with scratch_scope():
-        parsed = pages.parse_pages(store.read(tables.PAGES))
-        parsed = materialize(parsed.withColumn("reason", pages.rejection_reason()))
-        store.table(tables.PAGE_QUARANTINE).append_new(parsed.where(F.isnotnull("reason")))
-
-        kept = first_per_key(parsed.where(F.isnull("reason")), ["url"], "fetched_at", "page_id")
-        articles.append_new(
-            kept.join(news.score_titles(kept, terms, key="url"), "url")
-            .join(news.tag_titles(kept, terms, key="url"), "url")
-            .withColumnRenamed("lexicon_score", "sentiment_score")
-        )
-    return articles.added().select(
+    load_pages(store)
+    added = store.table(tables.ARTICLES).added()
+    return added.select(
         "id", "url", "title", "created_date", "view_number", "sentiment_score", "tag_name"
     )
 
@@ -52,3 +42,18 @@ def tag_articles(spark: SparkSession, source: str, warehouse: str | None = None)
     """At most one topic per article, from the keywords in its title."""
     store = Warehouse(spark, source, warehouse)
     return news.tag_titles(stored_articles(store), store.read(tables.TERMS))
+
+
+def load_pages(store: Warehouse) -> None:
+    articles, terms = store.table(tables.ARTICLES), store.read(tables.TERMS)
+    with scratch_scope():
+        parsed = pages.parse_pages(store.read(tables.PAGES))
+        parsed = materialize(parsed.withColumn("reason", pages.rejection_reason()))
+        store.table(tables.PAGE_QUARANTINE).append_new(parsed.where(F.isnotnull("reason")))
+
+        kept = first_per_key(parsed.where(F.isnull("reason")), ["url"], "fetched_at", "page_id")
+        articles.append_new(
+            kept.join(news.score_titles(kept, terms, key="url"), "url")
+            .join(news.tag_titles(kept, terms, key="url"), "url")
+            .withColumnRenamed("lexicon_score", "sentiment_score")
+        )

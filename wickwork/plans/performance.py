@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wickwork.functions.times import in_range
 from wickwork.operators import bootstrap, performance, trades
 from wickwork.operators.indicators import at_signals
 from wickwork.plans.common import (
@@ -22,6 +21,7 @@ from wickwork.plans.common import (
     with_names,
 )
 from wickwork.sources import tables
+from wickwork.sources.spans import period
 from wickwork.sources.warehouse import Warehouse
 
 
@@ -37,12 +37,13 @@ def find_signals(
 ) -> DataFrame:
     """The signals with their current status and result, narrowed by whichever filters are given."""
     store = Warehouse(spark, source, warehouse)
-    predictions = store.read(tables.PREDICTIONS, pair_scope(store, pairs))
+    of_pairs, in_period = pair_scope(store, pairs), period("signal_time", start, end)
+    predictions = store.read(tables.PREDICTIONS, lambda rows: of_pairs(in_period(rows)))
     found = trades.with_current_status(predictions, store.read(tables.RESULTS))
     for name, labels in {"signal_type": types, "current_status": statuses}.items():
         if labels is not None:
             found = found.where(F.col(name).isin(list(labels)))
-    return found.where(in_range("signal_time", start, end)).drop("status", "result_status")
+    return found.drop("status", "result_status")
 
 
 def signal_stats(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:

@@ -1,7 +1,7 @@
 """The sentiment layers (article, coin, weighted, window), and what they say about the market.
 
 Each layer is a table of its own, so a window can be traced to its articles and recomputed when
-weights change.
+weights change. The reports read those tables wherever the warehouse has them.
 """
 
 from __future__ import annotations
@@ -13,77 +13,101 @@ from pyspark.sql import functions as F
 
 from wickwork.functions.times import moment
 from wickwork.keys import CANDLE
-from wickwork.operators import news, sentiment
-from wickwork.plans.common import (
-    current_sentiment_windows,
-    current_weighted_sentiment,
-    interval_scope,
-    stored_articles,
-    stored_trades,
-)
+from wickwork.operators import sentiment
+from wickwork.plans import layers
+from wickwork.plans.common import interval_scope, stored_articles, stored_trades
 from wickwork.sources import tables
-from wickwork.sources.folders import materialize
+from wickwork.sources.literal import small_table
+from wickwork.sources.spans import Scope
 from wickwork.sources.warehouse import Warehouse
 
 
 def map_news_coins(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Store which coins each article's title mentions; returns the table."""
-    return _update_coins(Warehouse(spark, source, warehouse))
+    store = Warehouse(spark, source, warehouse)
+    layers.update_coins(store)
+    return store.read(tables.ARTICLE_COINS)
 
 
 def weight_news_sentiment(
     spark: SparkSession, source: str, warehouse: str | None = None
 ) -> DataFrame:
     """Store each article's sentiment per coin, weighted by source, relevance and topic."""
-    return _update_weighted(Warehouse(spark, source, warehouse)).drop("tag")
+    store = Warehouse(spark, source, warehouse)
+    layers.update_sentiment(store)
+    return store.read(tables.WEIGHTED_SENTIMENT).drop("tag")
 
 
 def aggregate_news_sentiment(
     spark: SparkSession, source: str, warehouse: str | None = None
 ) -> DataFrame:
     """Update all layers from the articles to one score per coin and two hours; returns the last."""
-    return _update_windows(Warehouse(spark, source, warehouse))
+    store = Warehouse(spark, source, warehouse)
+    layers.update_sentiment(store)
+    return store.read(tables.SENTIMENT_WINDOWS)
 
 
 def reweight_topics(
     spark: SparkSession,
     source: str,
     warehouse: str | None = None,
-    weights: DataFrame | None = None,
-    since: str = "1970-01-01",
+    *,
+    weights: dict[str, float],
+    since: str,
 ) -> DataFrame:
-    """Apply new topic weights to the articles published ``since`` a time; returns all windows.
+    """Give topics new weights for the articles published ``since`` a time; returns all windows.
 
-    ``weights`` has one row of ``tag`` and ``tag_weight`` per topic and defaults to the dictionary
-    as it is now. ``reweighted`` counts a window's articles that they apply to.
+    The weights are kept, apply to articles loaded later too, and override the dictionary and any
+    earlier reweighting of that period. ``reweighted`` counts a window's articles that they concern.
     """
-    store = Warehouse(spark, source, warehouse)
-    _update_windows(store)
-    if weights is None:
-        weights = news.dictionary(store.read(tables.TERMS), "tag", "tag", "tag_weight")
-
-    weighted = store.table(tables.WEIGHTED_SENTIMENT)
-    recent = weighted.read().where(F.col("event_time") >= moment(since))
-    changed = sentiment.with_scores(recent.drop("tag_weight").join(weights, "tag"))
-    weighted.upsert(changed)
-    revise_windows(store, changed)
-
-    per_window = sentiment.with_window(changed).groupBy(*sentiment.WINDOW_KEY)
-    return (
-        store.read(tables.SENTIMENT_WINDOWS)
-        .join(per_window.agg(F.count("*").alias("reweighted")), sentiment.WINDOW_KEY, "left")
-        .fillna({"reweighted": 0})
-    )
+    store = Warehouse(spark, source, warehouse).kept()
+    layers.update_sentiment(store)
+    weights = {tag.strip(" ").lower(): float(weight) for tag, weight in weights.items()}
+    dated = small_table(spark, list(weights.items()), "tag string, tag_weight double")
+
+    def concerned(time: str) -> Scope:
+        return lambda rows: rows.where(F.col("tag").isin(*weights) & (F.col(time) >= moment(since)))
+
+    dated = dated.withColumn("since", moment(since))
+    store.table(tables.TOPIC_WEIGHTS).reconcile(dated, concerned("since"))
+    layers.update_sentiment(store)
+    changed = store.read(tables.WEIGHTED_SENTIMENT, concerned("event_time"))
+    return sentiment.with_count(store.read(tables.SENTIMENT_WINDOWS), changed, "reweighted")
+
+
+def apply_dictionary_edits(
+    spark: SparkSession,
+    source: str,
+    warehouse: str | None = None,
+    symbols: DataFrame | None = None,
+    terms: DataFrame | None = None,
+) -> DataFrame:
+    """Bring all layers in line with edited aliases and terms; returns each window before and after.
+
+    ``symbols`` and ``terms`` are rows to put into the warehouse's dictionaries. Leave them out if
+    the dictionaries in the source folder were edited.
+    """
+    store = Warehouse(spark, source, warehouse).kept()
+    windows = layers.stored_windows(store)
+
+    def state(prefix: str) -> DataFrame:
+        shown = f"news_count AS {prefix}_count", f"sentiment_weighted AS {prefix}_sentiment"
+        return windows.read().selectExpr(*sentiment.WINDOW_KEY, *shown)
+
+    before = state("old")
+    for spec, edited in ((tables.SYMBOLS, symbols), (tables.TERMS, terms)):
+        if edited is not None:
+            store.table(spec).upsert(edited)
+    layers.update_sentiment(store)
+    compared = before.join(state("new"), sentiment.WINDOW_KEY, "full")
+    return compared.fillna(0, ["old_count", "new_count"])
 
 
 def trace_sentiment(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
-    """Every sentiment window traced back to the articles that made it."""
+    """Every stored sentiment window traced back to the articles that made it."""
     store = Warehouse(spark, source, warehouse)
-    weighted = current_weighted_sentiment(store)
-    weighted = materialize(weighted.select("news_id", "symbol_id", "event_time", "final_score"))
-    # Stored, the windows can be broadcast, or else Spark can split a burst's window in the join.
-    windows = materialize(sentiment.aggregate(weighted))
-    return sentiment.trace(windows, weighted, stored_articles(store))
+    windows = layers.stored_windows(store).read()
+    return sentiment.trace(windows, store.read(tables.WEIGHTED_SENTIMENT), stored_articles(store))
 
 
 def candles_with_sentiment(
@@ -91,7 +115,7 @@ def candles_with_sentiment(
 ) -> DataFrame:
     """Each candle with the last sentiment window that had finished at its close."""
     store = Warehouse(spark, source, warehouse)
-    candles, windows = store.read(tables.CANDLES), current_sentiment_windows(store)
+    candles, windows = store.read(tables.CANDLES), layers.sentiment_windows(store)
     return sentiment.with_sentiment(candles, windows, "close_time").select(
         *CANDLE, "window_end", "news_count", "sentiment_weighted"
     )
@@ -107,7 +131,7 @@ def sentiment_vs_returns(
     """How each coin's sentiment correlates with its return some candles later."""
     store = Warehouse(spark, source, warehouse)
     candles = store.read(tables.CANDLES, interval_scope(store, [interval]))
-    return sentiment.return_correlations(candles, current_sentiment_windows(store), leads)
+    return sentiment.return_correlations(candles, layers.sentiment_windows(store), leads)
 
 
 def news_price_reaction(
@@ -119,7 +143,7 @@ def news_price_reaction(
     """How hourly closes move in the hours after news, by topic and tone."""
     store = Warehouse(spark, source, warehouse)
     candles = store.read(tables.CANDLES, interval_scope(store, ["1h"]))
-    return sentiment.price_reactions(current_weighted_sentiment(store), candles, hours)
+    return sentiment.price_reactions(layers.weighted_sentiment(store), candles, hours)
 
 
 def performance_by_sentiment(
@@ -127,31 +151,4 @@ def performance_by_sentiment(
 ) -> DataFrame:
     """The results of trades signalled with, against and without the news."""
     store = Warehouse(spark, source, warehouse)
-    return sentiment.performance_by_stance(stored_trades(store), current_sentiment_windows(store))
-
-
-def revise_windows(store: Warehouse, changed: DataFrame) -> None:
-    """Aggregate anew, from the weighted table, the windows that hold a ``changed`` weighted row."""
-    touched = sentiment.with_window(changed).select(sentiment.WINDOW_KEY).distinct()
-    windows = sentiment.aggregate(store.read(tables.WEIGHTED_SENTIMENT))
-    # Spark moves this join below the aggregation whenever the touched windows can be broadcast.
-    revised = windows.join(touched, sentiment.WINDOW_KEY, "left_semi")
-    store.table(tables.SENTIMENT_WINDOWS).upsert(revised)
-
-
-def _update_coins(store: Warehouse) -> DataFrame:
-    table = store.table(tables.ARTICLE_COINS)
-    table.append_new(news.map_coins(stored_articles(store), store.read(tables.SYMBOLS)))
-    return table.read()
-
-
-def _update_weighted(store: Warehouse) -> DataFrame:
-    table, coins = store.table(tables.WEIGHTED_SENTIMENT), _update_coins(store)
-    table.append_new(sentiment.weigh(stored_articles(store), coins, store.read(tables.TERMS)))
-    return table.read()
-
-
-def _update_windows(store: Warehouse) -> DataFrame:
-    table = store.table(tables.SENTIMENT_WINDOWS)
-    table.reconcile(sentiment.aggregate(_update_weighted(store)))
-    return table.read()
+    return sentiment.performance_by_stance(stored_trades(store), layers.sentiment_windows(store))

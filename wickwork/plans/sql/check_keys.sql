@@ -7,7 +7,9 @@ WITH keys(table_name, key) AS (
     FROM fact_kline
     UNION ALL SELECT 'fact_kline_history', symbol_id || ' ' || interval_id || ' ' || open_time
     FROM fact_kline_history
-    UNION ALL SELECT 'fact_prediction', id FROM fact_prediction
+    UNION ALL SELECT 'fact_prediction',
+        symbol_id || ' ' || interval_id || ' ' || signal_time || ' ' || signal_type
+    FROM fact_prediction
     UNION ALL SELECT 'fact_prediction_result', prediction_id FROM fact_prediction_result
     UNION ALL SELECT 'fact_metric_value',
         symbol_id || ' ' || interval_id || ' ' || calculating_at || ' ' || metric_id

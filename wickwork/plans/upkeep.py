@@ -7,17 +7,20 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickwork.operators.rows import with_new_ids
+from wickwork.functions.times import utc_month
+from wickwork.operators.rows import union_all, with_new_ids
 from wickwork.operators.rules import STANDARD_RULES
-from wickwork.plans.derived import savepoints_of
+from wickwork.plans import ingest
 from wickwork.sources import database, tables
 from wickwork.sources.literal import small_table
-from wickwork.sources.warehouse import Warehouse
+from wickwork.sources.warehouse import Table, Warehouse
 
 # The pairs, and the timeframes with their lengths in seconds, that a new installation starts with.
 STARTING_PAIRS = "BTCUSDT ETHUSDT BNBUSDT PEPEUSDT XRPUSDT SOLUSDT DOGEUSDT LINKUSDT".split()
 STARTING_INTERVALS = {"15m": 900, "30m": 1800, "1h": 3600, "2h": 7200, "4h": 14400, "1d": 86400}
 
+LARGE_FACTS = tables.CANDLES, tables.CANDLE_HISTORY, tables.LOGGED_RULE_VALUES, tables.PREDICTIONS
+
 
 def create_source(spark: SparkSession, source: str) -> DataFrame:
     """Write the input tables that ``source`` lacks; returns its rule table.
@@ -82,12 +85,57 @@ def import_table(
     return target.added()
 
 
+def lay_out_fact_tables(
+    spark: SparkSession, source: str, warehouse: str | None = None
+) -> DataFrame:
+    """Store the large facts by timeframe and month, then load the feed; returns a row per slice.
+
+    From then on, loads and lookups open only the slices that they concern, however the source files
+    are arranged. Within a slice, a pair's rows lie together in time order.
+    """
+    store = Warehouse(spark, source, warehouse)
+    facts = [store.table(spec) for spec in LARGE_FACTS]
+    for table in filter(Table.reads_source, facts):
+        table.compact()
+    ingest.load_feed(store, store.read(tables.FEED))
+    return union_all(map(_slices, facts))
+
+
 def compact_tables(spark: SparkSession, source: str, warehouse: str) -> DataFrame:
     """Merge each table's loads into one; returns the folders that are no longer needed.
 
     Run it while nothing else writes. It deletes nothing, as a reader may still be using them.
     """
     store = Warehouse(spark, source, warehouse)
-    specs = [*tables.ALL.values(), *map(savepoints_of, tables.ALL.values())]
-    obsolete = [(spec.name, folder) for spec in specs for folder in store.table(spec).compact()]
+    obsolete = []
+    for table in map(store.table, [*tables.ALL.values(), *tables.COMPANIONS]):
+        if len(table.live_loads()) > 1:
+            table.compact()
+        live = {load.folder.path for load in table.live_loads()}
+        paths = (folder.path for folder in store.loads(table.spec))
+        obsolete += [(table.spec.name, path) for path in paths if path not in live]
     return small_table(spark, obsolete, "table_name string, folder string")
+
+
+def _slices(table: Table) -> DataFrame:
+    time, key = table.spec.dated_by, ["interval_id", "slice_month"]
+    added = table.added() if table.spec == tables.CANDLES else table.read().limit(0)
+    stored, added = (
+        rows.groupBy("interval_id", utc_month(time).alias("slice_month"))
+        for rows in (table.read(), added)
+    )
+    sizes = stored.agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("symbol_id").alias("pairs"),
+        F.min(time).alias("first_time"),
+        F.max(time).alias("last_time"),
+    )
+    return sizes.join(added.count(), key, "left").select(
+        F.lit(table.spec.name).alias("table_name"),
+        *key,
+        "row_count",
+        F.zeroifnull("count").alias("added"),
+        "pairs",
+        "first_time",
+        "last_time",
+    )

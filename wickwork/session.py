@@ -11,21 +11,16 @@ from weakref import WeakSet
 from pyspark import SparkContext, SparkFiles
 from pyspark.sql import SparkSession
 
+# The JVM compiles no longer method. A stage that evaluates a whole rule table would be interpreted,
+# several times slower, unless Spark splits it.
+CODE_SIZE_LIMIT = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # Recording the call site of every Column operation makes large plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-}
-
-# These change no result, only speed.
-_TUNING = {
-    # The JVM compiles no longer method. A stage that evaluates a whole rule table would be
-    # interpreted, several times slower, unless Spark splits it.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
-    # At any other value Spark measures the Arrow batch after every row, which costs more than
-    # filling it. The limit on rows per batch still applies.
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
+    **CODE_SIZE_LIMIT,
 }
 
 _PACKAGE = Path(__file__).parent
@@ -41,11 +36,9 @@ def start_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def tune(spark: SparkSession) -> None:
-    """Apply the speed settings that the session does not set itself."""
-    for name, value in _TUNING.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether the executors run inside the driver, and so see its memory and its local folders."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def ship_package(spark: SparkSession) -> None:

@@ -7,6 +7,7 @@ in epoch milliseconds, the boolean ``closed``, and ``open``, ``high``, ``low``,
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import UTC, datetime
 from typing import NamedTuple
 
@@ -17,7 +18,6 @@ from wickwork.functions.columns import computed_once, holds
 from wickwork.functions.times import bucket_start, plus_seconds
 from wickwork.keys import AMOUNTS, CANDLE
 from wickwork.operators.candles import has_impossible_prices
-from wickwork.operators.rows import first_per_key
 
 OK, UNCLOSED, UNKNOWN_SYMBOL = "ok", "unclosed", "unknown_symbol"
 
@@ -66,15 +66,26 @@ _STRICT_JSON = {
 
 
 def read_topic(
-    spark: SparkSession, servers: str, topic: str, starting_offsets: str = "earliest"
+    spark: SparkSession,
+    servers: str,
+    topic: str,
+    starting_offsets: str = "earliest",
+    ending_offsets: str | None = None,
+    batch_messages: int = 1_000_000,
+    options: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """A Kafka topic as a stream of raw messages. Needs Spark's Kafka connector."""
-    options = {
-        "kafka.bootstrap.servers": servers,
-        "subscribe": topic,
-        "startingOffsets": starting_offsets,
-    }
-    return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
+    """A Kafka topic as a stream of raw messages. Needs Spark's Kafka connector.
+
+    With ``ending_offsets`` it is a plain table of that range instead. ``options`` go to the
+    connector as they are, for instance ``kafka.sasl.jaas.config``.
+    """
+    if ending_offsets is None:
+        reader = spark.readStream.option("maxOffsetsPerTrigger", batch_messages)
+    else:
+        reader = spark.read.option("endingOffsets", ending_offsets)
+    address = {"kafka.bootstrap.servers": servers, "subscribe": topic}
+    settings = {**address, "startingOffsets": starting_offsets, **(options or {})}
+    return from_kafka_records(reader.load(format="kafka", **settings))
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -126,14 +137,8 @@ def is_rejected() -> Column:
     return ~F.col("verdict").isin(OK, UNCLOSED)
 
 
-def rejected_messages(messages: DataFrame) -> DataFrame:
-    return first_per_key(messages.where(is_rejected()), ["msg_id"])
-
-
-def closed_candles(messages: DataFrame) -> DataFrame:
-    """The loadable candles. The first message for a candle wins over repeats and corrections."""
-    accepted = messages.where(F.col("verdict") == OK)
-    return first_per_key(accepted, CANDLE, "msg_id").select(*CANDLE, "close_time", *AMOUNTS)
+def accepted(messages: DataFrame) -> DataFrame:
+    return messages.where(F.col("verdict") == OK)
 
 
 def _typed_fields(feed: DataFrame) -> DataFrame:

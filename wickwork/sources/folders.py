@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
+import re
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
@@ -11,6 +14,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wickwork.session import CODE_SIZE_LIMIT
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _WRITE_SETTINGS = {
@@ -18,10 +23,16 @@ _WRITE_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A few partitions are written side by side instead of sorting the rows by partition first.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
+    **CODE_SIZE_LIMIT,
 }
 
 _scoped_scratch: ContextVar[list[Folder] | None] = ContextVar("scoped_scratch", default=None)
 
+# Per session and setting: its own value, then those of the blocks that have changed it and not
+# ended.
+_setting_values: dict[tuple[str, str], list[str]] = {}
+_changing_settings = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -54,18 +65,34 @@ class Folder:
         file_system, path = self._resolve()
         if not file_system.exists(path):
             return []
-        names = sorted(status.getPath().getName() for status in file_system.listStatus(path))
+        # One string for the whole folder spares three calls into the JVM for every entry.
+        java = self.spark.sparkContext._jvm
+        paths = getattr(java, "org.apache.hadoop.fs.FileUtil").stat2Paths(
+            file_system.listStatus(path)
+        )
+        listed = getattr(java, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        names = sorted(entry.rpartition("/")[2] for entry in re.split(r",(?=\w+:/)", listed))
         return [self / name for name in names if name.startswith(prefix)]
 
+    def stamp(self) -> str:
+        """A value that changes when files are added, removed or replaced here."""
+        file_system, path = self._resolve()
+        if not file_system.exists(path):
+            return ""
+        changed = file_system.getFileStatus(path).getModificationTime()
+        size = file_system.getContentSummary(path).getLength()
+        state = changed, size, [child.path for child in self.children("")]
+        return hashlib.sha256(repr(state).encode()).hexdigest()[:16]
+
     def move_to(self, target: Folder) -> None:
         file_system, path = self._resolve()
         if not file_system.rename(path, target._resolve()[1]):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
-    def add_file(self, name: str, text: str) -> None:
-        """Write a small new file."""
-        file_system, path = (self / name)._resolve()
-        with closing(file_system.create(path, False)) as stream:
+    def write_text(self, text: str) -> None:
+        """Make this path a small file."""
+        file_system, path = self._resolve()
+        with closing(file_system.create(path, True)) as stream:
             stream.write(text.encode())
 
     def read_text(self) -> str:
@@ -132,15 +159,25 @@ def materialize(rows: DataFrame, lasting: bool = False) -> DataFrame:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Change the session's settings for the length of the block."""
-    previous = {name: spark.conf.get(name) for name in settings}
-    try:
+    """Change the session's settings for the length of the block.
+
+    Blocks in several threads may overlap; the last to end puts the session's own values back.
+    """
+    session = spark._jsparkSession.sessionUUID()
+    with _changing_settings:
         for name, value in settings.items():
+            _setting_values.setdefault((session, name), [spark.conf.get(name)]).append(value)
             spark.conf.set(name, value)
+    try:
         yield
     finally:
-        for name, value in previous.items():
-            spark.conf.set(name, value)
+        with _changing_settings:
+            for name, value in settings.items():
+                own, *changed = _setting_values.pop((session, name))
+                changed.remove(value)
+                spark.conf.set(name, changed[-1] if changed else own)
+                if changed:
+                    _setting_values[session, name] = [own, *changed]
 
 
 def _shared_folder(spark: SparkSession) -> Folder:

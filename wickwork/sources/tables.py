@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from wickwork.keys import CANDLE, SERIES
+from wickwork.keys import CANDLE, SERIES, SIGNAL_MOMENT
 
 
 @dataclass(frozen=True)
@@ -16,11 +16,13 @@ class TableSpec:
 
     Attributes:
         schema: Names and types. A comma and white space separate columns, and only columns.
-        key: The business key; the table holds one row per value of it.
+        key: What loads match rows by; the table holds one row per value of it.
         is_input: Whether the table starts from the file of the same name in the source folder.
         surrogate: An id column, numbered on append if the new rows lack it.
         grows_by: A time or id column in which a load covers a narrow range, so that checking the
             load for known keys can skip most of the table.
+        dated_by: A time column by whose month it is partitioned too. Files are sorted by it.
+        natural_key: What must also be unique, if ``key`` is only a number.
     """
 
     name: str
@@ -30,20 +32,31 @@ class TableSpec:
     surrogate: str | None = None
     grows_by: str | None = None
     partition_by: Sequence[str] = ()
+    dated_by: str | None = None
+    natural_key: Sequence[str] = ()
 
     @cached_property
     def types(self) -> dict[str, str]:
         return dict(column.split() for column in re.split(r",\s+", self.schema))
 
+    def companion(self, kind: TableSpec) -> TableSpec:
+        """A table of that kind that does the bookkeeping for this one."""
+        return replace(kind, name=f"{self.name}_{kind.name}")
+
 
 SYMBOL_NAME_LENGTH = 20
 ARTICLE_TEXT_LENGTH = 500
 
+# The indicators that wide tables have a column for.
+MAIN_INDICATORS = """sma14 ema9 ema20 ema21 ema50 ema200 rsi14 macd_hist stoch_rsi atr14 bb_up14
+    bb_down14 adx14 plus_di14 minus_di14 obv""".split()
+
 _SERIES = "symbol_id bigint, interval_id bigint"
 _SPAN = "open_time timestamp, close_time timestamp"
 _AMOUNTS = """open_price decimal(20,10), high_price decimal(20,10), low_price decimal(20,10),
     close_price decimal(20,10), volume decimal(38,18)"""
 _LEVELS = "entry_price double, take_profit_price double, stop_loss_price double"
+_MAIN_INDICATORS = ", ".join(f"{name} double" for name in MAIN_INDICATORS)
 
 # Dimensions
 
@@ -106,17 +119,39 @@ CANDLES = TableSpec(
     is_input=True,
     surrogate="kline_id",
     grows_by="open_time",
+    partition_by=["interval_id"],
+    dated_by="open_time",
+)
+# ``was_current`` marks the candles that were archived here. Source files do not have the column.
+CANDLE_HISTORY = replace(
+    CANDLES, name="fact_kline_history", schema=f"{CANDLES.schema}, was_current boolean"
 )
-CANDLE_HISTORY = replace(CANDLES, name="fact_kline_history")
 NEWEST_CANDLES = TableSpec(
     "live_kline",
     f"{_SERIES}, open_time timestamp, {_AMOUNTS}, closed boolean, msg_id bigint",
     key=SERIES,
 )
 STREAMED_CANDLES = TableSpec(
-    "streamed_kline", f"{_SERIES}, {_SPAN}, {_AMOUNTS}", key=CANDLE, grows_by="open_time"
+    "streamed_kline",
+    f"{_SERIES}, {_SPAN}, {_AMOUNTS}",
+    key=CANDLE,
+    grows_by="open_time",
+    dated_by="open_time",
 )
 RESAMPLE_PARTS = replace(STREAMED_CANDLES, name="resampled_kline_part")
+REPLAYED_MESSAGES = TableSpec(
+    "replayed_kline_message",
+    f"msg_id bigint, {_SERIES}, open_time timestamp, {_AMOUNTS}",
+    key=[*CANDLE, "msg_id"],
+    grows_by="open_time",
+    dated_by="open_time",
+)
+FEED_RECONCILIATION = TableSpec(
+    "kline_feed_reconciliation",
+    f"""{_SERIES}, open_time timestamp, messages bigint, last_msg_id bigint, corrected boolean,
+    state string""",
+    key=CANDLE,
+)
 RESAMPLED_CANDLES = TableSpec(
     "resampled_kline",
     f"symbol_id bigint, {_SPAN}, {_AMOUNTS}",
@@ -132,17 +167,15 @@ INDICATORS = TableSpec(
     key=[*CANDLE, "indicator"],
 )
 LIVE_INDICATORS = TableSpec(
-    "live_indicator",
-    f"""{_SERIES}, open_time timestamp, sma14 double, ema9 double, ema20 double, ema21 double,
-    ema50 double, ema200 double, rsi14 double, macd_hist double, stoch_rsi double, atr14 double,
-    bb_up14 double, bb_down14 double, adx14 double, plus_di14 double, minus_di14 double,
-    obv double""",
-    key=CANDLE,
+    "live_indicator", f"{_SERIES}, open_time timestamp, {_MAIN_INDICATORS}", key=CANDLE
 )
-SAVEPOINTS = TableSpec(
-    "indicator_savepoint",
-    f"{_SERIES}, position bigint, open_time timestamp, state array<double>",
-    key=[*SERIES, "position"],
+FEATURES = TableSpec(
+    "candle_features",
+    f"""{_SERIES}, {_SPAN}, close_price decimal(20,10), volume decimal(38,18), {_MAIN_INDICATORS},
+    fired_codes string, news_count bigint, sentiment_weighted double""",
+    key=CANDLE,
+    partition_by=["interval_id"],
+    dated_by="open_time",
 )
 INDICATOR_EXPORT = TableSpec(
     "indicator_export",
@@ -162,6 +195,9 @@ PREDICTIONS = TableSpec(
     market_score double, market_bias string, status string, created_at timestamp""",
     key=["id"],
     is_input=True,
+    partition_by=["interval_id"],
+    dated_by="signal_time",
+    natural_key=[*SIGNAL_MOMENT, "signal_type"],
 )
 RESULTS = TableSpec(
     "fact_prediction_result",
@@ -178,6 +214,9 @@ LOGGED_RULE_VALUES = TableSpec(
     metric_value decimal(8,4), created_at timestamp""",
     key=[*SERIES, "calculating_at", "metric_id"],
     is_input=True,
+    grows_by="calculating_at",
+    partition_by=["interval_id"],
+    dated_by="calculating_at",
 )
 
 # What the active rules produce, kept apart from that record
@@ -198,11 +237,22 @@ SIGNALS = TableSpec(
 LIVE_SIGNALS = replace(SIGNALS, name="live_prediction")
 SIGNAL_RESULTS = TableSpec(
     "active_prediction_result",
-    f"{RESULTS.schema}, symbol_id bigint",
-    key=["symbol_id", "prediction_id"],
+    f"{RESULTS.schema}, {_SERIES}, signal_time timestamp",
+    key=["prediction_id"],
 )
-SIGNAL_MARKS = TableSpec(
-    "open_prediction_mark", "prediction_id bigint, last_price double", key=["prediction_id"]
+NEWS_SIGNALS = TableSpec(
+    "news_prediction",
+    f"""id bigint, {_SERIES}, open_time timestamp, signal_time timestamp, signal_type string,
+    technical_type string, guard string, {_LEVELS}, sentiment double, market_score double,
+    status string, created_at timestamp""",
+    key=CANDLE,
+)
+NEWS_SIGNAL_RESULTS = replace(SIGNAL_RESULTS, name="news_prediction_result")
+OPEN_SIGNALS = TableSpec(
+    "open_prediction",
+    f"""prediction_id bigint, {_SERIES}, signal_time timestamp, signal_type string, {_LEVELS},
+    last_price double""",
+    key=["prediction_id"],
 )
 
 # News
@@ -246,6 +296,10 @@ WEIGHTED_SENTIMENT = TableSpec(
     final_score double, tag string""",
     key=["news_id", "symbol_id"],
     grows_by="news_id",
+    dated_by="event_time",
+)
+TOPIC_WEIGHTS = TableSpec(
+    "news_topic_weight", "tag string, since timestamp, tag_weight double", key=["tag", "since"]
 )
 SENTIMENT_WINDOWS = TableSpec(
     "news_sentiment_agg_fact",
@@ -283,6 +337,35 @@ VIOLATIONS = TableSpec(
     "table_name string, row_id bigint, rule string",
     key=["table_name", "row_id", "rule"],
 )
+ORPHANS = TableSpec(
+    "orphan_rows",
+    "table_name string, column_name string, row_key string, value string",
+    key=["table_name", "column_name", "row_key"],
+)
 
 ALL = {spec.name: spec for spec in list(globals().values()) if isinstance(spec, TableSpec)}
 INPUTS = [spec for spec in ALL.values() if spec.is_input]
+
+# Kinds of companion table
+
+SAVEPOINTS = TableSpec(
+    "savepoint",
+    f"{_SERIES}, position bigint, open_time timestamp, state array<double>",
+    key=[*SERIES, "position"],
+)
+SERIES_EXTENTS = TableSpec(
+    "extent",
+    f"{_SERIES}, first_time timestamp, resumed_at timestamp, last_time timestamp",
+    key=SERIES,
+)
+SERIES_ENDS = TableSpec("end", f"{_SERIES}, candles_until timestamp", key=SERIES)
+ENTRIES = TableSpec(
+    "entry", "kind string, term string, meaning string", key=["kind", "term", "meaning"]
+)
+
+COMPANIONS = [
+    *(of.companion(SAVEPOINTS) for of in (CANDLES, STREAMED_CANDLES)),
+    *(of.companion(SERIES_EXTENTS) for of in (CANDLES, STREAMED_CANDLES)),
+    *(of.companion(SERIES_ENDS) for of in (SIGNAL_RESULTS, NEWS_SIGNAL_RESULTS)),
+    *(of.companion(ENTRIES) for of in (ARTICLE_COINS, SENTIMENT_WINDOWS)),
+]

@@ -1,32 +1,36 @@
 """Parquet tables that are safe to load twice and to stop at any moment.
 
-A table is partitioned by load, ``<warehouse>/<table>/load=<number>-<mode>``. A load counts once
-Spark has marked it complete and is never changed afterwards, so a failed job leaves the table as it
-was. An input table starts from its file in the source folder, which makes a working copy of any
-size free. Each table may have one writer at a time.
+A table is partitioned by load, ``<warehouse>/<table>/load=<number>-<mode>``, and a dated one below
+that by timeframe and month. A load counts once Spark has marked it complete and is never changed
+afterwards, so a failed job leaves the table as it was. An input table starts from its file in the
+source folder, which makes a working copy of any size free. Each table may have one writer at a
+time.
 """
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from enum import StrEnum, auto
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickwork.functions.columns import all_of
+from wickwork.functions.times import micros_of, utc_month
 from wickwork.keys import CANDLE, SERIES
-from wickwork.operators.rows import union_all, with_new_ids
-from wickwork.session import tune
+from wickwork.operators.rows import first_per_key, spread_join_keys, union_all, with_new_ids
 from wickwork.sources.folders import Folder, materialize, scratch_folder, scratch_scope
+from wickwork.sources.spans import MONTH, Scope, Spans
 from wickwork.sources.tables import TableSpec
 
-# Picks rows by their key, and so gives the same answer for all versions of a row.
-Scope = Callable[[DataFrame], DataFrame]
+# The state of a table: a stamp of its source file, and the number of its last load.
+Version = Sequence[str | int]
 
 _LOAD = "load"
+_MERGED_AT_ONCE = 8
 
 
 class _Mode(StrEnum):
@@ -37,6 +41,30 @@ class _Mode(StrEnum):
     OVERWRITE = auto()  # replaces them all
     DELETE = auto()  # holds only the key columns that its name lists, and drops those keys
     REWIND = auto()  # holds only candle keys, and drops each series from there on
+    TRIM = auto()  # holds nothing, and drops those dated before the time in its name
+
+
+_HOLDING_ROWS = _Mode.APPEND, _Mode.UPSERT, _Mode.OVERWRITE
+
+
+@dataclass(frozen=True)
+class _Load:
+    folder: Folder
+    number: int
+    mode: str
+    detail: str = ""
+
+    @classmethod
+    def at(cls, folder: Folder) -> _Load:
+        number, *rest = folder.name.removeprefix(f"{_LOAD}=").split("-", 2)
+        return cls(folder, int(number), *rest)
+
+    @property
+    def covers(self) -> range:
+        """Its own number, or if its name gives a first one, those of the loads merged into it."""
+        if self.detail and self.mode in _HOLDING_ROWS:
+            return range(int(self.detail), self.number)
+        return range(self.number, self.number + 1)
 
 
 def everything(rows: DataFrame) -> DataFrame:
@@ -46,13 +74,13 @@ def everything(rows: DataFrame) -> DataFrame:
 class Warehouse:
     """The input tables in ``source`` together with all that jobs have written to ``folder``.
 
-    Without a folder, writes go to scratch space that lasts as long as the application.
+    Without a folder, writes go to scratch space that lasts as long as the application, and what
+    only serves a later run need not be written.
     """
 
     def __init__(self, spark: SparkSession, source: str, folder: str | None = None) -> None:
-        tune(spark)
-        self.spark = spark
-        self.source = Folder(spark, str(source))
+        self.spark, self.source, self.is_kept = spark, Folder(spark, str(source)), bool(folder)
+        self.written: dict[str, Table] = {}
         self._folder = Folder(spark, str(folder)) if folder else None
 
     @property
@@ -61,6 +89,10 @@ class Warehouse:
             self._folder = scratch_folder(self.spark, "warehouse", lasting=True)
         return self._folder
 
+    def kept(self) -> Warehouse:
+        """The same warehouse, for a job that will itself come back to what it has built."""
+        return Warehouse(self.spark, self.source.path, self.folder.path)
+
     def table(self, spec: TableSpec) -> Table:
         return Table(self, spec)
 
@@ -76,102 +108,165 @@ class Warehouse:
 class Table:
     warehouse: Warehouse
     spec: TableSpec
+    last_load: float = float("inf")
 
     @property
     def source_file(self) -> Folder:
         return self.warehouse.source / f"{self.spec.name}.parquet"
 
+    @property
+    def version(self) -> Version:
+        loads = self.live_loads()
+        return [self._stamp(), loads[-1].number if loads else 0]
+
+    def as_of(self, version: Version) -> Table:
+        """The table without the loads after ``version``, for reading."""
+        return replace(self, last_load=version[1])
+
+    def since(self, version: Version | None) -> DataFrame | None:
+        """At least all rows written after ``version``. None if that is of another source file."""
+        if not version or version[0] != self._stamp():
+            return None
+        later = [load for load in self.live_loads() if load.covers[-1] > version[1]]
+        return self._rows_of(later).select(*self.spec.types)
+
+    def note(self, topic: str) -> dict:
+        """What a job has noted about the table; empty if it has not, or was stopped while at it."""
+        try:
+            file = self._note_file(topic)
+            return json.loads(file.read_text()) if file.exists() else {}
+        except json.JSONDecodeError:
+            return {}
+
+    def set_note(self, topic: str, **values: object) -> None:
+        self._note_file(topic).write_text(json.dumps(values))
+
     def read(self, scope: Scope = everything) -> DataFrame:
         """The current rows. ``scope`` narrows the table before replaced rows are weeded out."""
-        return self._current(self._live_loads(), scope, with_source=self.spec.is_input)
+        return self._current(self.live_loads(), scope, with_source=True)
 
     def original(self) -> DataFrame:
         """The rows in the source folder, before any job changed them."""
         if not self.spec.is_input:
-            return self._no_rows().drop(_LOAD)
+            return self._no_rows().select(*self.spec.types)
         return self.warehouse.spark.read.schema(self.spec.schema).parquet(self.source_file.path)
 
     def as_loaded(self) -> DataFrame:
         """The rows as they entered the table, whatever has replaced or deleted them since."""
-        loads = _having(self._live_loads(), _Mode.APPEND, _Mode.OVERWRITE)
-        return self._current(loads, everything, with_source=self.spec.is_input)
+        loads = _having(self.live_loads(), _Mode.APPEND, _Mode.OVERWRITE)
+        return self._current(loads, everything, with_source=True)
 
     def added(self) -> DataFrame:
         """The current rows whose key the source file does not hold."""
-        loads = self._live_loads()
+        loads = self.live_loads()
         rows = self._current(loads, everything, with_source=False)
-        if loads == _having(loads, _Mode.APPEND):
+        if not _having(loads, _Mode.UPSERT, _Mode.OVERWRITE, _Mode.DELETE):
             return rows
         return rows.join(self.original(), list(self.spec.key), "left_anti").select(rows.columns)
 
     def is_blank(self) -> bool:
         """Whether the table has never been loaded."""
-        return not self.spec.is_input and not self._live_loads()
+        return not self.spec.is_input and not self.live_loads()
+
+    def reads_source(self) -> bool:
+        """Whether the source file is still a part of the table."""
+        return self._uses_source(self.live_loads())
 
     def append(self, rows: DataFrame) -> None:
         """Add rows whose keys are known to be new."""
-        self._write(_Mode.APPEND, self.conform(rows))
+        self._write(_Mode.APPEND, rows)
 
-    def append_new(self, rows: DataFrame, materialized: bool = False) -> None:
-        """Add those of ``rows``, one per key, whose key is not stored yet.
+    def append_new(self, rows: DataFrame, materialized: bool = False, first_by: str = "") -> None:
+        """Add those of ``rows`` whose key is not stored yet.
 
-        They are read several times, and so are stored first unless already ``materialized``.
+        They must be one per key, unless the column ``first_by`` chooses among them. They are read
+        several times, and so are stored first unless already ``materialized``.
         """
+        key, order = list(self.spec.key), [first_by] if first_by else []
         id_column = None if self.spec.surrogate in rows.columns else self.spec.surrogate
-        if self.is_blank() and not id_column:
-            self.append(rows)
-            return
-
-        key, stored = list(self.spec.key), self.read()
-        given = [name for name in self.spec.types if name in rows.columns]
+        new = rows.select([name for name in rows.columns if name in [*self.spec.types, *order]])
         with scratch_scope():
-            new = rows.select(given) if materialized else materialize(rows.select(given))
-            count, nearby = self._extent(new)
-            if count == 0:
-                return
-            # The semi join lets a small load be broadcast against a large table.
-            known = stored.where(nearby).select(key).join(new, key, "left_semi")
-            new = new.join(known, key, "left_anti")
+            if id_column or not self.is_blank():
+                new = new if materialized else materialize(new)
+                count, nearby = self._extent(new)
+                if count == 0:
+                    return
+                new = without_keys_of(new, self.read(nearby), key)
+            new = first_per_key(new, key, *order) if order else new
             if id_column:
-                (highest,) = stored.agg(F.max(id_column)).first()
-                new = with_new_ids(new, id_column, key, after=highest or 0, most_rows=count)
+                new = with_new_ids(new, id_column, key, self._highest_id(), most_rows=count)
             self.append(new)
 
     def upsert(self, rows: DataFrame) -> None:
         """Add rows, replacing the stored ones of the same key."""
-        self._write(_Mode.APPEND if self.is_blank() else _Mode.UPSERT, self.conform(rows))
+        self._write(_Mode.APPEND if self.is_blank() else _Mode.UPSERT, rows)
 
     def delete(self, keys: DataFrame) -> None:
         """Drop the rows that agree with one of ``keys`` in all the key columns that it has."""
         columns = [name for name in self.spec.key if name in keys.columns]
-        self._write("-".join([_Mode.DELETE, *columns]), keys.select(columns))
+        self._next_load(_Mode.DELETE, *columns).write(keys.select(columns))
 
     def rewind(self, candles: DataFrame) -> None:
         """Drop the rows of each of these candles and of all later ones in its series."""
         if not self.is_blank():
-            self._write(_Mode.REWIND, candles.select(CANDLE))
+            self._next_load(_Mode.REWIND).write(candles.select(CANDLE))
+
+    def trim(self, cutoff: str) -> None:
+        """Drop the rows dated before ``cutoff``, without rewriting any. Their ids stay used."""
+        self._highest_id()
+        (self._next_load(_Mode.TRIM, micros_of(cutoff)) / "_SUCCESS").write_text("")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows. DataFrames read before keep showing the old ones."""
-        self._write(_Mode.OVERWRITE, self.conform(rows))
+        self._write(_Mode.OVERWRITE, rows)
 
     def reconcile(self, rows: DataFrame, scope: Scope = everything) -> None:
         """Make the part of the table in ``scope`` equal ``rows``, writing only the difference."""
         if self.is_blank():
             self.append(rows)
             return
-        stored = self.read(scope).select(rows.columns)
+        key, given = list(self.spec.key), [name for name in self.spec.types if name in rows.columns]
+        old = self.read(scope).select(*key, F.struct(*given).alias("old"))
+        new = self.conform(rows).select(*key, F.struct(*given).alias("new"))
+        mode = F.when(F.isnull("new"), "delete").when(F.isnull("old"), "append").otherwise("upsert")
+        changes = old.join(new, key, "full").where("old IS DISTINCT FROM new")
         with scratch_scope():
-            rows = materialize(rows)
-            self.delete(stored.join(rows, list(self.spec.key), "left_anti"))
-            self.upsert(rows.subtract(stored))
+            changes = materialize(
+                changes.select(mode.alias("mode"), F.coalesce("new", "old").alias("row"))
+            )
+            modes = {row.mode for row in changes.select("mode").distinct().collect()}
+            for write in (self.delete, self.upsert, self.append):
+                if write.__name__ in modes:
+                    write(changes.where(F.col("mode") == write.__name__).select("row.*"))
 
-    def compact(self) -> list[str]:
-        """Merge all loads into one. Returns the folders that no new reader will use."""
-        if len(self._live_loads()) > 1:
-            self.overwrite(self.read())
-        live = self._live_loads()
-        return [load.path for load in self.warehouse.loads(self.spec) if load not in live]
+    def compact(self) -> None:
+        """Merge the source file and all loads into one load."""
+        self._write(_Mode.OVERWRITE, self.read(), 0)
+
+    def merge_recent_loads(self) -> None:
+        """Merge the last few loads if they are alike in age, so that reading them stays cheap.
+
+        A row is rewritten only each time the number of loads after it has multiplied.
+        """
+        loads = self.live_loads()
+        recent = _having(loads, _Mode.APPEND, _Mode.UPSERT)[-_MERGED_AT_ONCE:]
+        sizes = [len(load.covers) for load in recent]
+        if len(recent) == _MERGED_AT_ONCE and 3 * sizes[0] <= sum(sizes):
+            rows = self._current(loads[loads.index(recent[0]) :], everything, with_source=False)
+            mode = _Mode.UPSERT if _having(recent, _Mode.UPSERT) else _Mode.APPEND
+            self._write(mode, rows, recent[0].covers.start)
+
+    def live_loads(self) -> list[_Load]:
+        """The complete loads from the last overwrite on, but for those merged into a later one."""
+        live, merged_from = [], float("inf")
+        for load in map(_Load.at, reversed(self.warehouse.loads(self.spec))):
+            is_merged = load.mode in _HOLDING_ROWS and load.number >= merged_from
+            if load.number <= self.last_load and not is_merged and load.folder.is_complete():
+                live.append(load)
+                merged_from = min(merged_from, load.covers.start)
+                if load.mode == _Mode.OVERWRITE:
+                    break
+        return live[::-1]
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns in their order and types; ``created_at`` is stamped if absent."""
@@ -183,79 +278,106 @@ class Table:
             )
         )
 
-    def _current(self, loads: list[Folder], scope: Scope, with_source: bool) -> DataFrame:
-        with_source &= not _having(loads, _Mode.OVERWRITE)
-        revisions = _having(loads, _Mode.UPSERT, _Mode.DELETE, _Mode.REWIND)
+    def _current(self, loads: list[_Load], scope: Scope, with_source: bool) -> DataFrame:
+        with_source &= self._uses_source(loads)
+        revisions = [load for load in loads if load.mode not in (_Mode.APPEND, _Mode.OVERWRITE)]
         if not revisions:
             return scope(self._rows_of(loads, with_source)).select(*self.spec.types)
 
         # Only rows from before the last revision can be out of date.
         last = loads.index(revisions[-1])
         older = scope(self._rows_of(loads[:last], with_source))
+        for trim in _having(loads, _Mode.TRIM):
+            cutoff = F.timestamp_micros(F.lit(int(trim.detail)))
+            stays = F.isnull(MONTH) | (F.col(MONTH) >= utc_month(cutoff))
+            stays &= F.col(self.spec.dated_by) >= cutoff
+            older = older.where(stays | (F.col(_LOAD) > f"{trim.number:09d}"))
         if rewinds := _having(loads, _Mode.REWIND):
-            is_rewound = _same(SERIES) & (F.col("old.open_time") >= F.col("new.open_time"))
-            older = _without(older, self._scan(rewinds), is_rewound)
+            older, starts, keys = spread_join_keys(older, self._scan(rewinds), SERIES, "open_time")
+            is_rewound = _same(keys) & (F.col("old.open_time") >= F.col("new.open_time"))
+            older = _without(older, starts, is_rewound)
         by_columns = defaultdict(list)
         for load in _having(loads, _Mode.UPSERT, _Mode.DELETE):
-            by_columns[tuple(load.name.split("-")[2:] or self.spec.key)].append(load)
+            by_columns[load.detail if load.mode == _Mode.DELETE else ""].append(load)
         for columns, alike in by_columns.items():
-            older = _without(older, self._scan(alike), _same(columns))
-        return older.unionByName(scope(self._rows_of(loads[last:]))).select(*self.spec.types)
-
-    def _rows_of(self, loads: list[Folder], with_source: bool = False) -> DataFrame:
-        parts = [self.original().withColumn(_LOAD, F.lit(""))] if with_source else []
-        if holding_rows := _having(loads, _Mode.APPEND, _Mode.UPSERT, _Mode.OVERWRITE):
+            same_key = _same(columns.split("-") if columns else self.spec.key)
+            older = _without(older, self._scan(alike), same_key)
+        newer = scope(self._rows_of(loads[last:]))
+        return union_all(rows.select(*self.spec.types) for rows in (older, newer))
+
+    def _uses_source(self, loads: list[_Load]) -> bool:
+        return self.spec.is_input and not _having(loads, _Mode.OVERWRITE)
+
+    def _rows_of(self, loads: list[_Load], with_source: bool = False) -> DataFrame:
+        unplaced = {MONTH: F.lit(None).cast("date"), _LOAD: F.lit("")}
+        parts = [self.original().withColumns(unplaced)] if with_source else []
+        if holding_rows := _having(loads, *_HOLDING_ROWS):
             parts.append(self._scan(holding_rows))
         return union_all(parts) if parts else self._no_rows()
 
-    def _live_loads(self) -> list[Folder]:
-        """The complete loads from the last overwrite on."""
-        live = []
-        for load in reversed(self.warehouse.loads(self.spec)):
-            if load.is_complete():
-                live.append(load)
-                if _mode(load) == _Mode.OVERWRITE:
-                    break
-        return live[::-1]
-
-    def _scan(self, loads: list[Folder]) -> DataFrame:
-        reader = self.warehouse.spark.read.schema(f"{self.spec.schema}, {_LOAD} string")
+    def _scan(self, loads: list[_Load]) -> DataFrame:
+        reader = self.warehouse.spark.read.schema(
+            f"{self.spec.schema}, {MONTH} date, {_LOAD} string"
+        )
         reader = reader.option("basePath", (self.warehouse.folder / self.spec.name).path)
-        return reader.parquet(*(load.path for load in loads))
+        return reader.parquet(*(load.folder.path for load in loads))
 
     def _no_rows(self) -> DataFrame:
-        types = {**self.spec.types, _LOAD: "string"}
+        types = {**self.spec.types, MONTH: "date", _LOAD: "string"}
         nulls = (f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in types.items())
         return self.warehouse.spark.range(0).selectExpr(*nulls).limit(0)
 
-    def _extent(self, rows: DataFrame) -> tuple[int, Column]:
-        """The number of rows, and a filter that all stored rows with one of their keys pass."""
+    def _extent(self, rows: DataFrame) -> tuple[int, Scope]:
+        """The number of rows, and a scope that holds all stored rows with one of their keys."""
         name = self.spec.grows_by
         if name is None:
-            return rows.count(), F.lit(True)
-        is_time = self.spec.types[name] == "timestamp"
-        value = F.unix_micros(name) if is_time else F.col(name)
-        count, *ends = rows.agg(F.count("*"), F.min(value), F.max(value)).first()
-        ends = [F.timestamp_micros(F.lit(end)) if is_time else F.lit(end) for end in ends]
-        return count, F.col(name).between(*ends)
-
-    def _write(self, mode: str, rows: DataFrame) -> None:
-        loads = self.warehouse.loads(self.spec)
-        number = _number(loads[-1]) + 1 if loads else 1
-        folder = self.warehouse.folder / self.spec.name / f"{_LOAD}={number:09d}-{mode}"
-        folder.write(rows, self.spec.partition_by)
+            return rows.count(), everything
+        if self.spec.types[name] == "timestamp":
+            spans = Spans(rows, name)
+            return spans.count, spans.of(name)
+        count, *ends = rows.agg(F.count("*"), F.min(name), F.max(name)).first()
+        return count, lambda stored: stored.where(F.col(name).between(*ends))
+
+    def _highest_id(self) -> int:
+        """The highest id that the table has ever held. Only rows since the last look are read."""
+        note, loads = self.note("ids"), self.live_loads()
+        if (unseen := self.since(note.get("version"))) is None:
+            unseen = self._rows_of(loads, self._uses_source(loads))
+        highest = max(
+            unseen.agg(F.max(self.spec.surrogate)).first()[0] or 0, note.get("highest", 0)
+        )
+        self.set_note("ids", highest=highest, version=self.version)
+        return highest
+
+    def _stamp(self) -> str:
+        return self.source_file.stamp() if self.spec.is_input else ""
 
+    def _note_file(self, topic: str) -> Folder:
+        return self.warehouse.folder / "_notes" / f"{self.spec.name}.{topic}.json"
+
+    def _next_load(self, *name: object) -> Folder:
+        loads = self.warehouse.loads(self.spec)
+        number = _Load.at(loads[-1]).number + 1 if loads else 1
+        label = "-".join([f"{number:09d}", *map(str, name)])
+        return self.warehouse.folder / self.spec.name / f"{_LOAD}={label}"
 
-def _number(load: Folder) -> int:
-    return int(load.name.removeprefix(f"{_LOAD}=").partition("-")[0])
+    def _write(self, mode: _Mode, rows: DataFrame, *merged_from: int) -> None:
+        rows, partition_by = self.conform(rows), list(self.spec.partition_by)
+        if time := self.spec.dated_by:
+            partition_by.append(MONTH)
+            rows = rows.withColumn(MONTH, utc_month(time)).hint("rebalance", *partition_by)
+            rows = rows.sortWithinPartitions(*partition_by, "symbol_id", time)
+        self._next_load(mode, *merged_from).write(rows, partition_by)
+        self.warehouse.written[self.spec.name] = self
 
 
-def _mode(load: Folder) -> str:
-    return load.name.split("-")[1]
+def without_keys_of(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """An anti join. The semi join before it lets a few rows be broadcast against a large table."""
+    return rows.join(stored.select(*key).join(rows, list(key), "left_semi"), list(key), "left_anti")
 
 
-def _having(loads: list[Folder], *modes: _Mode) -> list[Folder]:
-    return [load for load in loads if _mode(load) in modes]
+def _having(loads: list[_Load], *modes: _Mode) -> list[_Load]:
+    return [load for load in loads if load.mode in modes]
 
 
 def _same(columns: Sequence[str]) -> Column:

@@ -1,4 +1,4 @@
-"""Streams over the raw candle feed: loading, monitoring, showing and resampling it."""
+"""Streams over the raw candle feed: loading, monitoring, showing, resampling and checking it."""
 
 from __future__ import annotations
 
@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wickwork.functions.times import HOUR, bucket_start
+from wickwork.functions.times import HOUR, bucket_start, plus_seconds
 from wickwork.keys import AMOUNTS, CANDLE, SERIES
 from wickwork.operators import candles
 from wickwork.plans import ingest
 from wickwork.plans.common import interval_scope
 from wickwork.sources import feed, tables
 from wickwork.sources.folders import materialize
+from wickwork.sources.spans import Spans
 from wickwork.sources.warehouse import Warehouse
 from wickwork.streaming.runtime import DEFAULT_BATCHES, Replay, for_each_batch
 
@@ -69,20 +70,62 @@ def resample_candles(
         return rows.withColumn("bucket", bucket_start("open_time", target_seconds))
 
     def handle(raw: DataFrame) -> None:
-        arrived = materialize(feed.closed_candles(of_interval(ingest.decode(store, raw))))
-        parts.append_new(arrived, materialized=True)
-        touched = in_buckets(parts.read()).join(in_buckets(arrived), bucket, "left_semi")
+        arrived = materialize(in_buckets(feed.accepted(of_interval(ingest.decode(store, raw)))))
+        parts.append_new(arrived, materialized=True, first_by="msg_id")
+        spans = Spans(arrived, "bucket", plus_seconds("bucket", target_seconds))
+        touched = in_buckets(parts.read(spans.of("open_time"))).join(arrived, bucket, "left_semi")
         finished.append_new(candles.resample(touched, step).where("complete"))
 
     return for_each_batch(messages, store, "resample_candles", handle)
 
 
+def check_candles(messages: DataFrame, store: Warehouse) -> DataStreamWriter:
+    """Keep a report on whether each fed candle is stored, and stored as its last message has it.
+
+    Its rows are recounted from a table of the messages, so that none counts twice.
+    """
+    seen, report = store.table(tables.REPLAYED_MESSAGES), store.table(tables.FEED_RECONCILIATION)
+
+    def handle(raw: DataFrame) -> None:
+        arrived = materialize(feed.accepted(ingest.decode(store, raw)).select(*seen.spec.types))
+        seen.append_new(arrived, materialized=True, first_by="msg_id")
+        nearby = Spans(arrived, "open_time").of("open_time")
+
+        def touched(rows: DataFrame) -> DataFrame:
+            return nearby(rows).join(arrived, CANDLE, "left_semi")
+
+        tiers = (store.read(spec, touched) for spec in (tables.CANDLES, tables.CANDLE_HISTORY))
+        report.upsert(candles.check_messages(seen.read(touched), candles.unite_tiers(*tiers)))
+
+    return for_each_batch(messages, store, "check_candles", handle)
+
+
+def reconcile_feed_replay(
+    spark: SparkSession,
+    source: str,
+    warehouse: str | None = None,
+    from_msg_id: int = -(2**63),
+    to_msg_id: int = 2**63 - 1,
+    batch_messages: int | None = None,
+    batches: int = DEFAULT_BATCHES,
+) -> DataFrame:
+    """Replay a range of the feed against both candle tiers; returns the whole report.
+
+    A batch holds at most ``batch_messages`` distinct messages. No candle table is changed.
+    """
+    store = Warehouse(spark, source, warehouse)
+    in_range = F.col("msg_id").between(from_msg_id, to_msg_id)
+    replay = Replay(store, check_candles, tables.FEED, "msg_id", lambda rows: rows.where(in_range))
+    replay.run(batches, batch_messages)
+    return store.read(tables.FEED_RECONCILIATION)
+
+
 def stream_load_klines(
     spark: SparkSession, source: str, warehouse: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Replay the stored feed into the candle table; returns the candles added."""
     store = Warehouse(spark, source, warehouse)
-    Replay(store, load_candles, tables.FEED, "msg_id", batches).run()
+    Replay(store, load_candles, tables.FEED, "msg_id").run(batches)
     return store.table(tables.CANDLES).added().select(*CANDLE, "close_time", *AMOUNTS)
 
 
@@ -91,7 +134,7 @@ def stream_feed_verdicts(
 ) -> DataFrame:
     """Replay the stored feed as it was received into hourly counts of verdicts; returns those."""
     store = Warehouse(spark, source, warehouse)
-    Replay(store, count_verdicts, tables.FEED, "received_at", batches).run()
+    Replay(store, count_verdicts, tables.FEED, "received_at").run(batches)
     return store.read(tables.FEED_VERDICTS)
 
 
@@ -100,7 +143,7 @@ def stream_live_candles(
 ) -> DataFrame:
     """Replay the stored feed into the table of each series' newest candle; returns that table."""
     store = Warehouse(spark, source, warehouse)
-    Replay(store, track_newest_candles, tables.FEED, "msg_id", batches).run()
+    Replay(store, track_newest_candles, tables.FEED, "msg_id").run(batches)
     return store.read(tables.NEWEST_CANDLES)
 
 
@@ -109,5 +152,5 @@ def stream_resample_klines(
 ) -> DataFrame:
     """Replay the stored feed into two-hour candles; returns those whose eight parts all came."""
     store = Warehouse(spark, source, warehouse)
-    Replay(store, resample_candles, tables.FEED, "msg_id", batches).run()
+    Replay(store, resample_candles, tables.FEED, "msg_id").run(batches)
     return store.read(tables.RESAMPLED_CANDLES)

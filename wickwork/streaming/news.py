@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from wickwork.operators import news, sentiment
+from wickwork.operators import news
 from wickwork.operators.rows import first_per_key
-from wickwork.plans.sentiment import revise_windows
+from wickwork.plans import layers
 from wickwork.sources import tables
 from wickwork.sources.folders import materialize
 from wickwork.sources.warehouse import Warehouse
@@ -19,15 +19,17 @@ def update_sentiment(articles: DataFrame, store: Warehouse) -> DataStreamWriter:
 
     Windows are recounted from the weighted table rather than added to, so no article counts twice.
     """
-    symbols, terms = store.read(tables.SYMBOLS), store.read(tables.TERMS)
-    table = store.table(tables.WEIGHTED_SENTIMENT)
+    coins, weighted = store.table(tables.ARTICLE_COINS), store.table(tables.WEIGHTED_SENTIMENT)
 
     def handle(batch: DataFrame) -> None:
         arrived = batch.withColumnRenamed("id", "news_id")
-        weighted = sentiment.weigh(arrived, news.map_coins(arrived, symbols), terms)
-        weighted = materialize(first_per_key(weighted, table.spec.key))
-        table.append_new(weighted, materialized=True)
-        revise_windows(store, weighted)
+        mentioned = materialize(news.map_coins(arrived, store.read(tables.SYMBOLS)))
+        rows = materialize(
+            first_per_key(layers.weigh(store, arrived, mentioned), weighted.spec.key)
+        )
+        coins.append_new(mentioned, materialized=True)
+        weighted.append_new(rows, materialized=True)
+        layers.revise_windows(store, rows)
 
     return for_each_batch(articles, store, "update_sentiment", handle)
 
@@ -37,5 +39,5 @@ def stream_news_sentiment(
 ) -> DataFrame:
     """Replay the articles in crawl order into the sentiment windows; returns those."""
     store = Warehouse(spark, source, warehouse)
-    Replay(store, update_sentiment, tables.ARTICLES, "id", batches).run()
+    Replay(store, update_sentiment, tables.ARTICLES, "id").run(batches)
     return store.read(tables.SENTIMENT_WINDOWS)

@@ -8,8 +8,9 @@ their own times; what a job has to remember for that long it keeps in tables, no
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
-from functools import cached_property
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +18,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wickwork.operators.blocks import task_count
 from wickwork.sources.folders import Folder, scratch_scope, session_settings
+from wickwork.sources.spans import Scope
 from wickwork.sources.tables import TableSpec
-from wickwork.sources.warehouse import Warehouse
+from wickwork.sources.warehouse import Warehouse, everything
 
 DEFAULT_BATCHES = 3
 
@@ -38,60 +40,73 @@ def for_each_batch(
     def run(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
             handle(batch)
+            while store.written:
+                store.written.popitem()[1].merge_recent_loads()
 
     checkpoint = store.folder / "_streams" / name
     return stream.writeStream.option("checkpointLocation", checkpoint.path).foreachBatch(run)
 
 
+@dataclass(frozen=True)
 class Replay:
-    """A stored table, cut into batches along ``order`` and fed to a job one batch at a time.
+    """The rows of a stored table in ``scope``, fed to a job in batches along ``order``.
 
-    Which batches were delivered is kept in the warehouse, so a stopped replay carries on.
+    What was delivered is kept in the warehouse. So a stopped replay carries on, and a later one
+    delivers the rows that the table or the scope has gained.
     """
 
-    def __init__(
-        self, store: Warehouse, job: StreamJob, spec: TableSpec, order: str, batches: int
-    ) -> None:
-        self._store, self._job, self._spec = store, job, spec
-        self._folder = store.folder / "_replays" / job.__name__
-        self._inbox = self._folder / "inbox"
-        self._waiting = self._cut(order, batches)
-
-    def run(self) -> None:
-        """Deliver the waiting batches, and process each before the next."""
-        self._inbox.create()
-        reader = self._store.spark.readStream.schema(self._spec.schema)
-        stream = reader.option("recursiveFileLookup", "true").parquet(self._inbox.path)
-        writer = self._job(stream, self._store).trigger(availableNow=True)
-
-        waiting = self._waiting.children("batch=")
-        if not waiting:
-            self._process(writer)
-        for batch in waiting:
-            batch.move_to(self._inbox / batch.name)
-            self._process(writer)
-
-    def _process(self, writer: DataStreamWriter) -> None:
-        with session_settings(self._store.spark, {_PARTITIONS_SETTING: str(self._partitions)}):
+    store: Warehouse
+    job: StreamJob
+    spec: TableSpec
+    order: str
+    scope: Scope = everything
+
+    def run(self, batches: int = DEFAULT_BATCHES, most_rows: int | None = None) -> None:
+        """Deliver what is new in that many batches, or more if one would exceed ``most_rows``."""
+        spark, inbox = self.store.spark, self._folder / "inbox"
+        count = self._cut(batches, most_rows)
+        inbox.create()
+        reader = spark.readStream.schema(self.spec.schema).option("recursiveFileLookup", "true")
+        writer = self.job(reader.parquet(inbox.path), self.store)
+
+        # No more than the rows need: a stateful stream commits files for each, even if empty.
+        partitions = min(int(spark.conf.get(_PARTITIONS_SETTING)), task_count(spark, count))
+        with session_settings(spark, {_PARTITIONS_SETTING: str(partitions)}):
             query = writer.start()
-        query.awaitTermination()
-
-    @cached_property
-    def _partitions(self) -> int:
-        """No more than the table needs: a stateful stream commits files for each, even if empty."""
-        spark, rows = self._store.spark, self._store.read(self._spec).count()
-        return min(int(spark.conf.get(_PARTITIONS_SETTING)), task_count(spark, rows))
-
-    def _cut(self, order: str, batches: int) -> Folder:
-        attempts = self._folder.children("waiting-")
-        if finished := [attempt for attempt in attempts if attempt.is_complete()]:
-            return finished[0]
-
-        rows, place = self._store.read(self._spec), F.col(order).cast("double")
-        shares = [number / batches for number in range(1, batches)]
-        cuts = rows.select(place.alias("place")).approxQuantile("place", shares, 0.01)
-        number = sum(((place > cut).cast("int") for cut in cuts), F.lit(0))
-        folder = self._folder / f"waiting-{len(attempts)}"
-        numbered = rows.withColumn("batch", F.lpad(number.cast("string"), 6, "0"))
+        try:
+            query.processAllAvailable()
+            for cut in self._cuts():
+                for batch in cut.children("batch="):
+                    batch.move_to(inbox / f"{cut.name}-{batch.name.removeprefix('batch=')}")
+                    query.processAllAvailable()
+                    # The first wait may have been ended by a listing from just before the move.
+                    query.processAllAvailable()
+        finally:
+            query.stop()
+
+    @property
+    def _folder(self) -> Folder:
+        return self.store.folder / "_replays" / self.job.__name__
+
+    def _cuts(self) -> list[Folder]:
+        return [cut for cut in self._folder.children("cut-") if cut.is_complete()]
+
+    def _cut(self, batches: int, most_rows: int | None) -> int:
+        """Put the rows that no earlier cut holds into batches that wait; returns their number."""
+        rows = self.store.read(self.spec, self.scope)
+        if earlier := self._cuts() + self._folder.children("inbox"):
+            reader = self.store.spark.read.schema(self.spec.schema)
+            known = reader.parquet(*(folder.path for folder in earlier), recursiveFileLookup=True)
+            rows = rows.join(known, list(self.spec.key), "left_anti")
+        if not (count := rows.count()):
+            return 0
+
+        # Batches are planned a tenth smaller than allowed, which covers the error of the quantiles.
+        batches = max(batches, math.ceil(count / (0.9 * most_rows)) if most_rows else 1)
+        place, shares = F.col(self.order).cast("double"), [n / batches for n in range(1, batches)]
+        cuts = rows.select(place.alias("place")).approxQuantile("place", shares, 0.03 / batches)
+        number = F.size(F.filter(F.lit([-math.inf, *cuts]), lambda cut: place > cut))
+        folder = self._folder / f"cut-{len(self._folder.children('cut-')):06d}"
+        numbered = rows.withColumn("batch", F.lpad(number.cast("string"), 9, "0"))
         folder.write(numbered, ["batch"], **_SMALL_ROW_GROUPS)
-        return folder
+        return count

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wickwork.keys import CANDLE
-from wickwork.operators import scoring, settlement
+from wickwork.operators import settlement, trades
 from wickwork.operators.features import Derivation
-from wickwork.operators.rows import first_per_key
-from wickwork.operators.rules import active_rules
 from wickwork.plans import derived, ingest
-from wickwork.plans.common import stored_open_signals
+from wickwork.plans.signals import signal_product
 from wickwork.sources import tables
 from wickwork.sources.folders import materialize
+from wickwork.sources.spans import Spans
+from wickwork.sources.tiers import CandleSet
 from wickwork.sources.warehouse import Warehouse
 from wickwork.strategy import DEFAULT_STRATEGY, Strategy
 from wickwork.streaming.runtime import DEFAULT_BATCHES, Replay, for_each_batch
@@ -22,13 +23,12 @@ from wickwork.streaming.runtime import DEFAULT_BATCHES, Replay, for_each_batch
 
 def update_indicators(candles: DataFrame, store: Warehouse) -> DataStreamWriter:
     """Write each candle's indicators, and revise those that a late candle has made stale."""
-    seen, live = store.table(tables.STREAMED_CANDLES), store.table(tables.LIVE_INDICATORS)
-    names = [name for name in live.spec.types if name not in CANDLE]
-    wide_rows = Derivation(names, keep=[], build=live.conform)
+    seen, live = CandleSet(store, tables.STREAMED_CANDLES), store.table(tables.LIVE_INDICATORS)
+    product = derived.Product(live, Derivation(tables.MAIN_INDICATORS, keep=[], build=live.conform))
 
     def handle(batch: DataFrame) -> None:
-        seen.append_new(first_per_key(batch, CANDLE, "kline_id"))
-        derived.revise(live, wide_rows, seen.read(), batch)
+        seen.current.append_new(batch, first_by="kline_id")
+        derived.update(seen, [product])
 
     return for_each_batch(candles, store, "update_indicators", handle)
 
@@ -37,14 +37,19 @@ def issue_signals(
     messages: DataFrame, store: Warehouse, strategy: Strategy = DEFAULT_STRATEGY
 ) -> DataStreamWriter:
     """Load the feed and give each fed candle its signal, continuing from the stored history."""
-    candles, live = store.table(tables.CANDLES), store.table(tables.LIVE_SIGNALS)
-    signals = scoring.signal_rows(active_rules(store.read(tables.RULES)), strategy)
+    product = signal_product(store, strategy)
+    # Fed candles are numbered on from those of the source, and lend their signals that number.
+    last_id = store.table(tables.CANDLES).original().agg(F.max("kline_id")).first()[0] or 0
+
+    def of_fed_candles(features: DataFrame) -> DataFrame:
+        return product.derivation.build(features.where(F.col("kline_id") > last_id))
+
+    derivation = replace(product.derivation, build=of_fed_candles)
+    live = replace(product, table=store.table(tables.LIVE_SIGNALS), derivation=derivation)
 
     def handle(raw: DataFrame) -> None:
-        arrived = materialize(ingest.screen(store, raw))
-        candles.append_new(arrived, materialized=True)
-        fed = candles.added()
-        derived.revise(live, signals, candles.read(), fed.join(arrived, CANDLE, "left_semi"), fed)
+        ingest.load_feed(store, raw)
+        derived.update(CandleSet(store), [live])
 
     return for_each_batch(messages, store, "issue_signals", handle)
 
@@ -54,22 +59,30 @@ def settle_signals(
 ) -> DataStreamWriter:
     """Append each open signal's result in the batch that decides it. Candles must come in order.
 
-    All that an undecided signal needs from earlier batches is the last close in its horizon.
+    Undecided signals wait in a table of their own, with the last close in their horizon. A signal
+    that joins them is first held against the stored candles from before the batch.
     """
-    marks, results = store.table(tables.SIGNAL_MARKS), store.table(tables.RESULTS)
-    intervals = store.read(tables.INTERVALS)
+    predictions, waiting = store.table(tables.PREDICTIONS), store.table(tables.OPEN_SIGNALS)
+    results, intervals = store.table(tables.RESULTS), store.read(tables.INTERVALS)
 
     def handle(batch: DataFrame) -> None:
-        waiting = (
-            stored_open_signals(store)
-            .join(marks.read(), "prediction_id", "left")
-            .withColumn("marked_price", F.coalesce("last_price", "entry_price"))
-            .withColumn("last_price", F.col("marked_price"))
-        )
-        settled = materialize(settlement.settle(waiting, batch, intervals, horizon))
-        has_moved = F.isnull("result_status") & (F.col("last_price") != F.col("marked_price"))
-        marks.upsert(settled.where(has_moved))
+        signals, version = waiting.read(), predictions.version
+        if (admitted := waiting.note("admitted").get("version")) != version:
+            if (new := predictions.since(admitted)) is None:
+                signals, new = waiting.original(), predictions.as_loaded()
+            new = trades.open_signals(new, results.read()).join(
+                signals, "prediction_id", "left_anti"
+            )
+            new = materialize(new.withColumn("last_price", F.col("entry_price")))
+            (start,) = batch.agg(F.min(F.unix_micros("open_time")) - 1).first()
+            missed = Spans(new, "signal_time", F.timestamp_micros(F.lit(start or 0)))
+            signals = signals.unionByName(new)
+            batch = batch.unionByName(store.read(tables.CANDLES, missed.of("open_time")))
+
+        settled = materialize(settlement.settle(signals, batch, intervals, horizon))
         results.append_new(settlement.results_of(settled), materialized=True)
+        waiting.overwrite(settled.where(F.isnull("result_status")))
+        waiting.set_note("admitted", version=version)
 
     return for_each_batch(candles, store, "settle_signals", handle)
 
@@ -78,8 +91,8 @@ def stream_indicators(
     spark: SparkSession, source: str, warehouse: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Replay the candles in load order into the live indicator table; returns that table."""
-    store = Warehouse(spark, source, warehouse)
-    Replay(store, update_indicators, tables.CANDLES, "kline_id", batches).run()
+    store = Warehouse(spark, source, warehouse).kept()
+    Replay(store, update_indicators, tables.CANDLES, "kline_id").run(batches)
     return store.read(tables.LIVE_INDICATORS)
 
 
@@ -87,8 +100,8 @@ def stream_predict_signals(
     spark: SparkSession, source: str, warehouse: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Replay the stored feed, issuing signals as it goes; returns those of the fed candles."""
-    store = Warehouse(spark, source, warehouse)
-    Replay(store, issue_signals, tables.FEED, "msg_id", batches).run()
+    store = Warehouse(spark, source, warehouse).kept()
+    Replay(store, issue_signals, tables.FEED, "msg_id").run(batches)
     return store.read(tables.LIVE_SIGNALS).drop("id", "created_at")
 
 
@@ -97,5 +110,5 @@ def stream_settle_signals(
 ) -> DataFrame:
     """Replay the candles in time order against the open signals; returns the results added."""
     store = Warehouse(spark, source, warehouse)
-    Replay(store, settle_signals, tables.CANDLES, "open_time", batches).run()
+    Replay(store, settle_signals, tables.CANDLES, "open_time").run(batches)
     return store.table(tables.RESULTS).added().select(settlement.RESULT_COLUMNS)
