@@ -1,14 +1,17 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests import awkward
-from tests.support import SMALL_BLOCKS, session_with, write_source
+from tests.support import SMALL_BLOCKS, session_with, unreliable, write_source
 from wickwork.session import start_session
+from wickwork.sources.folders import Folder
 
 
 @pytest.fixture(scope="session")
@@ -30,6 +33,12 @@ def spark() -> SparkSession:
     return start_session("local[*]", settings)
 
 
+@pytest.fixture(scope="session", autouse=True)
+def writes_can_fail() -> Iterator[None]:
+    with patch.object(Folder, "write", unreliable(Folder.write)):
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import itertools
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
-from unittest.mock import patch
 
 import duckdb
 import numpy as np
@@ -55,6 +55,8 @@ _ARROW_TYPES = {
     },
 }
 
+_failures: dict[str, Iterator[int]] = {}
+
 
 def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
     session = spark.newSession()
@@ -63,19 +65,40 @@ def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
     return session
 
 
-@contextmanager
-def failing_write(table: str, occurrence: int = 1) -> Iterator[None]:
-    """Expect the block to die halfway through that load of ``table``."""
-    write, attempts = Folder.write, itertools.count(1)
+def unreliable(write: Callable) -> Callable:
+    """``Folder.write``, but obeying ``failing_write``."""
 
-    def unreliable(folder: Folder, *arguments, **options) -> None:
+    def checked(folder: Folder, *arguments, **options) -> None:
         write(folder, *arguments, **options)
-        if f"/{table}/load=" in folder.path and next(attempts) == occurrence:
-            Path(folder.path, "_SUCCESS").unlink()
-            raise OSError("the power failed")
+        for place, countdown in list(_failures.items()):
+            if place in folder.path and next(countdown) == 1:
+                Path(folder.path, "_SUCCESS").unlink()
+                raise OSError("the power failed")
+
+    return checked
 
-    with patch.object(Folder, "write", unreliable), pytest.raises(Exception, match="power failed"):
-        yield
+
+@contextmanager
+def failing_write(table: str, occurrence: int = 1, warehouse: str = "") -> Iterator[None]:
+    """Expect the block to die halfway through that load of ``table``, in any or one warehouse."""
+    place = f"{warehouse}/{table}/load="
+    _failures[place] = itertools.count(occurrence, -1)
+    try:
+        with pytest.raises(Exception, match="power failed"):
+            yield
+    finally:
+        del _failures[place]
+
+
+def side_by_side(request: pytest.FixtureRequest, check: Callable) -> Iterator[dict[str, Future]]:
+    """Start ``check`` for the parameters of all selected tests that use the requesting fixture.
+
+    One small job leaves most cores idle, so they run a few at a time.
+    """
+    users = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield {item.name: pool.submit(check, **item.callspec.params) for item in users}
+        pool.shutdown(cancel_futures=True)
 
 
 def write_source(folder: Path, **rows: list[dict]) -> str:

@@ -14,6 +14,8 @@ from tests.support import (
     assert_same_rows,
     failing_write,
     message,
+    session_with,
+    side_by_side,
     stated_result,
     write_source,
 )
@@ -34,7 +36,7 @@ def test_the_chain_survives_a_stop_and_a_run_for_some_pairs(spark, awkward_sourc
     some = end_to_end.run_all_coins(spark, awkward_source, warehouse, pairs=["BBB", "unlisted"])
     assert_same_rows(some, expected.filter(pc.field("symbol_id") == 2))
 
-    with failing_write("active_metric_value", occurrence=2):
+    with failing_write("active_metric_value"):
         end_to_end.run_all_coins(spark, awkward_source, warehouse)
     assert_same_rows(end_to_end.run_all_coins(spark, awkward_source, warehouse), expected)
 
@@ -67,7 +69,28 @@ def test_indicators_follow_new_late_and_archived_candles(spark, tmp_path, wareho
     deliver(250)
     candles.archive_klines(spark, source, warehouse, cutoff="2024-08-02")
     deliver(401)
-    assert resumed_at == [[384], [128], [384]]
+    assert resumed_at == [[320], [128], [320]]
+
+
+@pytest.fixture(scope="module")
+def stream_restarts(request, spark, awkward_source, tmp_path_factory):
+    base = tmp_path_factory.mktemp("streams")
+
+    def check(name: str, table: str, occurrence: int) -> None:
+        session, folder = session_with(spark, {}), base / name
+        warehouse = str(folder / "warehouse")
+        job, rows = all_jobs()[name], awkward.tables()
+        if name in ("stream_indicators", "stream_settle_signals"):
+            rows["fact_kline"] = [row for row in rows["fact_kline"] if row["open_time"] < MIDWAY]
+        rows["news_fact"] = rows["news_fact"][:150]
+        order, end = ("received_at", MIDWAY) if name == "stream_feed_verdicts" else ("msg_id", 40)
+        rows["kline_feed"] = [row for row in rows["kline_feed"] if row[order] < end]
+        with failing_write(table, occurrence, warehouse):
+            job(session, write_source(folder / "earlier", **rows), warehouse, batches=2)
+        grown = job(session, awkward_source, warehouse, batches=1)
+        assert_same_rows(grown, stated_result(awkward_source, name))
+
+    yield from side_by_side(request, check)
 
 
 @pytest.mark.parametrize(
@@ -85,21 +108,9 @@ def test_indicators_follow_new_late_and_archived_candles(spark, tmp_path, wareho
     ],
 )
 def test_a_stream_resumes_after_dying_in_a_batch_and_takes_in_a_grown_source(
-    spark, awkward_source, tmp_path, warehouse, name, table, occurrence
+    request, stream_restarts, name, table, occurrence
 ):
-    job, rows = all_jobs()[name], awkward.tables()
-    if name in ("stream_indicators", "stream_settle_signals"):
-        rows["fact_kline"] = [row for row in rows["fact_kline"] if row["open_time"] < MIDWAY]
-    rows["news_fact"] = rows["news_fact"][:150]
-    rows["kline_feed"] = [
-        row
-        for row in rows["kline_feed"]
-        if (row["received_at"] < MIDWAY if name == "stream_feed_verdicts" else row["msg_id"] < 40)
-    ]
-    with failing_write(table, occurrence):
-        job(spark, write_source(tmp_path / "earlier", **rows), warehouse, batches=2)
-    grown = job(spark, awkward_source, warehouse, batches=1)
-    assert_same_rows(grown, stated_result(awkward_source, name))
+    stream_restarts[request.node.name].result()
 
 
 def test_adjoining_ranges_of_the_feed_add_up_in_bounded_batches(spark, awkward_source, warehouse):

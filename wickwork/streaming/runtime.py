@@ -103,9 +103,9 @@ class Replay:
 
         # Batches are planned a tenth smaller than allowed, which covers the error of the quantiles.
         batches = max(batches, math.ceil(count / (0.9 * most_rows)) if most_rows else 1)
-        place, shares = F.col(self.order).cast("double"), [n / batches for n in range(1, batches)]
+        place, shares = F.col(self.order).cast("double"), [n / batches for n in range(batches)]
         cuts = rows.select(place.alias("place")).approxQuantile("place", shares, 0.03 / batches)
-        number = F.size(F.filter(F.lit([-math.inf, *cuts]), lambda cut: place > cut))
+        number = F.size(F.filter(F.lit([-math.inf, *cuts[1:]]), lambda cut: place > cut))
         folder = self._folder / f"cut-{len(self._folder.children('cut-')):06d}"
         numbered = rows.withColumn("batch", F.lpad(number.cast("string"), 9, "0"))
         folder.write(numbered, ["batch"], **_SMALL_ROW_GROUPS)
