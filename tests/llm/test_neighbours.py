@@ -53,6 +53,19 @@ def test_the_tree_prunes_and_a_larger_factor_prunes_more():
     assert compared[1] < compared[0] < 0.05 * 100 * len(points)
 
 
+@pytest.mark.parametrize(("length", "spread"), [(4, 0), (16, 0), (64, 0), (64, 1)])
+def test_tuning_keeps_recall_on_any_kind_of_data(spark, length, spread):
+    random = np.random.default_rng(2)
+    vectors = random.normal(size=(6000, length)) * random.lognormal(0, spread, (6000, 1))
+    rows = small_table(spark, list(enumerate(vectors.tolist())), SCHEMA)
+    found = neighbours.search(neighbours.build_index(rows), rows.where("vec_id < 400"), k=10)
+
+    scores = vectors[:400] @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    exact = {(query, near) for query, row in enumerate(np.argsort(-scores)[:, :10]) for near in row}
+    assert len(exact & set(map(tuple, found.select("query_id", "vec_id").collect()))) >= 0.94 * 4000
+
+
 def test_recall_on_the_sample_embeddings(spark, data_dir):
     vectors = jobs.read_table(spark, data_dir / "sf0.1", "embeddings")
     rows = [(row.vec_id, np.array(row.embedding)) for row in vectors.collect()]

@@ -12,6 +12,7 @@ without an id. Vectors are compared only with those of the same length.
 
 from __future__ import annotations
 
+import bisect
 import math
 
 import numpy as np
@@ -24,6 +25,8 @@ from wickwork.session import ship_package
 
 # Ranges of at most this many slots are leaves, which one matrix product scans.
 _LEAF_ROWS = 64
+# The factors that tuning chooses from, and the number of queries on which it tries them.
+_RELAXATIONS, _PROBES = (1, 1.2, 1.5, 2, 2.5, 3, 4, 6), 128
 # Allowance for rounding, in distances on the unit sphere and relative to a product of norms.
 _DISTANCE_SLACK, _PRODUCT_SLACK = 1e-7, 1e-12
 
@@ -54,8 +57,9 @@ def search(
     index: DataFrame,
     queries: DataFrame,
     k: int = 20,
-    relaxation: float = 3.0,
+    relaxation: float | None = None,
     block_rows: int = 8192,
+    target_recall: float = 0.97,
 ) -> DataFrame:
     """The ``k`` nearest rows found for each query, as (query_id, rank, vec_id, score).
 
@@ -63,21 +67,25 @@ def search(
     divided by ``relaxation``. A factor of 1 is exact; larger ones trade recall for speed. Scores
     are always the true inner products in double precision, and ties go to the smaller id.
 
+    What a factor costs in recall depends much on the data. Without one, every task tries some of
+    its queries against brute force and takes the largest factor that reaches ``target_recall``.
+
     Queries are rows of (vec_id, embedding) and never find their own id. A repeated one is answered
     once; an id with several vectors gets a ranking for each. A task holds one shard and one block
     of about ``block_rows`` queries. No queries or no indexed rows give no rows.
     """
-    if relaxation < 1:
+    if relaxation is not None and relaxation < 1:
         raise ValueError("relaxation must be at least 1")
 
     def visit(shard: pa.Table, block: pa.Table) -> pa.Table:
         found = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
         if shard.num_rows and block.num_rows:
-            shard = shard.sort_by("slot")
+            shard, block = shard.sort_by("slot"), block.sort_by("row_hash")
             tree = VantageTree(
                 shard["vec_id"].to_numpy(), _matrix(shard), shard["radius"].to_numpy()
             )
-            found = tree.search(block["vec_id"].to_numpy(), _matrix(block), k, relaxation)
+            question = block["vec_id"].to_numpy(), _matrix(block), k
+            found = tree.search(*question, relaxation or tree.tune(*question, target_recall))
         asked = block.select(["vec_id", "row_hash"]).take(found[0])
         return pa.table([*asked.columns, *found[1:]], ["query_id", "row_hash", "vec_id", "score"])
 
@@ -100,7 +108,7 @@ def search(
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
-    """The share of the ``exact`` neighbours that were ``found``, for choosing a relaxation."""
+    """The share of the ``exact`` neighbours that were ``found``."""
     pair = ["query_id", "vec_id"]
     hits = found.select(*pair, F.lit(1.0).alias("hit")).distinct()
     (share,) = exact.join(hits, pair, "left").agg(F.avg(F.coalesce("hit", F.lit(0.0)))).first()
@@ -141,6 +149,21 @@ class VantageTree:
         rows, ranks = np.nonzero(best.scores > -np.inf)
         return rows, best.ids[rows, ranks], best.scores[rows, ranks]
 
+    def tune(
+        self, query_ids: np.ndarray, queries: np.ndarray, k: int, target_recall: float
+    ) -> float:
+        """The largest factor at which the first queries still reach that recall."""
+        query_ids, queries = query_ids[:_PROBES], queries[:_PROBES]
+        scores = np.where(query_ids[:, None] == self.ids, -np.inf, queries @ self.vectors.T)
+        best = np.sort(scores)[:, -k:]
+        least = best[:, 0] - _PRODUCT_SLACK * _norms(queries) * _norms(self.vectors).max()
+
+        def falls_short(relaxation: float) -> bool:
+            rows, _, found = self.search(query_ids, queries, k, relaxation)
+            return np.sum(found >= least[rows]) < target_recall * np.sum(best > -np.inf)
+
+        return _RELAXATIONS[bisect.bisect(_RELAXATIONS, False, lo=1, key=falls_short) - 1]
+
     def _walk(self, best: _Best, relaxation: float, may_stray: bool) -> None:
         """Take all queries down together. ``gaps`` bound their distance to a node from below."""
         count = len(best.queries)
