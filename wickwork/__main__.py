@@ -7,7 +7,7 @@ import inspect
 import json
 import logging
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from types import UnionType
 
@@ -27,8 +27,8 @@ _PARSERS = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    options = vars(_parser(jobs or all_jobs()).parse_args(arguments))
     job, master, output = (options.pop(name) for name in ("job", "master", "output"))
     settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
     logging.basicConfig()
@@ -42,10 +42,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(truncate=False)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wickwork", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         text = inspect.getdoc(job)
         summary = text.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=text)
