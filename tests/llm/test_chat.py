@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from tests.llm.samples import with_decoys
 from tests.support import assert_same_rows
+from wickwork import __main__ as command_line
 from wickwork.llm import chat
+from wickwork.llm.__main__ import JOBS
 from wickwork.llm.jobs import read_table
 from wickwork.sources.literal import small_table
 
@@ -68,6 +70,13 @@ def test_sample_conversations_match_the_sql_without_any_python(spark, data_dir):
     assert not any(word in plan for word in ("Python", "Arrow", "Pandas"))
 
 
+def test_the_command_line_writes_the_formatted_text(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "start_session", lambda master, settings: spark)
+    output = str(tmp_path / "chats")
+    command_line.main(["formatted_chats", str(data_dir / "sf0.01"), "--output", output], JOBS)
+    assert spark.read.parquet(output).where("startswith(formatted, '<turn>')").count() == 100
+
+
 def test_no_turns_give_no_rows(spark):
     assert chat.digest_conversations(
         chat.format_conversations(small_table(spark, [], SCHEMA))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickwork.llm import (
+    chat,
     language_model,
     mixing,
     neighbours,
@@ -24,8 +25,8 @@ from wickwork.sources.folders import Folder, scratch_folder
 RECIPE = mixing.Recipe(weights=lambda rank: (5, 2, 1)[rank % 3], volume=1.5, most_repeats=2)
 
 
-def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    return spark.read.parquet((Folder(spark, str(source)) / f"{name}.parquet").path)
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spark.read.parquet((Folder(spark, str(folder)) / f"{name}.parquet").path)
 
 
 def nearest_neighbours(spark: SparkSession, source: str) -> DataFrame:
@@ -97,3 +98,8 @@ def piece_round_trip(spark: SparkSession, source: str, model: str | None = None)
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def formatted_chats(spark: SparkSession, source: str) -> DataFrame:
+    """The conversations as training text, with the spans of the assistant's words."""
+    return chat.format_conversations(read_table(spark, source, "conversations"))

@@ -139,7 +139,8 @@ def plan_mix(documents: DataFrame, recipe: Recipe) -> DataFrame:
         [(number, name, sizes[name], targets[name]) for number, name in enumerate(targets)],
         "source_id int, source string, source_size long, target double",
     )
-    streams = _lay_out(sized.join(sources, F.col("key.source").eqNullSafe(sources.source)), recipe)
+    is_its_source = F.col("key.source").eqNullSafe(sources.source)
+    streams = _lay_out(sized.join(F.broadcast(sources), is_its_source), recipe)
 
     middle = F.col("words_before") + F.col("size") / 2
     copies = F.ceil(F.try_divide(F.col("target") - middle, F.col("source_size")))
