@@ -1,3 +1,3 @@
 """Market candles and news in, tested trading signals out, on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

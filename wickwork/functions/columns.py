@@ -99,6 +99,16 @@ def amount_at_least(amount: Column, factor: Fraction, base: Column) -> Column:
     return F.when(F.abs(rough_gap) > Decimal("0.0001"), rough_gap > 0).otherwise(exactly)
 
 
+def add_amounts(left: Column, right: Column) -> Column:
+    """The sum of two volumes in their own type, null counting as zero.
+
+    Spark would drop the last place to make room for a carry. Below 10**19 there is room as it is.
+    """
+    left, right = F.zeroifnull(left), F.zeroifnull(right)
+    exact = left.try_cast("decimal(37,18)") + right.try_cast("decimal(37,18)")
+    return F.coalesce(exact, (left + right).cast("decimal(38,18)"))
+
+
 def computed_once(value: Column) -> Column:
     """The value, shielded from the optimizer's habit of copying it into every later filter."""
     return F.explode(F.array(value))

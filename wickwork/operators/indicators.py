@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.functions.columns import above, below, holds
+from wickwork.functions.columns import above, add_amounts, below, holds
 from wickwork.keys import CANDLE, SERIES, SIGNAL_MOMENT
-from wickwork.operators.blocks import POSITION, running_max, running_sum
+from wickwork.operators.blocks import POSITION, Running, running_max
 from wickwork.operators.candles import in_time_order
 from wickwork.operators.features import Derivation, Feature, Past, compute_features, feature_blocks
 from wickwork.operators.rows import first_per_key
@@ -95,7 +95,9 @@ def volume_divergence(candles: DataFrame, period: int = 14) -> DataFrame:
         rise=close - blocks.lag(close, period),
     )
     rise, inflow = F.col("rise"), F.sum("flow").over(blocks.window.rowsBetween(1 - period, 0))
-    blocks = blocks.with_columns(inflow=inflow).with_running(obv=running_sum("flow"))
+    blocks = blocks.with_columns(inflow=inflow).with_running(
+        obv=Running(F.sum, add_amounts, "flow")
+    )
     divergence = (
         F.when((rise > 0) & (F.col("inflow") < 0), "BEARISH")
         .when((rise < 0) & (F.col("inflow") > 0), "BULLISH")

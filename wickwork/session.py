@@ -37,7 +37,7 @@ def start_session(
 
 
 def is_single_process(spark: SparkSession) -> bool:
-    """Whether the executors run inside the driver, and so see its memory and its local folders."""
+    """Whether the executors run inside the session's own JVM, and so see its memory."""
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
