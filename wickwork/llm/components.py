@@ -28,7 +28,7 @@ def connected_components(links: DataFrame, task_links: int = 1 << 20) -> DataFra
     """From links of a ``node`` to a smaller ``root``, each node's link to the smallest it reaches.
 
     The smallest itself gets no row. Large-star and small-star steps (Kiveris et al. 2014) flatten
-    the graph in few rounds and never add links. Between them, every task flattens the
+    the graph in few passes and never add links. Between them, every task flattens the
     ``task_links`` that it holds.
     """
 
