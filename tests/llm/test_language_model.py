@@ -49,12 +49,31 @@ def test_gradients_match_finite_differences():
     np.add.at(embeddings, ids[:, :-1], d_inputs)
 
     def loss(point):
-        return -np.log(TINY.forward(point, ids)[0][is_scored]).sum()
+        return -np.log2(TINY.forward(point, ids)[0][is_scored]).sum()
 
     numeric = [(loss(weights + h) - loss(weights - h)) / 2e-6 for h in 1e-6 * np.eye(len(weights))]
     assert np.append(dense, embeddings) == pytest.approx(numeric, abs=1e-5)
 
 
+def test_huge_logits_still_give_a_distribution():
+    ids = np.tile([9, 4, 27, 13, 0, 8], (SIZE, 1))
+    ids[:, 5] = np.arange(SIZE)
+    probabilities = TINY.forward(40 * random_weights().astype(np.float32), ids)[0][2::3]
+    assert probabilities.min() > 0 and probabilities.sum() == pytest.approx(1)
+
+
+def test_long_training_stays_at_the_best_possible_score():
+    # One of eight tokens is drawn and then followed by its partner: 3 bits for every pair.
+    ids = (np.random.default_rng(3).integers(3, 11, size=(200_000, 1)) + [0, 8]).ravel()
+    model = AttentionModel(np.bincount(ids), BEGIN, END, Architecture())
+    windows = model.windows(ids, np.arange(101) * 4000)
+    trainer = Trainer(model, model.initial_weights(), 0.02)
+    for _ in range(12):
+        trainer.learn(windows)
+    bits = -model.log10_probabilities(trainer.weights, windows).sum() / math.log10(2)
+    assert bits / 200_000 == pytest.approx(3, abs=0.1)
+
+
 def test_attention_learns_to_copy_the_token_before_last():
     pairs = np.random.default_rng(2).integers(3, 11, size=(20_000, 2))
     ids = np.tile(pairs, 10).ravel()

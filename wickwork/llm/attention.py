@@ -11,6 +11,7 @@ the corpus frequencies. Rare tokens share a leaf, within which frequency alone d
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -21,13 +22,16 @@ from wickwork.llm.arrays import bounds_of, changes, ranges, row_sums
 
 _PROJECTIONS = ("query", "value", "expand", "contract", "first", "second")
 _BATCH_WINDOWS = 64
-# Logits are clipped here, which keeps a softmax finite without finding the maximum of each row.
-_LOGIT_LIMIT = np.float32(25)
+# Without it, weights that the loss is indifferent to drift off in a long run.
+_WEIGHT_DECAY = 0.02
+# With embeddings of at most unit mean square, this norm of the query weights bounds attention
+# logits.
+_QUERY_NORM = 30
 
 
 @dataclass(frozen=True)
 class Architecture:
-    width: int = 16
+    width: int = 16  # must be even
     hidden: int = 32
     window: int = 32  # tokens that a window holds
     stride: int = 24  # of which it scores this many; the others overlap the window before
@@ -64,6 +68,7 @@ class AttentionModel:
         leaves = np.bincount(first * branches + second, frequencies, branches**2)
         self._first, self._second = first, second
         self._leaf_priors = leaves.reshape(branches, branches).astype(np.float32)
+        self._branch_priors = self._leaf_priors.sum(axis=1)
         self._share_of_leaf = frequencies / leaves[first * branches + second]
 
         distances = np.arange(shape.overlap, shape.window)[:, None] - np.arange(shape.window)
@@ -87,7 +92,7 @@ class AttentionModel:
         parts = self._named(weights)
         for name in ("query", "value", "expand", "contract", "embeddings"):
             parts[name] *= 0.15
-        parts["by_distance"][:] = -np.log1p(np.arange(self.shape.window))
+        parts["by_distance"][:] = -np.log2(1 + np.arange(self.shape.window))
         parts["first"][:] = parts["second"][:] = 0
         return weights
 
@@ -116,10 +121,11 @@ class AttentionModel:
     def forward(self, weights: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, Callable]:
         """The probability of every target of a batch of windows, and the backward pass.
 
-        Given which targets count, that returns the gradient of their negative log probability:
+        Given which targets count, that returns the gradient of their cost in bits:
         flat for all weights but the embeddings, and for those a row per input id.
         """
         w, shape = self._named(weights), self.shape
+        w["query"] = w["query"] / shape.width
         by_window, by_target = (len(ids), shape.stride, -1), (len(ids) * shape.stride, -1)
         targets = ids[:, shape.overlap + 1 :].ravel()
         first, second = self._first.take(targets), self._second.take(targets)
@@ -128,51 +134,65 @@ class AttentionModel:
         inputs = w["embeddings"].take(ids[:, :-1], axis=0)
         own = inputs[:, shape.overlap :].reshape(by_target)
         queries = (own @ w["query"]).reshape(by_window)
-        nearness = np.exp(w["by_distance"].take(self._distances)) * self._is_visible
+        nearness = np.exp2(w["by_distance"]).take(self._distances) * self._is_visible
         keys = inputs.mT.copy()
-        attention = _softmax(queries @ keys, nearness)
+        attention, totals = _odds(queries @ keys, nearness)
+        attention *= 1 / totals
         context = (attention @ inputs).reshape(by_target)
-        attended = own + context @ w["value"]
-        hidden = (attended @ w["expand"]).clip(0, np.inf)
-        state = attended + hidden @ w["contract"]
+        attended = context @ w["value"]
+        attended += own
+        hidden = attended @ w["expand"]
+        hidden.clip(0, np.inf, out=hidden)
+        state = hidden @ w["contract"]
+        state += attended
 
         gates = w["gates"].take(first, axis=0)
         gated = state * gates
-        upper = _softmax(state @ w["first"], self._leaf_priors.sum(axis=1))
-        lower = _softmax(gated @ w["second"], self._leaf_priors.take(first, axis=0))
-        probabilities = self._share_of_leaf.take(targets)
-        probabilities *= upper.take(row_starts + first)
-        probabilities *= lower.take(row_starts + second)
+        upper, upper_totals = _odds(state @ w["first"], self._branch_priors)
+        lower, lower_totals = _odds(gated @ w["second"], self._leaf_priors.take(first, axis=0))
+        first, second = first + row_starts, second + row_starts
+        probabilities = self._share_of_leaf.take(targets) * upper.take(first) * lower.take(second)
+        probabilities = probabilities / upper_totals.ravel() / lower_totals.ravel()
 
         def backward(is_scored: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            chosen = np.zeros_like(upper)
-            chosen.ravel()[row_starts + first] = 1
-            d_upper, d_lower = upper - chosen, lower
-            d_lower.ravel()[row_starts + second] -= 1
-            d_upper[~is_scored] = d_lower[~is_scored] = 0
+            """Reuses the arrays of the forward pass, and so may be called only once."""
+            counted, chosen = is_scored.astype(weights.dtype), np.zeros_like(upper)
+            chosen.ravel()[first] = counted
+            d_upper = np.multiply(upper, counted[:, None] / upper_totals, out=upper)
+            d_lower = np.multiply(lower, counted[:, None] / lower_totals, out=lower)
+            d_upper -= chosen
+            d_lower.ravel()[second] -= counted
 
             back = {name: w[name].T.copy() for name in _PROJECTIONS}
             d_gated = d_lower @ back["second"]
-            d_state = d_upper @ back["first"] + d_gated * gates
-            d_hidden = d_state @ back["contract"] * (hidden > 0)
-            d_attended = d_state + d_hidden @ back["expand"]
-            d_context = (d_attended @ back["value"]).reshape(by_window)
+            d_state = d_upper @ back["first"]
+            d_state += np.multiply(gates, d_gated, out=gates)
+            d_gated *= state
+            output_gradients = [state.T @ d_upper, chosen.T @ d_gated, gated.T @ d_lower]
+
+            d_hidden = d_state @ back["contract"]
+            d_hidden *= hidden > 0
+            hidden_gradients = [attended.T @ d_hidden, hidden.T @ d_state]
+            d_state += d_hidden @ back["expand"]
+            value_gradient = context.T @ d_state
+
+            d_context = (d_state @ back["value"]).reshape(by_window)
+            d_inputs = attention.mT @ d_context
+            d_context *= math.log(2)
             d_logits = d_context @ keys
-            d_logits -= _row_totals(d_context * context.reshape(by_window))
+            d_context *= context.reshape(by_window)
+            d_logits -= _row_totals(d_context)
             d_logits *= attention
+            d_inputs += d_logits.mT @ queries
             d_queries = (d_logits @ inputs).reshape(by_target)
-            d_own = d_attended + d_queries @ back["query"]
-            d_inputs = attention.mT @ d_context + d_logits.mT @ queries
-            d_inputs[:, shape.overlap :] += d_own.reshape(by_window)
+            d_state += d_queries @ back["query"]
+            d_inputs[:, shape.overlap :] += d_state.reshape(by_window)
             gradients = [
-                own.T @ d_queries,
-                context.T @ d_attended,
+                own.T @ d_queries / shape.width,
+                value_gradient,
                 np.bincount(self._distances.ravel(), d_logits.sum(axis=0).ravel()),
-                attended.T @ d_hidden,
-                hidden.T @ d_state,
-                state.T @ d_upper,
-                chosen.T @ (d_gated * state),
-                gated.T @ d_lower,
+                *hidden_gradients,
+                *output_gradients,
             ]
             return np.concatenate(gradients, None, dtype=weights.dtype), d_inputs
 
@@ -189,7 +209,8 @@ class Trainer:
     def __init__(self, model: AttentionModel, weights: np.ndarray, learning_rate: float) -> None:
         self.model, self.weights, self.learning_rate = model, weights.copy(), learning_rate
         self.steps = self.tokens = 0
-        self._embeddings = model._named(self.weights)["embeddings"]
+        parts = model._named(self.weights)
+        self._embeddings, self._query = parts["embeddings"], parts["query"].ravel()
         self._dense = self.weights[: -self._embeddings.size]
         self._mean, self._square = np.zeros((2, len(self._dense)), np.float32)
         self._place_of = np.zeros(len(self._embeddings), int)
@@ -203,7 +224,9 @@ class Trainer:
             self.steps += 1
             self._mean += (gradient - self._mean) / min(self.steps, 10)
             self._square += (gradient**2 - self._square) / min(self.steps, 100)
+            self._dense *= 1 - self.learning_rate * _WEIGHT_DECAY
             self._dense -= self.learning_rate * self._mean / (np.sqrt(self._square) + 1e-3)
+            self._query *= _QUERY_NORM / max(_QUERY_NORM, math.sqrt(self._query @ self._query))
             self._move_embeddings(ids[:, :-1].ravel(), d_inputs)
         self.tokens += int(windows.is_scored.sum())
 
@@ -212,13 +235,18 @@ class Trainer:
         rows = np.sort(ids)
         rows = rows[changes(rows)].astype(int)
         self._place_of[rows] = np.arange(len(rows))
-        gradient = np.zeros((len(rows), width), np.float32)
-        cells = np.arange(gradient.size).reshape(gradient.shape).take(self._place_of.take(ids), 0)
-        np.add.at(gradient.ravel(), cells.ravel(), d_inputs.ravel())
+        # Scattering costs by the item, so the values go two at a time, as complex numbers.
+        pairs = np.zeros((len(rows), width // 2), np.complex64)
+        cells = np.arange(pairs.size).reshape(pairs.shape).take(self._place_of.take(ids), axis=0)
+        np.add.at(pairs.ravel(), cells.ravel(), d_inputs.view(np.complex64).ravel())
+        gradient = pairs.view(np.float32)
         square = 0.99 * self._row_square[rows] + np.vecdot(gradient, gradient) / (100 * width)
         self._row_square[rows] = square
         gradient *= (self.learning_rate / (np.sqrt(square) + 1e-2))[:, None]
-        self._embeddings[rows] = self._embeddings.take(rows, axis=0) - gradient
+        kept = 1 - self.learning_rate * _WEIGHT_DECAY
+        moved = kept * self._embeddings.take(rows, axis=0) - gradient
+        moved /= np.sqrt(np.maximum(np.vecdot(moved, moved) / width, 1))[:, None]
+        self._embeddings[rows] = moved
 
 
 def _row_totals(values: np.ndarray) -> np.ndarray:
@@ -227,12 +255,20 @@ def _row_totals(values: np.ndarray) -> np.ndarray:
     return (values.reshape(-1, width) @ np.ones(width, values.dtype)).reshape(*values.shape[:-1], 1)
 
 
-def _softmax(logits: np.ndarray, prior: np.ndarray) -> np.ndarray:
-    """Turn logits into probabilities in place. A prior of zero masks a choice."""
-    np.exp(logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
-    logits *= prior
-    logits *= 1 / _row_totals(logits)
-    return logits
+def _odds(logits: np.ndarray, prior: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numerators and denominators of a softmax in bits. A prior of zero masks a choice.
+
+    Row maxima are slow to find, so they are taken out only if single precision needs it.
+    """
+    odds = logits.clip(-100, 100)
+    np.exp2(odds, out=odds)
+    odds *= prior
+    totals = _row_totals(odds)
+    if totals.min() < 1e-20 or totals.max() > 1e18:
+        top = np.where(prior > 0, logits, -np.inf).max(axis=-1, keepdims=True)
+        odds = np.exp2((logits - top).clip(-100, 0)) * prior
+        totals = _row_totals(odds)
+    return odds, totals
 
 
 def _balanced_bins(masses: np.ndarray, count: int) -> np.ndarray:
