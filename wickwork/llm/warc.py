@@ -123,8 +123,7 @@ def read_index(packages: DataFrame) -> DataFrame:
         while rows := list(itertools.islice(entries, 10_000)):
             yield list(zip(*rows))
 
-    tasks = int(packages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return map_batches(packages.select("package").repartition(tasks), read, _INDEX)
+    return map_batches(packages.select("package").repartition(_tasks(packages)), read, _INDEX)
 
 
 def read_records(index: DataFrame) -> DataFrame:
@@ -145,10 +144,17 @@ def read_records(index: DataFrame) -> DataFrame:
                     yield list(zip(*records))
 
     split = F.floor(F.col("offset") / _REQUEST_BYTES)
-    ranges = index.select("package", "offset", "length").repartition("package", split)
+    ranges = index.select("package", "offset", "length").repartition(
+        _tasks(index), "package", split
+    )
     return map_batches(ranges.sortWithinPartitions("package", "offset"), read, _RECORDS)
 
 
+def _tasks(pointers: DataFrame) -> int:
+    """Left to itself, Spark would size tasks by these small rows and not by what they point at."""
+    return int(pointers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _file_system(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     if path.startswith(("file:", "/")):
         return pyarrow.fs.LocalFileSystem(), re.sub("^file:/+", "/", path)
