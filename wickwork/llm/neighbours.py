@@ -17,7 +17,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from wickwork.llm.frames import stored
@@ -25,6 +25,7 @@ from wickwork.session import ship_package
 
 # Ranges of at most this many slots are leaves, which one matrix product scans.
 _LEAF_ROWS = 64
+_MOST_TASKS = 100_000
 # The factors that tuning chooses from, and the number of queries on which it tries them.
 _RELAXATIONS, _PROBES = (1, 1.2, 1.5, 2, 2.5, 3, 4, 6), 128
 # Allowance for rounding, in distances on the unit sphere and relative to a product of norms.
@@ -91,17 +92,21 @@ def search(
 
     queries = _usable(queries).distinct()
     count, (last_shard,) = queries.count(), index.agg(F.max("shard")).first()
-    blocks = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(_parts(count, block_rows) - 1)))
-    shards = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(last_shard or 0)))
-    tile, length = ["shard", "block", "length"], F.size("embedding").alias("length")
-    trees = index.select("*", blocks.alias("block"), length)
-    asked = queries.select(
-        "*", shards.alias("shard"), _dealt(count, block_rows).alias("block"), length
-    )
+    shards, blocks = (last_shard or 0) + 1, _parts(count, block_rows)
+    trees = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    asked = queries.withColumn("block", _dealt(count, block_rows))
+    asked = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+
+    def in_tiles(rows: DataFrame) -> GroupedData:
+        """A tile is far more work than its size suggests, so the number of tasks is set here."""
+        tile = F.col("shard").cast("long") * blocks + F.col("block")
+        rows = rows.withColumns({"tile": tile, "length": F.size("embedding")})
+        tasks = min(4 * shards * blocks, _MOST_TASKS)
+        return rows.repartition(tasks, "tile", "length").groupBy("tile", "length")
 
     ship_package(index.sparkSession)
     schema = "query_id long, row_hash long, vec_id long, score double"
-    found = trees.groupBy(tile).cogroup(asked.groupBy(tile)).applyInArrow(visit, schema)
+    found = in_tiles(trees).cogroup(in_tiles(asked)).applyInArrow(visit, schema)
     nearest_first = Window.partitionBy("query_id", "row_hash").orderBy(F.desc("score"), "vec_id")
     rank = F.row_number().over(nearest_first).alias("rank")
     return found.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
