@@ -70,9 +70,8 @@ def settle_signals(
         if (admitted := waiting.note("admitted").get("version")) != version:
             if (new := predictions.since(admitted)) is None:
                 signals, new = waiting.original(), predictions.as_loaded()
-            new = trades.open_signals(new, results.read()).join(
-                signals, "prediction_id", "left_anti"
-            )
+            new = trades.open_signals(new, results.read())
+            new = new.join(signals, "prediction_id", "left_anti")
             new = materialize(new.withColumn("last_price", F.col("entry_price")))
             (start,) = batch.agg(F.min(F.unix_micros("open_time")) - 1).first()
             missed = Spans(new, "signal_time", F.timestamp_micros(F.lit(start or 0)))
