@@ -52,6 +52,7 @@ def format_conversations(
     A null role or text is empty. Turns without a number come last, in a null segment. Turns with
     equal numbers are ordered by role and text, and a repeated row is a repeated turn. Rows without
     ``conv_id`` form one conversation. Other columns are ignored, and no rows give no rows.
+    Only turn numbers bound a segment, so renumber turns of which very many share one.
     """
     number = F.col("turn").cast("long")
     role, text = (F.coalesce(F.col(name), F.lit("")).alias(name) for name in ("role", "text"))

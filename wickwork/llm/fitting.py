@@ -48,8 +48,7 @@ def draw_sample(
 ) -> Sample:
     """Whole texts labelled 0 or 1, picked by a hash of the id. Each label gets half of both bounds.
 
-    Null ids and other labels are ignored, as are ids that are given both labels. Repeats count
-    once.
+    Null ids and other labels are ignored, as are ids with both labels. Repeats count once.
     """
     marks = labels.select(F.col("doc_id").cast("long"), F.col(label).cast("int").alias("label"))
     marks = marks.where(F.isnotnull("doc_id") & F.col("label").isin(0, 1))

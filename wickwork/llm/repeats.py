@@ -200,9 +200,8 @@ def _shared_anchors(pieces: DataFrame, window: int, part_bundles: int) -> DataFr
 def _spans(found: DataFrame, window: int) -> DataFrame:
     """Unite each document's windows. With starts and stops sorted apart, gaps show between them."""
     stop = F.col("start") + F.col("windows") - 1 + window
-    covered = found.groupBy("key").agg(
-        F.collect_set(F.struct("start", stop.alias("stop"))).alias("all")
-    )
+    span = F.struct("start", stop.alias("stop"))
+    covered = found.groupBy("key").agg(F.collect_set(span).alias("all"))
     ends = covered.select(
         "key", F.sort_array("all.start").alias("starts"), F.sort_array("all.stop").alias("stops")
     )

@@ -145,9 +145,8 @@ def counterfactuals(
     if not others:
         return [], []
     sentences = _normalized(pc.split_pattern_regex(texts, r"[.!?\n]").flatten())
-    names_group = pc.match_substring_regex(
-        sentences, f"(^| )({'|'.join(map(re.escape, others))})( |$)"
-    )
+    any_term = "|".join(map(re.escape, others))
+    names_group = pc.match_substring_regex(sentences, f"(^| )({any_term})( |$)")
     originals, chance = sentences.filter(names_group).to_pylist(), random.Random(0)
     swapped = [
         " ".join(chance.choice(others.get(word) or [word]) for word in sentence.split(" "))

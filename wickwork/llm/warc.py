@@ -76,9 +76,8 @@ def mark_revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     is_revisit = ~F.col("page_id").eqNullSafe(F.col("original.page_id"))
     is_revisit &= F.octet_length("html") >= least_bytes
     rows = rows.join(per_salt(originals), ["content", "salt"]).drop("salt")
-    return rows.withColumn(
-        "original", F.when(is_revisit, F.col("original").dropFields("has_no_id"))
-    )
+    original = F.col("original").dropFields("has_no_id")
+    return rows.withColumn("original", F.when(is_revisit, original))
 
 
 def write_packages(
@@ -144,9 +143,8 @@ def read_records(index: DataFrame) -> DataFrame:
                     yield list(zip(*records))
 
     split = F.floor(F.col("offset") / _REQUEST_BYTES)
-    ranges = index.select("package", "offset", "length").repartition(
-        _tasks(index), "package", split
-    )
+    ranges = index.select("package", "offset", "length")
+    ranges = ranges.repartition(_tasks(index), "package", split)
     return map_batches(ranges.sortWithinPartitions("package", "offset"), read, _RECORDS)
 
 
@@ -198,11 +196,8 @@ def _record(page: dict, date: datetime) -> tuple[bytes, dict]:
         return re.sub(r"[\x00-\x20\x7f]", lambda found: quote(found[0]), of["url"]) or "about:blank"
 
     payload, original = page["html"].encode(), page["original"]
-    block = _head(
-        "HTTP/1.1 200 OK", {
-            "Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)
-        }
-    )
+    http = {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)}
+    block = _head("HTTP/1.1 200 OK", http)
     fields = {
         "WARC-Type": "revisit" if original else "response",
         "WARC-Record-ID": record_id(page),
@@ -317,9 +312,8 @@ def _parse(record: bytes) -> tuple:
     def number(text: str | None) -> int | None:
         return None if text is None else int(text)
 
-    fields, rest = _split_head(
-        record if record[:5] == b"WARC/" else zlib.decompress(record, zips.GZIP)
-    )
+    is_plain = record.startswith(b"WARC/")
+    fields, rest = _split_head(record if is_plain else zlib.decompress(record, zips.GZIP))
     length = int(fields["content-length"])
     if len(rest) < length:
         raise ValueError(f"record {fields['warc-record-id']} is cut short")
