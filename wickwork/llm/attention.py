@@ -27,6 +27,8 @@ _WEIGHT_DECAY = 0.02
 # With embeddings of at most unit mean square, this norm of the query weights bounds attention
 # logits.
 _QUERY_NORM = 30
+# Stands for a probability that is too small for single precision, so that scores stay finite.
+_UNDERFLOW = 1e-60
 
 
 @dataclass(frozen=True)
@@ -53,7 +55,7 @@ class Windows:
     def batches(self, order: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for at in range(0, len(order), _BATCH_WINDOWS):
             chosen = order[at : at + _BATCH_WINDOWS]
-            yield self.ids[chosen], self.is_scored[chosen].ravel()
+            yield self.ids.take(chosen, axis=0), self.is_scored.take(chosen, axis=0).ravel()
 
 
 class AttentionModel:
@@ -118,6 +120,7 @@ class AttentionModel:
             sums.append((np.log10(probabilities) * is_scored).reshape(len(ids), -1).sum(axis=1))
         return row_sums(np.concatenate(sums), windows.bounds)
 
+    @np.errstate(over="ignore", invalid="ignore")
     def forward(self, weights: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, Callable]:
         """The probability of every target of a batch of windows, and the backward pass.
 
@@ -127,7 +130,7 @@ class AttentionModel:
         w, shape = self._named(weights), self.shape
         w["query"] = w["query"] / shape.width
         by_window, by_target = (len(ids), shape.stride, -1), (len(ids) * shape.stride, -1)
-        targets = ids[:, shape.overlap + 1 :].ravel()
+        targets = ids[:, shape.overlap + 1 :].astype(np.intp).ravel()
         first, second = self._first.take(targets), self._second.take(targets)
         row_starts = np.arange(len(targets)) * shape.branches
 
@@ -141,8 +144,9 @@ class AttentionModel:
         context = (attention @ inputs).reshape(by_target)
         attended = context @ w["value"]
         attended += own
-        hidden = attended @ w["expand"]
-        hidden.clip(0, np.inf, out=hidden)
+        hidden = (attended @ w["expand"]).reshape(by_window)
+        np.maximum(hidden, np.zeros_like(hidden[0]), out=hidden)
+        hidden = hidden.reshape(by_target)
         state = hidden @ w["contract"]
         state += attended
 
@@ -152,7 +156,7 @@ class AttentionModel:
         lower, lower_totals = _odds(gated @ w["second"], self._leaf_priors.take(first, axis=0))
         first, second = first + row_starts, second + row_starts
         probabilities = self._share_of_leaf.take(targets) * upper.take(first) * lower.take(second)
-        probabilities = probabilities / upper_totals.ravel() / lower_totals.ravel()
+        probabilities = probabilities / upper_totals.ravel() / lower_totals.ravel() + _UNDERFLOW
 
         def backward(is_scored: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             """Reuses the arrays of the forward pass, and so may be called only once."""
@@ -160,7 +164,7 @@ class AttentionModel:
             chosen.ravel()[first] = counted
             d_upper = np.multiply(upper, counted[:, None] / upper_totals, out=upper)
             d_lower = np.multiply(lower, counted[:, None] / lower_totals, out=lower)
-            d_upper -= chosen
+            d_upper.ravel()[first] -= counted
             d_lower.ravel()[second] -= counted
 
             back = {name: w[name].T.copy() for name in _PROJECTIONS}
@@ -260,11 +264,10 @@ def _odds(logits: np.ndarray, prior: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
     Row maxima are slow to find, so they are taken out only if single precision needs it.
     """
-    odds = logits.clip(-100, 100)
-    np.exp2(odds, out=odds)
+    odds = np.exp2(logits)
     odds *= prior
     totals = _row_totals(odds)
-    if totals.min() < 1e-20 or totals.max() > 1e18:
+    if not 1e-20 < np.minimum.reduce(totals, None) <= np.maximum.reduce(totals, None) < 1e18:
         top = np.where(prior > 0, logits, -np.inf).max(axis=-1, keepdims=True)
         odds = np.exp2((logits - top).clip(-100, 0)) * prior
         totals = _row_totals(odds)

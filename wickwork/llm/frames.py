@@ -96,7 +96,6 @@ def with_computed(
     function: Callable[[pa.Array], Columns],
     schema: str,
     keep: Sequence[str] | None = None,
-    slice_size: int = SLICE_BYTES,
 ) -> DataFrame:
     """Add the columns that ``function`` computes from slices of ``argument``, with no shuffle.
 
@@ -110,7 +109,7 @@ def with_computed(
     ]
 
     def compute(batches: Batches) -> Iterator[Columns]:
-        for batch in slices(batches, 0, slice_size):
+        for batch in slices(batches, 0):
             yield [*batch.columns[1:], *function(batch.column(0))]
 
     quoted = (f"`{field.name.replace('`', '``')}`" for field in kept)

@@ -32,6 +32,7 @@ from wickwork.llm.arrays import (
     owners,
     row_sums,
     split_words,
+    string_hashes,
 )
 from wickwork.llm.attention import Architecture, AttentionModel, Trainer, Windows
 from wickwork.llm.frames import (
@@ -51,7 +52,8 @@ PHASES = ((1, 0.01), (3, 0.01), (12, 0.004))
 _SMOOTHING = 0.1
 _ID = np.dtype("<u2")
 _LONGEST_COMMON_WORD = 40
-_WORD_SLICE_BYTES = 12 << 20
+# Words are counted over much text at once, so that fewer partial counts leave a task.
+_COUNTING_BYTES = 12 << 20
 
 _PREPARED = (
     "n_words long, n_common long, common_sum double, rare array<struct<word:string,times:long>>,"
@@ -93,7 +95,6 @@ def score_documents(
         lambda texts: shared_lexicon.value.look_up(texts),
         _PREPARED,
         keep=["doc_id", "held_out"],
-        slice_size=_WORD_SLICE_BYTES,
     )
     prepared = stored(prepared.withColumn("row", F.monotonically_increasing_id()))
     shared_lexicon.destroy()
@@ -112,8 +113,9 @@ def score_documents(
 
 @dataclass(frozen=True)
 class _Lexicon:
-    """The common words, with the logarithms of their smoothed counts and their subword ids."""
+    """The common words in hash order, with their smoothed log counts and their subword ids."""
 
+    hashes: np.ndarray
     words: pa.Array
     logs: np.ndarray
     ids: pa.Array
@@ -130,30 +132,43 @@ class _Lexicon:
         too_low = next((row[0] for row, size in zip(levels, sizes) if size > limit), -1)
 
         def spell(words: pa.Array) -> Columns:
-            return [_subword_ids(words, tokenizer)]
+            return [string_hashes(words).view(np.int64), _subword_ids(words, tokenizer)]
 
-        common = with_computed(short.where(level > too_low), F.col("word"), spell, "ids binary")
-        words, numbers, ids = (column.combine_chunks() for column in common.toArrow().columns)
+        # The empty word matches nothing, but keeps the lexicon from being empty.
+        common = short.where(level > too_low).union(counts.sparkSession.sql("SELECT '', 0"))
+        table = with_computed(common, F.col("word"), spell, "hash long, ids binary").toArrow()
+        words, numbers, hashes, ids = (c.combine_chunks() for c in table.sort_by("hash").columns)
         logs = np.log10(numbers.to_numpy() + _SMOOTHING)
-        return cls(words, logs, ids.cast(pa.large_binary()), tokenizer)
+        return cls(hashes.to_numpy(), words, logs, ids.cast(pa.large_binary()), tokenizer)
 
     def look_up(self, texts: pa.Array) -> Columns:
         """The columns of ``_PREPARED``: what is known here, and what is left to join."""
         words, bounds = split_words(pc.ascii_lower(texts))
-        codes = pc.index_in(words, self.words).fill_null(-1).to_numpy().astype(np.int64)
-        is_rare = codes < 0
-        rare_words, rare_codes = dictionary_codes(words.filter(is_rare))
-        codes[is_rare] = len(self.words) + rare_codes
+        distinct, codes = dictionary_codes(words)
+        hashes = string_hashes(distinct).view(np.int64)
+        order = np.argsort(hashes)
+        distinct, places = distinct.take(order), np.searchsorted(self.hashes[:-1], hashes[order])
+        is_common = pc.equal(distinct, self.words.take(places)).to_numpy(zero_copy_only=False)
+        places, rare_words = places[is_common], distinct.filter(~is_common)
+
+        # The distinct words are numbered anew, the common ones first.
+        numbers = np.empty_like(order)
+        numbers[np.append(order[is_common], order[~is_common])] = np.arange(len(order))
+        codes = numbers.take(codes)
+        is_rare = codes >= len(places)
+        rare_codes = codes[is_rare] - len(places)
 
         keys, times = np.unique(owners(bounds)[is_rare] << 32 | rare_codes, return_counts=True)
         rare = pa.record_batch({"word": rare_words.take(keys & 0xFFFFFFFF), "times": times})
         rare_bounds = np.searchsorted(keys, np.arange(len(bounds)) << 32)
-        spellings = pa.concat_arrays([self.ids, _subword_ids(rare_words, self.tokenizer)])
+        spellings = pa.concat_arrays(
+            [self.ids.take(places), _subword_ids(rare_words, self.tokenizer)]
+        )
         ids, id_bounds = flat_bytes(spellings.take(codes))
         return [
             np.diff(bounds),
             row_sums(~is_rare, bounds, np.int64),
-            row_sums(np.pad(self.logs, (0, len(rare_words))).take(codes), bounds),
+            row_sums(np.pad(self.logs[places], (0, len(rare_words))).take(codes), bounds),
             pa.LargeListArray.from_arrays(rare_bounds, rare.to_struct_array()),
             binary_column(ids, id_bounds[bounds]),
         ]
@@ -177,7 +192,7 @@ def _windows(model: AttentionModel, packed: pa.Array) -> Windows:
 
 def _count_words(documents: DataFrame) -> DataFrame:
     def count(batches: Batches) -> Iterator[Columns]:
-        for batch in slices(batches, "text", _WORD_SLICE_BYTES):
+        for batch in slices(batches, "text", _COUNTING_BYTES):
             yield pc.value_counts(split_words(pc.ascii_lower(batch["text"]))[0]).flatten()
 
     partial = map_batches(documents.select("text"), count, "word string, count long")
