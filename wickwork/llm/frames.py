@@ -42,7 +42,9 @@ def document_key() -> Column:
 
 def keyed(rows: DataFrame, key: Column) -> DataFrame:
     """``key`` and all columns packed into ``row``, where no working column can clash with them."""
-    return rows.select(key.alias("key"), F.struct("*").alias("row"))
+    # Stored keys have nullable fields. A join that had to cast these would shuffle the rows anew.
+    as_stored = rows.select(key).schema[0].dataType.simpleString()
+    return rows.select(key.cast(as_stored).alias("key"), F.struct("*").alias("row"))
 
 
 def unpacked(rows: DataFrame, *added: str) -> DataFrame:

@@ -90,7 +90,7 @@ def drop_near_duplicates(
     rows = _with_representatives(documents, shingle_words, max_distance, cell_points)
     chosen = rows.where(F.col("key") == F.col("representative")).select("key").distinct()
     distinct = keyed(documents, document_key()).dropDuplicates(["key"])
-    return unpacked(distinct.join(chosen, "key", "left_semi"))
+    return unpacked(distinct.join(chosen, "key"))
 
 
 def link_points(points: DataFrame, max_distance: int, cell_points: int) -> DataFrame:
