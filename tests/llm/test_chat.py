@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import duckdb
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.samples import with_decoys
@@ -48,6 +49,23 @@ def test_adjacent_turns_of_a_role_merge_and_only_the_assistant_is_masked(spark):
     assert [row.formatted[start:][:length] for start, length in row.loss_spans] == ["a&lt;b", "é"]
 
 
+@pytest.mark.parametrize("numbers", [(255, 256, 257), (-900, 0, 10**12), (7, 5000, None)])
+def test_a_short_conversation_is_one_row_however_it_is_numbered(spark, numbers):
+    # Made-up turns.
+    rows = [(1, number, "user", text) for number, text in zip(numbers, "cba")]
+    (row,) = chat.format_conversations(small_table(spark, rows, SCHEMA)).collect()
+    assert (row.segment, row.formatted) == (0, "<turn>user<text>c<next>b<next>a</turn>\n")
+
+
+def test_long_conversations_fill_their_segments_without_a_broadcast(small_blocks):
+    # Made-up turns, numbered far apart.
+    rows = [(conv_id, 1000 * n, "user", str(n)) for conv_id in (1, None) for n in range(10)]
+    segments = chat.format_conversations(small_table(small_blocks, rows, SCHEMA), segment_turns=4)
+    texts = F.array_join(chat.read_turns(F.col("formatted"))["text"], "")
+    found = segments.orderBy("conv_id", "segment").select(texts).collect()
+    assert [text for (text,) in found] == ["0123", "4567", "89"] * 2
+
+
 def test_forged_markers_are_read_back_as_text(spark):
     rows = sorted(ODD_TURNS[:4])
     formatted = chat.format_conversations(small_table(spark, rows, SCHEMA))

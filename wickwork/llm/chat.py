@@ -11,19 +11,24 @@ can therefore forge a turn, and ``read_turns`` recovers the original turns exact
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wickwork.sources.folders import materialize
+
 OPEN, TEXT, NEXT, CLOSE = "<turn>", "<text>", "<next>", "</turn>\n"
 
 # What ``digest_conversations`` must find, stated in DuckDB SQL over the original table ``turns``.
 DIGESTS_SQL = """
 WITH filled AS (
     SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM turns
+), cut AS (
+    SELECT *, (rank() OVER (PARTITION BY conv_id ORDER BY turn // 256) - 1) // 256 AS segment
+    FROM filled
 ), marked AS (
-    SELECT *, role = lag(role) OVER (PARTITION BY conv_id, turn // 256 ORDER BY turn, role, text)
+    SELECT *, role = lag(role) OVER (PARTITION BY conv_id, segment ORDER BY turn, role, text)
            AS continues, if(role = 'assistant', text, '') AS loss
-    FROM filled
+    FROM cut
 )
 SELECT conv_id, count(*) AS n_turns,
        sha256(string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn, role, text))
@@ -46,19 +51,21 @@ def format_conversations(
     """Format rows of (conv_id, turn, role, text) as (conv_id, segment, formatted, loss_spans).
 
     ``loss_spans`` gives the start, from 0, and the length in code points of each text of
-    ``trained_role``. A conversation continues in a new segment every ``segment_turns`` turn
-    numbers, so an endless one is spread over many rows and tasks.
-
-    A null role or text is empty. Turns without a number come last, in a null segment. Turns with
-    equal numbers are ordered by role and text, and a repeated row is a repeated turn. Rows without
-    ``conv_id`` form one conversation. Other columns are ignored, and no rows give no rows.
-    Only turn numbers bound a segment, so renumber turns of which very many share one.
+    ``trained_role``. A conversation of up to ``segment_turns`` turns is one row, however they are
+    numbered. A longer one continues in further segments of about that many turns, so an endless
+    one is spread over many rows and tasks.
+
+    A null role or text is empty. Turns without a number come last. Turns with equal numbers are
+    ordered by role and text, and a repeated row is a repeated turn. Rows without ``conv_id`` form
+    one conversation. Other columns are ignored, and no rows give no rows. Turns with equal numbers
+    stay in one segment, so renumber those of which very many share one.
     """
-    number = F.col("turn").cast("long")
     role, text = (F.coalesce(F.col(name), F.lit("")).alias(name) for name in ("role", "text"))
-    segment = F.call_function("div", number, F.lit(segment_turns))
+    rows = turns.select("conv_id", F.col("turn").cast("long"), role, text)
+    sortable = F.struct(F.isnull("turn"), "turn", "role", "text")
     return (
-        turns.select("conv_id", segment.alias("segment"), F.struct(number, role, text).alias("row"))
+        _with_segments(rows, segment_turns)
+        .select("conv_id", "segment", sortable.alias("row"))
         # Collecting shrinks nothing, so a partial aggregate before the shuffle would only sort.
         .repartition("conv_id", "segment")
         .groupBy("conv_id", "segment")
@@ -103,10 +110,7 @@ def digest_conversations(segments: DataFrame) -> DataFrame:
         read_turns(formatted), lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n"))
     )
     content = F.struct(
-        F.isnull("segment"),
-        "segment",
-        lines.alias("lines"),
-        masked_text(formatted, F.col("loss_spans")).alias("loss"),
+        "segment", lines.alias("lines"), masked_text(formatted, F.col("loss_spans")).alias("loss")
     )
     whole = segments.groupBy("conv_id").agg(
         F.array_sort(F.collect_list(content)).alias("content"),
@@ -123,6 +127,19 @@ def digest_conversations(segments: DataFrame) -> DataFrame:
     )
 
 
+def _with_segments(turns: DataFrame, size: int) -> DataFrame:
+    """Count the turns in each range of ``size`` numbers, and fill segments with whole ranges."""
+    key = F.struct("conv_id", F.expr(f"turn div {size:d}").alias("numbers"))
+    turns = turns.withColumn("key", key)
+    in_order = Window.partitionBy("key.conv_id").orderBy(F.asc_nulls_last("key.numbers"))
+    segment = F.floor((F.sum("count").over(in_order) - F.col("count")) / size)
+    ranges = turns.groupBy("key").count().select("key", segment.alias("segment"))
+    # Only long conversations have later segments. Stored, they have a known size, and while that is
+    # within Spark's limit for a broadcast this join moves no text.
+    later = materialize(ranges.where("segment > 0"), lasting=True)
+    return turns.join(later, "key", "left").withColumn("segment", F.zeroifnull("segment"))
+
+
 def _escape(text: Column) -> Column:
     return F.replace(F.replace(text, F.lit("&"), F.lit("&amp;")), F.lit("<"), F.lit("&lt;"))
 
