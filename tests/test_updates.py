@@ -24,7 +24,7 @@ from tests.support import (
 from wickwork.operators import features, settlement
 from wickwork.operators import sentiment as sentiment_operators
 from wickwork.plans import candles, end_to_end, indicators, ingest, sentiment, signals, upkeep
-from wickwork.sources import tables
+from wickwork.sources import feed, tables
 from wickwork.sources.literal import small_table
 from wickwork.sources.warehouse import Warehouse
 
@@ -77,6 +77,35 @@ def test_the_chain_makes_one_pass_then_follows_only_new_candles_through_archivin
     assert_same_rows(updated, stated_result(whole, "run_all_coins"))
 
 
+def test_the_feed_is_decoded_again_only_if_an_old_message_could_now_load(
+    spark, tmp_path, warehouse
+):
+    messages = [message(0, symbol=symbol) for symbol in ("AAA", "BBB", "CCC")]
+    store = Warehouse(spark, write_source(tmp_path / "source", kline_feed=messages), warehouse)
+
+    def decoded_by_a_run(pairs=None):
+        counts = []
+        with counting(feed, "decode", counts):
+            ingest.catch_up_with_feed(store, pairs)
+        return sum(counts), column(store.read(tables.CANDLES), "symbol_id")
+
+    assert decoded_by_a_run(["AAA"]) == (3, [1])
+    with failing_write("fact_kline"):
+        decoded_by_a_run()
+    assert decoded_by_a_run() == (3, [1, 2])
+    assert decoded_by_a_run() == (0, [1, 2])
+
+    fourth = small_table(spark, [(9, None, message(1)["payload"], START)], tables.FEED.schema)
+    store.table(tables.FEED).append(fourth)
+    assert decoded_by_a_run() == (1, [1, 1, 2])
+
+    store.table(tables.SYMBOLS).append(small_table(spark, [(3, "CCC", [])], tables.SYMBOLS.schema))
+    assert decoded_by_a_run() == (4, [1, 1, 2, 3])
+
+    write_source(tmp_path / "source", kline_feed=[*messages, message(1, symbol="BBB")])
+    assert decoded_by_a_run() == (5, [1, 1, 2, 2, 3])
+
+
 def test_the_id_of_an_archived_candle_is_not_given_out_again(spark, tmp_path, warehouse):
     source = write_source(tmp_path / "source", fact_kline=[candle(slot, 50) for slot in (1, 30)])
     store = Warehouse(spark, source, warehouse)

@@ -38,9 +38,9 @@ def run_all_coins(
     its signal.
     """
     store = Warehouse(spark, source, warehouse)
-    scope = pair_scope(store, pairs)
-    ingest.load_feed(store, store.read(tables.FEED), scope)
+    ingest.catch_up_with_feed(store, pairs)
     _derive_all(CandleSet(store), strategy, pairs)
+    scope = pair_scope(store, pairs)
     settled = _with_status(store.table(tables.SIGNALS), store.table(tables.SIGNAL_RESULTS), scope)
     return settled.groupBy(*SERIES, "signal_type").agg(*settlement.tally())
 
@@ -67,7 +67,7 @@ def run_daily_update(
         issued.set_note("update", versions=began)
 
     archive(store, cutoff)
-    ingest.load_feed(store, store.read(tables.FEED))
+    ingest.catch_up_with_feed(store)
     _derive_all(candles, strategy)
     issued.set_note("update")
 

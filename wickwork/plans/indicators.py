@@ -133,7 +133,7 @@ def refresh_indicators(spark: SparkSession, source: str, warehouse: str | None =
     store = Warehouse(spark, source, warehouse).kept()
     candles, product = CandleSet(store), indicator_product(store)
     derived.update(candles, [product])
-    ingest.load_feed(store, store.read(tables.FEED))
+    ingest.catch_up_with_feed(store)
     derived.update(candles, [product])
     return _affected_values(product.table, candles.current.added(), candles.current.original())
 

@@ -122,6 +122,26 @@ def decode(store: Warehouse, raw: DataFrame) -> DataFrame:
     return feed.decode(raw, store.read(tables.SYMBOLS), store.read(tables.INTERVALS))
 
 
+def catch_up_with_feed(store: Warehouse, pairs: Sequence[str] | None = None) -> None:
+    """Load the messages that the feed table has gained since it was last loaded for all pairs.
+
+    A changed source file, pair or timeframe can give an old message another outcome, and so makes
+    this read the whole feed again.
+    """
+    messages = store.table(tables.FEED)
+    basis = [store.table(spec).version for spec in (tables.SYMBOLS, tables.INTERVALS)]
+    for tier in (tables.CANDLES, tables.CANDLE_HISTORY):
+        basis.append(store.table(tier).source_file.stamp())
+    note, version = messages.note("loaded"), messages.version
+    loaded = note["version"] if note.get("basis") == basis else None
+    if loaded == version:
+        return
+    gained = messages.since(loaded)
+    load_feed(store, messages.read() if gained is None else gained, pair_scope(store, pairs))
+    if pairs is None:
+        messages.set_note("loaded", version=version, basis=basis)
+
+
 def load_feed(store: Warehouse, raw: DataFrame, scope: Scope = everything) -> None:
     """Quarantine the bad messages, and add the candles that are neither stored nor archived.
 

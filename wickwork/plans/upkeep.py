@@ -97,7 +97,7 @@ def lay_out_fact_tables(
     facts = [store.table(spec) for spec in LARGE_FACTS]
     for table in filter(Table.reads_source, facts):
         table.compact()
-    ingest.load_feed(store, store.read(tables.FEED))
+    ingest.catch_up_with_feed(store)
     return union_all(map(_slices, facts))
 
 
