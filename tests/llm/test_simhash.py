@@ -46,6 +46,14 @@ def test_fingerprints_follow_their_definition():
     assert found.tolist() == list(map(plain_fingerprint, texts))
 
 
+@pytest.mark.parametrize("block", [1, 7])
+def test_a_text_may_span_many_blocks_of_shingles(monkeypatch, block):
+    monkeypatch.setattr(simhash, "_BLOCK_SHINGLES", block)
+    texts = ["", prose(1, 10), "", "a", prose(2, 200), "go " * 30, ""]
+    found = simhash.fingerprints(pa.array(texts)).view(np.uint64)
+    assert found.tolist() == list(map(plain_fingerprint, texts))
+
+
 def test_gray_rank_inverts_the_gray_code():
     ranks = np.array([0, 1, 2, 3, 77, 2**63, 2**64 - 1], np.uint64)
     assert gray_rank(ranks ^ (ranks >> 1)).tolist() == ranks.tolist()

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from wickwork.llm.arrays import bounds_of, flat_bytes, ranges, split_words
+from wickwork.llm.arrays import bounds_of, changes, flat_bytes, owners, ranges, split_words
 from wickwork.llm.components import LINKS, connected_components
 from wickwork.llm.frames import (
     Batches,
@@ -37,6 +37,8 @@ from wickwork.llm.frames import (
 from wickwork.llm.gray_index import GrayIndex
 
 _SEED = 42
+# Shingles hashed at once, however long a text is. Their votes must fit into 16 bits.
+_BLOCK_SHINGLES = 1 << 13
 # Bands are at most this wide, which bounds the table of bucket sizes to 2**18 rows.
 _BAND_BITS = 16
 
@@ -56,14 +58,15 @@ def fingerprints(texts: pa.Array, shingle_words: int = 4) -> np.ndarray:
     widths = np.clip(lengths, 1, shingle_words)
     counts = lengths - widths + 1
     firsts = ranges(bounds[:-1], counts)
-    spans = zip(offsets[firsts].tolist(), (offsets[firsts + widths.repeat(counts)] - 1).tolist())
-    hashes = np.array([xxh64_intdigest(spaced[a:b], _SEED) for a, b in spans], np.uint64)
-
-    bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64)
-    votes = [
-        bits[a:b].sum(axis=0, dtype=np.int32) for a, b in itertools.pairwise(bounds_of(counts))
-    ]
-    return np.packbits(np.reshape(votes, (-1, 64)) > counts[:, None] // 2).view(np.int64)
+    text_of, votes = owners(bounds_of(counts)), np.zeros((len(counts), 64), np.int64)
+    for at in range(0, len(firsts), _BLOCK_SHINGLES):
+        starts, rows = firsts[at : at + _BLOCK_SHINGLES], text_of[at : at + _BLOCK_SHINGLES]
+        spans = zip(offsets[starts].tolist(), (offsets[starts + widths[rows]] - 1).tolist())
+        hashes = np.array([xxh64_intdigest(spaced[a:b], _SEED) for a, b in spans], np.uint64)
+        bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64)
+        cuts = np.flatnonzero(changes(rows))
+        votes[rows[cuts]] += [run.sum(axis=0, dtype=np.uint16) for run in np.split(bits, cuts[1:])]
+    return np.packbits(votes > counts[:, None] // 2).view(np.int64)
 
 
 def near_duplicates(
@@ -78,7 +81,7 @@ def near_duplicates(
     rows = _with_representatives(documents, shingle_words, max_distance, cell_points)
     return rows.select(
         "key.doc_id",
-        F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+        F.format_string("%016x", "fingerprint").alias("fingerprint"),
         F.col("representative.doc_id").alias("component_id"),
     )
 
