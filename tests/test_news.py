@@ -12,11 +12,14 @@ from tests.support import (
     column,
     failing_write,
     records,
+    session_with,
     stated_result,
     write_source,
 )
+from wickwork.functions.text import tokens
 from wickwork.plans import news, sentiment
 from wickwork.sources import tables
+from wickwork.sources.literal import small_table
 from wickwork.sources.warehouse import Warehouse
 
 
@@ -89,3 +92,12 @@ def test_the_layers_resume_after_a_stop(spark, awkward_source, warehouse):
         sentiment.aggregate_news_sentiment(spark, awkward_source, warehouse)
     windows = sentiment.aggregate_news_sentiment(spark, awkward_source, warehouse)
     assert_same_rows(windows, stated_result(awkward_source, "aggregate_news_sentiment"))
+
+
+@pytest.mark.parametrize("with_icu", ["true", "false"])
+def test_tokens_are_the_same_under_both_of_sparks_case_mappings(spark, with_icu):
+    session = session_with(spark, {"spark.sql.icu.caseMappings.enabled": with_icu})
+    title = small_table(session, [("BITCOIN TĂNG, РОСТ: ΟΔΟΣ ẞ 上涨 İ",)], "title string")
+    assert column(title.select(tokens("title").alias("tokens"), "title"), "tokens", "title") == [
+        ["bitcoin", "tăng", "рост", "οδος", "ß", "上涨", "i"]
+    ]

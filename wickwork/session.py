@@ -20,6 +20,8 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the call site of every Column operation makes large plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With ICU, the first upper() or lower() stalls each executor for seconds to build tables.
+    "spark.sql.icu.caseMappings.enabled": "false",
     **CODE_SIZE_LIMIT,
 }
 
