@@ -87,6 +87,8 @@ def map_batches(
         for columns in function(batches):
             arrays = [_as_arrow(*pair) for pair in zip(columns, target.types, strict=True)]
             yield pa.RecordBatch.from_arrays(arrays, schema=target)
+        # Spark reuses the worker, and Arrow would hold on to what this task has freed.
+        pa.default_memory_pool().release_unused()
 
     ship_package(rows.sparkSession)
     return rows.mapInArrow(run, schema)

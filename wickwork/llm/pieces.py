@@ -33,7 +33,8 @@ from wickwork.llm.arrays import binary_column, dictionary_codes, flat_bytes, fla
 from wickwork.llm.frames import Columns, whole_text, with_computed
 
 _SPACE = "▁"
-_CACHED_WORDS, _CACHED_PAIRS, _LONGEST_CACHED_WORD = 1 << 19, 1 << 18, 64
+# The caches stay in a Python worker while it runs other jobs, at some 200 bytes an entry.
+_CACHED_WORDS, _CACHED_PAIRS, _LONGEST_CACHED_WORD = 1 << 17, 1 << 18, 64
 
 # Field numbers of the model file, a protocol buffer, and of the messages inside it.
 _PIECES, _TRAINER, _NORMALIZER, _DENORMALIZER = 1, 2, 3, 5
