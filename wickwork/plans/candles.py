@@ -114,14 +114,21 @@ def archive(store: Warehouse, cutoff: str) -> None:
     current = store.table(tables.CANDLES)
     old = current.read(period("open_time", None, cutoff))
     spans = Spans(old, "open_time")
+    if not spans.count:
+        return
+    history = store.table(tables.CANDLE_HISTORY)
+    known = candles.shared_candles(old, history.read(spans.of("open_time")))
 
     def same_candles(rows: DataFrame) -> DataFrame:
-        return spans.of("open_time")(rows).join(old, CANDLE, "left_semi")
-
-    if spans.count:
-        moved = old.withColumn("was_current", F.lit(True))
-        store.table(tables.CANDLE_HISTORY).reconcile(moved, same_candles)
-        current.trim(cutoff)
+        return spans.of("open_time")(rows).join(known, CANDLE, "left_semi")
+
+    moved = old.withColumn("was_current", F.lit(True))
+    if not known.isEmpty():
+        history.reconcile(same_candles(moved), same_candles)
+        moved = moved.join(known, CANDLE, "left_anti")
+    if not moved.isEmpty():
+        history.append(moved, regroup=False)
+    current.trim(cutoff)
 
 
 def _resampled(store: Warehouse) -> DataFrame:

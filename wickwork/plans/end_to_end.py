@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from wickwork.keys import CANDLE, LEVELS, SERIES, SIGNAL_MOMENT
 from wickwork.operators import scoring, sentiment, settlement, trades
-from wickwork.operators.rows import union_all
+from wickwork.operators.rows import join_lookup, union_all
 from wickwork.operators.rules import active_rules
 from wickwork.plans import derived, indicators, ingest, layers, news, signals
 from wickwork.plans.candles import archive, archive_cutoff
 from wickwork.plans.common import pair_scope
 from wickwork.sources import tables
+from wickwork.sources.folders import DENSE, materialize
 from wickwork.sources.spans import Scope, Spans
 from wickwork.sources.tiers import CandleSet
 from wickwork.sources.warehouse import Table, Warehouse, everything
@@ -72,11 +73,11 @@ def run_daily_update(
     issued.set_note("update")
 
     rewritten = issued.since(began[0]), results.since(began[1])
-    spans = Spans(union_all(rows.select(SIGNAL_MOMENT) for rows in rewritten), "signal_time")
-    old = _with_status(issued.as_of(began[0]), results.as_of(began[1]), spans.of("signal_time"))
+    touched = _around(union_all(rows.select(SIGNAL_MOMENT) for rows in rewritten))
+    old = _with_status(issued.as_of(began[0]), results.as_of(began[1]), touched)
     old = old.selectExpr(*CANDLE, "signal_type AS old_type", "current_status AS old_status")
     return (
-        _with_status(issued, results, spans.of("signal_time"))
+        _with_status(issued, results, touched)
         .withColumnsRenamed({"signal_type": "new_type", "current_status": "new_status"})
         .join(old, CANDLE, "left")
         .where("NOT (old_type <=> new_type AND old_status <=> new_status)")
@@ -135,6 +136,20 @@ def _derive_all(candles: CandleSet, strategy: Strategy, pairs: Sequence[str] | N
     derived.update_results(candles, issued, results, strategy.horizon, pairs)
 
 
+def _around(moments: DataFrame) -> Scope:
+    """A scope for each series' rows from the first to the last of its signal ``moments``."""
+    time = F.col("signal_time")
+    ends = moments.groupBy(*SERIES).agg(F.min(time).alias("since"), F.max(time).alias("until"))
+    ends = materialize(ends, **DENSE)
+    spans = Spans(ends, "since", "until")
+
+    def scope(rows: DataFrame) -> DataFrame:
+        rows = join_lookup(spans.of("signal_time")(rows), ends, SERIES, "signal_time")
+        return rows.where(time.between(F.col("since"), F.col("until"))).drop("since", "until")
+
+    return scope
+
+
 def _with_status(issued: Table, results: Table, scope: Scope = everything) -> DataFrame:
     outcomes = results.read(scope).select(settlement.RESULT_COLUMNS)
     return trades.with_current_status(issued.read(scope), outcomes)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wickwork.functions.text import clean_tag
 from wickwork.functions.times import HOUR, bucket_start, seconds_between
 from wickwork.keys import AMOUNTS, CANDLE
+from wickwork.operators.candles import shared_candles
 from wickwork.operators.indicators import FAMILY_OF
 from wickwork.operators.rows import first_per_key, union_all
 from wickwork.plans.common import pair_scope
@@ -18,7 +19,7 @@ from wickwork.sources.folders import materialize, scratch_scope
 from wickwork.sources.literal import small_table
 from wickwork.sources.spans import Scope, Spans
 from wickwork.sources.tiers import CandleSet
-from wickwork.sources.warehouse import Warehouse, everything, without_keys_of
+from wickwork.sources.warehouse import Warehouse, everything
 
 DIMENSIONS = {
     "symbol": tables.SYMBOLS,
@@ -156,5 +157,5 @@ def load_feed(store: Warehouse, raw: DataFrame, scope: Scope = everything) -> No
         )
         if candles.has_archive:
             archived = candles.archived(Spans(accepted, "open_time").of("open_time"))
-            accepted = materialize(without_keys_of(accepted, archived, CANDLE))
+            accepted = accepted.join(shared_candles(accepted, archived), CANDLE, "left_anti")
         candles.current.append_new(accepted, materialized=True, first_by="msg_id")

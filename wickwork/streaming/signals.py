@@ -24,7 +24,7 @@ from wickwork.streaming.runtime import DEFAULT_BATCHES, Replay, for_each_batch
 def update_indicators(candles: DataFrame, store: Warehouse) -> DataStreamWriter:
     """Write each candle's indicators, and revise those that a late candle has made stale."""
     seen, live = CandleSet(store, tables.STREAMED_CANDLES), store.table(tables.LIVE_INDICATORS)
-    product = derived.Product(live, Derivation(tables.MAIN_INDICATORS, keep=[], build=live.conform))
+    product = derived.Product(live, Derivation(tables.MAIN_INDICATORS, [], live.conform))
 
     def handle(batch: DataFrame) -> None:
         seen.current.append_new(batch, first_by="kline_id")
@@ -40,12 +40,8 @@ def issue_signals(
     product = signal_product(store, strategy)
     # Fed candles are numbered on from those of the source, and lend their signals that number.
     last_id = store.table(tables.CANDLES).original().agg(F.max("kline_id")).first()[0] or 0
-
-    def of_fed_candles(features: DataFrame) -> DataFrame:
-        return product.derivation.build(features.where(F.col("kline_id") > last_id))
-
-    derivation = replace(product.derivation, build=of_fed_candles)
-    live = replace(product, table=store.table(tables.LIVE_SIGNALS), derivation=derivation)
+    is_fed = F.col("kline_id") > last_id
+    live = replace(product, table=store.table(tables.LIVE_SIGNALS), only=is_fed)
 
     def handle(raw: DataFrame) -> None:
         ingest.load_feed(store, raw)
