@@ -58,3 +58,14 @@ def test_uniting_the_tiers_copies_no_candle(spark, source, writes):
     united = unite_tiers(store.read(tables.CANDLES), store.read(tables.CANDLE_HISTORY), reused=True)
     assert column(united, "close_price", "open_time") == [7, *range(50, 68), 69]
     assert holders(writes, "close_price") == []
+
+
+def test_the_feature_table_shuffles_its_indicators_once(spark, source, writes, capsys):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    built = all_jobs()["build_feature_table"](session, source)
+    assert column(built, "fired_codes", "open_time") == [""] * 14 + ["C,b"] * 5
+    (rows,) = (rows for rows in writes.values() if "fired_codes" in rows.columns)
+    rows.explain("formatted")
+    shuffles = [step for step in capsys.readouterr().out.split("\n\n") if ") Exchange" in step]
+    widths = [int(step.partition("Input [")[2].partition("]")[0]) for step in shuffles]
+    assert sum(width > len(tables.MAIN_INDICATORS) for width in widths) == 1
