@@ -69,3 +69,13 @@ def test_the_feature_table_shuffles_its_indicators_once(spark, source, writes, c
     shuffles = [step for step in capsys.readouterr().out.split("\n\n") if ") Exchange" in step]
     widths = [int(step.partition("Input [")[2].partition("]")[0]) for step in shuffles]
     assert sum(width > len(tables.MAIN_INDICATORS) for width in widths) == 1
+
+
+def test_scattered_rows_are_found_by_a_short_filter(spark, tmp_path, capsys):
+    monthly = [candle(31 * month, month, interval="1d") for month in range(40)]
+    candles = Warehouse(spark, write_source(tmp_path, fact_kline=monthly)).read(tables.CANDLES)
+    spans = Spans(candles.where(F.col("close_price").between(3, 36)), "open_time")
+    found = spans.near("open_time")(candles)
+    assert column(found, "close_price") == list(range(3, 37))
+    found.explain("formatted")
+    assert " OR " not in capsys.readouterr().out

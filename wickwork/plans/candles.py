@@ -117,10 +117,10 @@ def archive(store: Warehouse, cutoff: str) -> None:
     if not spans.count:
         return
     history = store.table(tables.CANDLE_HISTORY)
-    known = candles.shared_candles(old, history.read(spans.of("open_time")))
+    known = candles.shared_candles(old, history.read(spans.near("open_time")))
 
     def same_candles(rows: DataFrame) -> DataFrame:
-        return spans.of("open_time")(rows).join(known, CANDLE, "left_semi")
+        return spans.near("open_time")(rows).join(known, CANDLE, "left_semi")
 
     moved = old.withColumn("was_current", F.lit(True))
     if not known.isEmpty():

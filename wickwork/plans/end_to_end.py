@@ -144,7 +144,7 @@ def _around(moments: DataFrame) -> Scope:
     spans = Spans(ends, "since", "until")
 
     def scope(rows: DataFrame) -> DataFrame:
-        rows = join_lookup(spans.of("signal_time")(rows), ends, SERIES, "signal_time")
+        rows = join_lookup(spans.near("signal_time")(rows), ends, SERIES, "signal_time")
         return rows.where(time.between(F.col("since"), F.col("until"))).drop("since", "until")
 
     return scope

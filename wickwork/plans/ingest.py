@@ -156,6 +156,6 @@ def load_feed(store: Warehouse, raw: DataFrame, scope: Scope = everything) -> No
             rejected, materialized=True, first_by="msg_id"
         )
         if candles.has_archive:
-            archived = candles.archived(Spans(accepted, "open_time").of("open_time"))
+            archived = candles.archived(Spans(accepted, "open_time").near("open_time"))
             accepted = accepted.join(shared_candles(accepted, archived), CANDLE, "left_anti")
         candles.current.append_new(accepted, materialized=True, first_by="msg_id")
