@@ -79,3 +79,21 @@ def test_scattered_rows_are_found_by_a_short_filter(spark, tmp_path, capsys):
     assert column(found, "close_price") == list(range(3, 37))
     found.explain("formatted")
     assert " OR " not in capsys.readouterr().out
+
+
+def test_the_lookahead_is_whole_without_a_shuffle_after_its_join(spark, tmp_path, capsys):
+    hours = [step / 2 for step in range(60)]
+    source = write_source(
+        tmp_path,
+        fact_kline=[candle(slot, slot) for slot in range(28)],
+        fact_prediction=[signal(hour) for hour in hours],
+    )
+    store = Warehouse(session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), source)
+    signals, candles = store.read(tables.PREDICTIONS), store.read(tables.CANDLES)
+    groups = settlement.lookahead(signals, candles, F.broadcast(store.read(tables.INTERVALS)), 3)
+    seen = groups.agg(F.sort_array(F.collect_list("close")).alias("closes"))
+    seen.explain("formatted")
+    assert capsys.readouterr().out.count(") Exchange") == 2
+    assert column(seen, "closes", "signal_time") == [
+        [slot for slot in range(28) if hour <= slot < hour + 3] for hour in hours
+    ]
