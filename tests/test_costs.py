@@ -97,3 +97,13 @@ def test_the_lookahead_is_whole_without_a_shuffle_after_its_join(spark, tmp_path
     assert column(seen, "closes", "signal_time") == [
         [slot for slot in range(28) if hour <= slot < hour + 3] for hour in hours
     ]
+
+
+def test_a_refresh_does_not_reread_the_values_from_before_the_feed(spark, source, warehouse):
+    all_jobs()["compute_indicators"](spark, source, warehouse)
+    (first_load,) = Path(warehouse, "fact_indicator").glob("load=*")
+    refreshed = all_jobs()["refresh_indicators"](spark, source, warehouse)
+    assert not any(f"fact_indicator/{first_load.name}" in file for file in refreshed.inputFiles())
+    prices = refreshed.where(F.col("indicator") == "PRICE").toArrow()
+    assert column(prices, "indicator_value", "open_time") == [68, 69]
+    assert column(prices, "is_new", "open_time") == [True, False]

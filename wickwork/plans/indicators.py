@@ -24,7 +24,7 @@ from wickwork.sources import tables
 from wickwork.sources.folders import materialize, scratch_scope, session_settings
 from wickwork.sources.literal import small_table
 from wickwork.sources.tiers import CandleSet
-from wickwork.sources.warehouse import Table, Warehouse
+from wickwork.sources.warehouse import Warehouse
 
 EXPORT_PRECISION, EXPORT_SCALE = 18, 8
 
@@ -132,9 +132,13 @@ def refresh_indicators(spark: SparkSession, source: str, warehouse: str | None =
     store = Warehouse(spark, source, warehouse).kept()
     candles, product = CandleSet(store), indicator_product(store)
     derived.update(candles, [product])
+    # Whatever a fed candle affects is written after it, so the loads so far need never be searched.
+    if not candles.current.live_loads():
+        product.table.set_note("unfed", version=product.table.version)
     ingest.catch_up_with_feed(store)
     derived.update(candles, [product])
-    return _affected_values(product.table, candles.current.added(), candles.current.original())
+    values = product.table.current_since(product.table.note("unfed").get("version"))
+    return _affected_values(values, candles.current.added(), candles.current.original())
 
 
 def export_indicator_families(
@@ -209,7 +213,7 @@ def _report(store: Warehouse, *names: str) -> DataFrame:
     return compute_features(store.read(tables.CANDLES), names).select(*CANDLE, *names)
 
 
-def _affected_values(table: Table, fed: DataFrame, stored: DataFrame) -> DataFrame:
+def _affected_values(values: DataFrame, fed: DataFrame, stored: DataFrame) -> DataFrame:
     # Most fed candles simply follow their series' stored ones. Only the few that fill a gap have to
     # be looked up by key, which spares the indicator rows a shuffle.
     stored_ends = stored.groupBy(*SERIES).agg(F.max("open_time").alias("stored_until"))
@@ -218,7 +222,7 @@ def _affected_values(table: Table, fed: DataFrame, stored: DataFrame) -> DataFra
     fills = join_lookup(fed, changes, SERIES, "open_time").where(is_inside)
     fills = materialize(fills.select(*CANDLE, F.lit(True).alias("fills_gap")))
     return (
-        join_lookup(table.read(), changes, SERIES, "open_time")
+        join_lookup(values, changes, SERIES, "open_time")
         .where(derived.is_affected())
         .join(fills, CANDLE, "left")
         .withColumn("is_new", F.coalesce("fills_gap", ~is_inside))

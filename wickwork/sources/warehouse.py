@@ -130,6 +130,13 @@ class Table:
         later = [load for load in self.live_loads() if load.covers[-1] > version[1]]
         return self._rows_of(later).select(*self.spec.types)
 
+    def current_since(self, version: Version | None) -> DataFrame:
+        """Current rows only, and at least those that were written after ``version``."""
+        if not version or version[0] != self._stamp():
+            return self.read()
+        later = [load for load in self.live_loads() if load.number > version[1]]
+        return self._current(later, everything, with_source=False)
+
     def note(self, topic: str) -> dict:
         """What a job has noted about the table; empty if it has not, or was stopped while at it."""
         try:
