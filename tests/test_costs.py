@@ -107,3 +107,11 @@ def test_a_refresh_does_not_reread_the_values_from_before_the_feed(spark, source
     prices = refreshed.where(F.col("indicator") == "PRICE").toArrow()
     assert column(prices, "indicator_value", "open_time") == [68, 69]
     assert column(prices, "is_new", "open_time") == [True, False]
+
+
+def test_rescoring_stores_rule_outcomes_and_not_their_indicators(spark, source, warehouse, writes):
+    store = Warehouse(spark, source, warehouse)
+    off = store.read(tables.RULES).where("metric_id = 1").withColumn("is_active", F.lit(False))
+    all_jobs()["rescore"](spark, source, warehouse, changed_rules=off)
+    assert holders(writes, "rsi14") == []
+    assert column(store.read(tables.RULE_VALUES).where("metric_value = 1"), "metric_id") == [2] * 5
