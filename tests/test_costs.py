@@ -115,3 +115,9 @@ def test_rescoring_stores_rule_outcomes_and_not_their_indicators(spark, source,
     all_jobs()["rescore"](spark, source, warehouse, changed_rules=off)
     assert holders(writes, "rsi14") == []
     assert column(store.read(tables.RULE_VALUES).where("metric_value = 1"), "metric_id") == [2] * 5
+
+
+def test_a_stream_stores_indicators_in_their_table_alone(spark, source, writes):
+    live = all_jobs()["stream_indicators"](spark, source, batches=1)
+    assert holders(writes, "rsi14") == ["live_indicator"]
+    assert column(live, "obv", "open_time") == list(range(19))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wickwork.operators.blocks import task_count
-from wickwork.sources.folders import Folder, scratch_scope, session_settings
+from wickwork.sources.folders import DENSE, Folder, scratch_scope, session_settings
 from wickwork.sources.spans import Scope
 from wickwork.sources.tables import TableSpec
 from wickwork.sources.warehouse import Warehouse, everything
@@ -108,5 +108,5 @@ class Replay:
         number = F.size(F.filter(F.lit([-math.inf, *cuts[1:]]), lambda cut: place > cut))
         folder = self._folder / f"cut-{len(self._folder.children('cut-')):06d}"
         numbered = rows.withColumn("batch", F.lpad(number.cast("string"), 9, "0"))
-        folder.write(numbered, ["batch"], **_SMALL_ROW_GROUPS)
+        folder.write(numbered, ["batch"], **_SMALL_ROW_GROUPS, **DENSE)
         return count
