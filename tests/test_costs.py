@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -121,3 +122,38 @@ def test_a_stream_stores_indicators_in_their_table_alone(spark, source, writes):
     live = all_jobs()["stream_indicators"](spark, source, batches=1)
     assert holders(writes, "rsi14") == ["live_indicator"]
     assert column(live, "obv", "open_time") == list(range(19))
+
+
+def test_signals_store_their_ids_and_times_as_steps(spark, source, warehouse):
+    all_jobs()["predict_signals"](spark, source, warehouse)
+    files = map(pq.read_metadata, Path(warehouse, tables.SIGNALS.name).rglob("*.parquet"))
+    (group,) = (group for file in files for group in file.to_dict()["row_groups"])
+    stepped = [chunk for chunk in group["columns"] if "DELTA_BINARY_PACKED" in chunk["encodings"]]
+    assert {chunk["path_in_schema"] for chunk in stepped} >= {"id", "open_time", "signal_time"}
+
+
+@pytest.mark.parametrize(
+    ("name", "value", "passes", "scores"),
+    [
+        ("is_active", False, 1, [1, 1, 1, 1, 1]),
+        ("metric_weight", 3, 1, [1, 1, 1, 4, 4]),
+        ("threshold_start", 64, 2, [1, 2, 2, 2, 2]),
+    ],
+)
+def test_rescoring_evaluates_the_candles_again_only_for_a_new_test(
+    spark, tmp_path, warehouse, writes, name, value, passes, scores
+):
+    source = write_source(
+        tmp_path / "source",
+        fact_kline=[candle(slot, 50 + slot) for slot in range(19)],
+        dim_metric=[
+            rule("high", "PRICE", threshold_start=66),
+            rule("low", "PRICE", threshold_start=63),
+        ],
+    )
+    store = Warehouse(spark, source, warehouse)
+    changed = store.read(tables.RULES).where("metric_id = 1").withColumn(name, F.lit(value))
+    all_jobs()["rescore"](spark, source, warehouse, changed_rules=changed)
+    summaries = [path for path, rows in writes.items() if "is_tradable" in rows.columns]
+    assert [path.exists() for path in summaries] == [False] * passes
+    assert column(store.read(tables.SIGNALS), "market_score", "open_time") == [0] * 14 + scores
