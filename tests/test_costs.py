@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from tests.support import candle, column, message, rule, session_with, signal, write_source
 from wickwork.jobs import all_jobs
+from wickwork.keys import SERIES
 from wickwork.operators import settlement
 from wickwork.operators.candles import unite_tiers
+from wickwork.operators.rows import can_broadcast, join_lookup
 from wickwork.sources import tables
-from wickwork.sources.folders import Folder
+from wickwork.sources.folders import Folder, materialize
 from wickwork.sources.spans import Spans
 from wickwork.sources.warehouse import Warehouse
 
@@ -42,6 +44,12 @@ def writes(monkeypatch):
     return written
 
 
+@pytest.fixture
+def outgrown(spark):
+    """A session in which every lookup is beyond the size that Spark broadcasts by itself."""
+    return session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"})
+
+
 def holders(writes, name):
     return [path.parent.name for path, rows in writes.items() if name in rows.columns]
 
@@ -124,6 +132,35 @@ def test_a_stream_stores_indicators_in_their_table_alone(spark, source, writes):
     assert column(live, "obv", "open_time") == list(range(19))
 
 
+def test_lookups_of_many_series_neither_shuffle_nor_copy_candles(outgrown, source, writes, capsys):
+    store = Warehouse(outgrown, source)
+    united = unite_tiers(store.read(tables.CANDLES), store.read(tables.CANDLE_HISTORY), reused=True)
+    joined = join_lookup(united, settlement.series_progress(united), SERIES, "open_time")
+    joined.explain("formatted")
+    assert ") Exchange" not in capsys.readouterr().out
+    assert holders(writes, "close_price") == []
+    assert column(joined, "close_price", "open_time") == [7, *range(50, 68), 69]
+
+
+def test_a_revised_table_is_read_without_a_shuffle(outgrown, source, capsys):
+    table, close = Warehouse(outgrown, source).table(tables.CANDLES), F.col("close_price")
+    table.rewind(table.original().where(close == 54))
+    table.delete(table.original().where(close == 51))
+    table.upsert(table.original().where(close.isin(52, 60)).withColumn("close_price", close * 2))
+    table.read().explain("formatted")
+    assert ") Exchange" not in capsys.readouterr().out
+    assert column(table.read(), "close_price", "open_time") == [50, 104, 53, 120]
+
+
+def test_only_few_and_narrow_rows_are_broadcast_beyond_the_limit(spark, outgrown):
+    assert can_broadcast(materialize(outgrown.range(500_000)))
+    assert not can_broadcast(materialize(outgrown.range(500_001)))
+    assert not can_broadcast(outgrown.range(5).selectExpr("string(id) AS text"))
+    assert not can_broadcast(outgrown.range(5).selectExpr(*(f"id AS c{n}" for n in range(7))))
+    turned_off = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert not can_broadcast(turned_off.range(5))
+
+
 def test_signals_store_their_ids_and_times_as_steps(spark, source, warehouse):
     all_jobs()["predict_signals"](spark, source, warehouse)
     files = map(pq.read_metadata, Path(warehouse, tables.SIGNALS.name).rglob("*.parquet"))

@@ -11,7 +11,7 @@ from wickwork.functions.columns import amount_at_least, any_of, holds
 from wickwork.functions.times import bucket_start, plus_seconds, seconds_between
 from wickwork.keys import AMOUNTS, CANDLE, PRICES, SERIES
 from wickwork.operators.blocks import POSITION, Blocks, split_series
-from wickwork.operators.rows import can_broadcast, join_lookup
+from wickwork.operators.rows import broadcast_if_small, can_broadcast, join_lookup
 from wickwork.sources.folders import DENSE, materialize
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
@@ -42,10 +42,9 @@ def unite_tiers(current: DataFrame, history: DataFrame, reused: bool = False) ->
     if not reused:
         return current.unionByName(history.join(current, CANDLE, "left_anti"))
     doubles = shared_candles(current, history)
-    only_archived = history.join(doubles, CANDLE, "left_anti")
-    if not can_broadcast(doubles):
-        only_archived = materialize(only_archived, **DENSE)
-    return current.unionByName(only_archived)
+    if can_broadcast(doubles):
+        return current.unionByName(history.join(F.broadcast(doubles), CANDLE, "left_anti"))
+    return current.unionByName(materialize(history.join(doubles, CANDLE, "left_anti"), **DENSE))
 
 
 def shared_candles(current: DataFrame, history: DataFrame) -> DataFrame:
@@ -53,6 +52,7 @@ def shared_candles(current: DataFrame, history: DataFrame) -> DataFrame:
     ends = history.groupBy(*SERIES).agg(F.max("open_time").alias("history_end"))
     keys = join_lookup(current.select(CANDLE), materialize(ends, **DENSE), SERIES, "open_time")
     early = keys.where(F.col("open_time") <= F.col("history_end")).select(CANDLE)
+    early = broadcast_if_small(materialize(early, **DENSE))
     return materialize(history.select(CANDLE).join(early, CANDLE, "left_semi"), **DENSE)
 
 

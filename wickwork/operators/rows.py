@@ -7,11 +7,17 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, TimestampType
 
 from wickwork.operators.blocks import block_rows
 
 _SALT, _SALTS = "_salt", 32
 
+# Spark's limit for a broadcast has to allow for rows of any width. This many rows of a few numbers
+# take some tens of MB in memory, and spare a table hundreds of times as long its shuffle.
+_NARROW_ROWS, _NARROW_COLUMNS = 500_000, 6
+_NARROW_BYTES = 8 * _NARROW_ROWS * _NARROW_COLUMNS
+
 
 def top_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], count: int, rank: str
@@ -55,8 +61,8 @@ def spread_join_keys(
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """The two sides and the keys of a join in which no task gets all the rows of a key.
 
-    ``lookup`` is broadcast if it is known to be within Spark's limit, so store it first. Otherwise
-    it is copied for each value of a salt, and ``rows`` draw theirs from the column ``spread_by``.
+    ``lookup`` is broadcast if it is known to be small enough, so store it first. Otherwise it is
+    copied for each value of a salt, and ``rows`` draw theirs from the column ``spread_by``.
     """
     if can_broadcast(lookup):
         return rows, F.broadcast(lookup), list(keys)
@@ -68,9 +74,22 @@ def spread_join_keys(
 
 
 def can_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are known to be within Spark's limit for a broadcast."""
+    """Whether the rows are within Spark's limit for a broadcast, or narrow and counted to be few.
+
+    A session that has turned broadcasts off gets none.
+    """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if not 0 < limit < size <= _NARROW_BYTES:
+        return size <= limit
+    is_narrow = len(rows.columns) <= _NARROW_COLUMNS and all(
+        isinstance(column.dataType, NumericType | TimestampType) for column in rows.schema
+    )
+    return is_narrow and rows.count() <= _NARROW_ROWS
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    return F.broadcast(rows) if can_broadcast(rows) else rows
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wickwork.keys import AMOUNTS, CANDLE
 from wickwork.operators import candles
-from wickwork.operators.rows import union_all
+from wickwork.operators.rows import broadcast_if_small, union_all
 from wickwork.plans.common import interval_scope, pair_scope, with_names
 from wickwork.sources import tables
 from wickwork.sources.spans import Spans, period
@@ -117,7 +117,7 @@ def archive(store: Warehouse, cutoff: str) -> None:
     if not spans.count:
         return
     history = store.table(tables.CANDLE_HISTORY)
-    known = candles.shared_candles(old, history.read(spans.near("open_time")))
+    known = broadcast_if_small(candles.shared_candles(old, history.read(spans.near("open_time"))))
 
     def same_candles(rows: DataFrame) -> DataFrame:
         return spans.near("open_time")(rows).join(known, CANDLE, "left_semi")

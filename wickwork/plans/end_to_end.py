@@ -62,7 +62,11 @@ def run_daily_update(
     candles = CandleSet.adopt_history(store)
     issued, results = store.table(tables.SIGNALS), store.table(tables.SIGNAL_RESULTS)
     # An update that was stopped has left the state from which it began.
-    if not (began := issued.note("update").get("versions")):
+    began = issued.note("update").get("versions")
+    # Both states meet their results by id, so comparing them by it takes no further shuffle. A
+    # candle keeps its id, unless the source was exchanged during a stop.
+    same_signal = CANDLE if began else ["prediction_id"]
+    if not began:
         _derive_all(candles, strategy)
         began = [issued.version, results.version]
         issued.set_note("update", versions=began)
@@ -75,11 +79,11 @@ def run_daily_update(
     rewritten = issued.since(began[0]), results.since(began[1])
     touched = _around(union_all(rows.select(SIGNAL_MOMENT) for rows in rewritten))
     old = _with_status(issued.as_of(began[0]), results.as_of(began[1]), touched)
-    old = old.selectExpr(*CANDLE, "signal_type AS old_type", "current_status AS old_status")
+    old = old.selectExpr(*same_signal, "signal_type AS old_type", "current_status AS old_status")
     return (
         _with_status(issued, results, touched)
         .withColumnsRenamed({"signal_type": "new_type", "current_status": "new_status"})
-        .join(old, CANDLE, "left")
+        .join(old, same_signal, "left")
         .where("NOT (old_type <=> new_type AND old_status <=> new_status)")
         .select(
             *CANDLE, "prediction_id", "old_type", "old_status", "new_type", "new_status", "pnl_pct"

@@ -12,10 +12,10 @@ from wickwork.functions.times import HOUR, bucket_start, seconds_between
 from wickwork.keys import AMOUNTS, CANDLE
 from wickwork.operators.candles import shared_candles
 from wickwork.operators.indicators import FAMILY_OF
-from wickwork.operators.rows import first_per_key, union_all
+from wickwork.operators.rows import broadcast_if_small, first_per_key, union_all
 from wickwork.plans.common import pair_scope
 from wickwork.sources import feed, tables
-from wickwork.sources.folders import materialize, scratch_scope
+from wickwork.sources.folders import DENSE, materialize, scratch_scope
 from wickwork.sources.literal import small_table
 from wickwork.sources.spans import Scope, Spans
 from wickwork.sources.tiers import CandleSet
@@ -150,12 +150,13 @@ def load_feed(store: Warehouse, raw: DataFrame, scope: Scope = everything) -> No
     """
     candles = CandleSet(store)
     with scratch_scope():
-        messages = materialize(decode(store, raw).where(F.col("verdict") != feed.UNCLOSED))
+        messages = materialize(decode(store, raw).where(F.col("verdict") != feed.UNCLOSED), **DENSE)
         rejected, accepted = messages.where(feed.is_rejected()), scope(feed.accepted(messages))
         store.table(tables.FEED_QUARANTINE).append_new(
             rejected, materialized=True, first_by="msg_id"
         )
         if candles.has_archive:
             archived = candles.archived(Spans(accepted, "open_time").near("open_time"))
-            accepted = accepted.join(shared_candles(accepted, archived), CANDLE, "left_anti")
+            known = broadcast_if_small(shared_candles(accepted, archived))
+            accepted = accepted.join(known, CANDLE, "left_anti")
         candles.current.append_new(accepted, materialized=True, first_by="msg_id")

@@ -21,7 +21,13 @@ from pyspark.sql import functions as F
 from wickwork.functions.columns import all_of
 from wickwork.functions.times import micros_of, utc_month
 from wickwork.keys import SERIES
-from wickwork.operators.rows import first_per_key, spread_join_keys, union_all, with_new_ids
+from wickwork.operators.rows import (
+    broadcast_if_small,
+    first_per_key,
+    spread_join_keys,
+    union_all,
+    with_new_ids,
+)
 from wickwork.sources.folders import (
     DENSE,
     Folder,
@@ -321,15 +327,16 @@ class Table:
             older = older.where(stays | (F.col(_LOAD) > f"{trim.number:09d}"))
         if rewinds := _having(loads, _Mode.REWIND):
             time = self.spec.rewinds_by
-            older, starts, keys = spread_join_keys(older, self._scan(rewinds), SERIES, time)
+            starts = self._keys_in(rewinds, [*SERIES, time])
+            older, starts, keys = spread_join_keys(older, starts, SERIES, time)
             is_rewound = _same(keys) & (F.col(f"old.{time}") >= F.col(f"new.{time}"))
             older = _without(older, starts, is_rewound)
         by_columns = defaultdict(list)
         for load in _having(loads, _Mode.UPSERT, _Mode.DELETE):
             by_columns[load.detail if load.mode == _Mode.DELETE else ""].append(load)
         for columns, alike in by_columns.items():
-            same_key = _same(columns.split("-") if columns else self.spec.key)
-            older = _without(older, self._scan(alike), same_key)
+            key = columns.split("-") if columns else self.spec.key
+            older = _without(older, broadcast_if_small(self._keys_in(alike, key)), _same(key))
         newer = scope(self._rows_of(loads[last:]))
         return union_all(rows.select(*self.spec.types) for rows in (older, newer))
 
@@ -350,6 +357,11 @@ class Table:
         reader = reader.option("basePath", (self.warehouse.folder / self.spec.name).path)
         return reader.parquet(*(load.folder.path for load in loads))
 
+    def _keys_in(self, loads: list[_Load], key: Sequence[str]) -> DataFrame:
+        """The keys that the loads hold, each with the number of its load."""
+        number = F.substring_index(_LOAD, "-", 1).cast("int")
+        return self._scan(loads).select(*key, number.alias(_LOAD))
+
     def _no_rows(self) -> DataFrame:
         types = {**self.spec.types, MONTH: "date", _LOAD: "string"}
         nulls = (f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in types.items())
@@ -423,6 +435,6 @@ def _same(columns: Sequence[str]) -> Column:
 
 
 def _without(old: DataFrame, new: DataFrame, matches: Column) -> DataFrame:
-    """The ``old`` rows that no row of a later load in ``new`` matches."""
-    is_later = F.col(f"new.{_LOAD}") > F.col(f"old.{_LOAD}")
+    """The ``old`` rows that no key of a later load in ``new`` matches."""
+    is_later = F.lpad(F.col(f"new.{_LOAD}").cast("string"), 9, "0") > F.col(f"old.{_LOAD}")
     return old.alias("old").join(new.alias("new"), matches & is_later, "left_anti")
